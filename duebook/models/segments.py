@@ -33,7 +33,7 @@ def describe_customers(ledger: DataFrame, as_of: date = LEDGER_DATE) -> DataFram
 def segment_customers(customers: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add `segment`, by k-means on the standardized features."""
     customers = materialize(customers)
-    if customers.isEmpty():
+    if customers.count() < 2:
         return customers.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.money import to_cents
 from duebook.plans.audit import lump_search
-from duebook.plans.audit.reconciliation import pair_receipts, read_sides
+from duebook.plans.audit.reconciliation import pair_receipts, receipts_side_by_side
 from duebook.schema import RUN_KEY
+from duebook.sources.tables import read_tables
 
 cloudpickle.register_pickle_by_value(lump_search)
 
@@ -104,4 +105,5 @@ def _describe_groups(lines: DataFrame) -> DataFrame:
 
 def lumped_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover receipts, grouped despite lumping, fees and booking delays where that is possible."""
-    return explain_leftovers(pair_receipts(read_sides(spark, data_dir)))
+    feeds = read_tables(spark, data_dir, "payment_feed", "statement_feed")
+    return explain_leftovers(pair_receipts(receipts_side_by_side(*feeds)))

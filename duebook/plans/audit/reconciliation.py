@@ -8,7 +8,7 @@ from duebook.functions.money import array_total, or_zero, to_cents, to_money
 from duebook.operators.latest import keep_last
 from duebook.plans.load.rows import explode_statement_entries
 from duebook.schema import RUN_KEY
-from duebook.sources.tables import read_table
+from duebook.sources.tables import read_tables
 
 
 def receipts_side_by_side(payments: DataFrame, statements: DataFrame) -> DataFrame:
@@ -97,20 +97,16 @@ def pair_receipts(sides: DataFrame) -> DataFrame:
     )
 
 
-def read_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return receipts_side_by_side(
-        read_table(spark, data_dir, "payment_feed"), read_table(spark, data_dir, "statement_feed")
-    )
-
-
 def payments_vs_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and installment, the payment feed's total against the statement's."""
-    return compare_totals(read_sides(spark, data_dir))
+    feeds = read_tables(spark, data_dir, "payment_feed", "statement_feed")
+    return compare_totals(receipts_side_by_side(*feeds))
 
 
 def receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single receipts paired one to one across the two sources, and those left over."""
     day_gap = F.datediff("statement_date", "payment_date").alias("day_gap")
-    return pair_receipts(read_sides(spark, data_dir)).select(
+    feeds = read_tables(spark, data_dir, "payment_feed", "statement_feed")
+    return pair_receipts(receipts_side_by_side(*feeds)).select(
         *RUN_KEY, "amount", "nth", "status", "payment_pos", "statement_pos", day_gap
     )

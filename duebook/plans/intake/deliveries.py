@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping
-from typing import NamedTuple, Protocol
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from duebook.plans.load.refresh import open_staging
 from duebook.plans.load.rows import flatten_feeds
 from duebook.plans.load.staging import from_staged, to_staged
 from duebook.schema import DELIVERY_KEY, FEEDS
+from duebook.sinks.database import Database
+from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
 from duebook.sinks.staging import StagingTable
 from duebook.sources.feed_files import read_records
@@ -29,10 +31,6 @@ log = logging.getLogger(__name__)
 _DELIVERIES = FEED_FILES._replace(load=DELIVERY_KEY)
 
 
-class Ledger(Protocol):
-    def upsert_many(self, batches: DataFrame, order: tuple[str, ...]) -> None: ...
-
-
 class LoadReport(NamedTuple):
     accepted: int
     rejected: int
@@ -41,7 +39,10 @@ class LoadReport(NamedTuple):
 
 
 def load_deliveries(
-    listing: Listing, ledger: Ledger, staging: StagingTable, outcomes_path: str
+    listing: Listing,
+    ledger: LedgerTable | DatabaseLedger,
+    staging: StagingTable,
+    outcomes_path: str,
 ) -> LoadReport:
     """Apply every sound delivery to the ledger, in order, in a single commit.
 
@@ -77,18 +78,21 @@ def refresh_from_files(
     statements: str,
     ledger_path: str,
     attachments: Mapping[str, str] | None = None,
+    database: Database | None = None,
 ) -> LoadReport:
-    """Load the three feeds, each a JSON file or a folder of them, into a Parquet ledger.
+    """Load the three feeds, each a JSON file or a folder of them, into the ledger.
 
-    `attachments` names further feeds that travel with the deliveries. They are not loaded, but a
-    broken one fails its delivery like any other file.
+    The ledger is a Parquet table at `ledger_path` or, if one is given, a table in `database`.
+    Staged rows and reports are kept under `ledger_path` either way. `attachments` names further
+    feeds that travel with the deliveries: they are not loaded, but a broken one fails its delivery
+    like any other file.
     """
     locations = {**(attachments or {}), **dict(zip(FEEDS, (installments, payments, statements)))}
     if not (ledger_path and all(locations.values())):
         raise ValueError("the three feed locations and the ledger location are required")
     return load_deliveries(
         list_feed_files(spark, locations),
-        LedgerTable(spark, ledger_path),
+        DatabaseLedger(database) if database else LedgerTable(spark, ledger_path),
         open_staging(spark, ledger_path),
         f"{ledger_path}/outcomes/{uuid4()}",
     )

@@ -42,7 +42,8 @@ def lookup(
         ledger = ledger.where(F.col("customer_id") == customer)
     for name, days in (("due_date", due), ("settled_date", settled)):
         if days is not None:
-            ledger = ledger.where(F.col(name).between(days[0] or date.min, days[1] or date.max))
+            first, last = (F.col(name) if end is None else F.lit(end) for end in days)
+            ledger = ledger.where(F.col(name).between(first, last))
     return ledger
 
 

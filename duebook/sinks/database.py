@@ -20,6 +20,7 @@ DEFAULT_BATCH_SIZE = 5000
 DEFAULT_CONNECTIONS = 8
 
 _LOAD_ATTEMPTS = 3
+_NO_ADDRESS = f"set {SETTING_PREFIX}url to a database that all executors can reach"
 
 
 @dataclass(frozen=True)
@@ -41,24 +42,37 @@ class Database:
     connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> "Database":
         """The database that `spark.duebook.database.url` names.
 
-        Further settings are `user`, `password`, `batchSize` and `connections`. Without an address,
-        a single-process session gets a new embedded Derby database; a cluster cannot reach one.
+        Further settings with that prefix are `user`, `password`, `batchSize` and `connections`.
+        With `or_embedded`, a session that has no address gets an `embedded` database.
         """
 
         def setting(name: str) -> str | None:
             return spark.conf.get(SETTING_PREFIX + name, None)
 
+        if not (setting("url") or or_embedded):
+            raise RuntimeError(_NO_ADDRESS)
         return cls(
             spark,
-            setting("url") or _embedded_url(spark),
+            setting("url") or cls.embedded(spark).url,
             {name: setting(name) for name in ("user", "password") if setting(name)},
             int(setting("batchSize") or DEFAULT_BATCH_SIZE),
             int(setting("connections") or DEFAULT_CONNECTIONS),
         )
 
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A throwaway Derby database inside this process, which a cluster could not reach."""
+        folder = work_folder(spark, "database")
+        if not (is_single_process(spark) and folder.startswith("file:")):
+            raise RuntimeError(_NO_ADDRESS)
+        folder = folder.removeprefix("file:")
+        settings = spark._jvm.System.getProperties()
+        settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true")
+
     @contextmanager
     def transaction(self) -> Iterator[Callable[..., int]]:
         """Give `execute(sql, *parameters)`. Commit after the block, or roll back on any error."""
@@ -194,12 +208,3 @@ def _prepare(connection, sql: str, parameters: Sequence[str]):
 
 def _among(run_ids: Collection[str]) -> str:
     return f"run_id IN ({', '.join('?' * len(run_ids))})" if run_ids else "1 = 0"
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    folder = work_folder(spark, "database")
-    if not (is_single_process(spark) and folder.startswith("file:")):
-        raise RuntimeError(f"set {SETTING_PREFIX}url to a database that all executors can reach")
-    folder = folder.removeprefix("file:")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-    return f"jdbc:derby:{folder}/data;create=true"
