@@ -53,7 +53,7 @@ def _load(options: argparse.Namespace) -> int:
     database = Database.from_settings(spark) if options.database else None
     locations = (getattr(options, feed) for feed in FEEDS)
     report = refresh_from_files(spark, *locations, options.ledger, database=database)
-    print(f"{report.accepted} deliveries loaded, {report.rejected} rejected: {report.outcomes_path}")
+    print(f"deliveries: {report.accepted} loaded, {report.rejected} rejected")
     return int(report.rejected > 0)
 
 

@@ -15,12 +15,11 @@ from duebook.schema import BUSINESS_COLUMNS, CATEGORY_KEY, INSTALLMENT_KEY
 
 def digest(columns: Iterable[str], skipped_if_null: Collection[str] = ()) -> Column:
     """Lower-case hex SHA-256 of the columns' values as text."""
-
-    def text(name: str) -> Column:
-        value = F.col(name).cast("string")
-        return value if name in skipped_if_null else F.coalesce(value, F.lit(""))
-
-    return F.sha2(F.concat_ws("|", *map(text, columns)), 256)
+    texts = (
+        f"string({name})" if name in skipped_if_null else f"coalesce(string({name}), '')"
+        for name in columns
+    )
+    return F.expr(f"sha2(concat_ws('|', {', '.join(texts)}), 256)")
 
 
 def row_key() -> Column:

@@ -91,5 +91,5 @@ def _life_table(rows: DataFrame, now: Column) -> tuple[list[float], list[float]]
 
 
 def collections_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's cash for the last quarter of 2024 as forecast in September, and the outcome."""
+    """Each company's cash in the last quarter of 2024, as forecast in September and as it came."""
     return forecast_collections(read_ledger(spark, data_dir))

@@ -13,7 +13,7 @@ from duebook.sources.scratch import materialize
 
 
 def link_to_lowest(edges: DataFrame) -> DataFrame:
-    """From two columns of linked nodes: every `node` but its component's lowest, and that `root`."""
+    """From two columns of linked nodes: each `node` but a component's lowest, and that `root`."""
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())

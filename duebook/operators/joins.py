@@ -1,10 +1,13 @@
-"""Lookup joins whose hot keys adaptive execution can split."""
+"""Joins that cope with hot keys, and with one side far larger than the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 8-byte key hashes that are ever broadcast.
+MAX_BROADCAST_KEYS = 5_000_000
+
 
 def attach(
     rows: DataFrame,
@@ -28,3 +31,16 @@ def attach(
     condition = [F.xxhash64(*on) == F.xxhash64(*theirs.values())]
     condition += [equal(name, other) for name, other in theirs.items()]
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A shuffle-free filter that keeps at least the rows that agree with a row of `keys`.
+
+    `keys` is counted first. If it is too large to broadcast, the filter keeps every row and leaves
+    the work to the join that follows.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    key = F.xxhash64(*keys.columns)
+    wanted = F.broadcast(keys.select(key.alias("_wanted")))
+    return lambda rows: rows.join(wanted, key == F.col("_wanted"), "left_semi")

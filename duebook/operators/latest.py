@@ -14,8 +14,8 @@ def keep_last(
     This is an aggregation rather than a window, so each task passes on one row per key however
     many copies it read.
     """
-    others = [name for name in rows.columns if name not in key]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in key)
+    last = F.max_by(F.expr(f"struct({others})"), F.struct(*order)).alias("_last")
     return (
         rows.groupBy(*key)
         .agg(last, *(value.alias(name) for name, value in aggregates.items()))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from duebook.operators.running import running_sum, scan
 
 
-def lower_medians(rows: DataFrame, by: Sequence[str], value: str, size: str, name: str) -> DataFrame:
+def lower_medians(
+    rows: DataFrame, by: Sequence[str], value: str, size: str, name: str
+) -> DataFrame:
     """Per group, the `value` at place ceil(n/2) in ascending order, where column `size` holds n.
 
     Spark's exact percentile gathers a group's distinct values in one task; this never does.

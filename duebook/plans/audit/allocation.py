@@ -82,7 +82,8 @@ def allocate_exactly(installments: DataFrame) -> DataFrame:
     ).withColumn(
         "weights", F.aggregate("rates", F.lit(0).cast("bigint"), lambda sum_, r: sum_ + weight(r))
     )
-    entries = records.select("*", F.inline(bind(F.sort_array(F.transform("rates", quota)), hand_out)))
+    by_remainder = F.sort_array(F.transform("rates", quota))
+    entries = records.select("*", F.inline(bind(by_remainder, hand_out)))
     sign = F.when(F.col("original_amount") < 0, -1).otherwise(1)
     allocated = to_money(sign * (F.col("whole_cents") + F.col("extra").cast("int")) * F.lit(CENT))
     plain = to_cents(weighted("original_amount", "rate"))

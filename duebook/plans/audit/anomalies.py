@@ -50,7 +50,9 @@ def find_receipt_outliers(
     receipts = (
         latest_records(payments, F.col("receipts.net_amount").alias("amounts"))
         .select(
-            "record_id", F.posexplode("amounts").alias("receipt_pos", "net_amount"), *INSTALLMENT_KEY
+            "record_id",
+            F.posexplode("amounts").alias("receipt_pos", "net_amount"),
+            *INSTALLMENT_KEY,
         )
         .where(amount > 0)
     )
@@ -73,7 +75,12 @@ def find_receipt_outliers(
         with_median(measured, "distance", "median_deviation")
         .where(F.col("distance") > limit)
         .select(
-            "record_id", "receipt_pos", *INSTALLMENT_KEY, amount, "median_amount", "median_deviation"
+            "record_id",
+            "receipt_pos",
+            *INSTALLMENT_KEY,
+            "net_amount",
+            "median_amount",
+            "median_deviation",
         )
     )
 

@@ -10,7 +10,7 @@ from duebook.operators.upsert import with_row_before
 from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.rows import flatten_feeds
 from duebook.schema import BUSINESS_COLUMNS, CATEGORY_KEY, INSTALLMENT_KEY
-from duebook.sources.tables import Feeds, read_feeds, read_ledger, read_runs
+from duebook.sources.tables import Feeds, read_feeds, read_runs, read_spread
 
 
 def trace_runs(
@@ -98,7 +98,10 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
     final = (
         trace_runs(stored, feeds, columns)
         .groupBy("row_key")
-        .agg(F.max_by(F.struct(*columns), written_in).alias("row"), F.max("run_no").alias("carried"))
+        .agg(
+            F.max_by(F.struct(*columns), written_in).alias("row"),
+            F.max("run_no").alias("carried"),
+        )
         .select("row_key", "row.*", "carried")
     )
     last_sent = (
@@ -115,7 +118,7 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feeds]:
     feeds = read_feeds(spark, data_dir).of_runs(read_runs(spark, data_dir))
-    return read_ledger(spark, data_dir), feeds
+    return read_spread(spark, data_dir, "stored_ledger"), feeds
 
 
 def upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Accounting for everything that goes into a load: what comes out, what is lost, what is guessed."""
+"""Accounting for all that goes into a load: what comes out, what is lost, what is guessed."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

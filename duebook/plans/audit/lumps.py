@@ -87,7 +87,8 @@ def _describe_groups(lines: DataFrame) -> DataFrame:
         "payment_count": count,
         "fee": to_cents(F.sum(F.when(is_payment, amount).otherwise(-amount)).over(group)),
         "day_gap": F.datediff(
-            F.max(F.when(~is_payment, date)).over(group), F.max(F.when(is_payment, date)).over(group)
+            F.max(F.when(~is_payment, date)).over(group),
+            F.max(F.when(is_payment, date)).over(group),
         ),
     }
     explained = F.isnotnull("statement_pos") & (count > 0)
@@ -104,6 +105,6 @@ def _describe_groups(lines: DataFrame) -> DataFrame:
 
 
 def lumped_receipt_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leftover receipts, grouped despite lumping, fees and booking delays where that is possible."""
+    """Leftover receipts, grouped where possible despite lumping, fees and booking delays."""
     feeds = read_tables(spark, data_dir, "payment_feed", "statement_feed")
     return explain_leftovers(pair_receipts(receipts_side_by_side(*feeds)))

@@ -1,4 +1,4 @@
-"""Judging feed files and deliveries before anything is loaded.
+"""Assessing feed files and deliveries before anything is loaded.
 
 These take archived files, rows with a `body`. The same verdicts are reached for files in folders
 when they are loaded.
@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import any_of
+from duebook.operators.joins import attach
 from duebook.schema import DELIVERY_KEY, FEEDS
 from duebook.sources.envelopes import OK, count_records, explode_records
 from duebook.sources.landing import FILE_COLUMNS
 from duebook.sources.records import decode_records, fault_names
-from duebook.sources.scratch import work_folder, write_and_read
-from duebook.sources.tables import read_spread
+from duebook.sources.scratch import materialize, work_folder, write_and_read
+from duebook.sources.tables import read_spread, read_table
 
 ACCEPTED = "accepted"
 
@@ -31,7 +32,7 @@ def quarantine(files: DataFrame, path: str) -> DataFrame:
     return write_and_read(faulty, path)
 
 
-def judge_files(decoded: DataFrame) -> DataFrame:
+def assess_files(decoded: DataFrame) -> DataFrame:
     """One row per file: its status, its records, how many are faulty, and in what ways."""
     return decoded.groupBy(*FILE_COLUMNS, "status").agg(
         F.count("record_pos").alias("record_count"),
@@ -40,8 +41,8 @@ def judge_files(decoded: DataFrame) -> DataFrame:
     )
 
 
-def judge_deliveries(files: DataFrame) -> DataFrame:
-    """One row per delivery of judged files. It is accepted only if all three feeds are sound."""
+def assess_deliveries(files: DataFrame) -> DataFrame:
+    """One row per delivery of assessed files. It is accepted only if all three feeds are sound."""
     outcome = (
         F.when(any_of(~F.bool_or(F.col("feed") == feed) for feed in FEEDS), "incomplete")
         .when(F.bool_or(F.col("status") != OK), "broken_file")
@@ -57,6 +58,33 @@ def judge_deliveries(files: DataFrame) -> DataFrame:
     )
 
 
+def find_resent(files: DataFrame) -> DataFrame:
+    """Files whose text arrived before, for the same feed, and which file that was.
+
+    Within one delivery a copy is harmless. In a later one it is usually a stale export, which
+    would put the ledger back to an earlier state. Only digests of the bodies are shuffled.
+    """
+    content = ["feed", "digest"]
+    digested = materialize(files.select(*FILE_COLUMNS, F.sha2("body", 256).alias("digest")))
+    first = F.min(F.struct("received_at", "file_id", F.struct(*DELIVERY_KEY).alias("delivery")))
+    return (
+        attach(digested, digested.groupBy(*content).agg(first.alias("first")), content)
+        .where(F.col("file_id") != F.col("first.file_id"))
+        .select(
+            "file_id",
+            *DELIVERY_KEY,
+            "feed",
+            F.col("first.file_id").alias("first_file_id"),
+            (F.struct(*DELIVERY_KEY) == F.col("first.delivery")).alias("same_delivery"),
+        )
+    )
+
+
+def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived files that repeat an earlier file's text."""
+    return find_resent(read_table(spark, data_dir, "feed_files"))
+
+
 def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's status, 'ok', 'bad_json' or 'bad_data', and its number of records."""
     files = count_records(read_spread(spark, data_dir, "feed_files"))
@@ -72,4 +100,4 @@ def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, whether it may be loaded and if not, why."""
     decoded = decode_records(explode_records(read_spread(spark, data_dir, "feed_files")))
-    return judge_deliveries(judge_files(decoded)).drop("received_at")
+    return assess_deliveries(assess_files(decoded)).drop("received_at")

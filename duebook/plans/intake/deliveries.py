@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import attach
-from duebook.plans.intake.checks import ACCEPTED, judge_deliveries, judge_files
+from duebook.plans.intake.checks import ACCEPTED, assess_deliveries, assess_files
 from duebook.plans.intake.ingest import FEED_FILES
 from duebook.plans.load.combine import build_batches
 from duebook.plans.load.refresh import open_staging
@@ -51,7 +51,7 @@ def load_deliveries(
     the same files again, after a stop or not, ends in the same ledger.
     """
     decoded = materialize(decode_records(read_records(listing)), partition_by=["feed"])
-    outcomes = write_and_read(judge_deliveries(judge_files(decoded)), outcomes_path)
+    outcomes = write_and_read(assess_deliveries(assess_files(decoded)), outcomes_path)
     is_accepted = F.col("outcome") == ACCEPTED
     accepted = outcomes.where(is_accepted).selectExpr(*DELIVERY_KEY, "received_at AS updated_at")
 
@@ -59,10 +59,11 @@ def load_deliveries(
     keep = (*_DELIVERIES.record, *DELIVERY_KEY)
     feeds = Feeds(*(feed_records(sound, feed, keep) for feed in FEEDS))
     run_id = listing.fingerprint()
-    rows = to_staged(flatten_feeds(feeds, _DELIVERIES)).withColumn("run_id", F.lit(run_id))
-    with staging.holding(rows, run_id) as staged:
-        batches = build_batches(from_staged(staged), _DELIVERIES)
-        ledger.upsert_many(attach(batches, accepted, DELIVERY_KEY), DELIVERY_KEY)
+    flat = to_staged(flatten_feeds(feeds, _DELIVERIES)).withColumn("run_id", F.lit(run_id))
+    with staging.holding(flat, run_id) as staged:
+        rows = from_staged(staged)
+        batches = attach(build_batches(rows, _DELIVERIES), accepted, DELIVERY_KEY)
+        ledger.upsert_many(batches, rows.row_keys(), DELIVERY_KEY)
 
     counts = outcomes.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
     report = LoadReport(*counts, outcomes_path)

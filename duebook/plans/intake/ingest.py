@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import attach
-from duebook.plans.intake.checks import judge_files
+from duebook.plans.intake.checks import assess_files
 from duebook.plans.load.rows import (
     Origin,
     flatten_installments,
@@ -43,7 +43,7 @@ def ingest_feed(
     listing = list_feed_files(spark, {feed: location})
     decoded = materialize(decode_records(read_records(listing), [feed]))
     unsound = (F.col("status") != OK) | (F.col("bad_records") > 0)
-    rejects = write_and_read(judge_files(decoded).where(unsound), rejects_path)
+    rejects = write_and_read(assess_files(decoded).where(unsound), rejects_path)
     if rejected := rejects.count():
         log.warning("%d %s files were rejected, see %s", rejected, feed, rejects_path)
 

@@ -13,6 +13,8 @@ from duebook.plans.load.rows import FEED_TABLES, Origin, Rows, flatten_feeds
 from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY
 from duebook.sources.tables import read_feeds, read_ledger
 
+# The bill comes first because a sort settles most comparisons on its leading column alone.
+_INSTALLMENT_MATCH = ("bill_id", "installment_id", "company_id")
 CATEGORY_MATCH = ("match_cost_center", "match_category")
 
 # Taken from the statement, each on its own, where the installment record has null.
@@ -50,7 +52,7 @@ def with_category_match(rows: DataFrame) -> DataFrame:
 
 def attach_payments(base: DataFrame, pay: DataFrame, origin: Origin = FEED_TABLES) -> DataFrame:
     """Add the struct `pay`: the last PAY row of the same load, installment and category."""
-    key = [*origin.load, *INSTALLMENT_KEY, *CATEGORY_MATCH]
+    key = [*_INSTALLMENT_MATCH, *CATEGORY_MATCH, *origin.load]
     order = [*origin.record, "group_pos"]
     candidates = with_category_match(pay.where(all_present(INSTALLMENT_KEY)))
     last = keep_last(candidates.select(*key, *order, *_FROM_PAYMENT), key, order)
@@ -60,7 +62,7 @@ def attach_payments(base: DataFrame, pay: DataFrame, origin: Origin = FEED_TABLE
 
 def attach_statements(base: DataFrame, ext: DataFrame, origin: Origin = FEED_TABLES) -> DataFrame:
     """Add the struct `ext`: the last EXT row of the same load and installment."""
-    key = [*origin.load, *INSTALLMENT_KEY]
+    key = [*_INSTALLMENT_MATCH, *origin.load]
     order = [*origin.record, "entry_pos"]
     candidates = ext.where(all_present(INSTALLMENT_KEY))
     last = keep_last(candidates.select(*key, *order, *_FROM_STATEMENT), key, order)
@@ -98,8 +100,8 @@ def build_ledger(rows: Rows, origin: Origin = FEED_TABLES) -> DataFrame:
 def build_batches(
     rows: Rows, origin: Origin = FEED_TABLES, columns: tuple[str, ...] = tuple(BUSINESS_COLUMNS)
 ) -> DataFrame:
-    """Each load's upsert batch: its last ledger row per `row_key`, with `row_hash` and `columns`."""
-    key = [*origin.load, "row_key"]
+    """Each load's batch: its last ledger row per `row_key`, with `row_hash` and `columns`."""
+    key = ["row_key", *origin.load]
     order = [*origin.record, "entry_pos"]
     ledger = with_digests(build_ledger(rows, origin))
     return keep_last(ledger.select(*key, *order, "row_hash", *columns), key, order)
@@ -107,9 +109,11 @@ def build_batches(
 
 def describe_collisions(ledger: DataFrame) -> DataFrame:
     """Per run and row key: the row that is kept, how many competed, and the money left out."""
-    key = ["run_no", "row_key"]
+    key = ["row_key", "run_no"]
     order = ["record_id", "entry_pos"]
-    rows = with_digests(ledger).select(*key, "row_hash", *order, "original_allocated")
+    rows = with_digests(ledger).select(
+        "run_no", "row_key", "row_hash", *order, "original_allocated"
+    )
     versions = keep_last(
         rows, [*key, "row_hash"], order, copies=F.count("*"), billed=F.sum("original_allocated")
     )

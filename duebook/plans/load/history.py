@@ -10,7 +10,7 @@ from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.rows import flatten_feeds
 from duebook.sinks.published import AppendTable
 from duebook.sources.scratch import materialize, work_folder
-from duebook.sources.tables import Run, read_feeds, read_ledger, read_runs
+from duebook.sources.tables import Run, read_feeds, read_runs, read_spread
 
 TRACKED_COLUMNS = ("due_date", "balance_allocated", "settled_amount")
 
@@ -37,7 +37,7 @@ class LedgerHistory:
 
     def extend(self, batch: DataFrame, run: Run) -> None:
         """Add a version for each batch row that is new or changed. A repeated run adds none."""
-        versions = self._table.read().selectExpr(
+        versions = self._table.read_for(batch.select("row_key")).selectExpr(
             "row_key", "version_no", "run_no AS held_run", "row_hash AS held_hash"
         )
         is_later = F.isnull("held_run") | (F.col("held_run") < run.run_no)
@@ -68,7 +68,8 @@ class LedgerHistory:
 def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every ledger row, from the stored ledger through all runs."""
     history = LedgerHistory(spark, work_folder(spark, "history"))
-    history.seed(starting_ledger(read_ledger(spark, data_dir), (*TRACKED_COLUMNS, "updated_at")))
+    stored = read_spread(spark, data_dir, "stored_ledger")
+    history.seed(starting_ledger(stored, (*TRACKED_COLUMNS, "updated_at")))
     runs = read_runs(spark, data_dir)
     rows = flatten_feeds(read_feeds(spark, data_dir).of_runs(runs))
     batches = materialize(build_batches(rows, columns=TRACKED_COLUMNS), ["run_no"])

@@ -12,7 +12,7 @@ from duebook.schema import LEDGER_COLUMNS
 from duebook.sinks.ledger import LedgerTable
 from duebook.sinks.staging import StagingTable
 from duebook.sources.scratch import work_folder
-from duebook.sources.tables import Feeds, Run, read_feeds, read_ledger, read_runs
+from duebook.sources.tables import Feeds, Run, read_feeds, read_ledger, read_runs, read_spread
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +38,19 @@ def upsert_run(feeds: Feeds, run: Run, ledger: LedgerTable, staging: StagingTabl
     Any error, such as a value that does not fit its column, leaves the ledger as it was. A run
     that stopped can simply be applied again, and so can one that finished: it changes nothing.
     """
-    rows = to_staged(flatten_feeds(feeds.of_runs([run]), _ONE_RUN))
-    rows = checked(rows.withColumn("run_id", F.lit(run.run_id)))
-    with staging.holding(rows, run.run_id) as staged:
-        batch = build_batches(from_staged(staged), _ONE_RUN)
-        ledger.upsert(batch.withColumn("updated_at", F.lit(run.started_at)))
+    flat = to_staged(flatten_feeds(feeds.of_runs([run]), _ONE_RUN))
+    flat = checked(flat.withColumn("run_id", F.lit(run.run_id)))
+    with staging.holding(flat, run.run_id) as staged:
+        rows = from_staged(staged)
+        batch = build_batches(rows, _ONE_RUN).withColumn("updated_at", F.lit(run.started_at))
+        ledger.upsert(batch, rows.row_keys())
     log.info("run %s is ledger version %d", run.run_id, ledger.version)
 
 
 def apply_all_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> LedgerTable:
     """Start a ledger from the stored one and apply the calendar's runs in order."""
     ledger = LedgerTable(spark, ledger_path)
-    ledger.seed(starting_ledger(read_ledger(spark, data_dir)))
+    ledger.seed(starting_ledger(read_spread(spark, data_dir, "stored_ledger")))
     feeds = read_feeds(spark, data_dir)
     for run in read_runs(spark, data_dir):
         ledger = apply_run(spark, feeds, run, ledger_path)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.arrays import flatten_present, group_elements
+from duebook.functions.digests import row_key
 from duebook.functions.money import array_total, or_zero, to_money, weighted
 from duebook.schema import INSTALLMENT_KEY, RATE
 from duebook.sources.tables import Feeds, read_spread, read_table
@@ -35,6 +36,10 @@ class Rows(NamedTuple):
     pay: DataFrame
     ext: DataFrame
 
+    def row_keys(self) -> DataFrame:
+        """The keys of the ledger rows that these will become, with repeats."""
+        return self.base.select(row_key().alias("row_key"))
+
 
 def flatten_feeds(feeds: Feeds, origin: Origin = FEED_TABLES) -> Rows:
     return Rows(

@@ -1,4 +1,4 @@
-"""Customer accounts. One customer may hold a large part of all lines, so nothing here gathers one."""
+"""Customer accounts. One may hold a large part of all lines, so nothing here gathers one."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from duebook.functions.money import or_zero, to_cents
 from duebook.operators.running import running_count, running_min, running_sum, scan
 from duebook.plans.latest import latest_with_receipts
 from duebook.schema import INSTALLMENT_KEY
-from duebook.sources.tables import read_table
+from duebook.sources.tables import read_tables
 
 _RECEIPT_FIELDS = ["payment_date", "net_amount", "addition_amount", "discount_amount"]
 
@@ -94,9 +94,7 @@ def apply_oldest_first(lines: DataFrame) -> DataFrame:
 
 def customer_account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's account in date order: charges and receipts with a running balance."""
-    return build_account_lines(
-        read_table(spark, data_dir, "installment_feed"), read_table(spark, data_dir, "payment_feed")
-    )
+    return build_account_lines(*read_tables(spark, data_dir, "installment_feed", "payment_feed"))
 
 
 def oldest_first_application(spark: SparkSession, data_dir: str) -> DataFrame:

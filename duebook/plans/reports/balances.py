@@ -67,18 +67,20 @@ def roll_forward(ledger: DataFrame, as_of: date = LEDGER_DATE) -> DataFrame:
     """Opening, billed, cleared and closing per company and month, quiet months included.
 
     A row clears in the month it was settled, or else fell due, but never before its issue or after
-    `as_of`. The windows run over months, not over rows.
+    `as_of`. What is gathered and ordered per company is months, not rows.
     """
-    last_month, issued = month_number(F.lit(as_of)), month_number("issue_date")
+    last, issued = month_number(F.lit(as_of)), month_number("issue_date")
     cleared_in = F.greatest(month_number(F.coalesce("settled_date", "due_date")), issued)
     billed = to_cents("original_allocated")
     cleared, nothing = to_cents(billed - or_zero("balance_allocated")), to_cents(F.lit(0))
-    events = F.stack(F.lit(2), issued, billed, nothing, F.least(cleared_in, last_month), nothing, cleared)
+    billing, clearing = (issued, billed, nothing), (F.least(cleared_in, last), nothing, cleared)
+    events = F.stack(F.lit(2), *billing, *clearing)
+    flows = ("billed", "cleared")
     monthly = (
         ledger.where(F.isnotnull("company_id") & (F.col("issue_date") <= as_of))
         .select("company_id", events.alias("month", "billed", "cleared"))
         .groupBy("company_id", "month")
-        .agg(F.struct(total("billed").alias("billed"), total("cleared").alias("cleared")).alias("sums"))
+        .agg(F.struct(*(total(name).alias(name) for name in flows)).alias("sums"))
     )
     calendar = (
         monthly.groupBy("company_id")
@@ -86,9 +88,9 @@ def roll_forward(ledger: DataFrame, as_of: date = LEDGER_DATE) -> DataFrame:
             F.min("month").alias("first_month"),
             F.map_from_entries(F.collect_list(F.struct("month", "sums"))).alias("by_month"),
         )
-        .select("*", F.explode(F.sequence("first_month", last_month)).alias("month"))
+        .select("*", F.explode(F.sequence("first_month", last)).alias("month"))
         .withColumn("sums", F.try_element_at("by_month", "month"))
-        .select("company_id", "month", *(to_cents(f"sums.{n}").alias(n) for n in ("billed", "cleared")))
+        .withColumns({name: to_cents(f"sums.{name}") for name in flows})
     )
     so_far = Window.partitionBy("company_id").orderBy("month")
     change = F.col("billed") - F.col("cleared")

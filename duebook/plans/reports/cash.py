@@ -11,7 +11,7 @@ from duebook.functions.money import cash_total, or_zero, total
 from duebook.plans.latest import latest_records, latest_with_receipts, receipt_fields
 from duebook.plans.reports.measures import FEED_DATE
 from duebook.schema import BILL_KEY, CASH_TOTAL
-from duebook.sources.tables import read_table
+from duebook.sources.tables import read_table, read_tables
 
 _MAX_NEWTON_STEPS = 100
 
@@ -131,10 +131,6 @@ def _log_yield(flows: Column, billed: Column) -> Column:
     return bind(F.transform(flows, as_log_share), solve)
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return tuple(read_table(spark, data_dir, n) for n in ("installment_feed", "payment_feed"))
-
-
 def daily_cash_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash per company and bank account, with running and 30-day totals."""
     return total_daily_cash(read_table(spark, data_dir, "payment_feed"))
@@ -142,9 +138,9 @@ def daily_cash_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collection_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each issue quarter's amount was collected after each month."""
-    return build_vintages(*_feeds(spark, data_dir))
+    return build_vintages(*read_tables(spark, data_dir, "installment_feed", "payment_feed"))
 
 
 def bill_effective_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal rate of return of each bill's paid installments, as a daily factor."""
-    return solve_yields(*_feeds(spark, data_dir))
+    return solve_yields(*read_tables(spark, data_dir, "installment_feed", "payment_feed"))

@@ -7,7 +7,7 @@ from duebook.functions.money import or_zero, total
 from duebook.functions.text import fold
 from duebook.plans.load.rows import explode_payment_lines
 from duebook.plans.reports.measures import AMOUNTS, figures
-from duebook.sources.tables import read_ledger, read_table
+from duebook.sources.tables import read_ledger, read_tables
 
 
 def roll_up_categories(ledger: DataFrame) -> DataFrame:
@@ -98,6 +98,4 @@ def cost_center_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per cost center and category, and where the feeds disagree."""
-    return conform_labels(
-        read_table(spark, data_dir, "installment_feed"), read_table(spark, data_dir, "payment_feed")
-    )
+    return conform_labels(*read_tables(spark, data_dir, "installment_feed", "payment_feed"))

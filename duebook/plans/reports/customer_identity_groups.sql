@@ -1,6 +1,7 @@
 WITH RECURSIVE holdings AS (
     SELECT DISTINCT customer_id, if(trim(bare, '0') <> '', bare, NULL) AS tax_id
-    FROM (SELECT customer_id, upper(regexp_replace(customer_tax_id, '[^A-Za-z0-9]', '', 'g')) AS bare
+    FROM (SELECT customer_id,
+                 upper(regexp_replace(customer_tax_id, '[^A-Za-z0-9]', '', 'g')) AS bare
           FROM (SELECT customer_id, customer_tax_id FROM stored_ledger
                 UNION SELECT client_id, client_document_number FROM installment_feed
                 UNION SELECT customer_id, customer_document FROM statement_feed))

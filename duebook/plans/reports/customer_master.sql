@@ -1,11 +1,11 @@
 SELECT customer_id,
-       first(name ORDER BY preference, run_no DESC, record_id DESC)
+       first(name ORDER BY priority, run_no DESC, record_id DESC)
            FILTER (trim(name, ' ') <> '') AS customer_name,
-       first(tax_id ORDER BY preference, run_no DESC, record_id DESC)
+       first(tax_id ORDER BY priority, run_no DESC, record_id DESC)
            FILTER (trim(tax_id, ' ') <> '') AS customer_tax_id,
        count(DISTINCT name) FILTER (trim(name, ' ') <> '') AS name_count,
        count(*) AS record_count, count(DISTINCT company_id) AS company_count
-FROM (SELECT 1 AS preference, run_no, record_id, company_id, client_id AS customer_id,
+FROM (SELECT 1 AS priority, run_no, record_id, company_id, client_id AS customer_id,
              client_name AS name, client_document_number AS tax_id
       FROM installment_feed
       UNION ALL

@@ -10,7 +10,7 @@ from duebook.operators.similarity import near_pairs
 from duebook.operators.union import union_all
 from duebook.plans.latest import ARRIVAL_ORDER
 from duebook.sources.scratch import materialize
-from duebook.sources.tables import read_ledger, read_table
+from duebook.sources.tables import read_ledger, read_tables
 
 
 def customer_mentions(installments: DataFrame, statements: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def build_customer_master(mentions: DataFrame) -> DataFrame:
     def best(name: str) -> Column:
         return F.max(F.when(~is_blank(name), F.struct("precedence", name)))
 
-    variants = mentions.groupBy("customer_id", "customer_name", "customer_tax_id", "company_id").agg(
+    variant = ["customer_id", "customer_name", "customer_tax_id", "company_id"]
+    variants = mentions.groupBy(*variant).agg(
         F.max("precedence").alias("precedence"), F.count("*").alias("records")
     )
     usable_name = F.when(~is_blank("customer_name"), F.col("customer_name"))
@@ -62,7 +63,7 @@ def group_by_tax_id(mentions: DataFrame) -> DataFrame:
         .groupBy("tax_id")
         .agg(F.min("customer_id").alias("first_holder"))
     )
-    links = attach(holdings, first_holders, ["tax_id"], "inner").select("customer_id", "first_holder")
+    links = attach(holdings, first_holders, ["tax_id"], "inner").drop("tax_id")
     roots = link_to_lowest(links).toDF("customer_id", "root")
     members = (
         union_all([holdings.select("customer_id"), first_holders.toDF("tax_id", "customer_id")])
@@ -79,16 +80,13 @@ def group_by_tax_id(mentions: DataFrame) -> DataFrame:
 
 def find_similar_names(master: DataFrame, max_distance: int = 2, min_length: int = 10) -> DataFrame:
     """All pairs of customers whose names' letters and digits are within `max_distance` edits."""
-    names = master.select(F.col("customer_id").alias("id"), name_letters("customer_name").alias("text"))
+    names = master.select("customer_id", name_letters("customer_name")).toDF("id", "text")
     pairs = near_pairs(names.where(F.length("text") >= min_length), max_distance)
     return pairs.toDF("customer_a", "customer_b", "distance")
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customer_mentions(
-        read_table(spark, data_dir, "installment_feed"),
-        read_table(spark, data_dir, "statement_feed"),
-    )
+    return customer_mentions(*read_tables(spark, data_dir, "installment_feed", "statement_feed"))
 
 
 def customer_master(spark: SparkSession, data_dir: str) -> DataFrame:

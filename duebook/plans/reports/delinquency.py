@@ -78,7 +78,7 @@ def rate_moves(moves: DataFrame) -> DataFrame:
 def default_chances(moves: DataFrame) -> DataFrame:
     """The chance of ever defaulting from each state, reading `count_moves` as a Markov chain.
 
-    Each band in turn is eliminated by redirecting the moves into it to wherever it leads (Grassmann,
+    Each band in turn is removed by sending the moves into it on to wherever it leads (Grassmann,
     Taksar and Heyman, 1985). That is exact, needs no iteration and never subtracts, so a state
     with no path to default gets exactly 0. A band that is never left counts as closed.
     """

@@ -18,7 +18,8 @@ _COUNTERS = 5000
 
 def sketch_payers(ledger: DataFrame) -> DataFrame:
     """One mergeable HyperLogLog sketch of the paying customers per company and month."""
-    paid = all_present(["company_id", "customer_id", "settled_date"]) & (F.col("settled_amount") > 0)
+    paid = all_present(["company_id", "customer_id", "settled_date"])
+    paid &= F.col("settled_amount") > 0
     return (
         ledger.where(paid)
         .groupBy("company_id", F.trunc("settled_date", "month").alias("month_start"))

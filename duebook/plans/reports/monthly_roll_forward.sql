@@ -1,7 +1,7 @@
 WITH lives AS (
     SELECT company_id, date_trunc('month', issue_date)::DATE AS billed_in,
-           date_trunc('month', least(greatest(coalesce(settled_date, due_date, issue_date), issue_date),
-                                     DATE '2024-12-31'))::DATE AS cleared_in,
+           greatest(coalesce(settled_date, due_date, issue_date), issue_date) AS cleared_on,
+           date_trunc('month', least(cleared_on, DATE '2024-12-31'))::DATE AS cleared_in,
            coalesce(original_allocated, 0) AS amount,
            amount - coalesce(balance_allocated, 0) AS gone
     FROM stored_ledger

@@ -7,7 +7,6 @@ to create tables, to count, and to move staged rows into place within a transact
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +70,7 @@ class Database:
         folder = folder.removeprefix("file:")
         settings = spark._jvm.System.getProperties()
         settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        settings.putIfAbsent("derby.storage.pageCacheSize", "8000")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
     @contextmanager
@@ -136,14 +136,10 @@ class Database:
 
     def read(self, table: TableSpec, column: str, borders: Sequence[int | str]) -> DataFrame:
         """Read a table over several connections, cutting a non-null column at `borders`."""
-        predicates = [
-            " AND ".join(
-                [f"{column} {test} {border!r}" for test, border in ends if border is not None]
-                or ["1 = 1"]
-            )
-            for low, high in pairwise([None, *sorted(set(borders)), None])
-            for ends in [((">=", low), ("<", high))]
-        ]
+        borders = sorted(set(borders))
+        floors = ["1 = 1", *(f"{column} >= {border!r}" for border in borders)]
+        ceilings = [*(f"{column} < {border!r}" for border in borders), "1 = 1"]
+        predicates = [f"{floor} AND {ceiling}" for floor, ceiling in zip(floors, ceilings)]
         options = {"fetchsize": str(self.batch_size), "customSchema": spark_schema(table.columns)}
         rows = self.spark.read.jdbc(
             self.url, table.name, predicates=predicates, properties={**self.properties, **options}

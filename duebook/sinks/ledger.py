@@ -22,13 +22,16 @@ class LedgerTable(KeyedTable):
         if not self.exists():
             self.write(rows.select(*LEDGER_COLUMNS))
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Apply one batch, unique per row key and timed by `updated_at`, in one commit."""
-        self._write_changes(changed_rows(self.read(), batch))
+    def upsert(self, batch: DataFrame, row_keys: DataFrame) -> None:
+        """Apply one batch, unique per row key and timed by `updated_at`, in one commit.
 
-    def upsert_many(self, batches: DataFrame, order: Sequence[str]) -> None:
+        `row_keys` lists at least the batch's keys, and is cheaper to compute than the batch.
+        """
+        self._write_changes(changed_rows(self.read_for(row_keys), batch))
+
+    def upsert_many(self, batches: DataFrame, row_keys: DataFrame, order: Sequence[str]) -> None:
         """Apply several batches, one after another in `order`, in one commit."""
-        self._write_changes(net_changes(self.read(), batches, order))
+        self._write_changes(net_changes(self.read_for(row_keys), batches, order))
 
     def _write_changes(self, changes: DataFrame) -> None:
         self.write(assign_ids(changes, self._highest_id()).select(*LEDGER_COLUMNS))

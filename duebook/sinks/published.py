@@ -7,16 +7,21 @@ job that stops halfway leaves nothing that anyone reads.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.operators.joins import key_filter
 from duebook.sources.filesystem import Location, OwnFolder
 
 Schema = str | StructType
+PartReader = Callable[[Sequence[str]], DataFrame]
+
+# A smaller table is quicker to join whole than to narrow down first.
+NARROW_FROM_BYTES = 256 << 20
 
 
 class ConcurrentWrite(RuntimeError):
@@ -112,11 +117,22 @@ class AppendTable(PublishedTable):
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
-        return self._rows_of(self._live_parts)
+        return self._rows_of(self._live_parts, self._read_parts)
+
+    def read_for(self, keys: DataFrame) -> DataFrame:
+        """At least the rows that agree with a row of `keys`, in columns that writes never change.
+
+        Joining a batch to this rather than to `read` makes the shuffle follow the size of the
+        batch instead of that of the table. `keys` should be cheap to compute.
+        """
+        if sum(self._part_sizes) < NARROW_FROM_BYTES:
+            return self.read()
+        narrow = key_filter(keys)
+        return self._rows_of(self._live_parts, lambda parts: narrow(self._read_parts(parts)))
 
     def last_write(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self._rows_of(self._live_parts[-1:])
+        return self._rows_of(self._live_parts[-1:], self._read_parts)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been written already."""
@@ -128,23 +144,32 @@ class AppendTable(PublishedTable):
         if notes and self.has_batch(batch_id):
             return
         if len(self._live_parts) >= self._max_parts:
-            first, *later = ((self._parts / name).size() for name in self._live_parts)
+            first, *later = self._part_sizes
             self.compact(keep_first=4 * sum(later) < first)
         self._add_part(rows, self._live_parts, **notes)
 
     def compact(self, keep_first: bool = False) -> None:
         """Merge the parts into one. The table's content stays the same."""
         kept = self._live_parts[:1] if keep_first else []
-        rows = self._rows_of(self._live_parts[len(kept) :])
+        rows = self._rows_of(self._live_parts[len(kept) :], self._read_parts)
         self._add_part(rows.orderBy(*self._cluster_by), kept)
 
-    def _rows_of(self, parts: Sequence[str]) -> DataFrame:
-        return self._read_parts(parts).drop("_version")
+    @property
+    def _part_sizes(self) -> list[int]:
+        return self._state.get("sizes", [])
+
+    def _rows_of(self, parts: Sequence[str], read: PartReader) -> DataFrame:
+        return read(parts).drop("_version")
 
     def _add_part(self, rows: DataFrame, kept: Sequence[str], **notes) -> None:
         rows = rows.withColumn("_version", F.lit(self.version + 1))
         with self._new_part(rows, ()) as part:
-            self.publish(parts=[*kept, part.name], schema=rows.schema.jsonValue(), **notes)
+            self.publish(
+                parts=[*kept, part.name],
+                sizes=[*self._part_sizes[: len(kept)], part.size()],
+                schema=rows.schema.jsonValue(),
+                **notes,
+            )
 
 
 class KeyedTable(AppendTable):
@@ -162,12 +187,12 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, [*cluster_by, *key], schema, max_parts)
         self._key = key
 
-    def _rows_of(self, parts: Sequence[str]) -> DataFrame:
+    def _rows_of(self, parts: Sequence[str], read: PartReader) -> DataFrame:
         """The first part, usually by far the largest, with the later ones laid over it."""
-        rows, later = self._read_parts(parts[:1]), parts[1:]
+        rows, later = read(parts[:1]), parts[1:]
         if not later:
             return rows.drop("_version")
-        changes = newest = self._read_parts(later)
+        changes = newest = read(later)
         if len(later) > 1:
             # A key occurs once per part, so this window holds at most `max_parts` rows.
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))

@@ -22,7 +22,7 @@ _FORMAT = {
 
 # The reader turns empty fields into this marker and the marker into null. With its default marker,
 # empty text would become null too. These are noncharacters, which Unicode keeps out of real text.
-_NULL_MARKER = "﷐﷑"
+_NULL_MARKER = "\ufdd0\ufdd1"
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
@@ -37,6 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     rows = reader.csv(path, schema).withColumns(
         {"_file": F.col("_metadata.file_name"), "_order": F.monotonically_increasing_id()}
     )
+    # The first window has one row per file, and the second at most one file's rows.
     before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     offsets = rows.groupBy("_file").count().select("_file", before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("_file").orderBy("_order"))

@@ -18,7 +18,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 SUMMARY_SCHEMA = "file_id long, path string, start long, quotes long, rise long, rise_quoted long"
-PIECE_SCHEMA = "file_id long, start long, seq long, section long, lead string, trail string, text binary"
+PIECE_SCHEMA = (
+    "file_id long, start long, seq long, section long, lead string, trail string, text binary"
+)
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LOOKAHEAD_BYTES = 1 << 16

@@ -17,7 +17,7 @@ def envelope(body: Column) -> Column:
     def unpack(document: Column) -> Column:
         data = document["data"]
 
-        def judge(records: Column) -> Column:
+        def with_status(records: Column) -> Column:
             status = (
                 F.when(document.isNull(), BAD_JSON)
                 .when(records.isNull() & data.isNotNull() & ~F.is_variant_null(data), BAD_DATA)
@@ -25,7 +25,7 @@ def envelope(body: Column) -> Column:
             )
             return F.struct(status.alias("status"), records.alias("records"))
 
-        return bind(read_as(data, "array<variant>"), judge)
+        return bind(read_as(data, "array<variant>"), with_status)
 
     return bind(read_as(parse_strict(body), "struct<data: variant>"), unpack)
 

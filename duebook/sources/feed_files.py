@@ -1,14 +1,18 @@
 """Reading the records of listed feed files, each by the method that suits its size."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import attach
 from duebook.operators.union import union_all
 from duebook.sources.envelopes import BAD_JSON, explode_records
 from duebook.sources.landing import FILE_COLUMNS, Listing
 from duebook.sources.splitter import RANGE_BYTES, split_files
 
+# A listing of up to this many files, some 200 MB, is sent to the bodies instead of shuffling them.
+_MAX_BROADCAST_FILES = 1_000_000
+
 
 def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
@@ -28,10 +32,16 @@ def _read_whole(listing: Listing, max_bytes: int) -> DataFrame:
     files = listing.frame()
     bodies = (
         listing.spark.read.format("binaryFile")
-        .load(listing.locations, recursiveFileLookup=True)
+        .load([_literal(location) for location in listing.locations], recursiveFileLookup=True)
         .where(F.col("length").between(1, max_bytes))
         .select("path", F.col("content").cast("string").alias("body"))
     )
     # Spark's file sources pass over empty files, so those are taken from the listing.
     empty = files.where(F.col("size") == 0).withColumn("status", F.lit(BAD_JSON))
-    return union_all([explode_records(attach(bodies, files, ["path"], "inner")), empty])
+    listed = files.hint("broadcast" if len(listing.files) <= _MAX_BROADCAST_FILES else "merge")
+    return union_all([explode_records(bodies.join(listed, "path")), empty])
+
+
+def _literal(path: str) -> str:
+    """The path with its wildcard characters escaped."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -1,4 +1,4 @@
-"""From loosely typed JSON records to typed structs, noting every way in which they break the schema.
+"""From loosely typed JSON records to typed structs, noting each way they break the schema.
 
 Each feed's shape is declared once below. Decoding never fails: a value that does not fit becomes
 null and sets a bit in the `faults` field of its own struct and of every struct around it.

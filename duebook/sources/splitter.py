@@ -111,14 +111,14 @@ def _classified(pieces: DataFrame) -> DataFrame:
     def verdict(kind: Column, data: Column) -> Column:
         return F.struct(kind.alias("kind"), data.alias("data"))
 
-    def judge_frame(document: Column) -> Column:
+    def read_frame(document: Column) -> Column:
         kind = F.when(document.isNotNull(), "frame").otherwise("broken")
         return verdict(kind, F.to_json(document["data"]))
 
     completed = F.concat(
         F.when(lead == "", "").otherwise('{"":[]'), text, F.when(trail == "", "").otherwise("[]}")
     )
-    frame = bind(read_as(parse_strict(completed), "struct<data: variant>"), judge_frame)
+    frame = bind(read_as(parse_strict(completed), "struct<data: variant>"), read_frame)
     item_kind = (
         F.when(trail == "", "broken")
         .when((text == "") & (lead != ",") & (trail != ","), "nothing")
@@ -127,13 +127,13 @@ def _classified(pieces: DataFrame) -> DataFrame:
         .when(parse_strict(F.concat(F.lit("{"), text, F.lit("}"))).isNotNull(), "member")
         .otherwise("broken")
     )
-    judged = (
+    assessed = (
         F.when(text.isNull(), verdict(F.lit("too_large"), F.lit(None)))
         .when(lead.isin("", "]", "}"), frame)
         .otherwise(verdict(item_kind, F.lit(None)))
     )
     trimmed = pieces.withColumn("text", F.btrim(text.cast("string"), F.lit(" \t\r\n")))
-    return trimmed.select("*", F.inline(F.array(judged)))
+    return trimmed.select("*", F.inline(F.array(assessed)))
 
 
 def _stretches(pieces: DataFrame) -> DataFrame:

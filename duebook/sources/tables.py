@@ -6,11 +6,52 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.operators.conform import spark_schema
+from duebook.schema import BUSINESS_COLUMNS, CASH, FINE_RATE, MONEY, RATE
 from duebook.sources.filesystem import Location
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ROW_GROUP_BYTES = 128 << 20
 
+_CATEGORY = """cost_center_id: bigint, cost_center_name: string,
+    financial_category_id: string, financial_category_name: string"""
+
+FEED_TABLE_NAMES = ("installment_feed", "payment_feed", "statement_feed")
+
+SCHEMAS = {
+    "feed_runs": "run_no bigint, run_id string, started_at timestamp",
+    "feed_files": """
+        file_id bigint, run_no bigint, delivery_id bigint, feed string, received_at timestamp,
+        body string""",
+    "installment_feed": f"""
+        record_id bigint, run_no bigint, company_id bigint, company_name string, bill_id bigint,
+        installment_id bigint, client_id bigint, client_name string, client_document_number string,
+        document_number string, document_identification_name string, condition_type_name string,
+        issue_date date, due_date date, original_amount {MONEY}, balance_amount {MONEY},
+        receipts_categories array<struct<{_CATEGORY}, financial_category_rate: {RATE}>>""",
+    "payment_feed": f"""
+        record_id bigint, run_no bigint, company_id bigint, bill_id bigint, installment_id bigint,
+        receipts array<struct<
+            payment_date: date, account_number: string,
+            net_amount: {CASH}, addition_amount: {CASH}, discount_amount: {CASH},
+            bank_movements: array<struct<financial_categories: array<struct<
+                {_CATEGORY}, financial_category_rate: {FINE_RATE}>>>>>>""",
+    "statement_feed": f"""
+        record_id bigint, run_no bigint, company_id bigint, company_name string,
+        bill_receivable_id bigint, customer_id bigint, customer_name string,
+        customer_document string, document_number string, emission_date date,
+        cost_center struct<id: bigint, name: string>,
+        installments array<struct<
+            id: bigint, due_date: date,
+            receipts: array<struct<receipt_date: date, net_receipt: {CASH}>>>>""",
+    "stored_ledger": f"""
+        ledger_id bigint, {spark_schema(BUSINESS_COLUMNS)},
+        updated_at timestamp, inserted_at timestamp""",
+    "lookup_requests": """
+        request_id bigint, kind string, company_id bigint, bill_id bigint, installment_id bigint,
+        document_number string, customer_id bigint, date_from date, date_to date""",
+}
+
 
 class Run(NamedTuple):
     """One load of the three feeds."""
@@ -33,7 +74,7 @@ class Feeds(NamedTuple):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,11 +99,7 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
-    return Feeds(
-        read_table(spark, data_dir, "installment_feed"),
-        read_spread(spark, data_dir, "payment_feed"),
-        read_table(spark, data_dir, "statement_feed"),
-    )
+    return Feeds(*(read_spread(spark, data_dir, name) for name in FEED_TABLE_NAMES))
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> list[Run]:

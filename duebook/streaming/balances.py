@@ -53,7 +53,9 @@ def read_monthly_cash(spark: SparkSession, folder: str) -> DataFrame:
     return _MONTHLY_CASH.table(spark, folder).read().where(F.col("receipt_count") > 0)
 
 
-def track_exposure(installments: DataFrame, folder: str, as_of: date = FEED_DATE) -> DataStreamWriter:
+def track_exposure(
+    installments: DataFrame, folder: str, as_of: date = FEED_DATE
+) -> DataStreamWriter:
     """Keep `read_exposure` current. An installment moves with its latest record's customer."""
     records = installments.select(
         *INSTALLMENT_KEY,

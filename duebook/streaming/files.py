@@ -69,13 +69,13 @@ def track_deliveries(files: DataFrame, folder: str, slow_hours: int = 12) -> Dat
 def _upserting(
     updates: DataFrame, folder: str, table: Callable[[SparkSession, str], KeyedTable]
 ) -> DataStreamWriter:
-    """Write every batch, even one seen before: Spark saves its state only if a batch is computed.
-
-    The rows are whole aggregates, so writing them twice changes nothing.
-    """
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        table(batch.sparkSession, folder).write(batch)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        target = table(batch.sparkSession, folder)
+        if target.has_batch(batch_id):
+            # Spark saves the aggregation's state only while the batch is being computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            target.write(batch, batch_id)
 
     return each_batch(updates, folder, upsert)
 

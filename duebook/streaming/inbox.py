@@ -6,56 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.schema import CASH, FINE_RATE, MONEY, RATE
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import work_folder
-from duebook.sources.tables import read_spread
+from duebook.sources.tables import SCHEMAS, read_spread
 
 Job = Callable[..., DataStreamWriter]
 
-_CATEGORY = """cost_center_id: bigint, cost_center_name: string,
-    financial_category_id: string, financial_category_name: string"""
-
-SCHEMAS = {
-    "feed_files": """
-        file_id bigint, run_no bigint, delivery_id bigint, feed string, received_at timestamp,
-        body string""",
-    "installment_feed": f"""
-        record_id bigint, run_no bigint, company_id bigint, company_name string, bill_id bigint,
-        installment_id bigint, client_id bigint, client_name string, client_document_number string,
-        document_number string, document_identification_name string, condition_type_name string,
-        issue_date date, due_date date, original_amount {MONEY}, balance_amount {MONEY},
-        receipts_categories array<struct<{_CATEGORY}, financial_category_rate: {RATE}>>""",
-    "payment_feed": f"""
-        record_id bigint, run_no bigint, company_id bigint, bill_id bigint, installment_id bigint,
-        receipts array<struct<
-            payment_date: date, account_number: string,
-            net_amount: {CASH}, addition_amount: {CASH}, discount_amount: {CASH},
-            bank_movements: array<struct<financial_categories: array<struct<
-                {_CATEGORY}, financial_category_rate: {FINE_RATE}>>>>>>""",
-    "statement_feed": f"""
-        record_id bigint, run_no bigint, company_id bigint, company_name string,
-        bill_receivable_id bigint, customer_id bigint, customer_name string,
-        customer_document string, document_number string, emission_date date,
-        cost_center struct<id: bigint, name: string>,
-        installments array<struct<
-            id: bigint, due_date: date,
-            receipts: array<struct<receipt_date: date, net_receipt: {CASH}>>>>""",
-}
-
-
-def read_inbox(spark: SparkSession, folder: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
+
+def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream of the named table."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files).parquet(folder)
 
 
-def each_batch(stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands new and changed rows to `step` and saves its progress in `folder`."""
     writer = stream.writeStream.outputMode("update").foreachBatch(step)
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use RocksDB for stream state, unless a store has been chosen. The default is held in heap."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    spark.conf.set(setting, spark.conf.get(setting, rocksdb))
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Start from the saved progress, process all that has arrived, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -13,7 +13,7 @@ from duebook.plans.load.rows import flatten_feeds
 from duebook.plans.load.staging import from_staged, to_staged
 from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY, RUN_KEY
 from duebook.sinks.published import AppendTable, KeyedTable
-from duebook.sources.tables import Feeds
+from duebook.sources.tables import FEED_TABLE_NAMES, Feeds
 from duebook.streaming.inbox import each_batch, replay_tables
 
 _RANK = ("run_no", "record_id", "entry_pos")
@@ -45,7 +45,8 @@ def read_streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ledger(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/ledger", ["row_key"], spark_schema(_COLUMNS), INSTALLMENT_KEY)
+    schema = spark_schema(_COLUMNS)
+    return KeyedTable(spark, f"{folder}/ledger", ["row_key"], schema, cluster_by=INSTALLMENT_KEY)
 
 
 def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -53,14 +54,14 @@ def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
     arrived = AppendTable(spark, f"{folder}/arrived", cluster_by=[*RUN_KEY, "record_id"])
     arrived.write(batch, batch_id)
 
-    news = arrived.last_write()
-    # Lets Parquet statistics skip the runs that are long over.
-    recent = arrived.read().where(F.col("run_no") >= news.select(F.min("run_no")).scalar())
-    touched = attach(recent, news.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi", nulls_match=True)
-    rebuilt = with_digests(build_ledger(from_staged(touched))).select(*_COLUMNS)
+    keys = arrived.last_write().select(*RUN_KEY)
+    candidates = arrived.read_for(keys)
+    touched = attach(candidates, keys.distinct(), RUN_KEY, "left_semi", nulls_match=True)
+    rows = from_staged(touched)
+    rebuilt = with_digests(build_ledger(rows)).select(*_COLUMNS)
 
     ledger = _ledger(spark, folder)
-    held = ledger.read().select("row_key", F.struct(*_RANK).alias("held"))
+    held = ledger.read_for(rows.row_keys()).select("row_key", F.struct(*_RANK).alias("held"))
     winners = (
         keep_last(rebuilt, ["row_key"], _RANK)
         .join(held, "row_key", "left")
@@ -71,5 +72,5 @@ def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
 
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new ledger, after streaming the three feeds."""
-    feeds = ("installment_feed", "payment_feed", "statement_feed")
-    return read_streamed_ledger(spark, replay_tables(spark, data_dir, maintain_ledger, *feeds))
+    folder = replay_tables(spark, data_dir, maintain_ledger, *FEED_TABLE_NAMES)
+    return read_streamed_ledger(spark, folder)

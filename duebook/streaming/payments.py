@@ -12,7 +12,7 @@ from duebook.operators.union import union_all
 from duebook.plans.latest import receipt_fields
 from duebook.schema import CASH, CASH_TOTAL, INSTALLMENT_KEY, RUN_KEY
 from duebook.sinks.published import KeyedTable
-from duebook.streaming.inbox import each_batch, replay_tables
+from duebook.streaming.inbox import each_batch, keep_state_on_disk, replay_tables
 
 _KEY_SCHEMA = "company_id bigint, bill_id bigint, installment_id bigint"
 _RECEIPT_SCHEMA = (
@@ -29,6 +29,7 @@ def emit_new_receipts(payments: DataFrame, folder: str) -> DataStreamWriter:
     Receipts have no id. One is known by its installment, date, account and amount, and by its
     `occurrence` among the equal receipts of its record, so two equal payments both survive.
     """
+    keep_state_on_disk(payments.sparkSession)
     receipts = receipt_fields("payment_date", "account_number", "net_amount")
     return (
         payments.where(all_present(INSTALLMENT_KEY))
@@ -87,7 +88,8 @@ def _match(batch: DataFrame, batch_id: int, folder: str) -> None:
         .groupBy(*RUN_KEY)
         .agg(F.count("*").alias("new_count"), F.max("partner").alias("new_partner"))
     )
-    updated = arrived.join(partners.read(), list(RUN_KEY), "left").select(
+    keys = batch.select(*RUN_KEY)
+    updated = arrived.join(partners.read_for(keys), list(RUN_KEY), "left").select(
         *RUN_KEY,
         (F.col("new_count") + or_zero("partner_count")).alias("partner_count"),
         F.greatest("partner", "new_partner").alias("partner"),
@@ -95,9 +97,9 @@ def _match(batch: DataFrame, batch_id: int, folder: str) -> None:
     partners.write(updated, batch_id)
 
     matches = _matches(spark, folder)
-    affected = attach(matches.read(), partners.last_write(), RUN_KEY, "left_semi")
-    payments = union_all(rows.select(*_PAYMENT) for rows in (affected, batch.where(F.isnull("partner"))))
-    matches.write(attach(payments, partners.read(), RUN_KEY), batch_id)
+    affected = attach(matches.read_for(keys), partners.last_write(), RUN_KEY, "left_semi")
+    payments = union_all([affected, batch.where(F.isnull("partner"))]).select(*_PAYMENT)
+    matches.write(attach(payments, partners.read_for(keys), RUN_KEY), batch_id)
 
 
 def stream_new_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

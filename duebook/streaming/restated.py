@@ -45,10 +45,12 @@ class RestatedTotals:
         offered = keep_last(batch, INSTALLMENT_KEY, ARRIVAL_ORDER)
         latest = KeyedTable(spark, f"{folder}/latest", INSTALLMENT_KEY, offered.schema)
         record = F.struct(*offered.columns)
-        held = latest.read().select(*INSTALLMENT_KEY, record.alias("held"))
+        held = latest.read_for(batch.select(*INSTALLMENT_KEY))
+        held = held.select(*INSTALLMENT_KEY, record.alias("held"))
         is_newer = F.struct(*ARRIVAL_ORDER) > F.struct(*(f"held.{n}" for n in ARRIVAL_ORDER))
         withdrawn = F.col("held").withField("sign", F.lit(-1))
-        winners = offered.join(held, list(INSTALLMENT_KEY), "left").where(is_newer).persist()
+        winners = offered.join(held, list(INSTALLMENT_KEY), "left")
+        winners = winners.where(F.isnull("held") | is_newer).persist()
         try:
             both = F.array(record.withField("sign", F.lit(1)), withdrawn)
             signed = winners.select(F.inline(F.array_compact(both)))

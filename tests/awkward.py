@@ -17,7 +17,8 @@ import pyarrow.parquet as pq
 from duebook.schema import CATEGORY_KEY
 from tests.plain_json import FEED_TABLES
 
-_TEXTS = ["", "  ", "a|b", 'say "hi", \\ ok', "two\nlines", "tab\t", " Ação", "Ação", "商🏠"]
+_TEXTS = ["", "  ", "a|b", 'say "hi", \\ ok', "two\nlines", "tab\t"]
+_TEXTS += [" Ação", "Ação", "商🏠"]
 _NAMES = [
     *_TEXTS,
     "Marvela Quorindo",
@@ -89,7 +90,7 @@ BODIES = [
     '{"data": [NaN]}',
     '{"data": [01]}',
     '{"data": ["raw\ttab"]}',
-    '﻿{"data": []}',
+    '\ufeff{"data": []}',
     '{"data": [1], "data": [{"billId": 1, "billId": 2}]}',
     '{"data": [1], "data": null}',
     '{"data": 1, "": [], "data": [{"x": "\\\\\\"],[{\\\\"}]}',
@@ -224,7 +225,8 @@ def write_awkward_tables(folder: Path, like: Path, seed: int) -> str:
     for ledger_id in make.random.sample(range(-5, 9000), 500):
         row = make.struct(schema("stored_ledger")) | {"ledger_id": ledger_id}
         if make.chance(0.3):
-            row |= {"bill_id": make.random.randrange(6, 99), "customer_id": 1, "issue_date": _DATES[0]}
+            row["bill_id"] = make.random.randrange(6, 99)
+            row |= {"customer_id": 1, "issue_date": _DATES[0]}
         times = {"inserted_at": _moment(-9000), "updated_at": _moment(-ledger_id / 7 - 800)}
         stored[tuple(row[name] for name in CATEGORY_KEY)] = row | times
     kinds = ["key", "key", "customer", "document", "due", "settled", "Key"]
@@ -235,7 +237,8 @@ def write_awkward_tables(folder: Path, like: Path, seed: int) -> str:
     tables = {
         **{FEED_TABLES[feed]: records for feed, records in feeds.items()},
         "feed_runs": [
-            {"run_no": n, "run_id": f"run/{n}=x", "started_at": _moment(700 * n)} for n in (5, 1, 3, 2)
+            {"run_no": n, "run_id": f"run/{n}=x", "started_at": _moment(700 * n)}
+            for n in (5, 1, 3, 2)
         ],
         "feed_files": make.files(feeds),
         "stored_ledger": list(stored.values()),

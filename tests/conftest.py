@@ -55,8 +55,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
     """Make Spark plan small inputs as it would large ones: many partitions, nothing broadcast."""
+    monkeypatch.setattr("duebook.sinks.published.NARROW_FROM_BYTES", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

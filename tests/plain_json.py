@@ -64,7 +64,8 @@ def member(value, path: str):
 
 
 def number(value) -> Decimal | None:
-    if isinstance(value, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", value):
+    decimal_text = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    if isinstance(value, str) and re.fullmatch(decimal_text, value):
         return Decimal(value)
     return value if isinstance(value, Decimal) else None
 
@@ -127,7 +128,7 @@ class Decoder:
 
 
 def read_files(data_dir: str | Path) -> list[dict]:
-    """Every archived file with its `status`, raw `records`, and each one `decoded` with `faults`."""
+    """Every archived file with its `status`, raw `records`, and each `decoded` with `faults`."""
     files = pq.read_table(f"{data_dir}/feed_files.parquet").to_pylist()
     fields = {
         feed: list(pq.read_schema(f"{data_dir}/{table}.parquet"))[2:]

@@ -23,7 +23,8 @@ def _pick(source: dict, *same: str, **renamed: str) -> dict:
 
 def _base_rows(record: dict) -> Iterator[dict]:
     for position, entry in enumerate(record["receipts_categories"] or []):
-        yield {"entry_pos": position, "rate": entry["financial_category_rate"], **_labels(entry)} | _pick(
+        own = {"entry_pos": position, "rate": entry["financial_category_rate"], **_labels(entry)}
+        yield own | _pick(
             record,
             *INSTALLMENT_KEY,
             *("company_name", "document_number", "issue_date", "due_date"),
@@ -74,7 +75,9 @@ def _ext_rows(record: dict) -> Iterator[dict]:
             "cost_center_id": (record["cost_center"] or {}).get("id"),
             "cost_center_name": (record["cost_center"] or {}).get("name"),
             "statement_net": rounded(sum(r["net_receipt"] or 0 for r in receipts), 2),
-            "statement_date": max(filter(None, (r["receipt_date"] for r in receipts)), default=None),
+            "statement_date": max(
+                filter(None, (r["receipt_date"] for r in receipts)), default=None
+            ),
         }
 
 

@@ -24,6 +24,7 @@ from duebook.plans.audit.changes import (
 from duebook.plans.audit.controls import fallback_usage, run_control_totals, unmatched_feed_rows
 from duebook.plans.audit.profile import ledger_profile
 from duebook.plans.audit.reconciliation import payments_vs_statements, receipt_matching
+from duebook.plans.intake.checks import resent_feed_files
 from duebook.plans.load.combine import flat_ledger, ledger_batch, ledger_digests
 from duebook.plans.load.database import database_staging_append
 from duebook.plans.load.history import ledger_history
@@ -60,6 +61,7 @@ from tests.support import assert_same_rows, run_sql
 QUERIES = [
     flat_ledger,
     database_staging_append,
+    resent_feed_files,
     base_rows,
     payment_lines,
     pay_rows,

@@ -26,7 +26,8 @@ def test_prorate_is_exact(spark):
         for digits in range(1, 13)
         for _ in range(50)
     ]
-    rows += [(Decimal("99999999999.99"), Decimal("99.9999")), (None, Decimal(1)), (Decimal(1), None)]
+    rows += [(Decimal("99999999999.99"), Decimal("99.9999"))]
+    rows += [(None, Decimal(1)), (Decimal(1), None)]
     frame = spark.createDataFrame(rows, "amount decimal(13,2), rate decimal(9,4)")
     expected = [rounded((amount or 0) * (rate or 0) / Decimal(100), 2) for amount, rate in rows]
     assert [row[0] for row in frame.select(prorate("amount", "rate")).collect()] == expected

@@ -1,6 +1,4 @@
-"""Models are judged on rows they have not seen, and must not peek at them."""
-
-from datetime import date
+"""Models are assessed on rows they have not seen, and must not peek at them."""
 
 import numpy as np
 import pytest
@@ -100,11 +98,14 @@ def test_customers_that_are_all_alike_share_a_segment(spark, count):
 def test_forecast_beats_last_years_average(spark, large_dir):
     sql = """
         SELECT company_id, month_start::DATE AS month_start,
-               coalesce(sum(settled_amount) FILTER (date_trunc('month', settled_date) = month_start), 0)
+               coalesce(sum(settled_amount)
+                        FILTER (date_trunc('month', settled_date) = month_start), 0)
                    AS actual,
                coalesce(sum(settled_amount)
-                        FILTER (settled_date BETWEEN '2023-10-01' AND '2024-09-30'), 0) / 12 AS naive
-        FROM stored_ledger, range(DATE '2024-10-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(month_start)
+                        FILTER (settled_date BETWEEN '2023-10-01' AND '2024-09-30'), 0) / 12
+                   AS naive
+        FROM stored_ledger,
+             range(DATE '2024-10-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(month_start)
         WHERE company_id IS NOT NULL AND issue_date <= '2024-09-30'
         GROUP BY company_id, t.month_start"""
     expected, rows = run_sql(sql, large_dir), rows_of(collections_forecast(spark, large_dir))

@@ -55,7 +55,12 @@ def test_scan_equals_a_window(skewed, by):
 
 def test_scan_cuts_a_hot_group_into_even_slices(skewed, monkeypatch):
     materialize, written = running.materialize, []
-    monkeypatch.setattr(running, "materialize", lambda r: written.append(materialize(r)) or written[0])
+
+    def spy(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(running, "materialize", spy)
     scan(skewed, ["key"], ["id"], place=running_count())
     sizes = Counter(row["_slice"] for row in written[0].collect())
     assert max(sizes.values()) < 0.2 * sizes.total()
@@ -115,22 +120,23 @@ def test_near_pairs_are_exactly_the_true_pairs(spark, max_distance):
 
 
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
-    rows = spark.range(60_000).selectExpr("string(id) AS row_key", "IF(id < 50, id, NULL) ledger_id")
+    rows = spark.range(60_000).selectExpr("string(id) row_key", "IF(id < 50, id, NULL) ledger_id")
     ids, again = (dict(assign_ids(rows.repartition(n), above=49).collect()) for n in (2, 11))
     assert ids == again and len(set(ids.values())) == len(ids)
     assert all(value == int(key) if int(key) < 50 else value > 49 for key, value in ids.items())
 
 
-CONTRACT = {"kind": "varchar(4)", "amount": "decimal(5,2)", "day": "date"}
+COLUMNS = {"kind": "varchar(4)", "amount": "decimal(5,2)", "day": "date"}
 
 
 def conformed(spark, *row):
     frame = spark.createDataFrame([row], "kind string, amount string, day string")
-    return conform(frame, CONTRACT, ["kind"], {"kind": ["PAY", "🏠🏠🏠🏠", "LONGER"]}).first()
+    return conform(frame, COLUMNS, ["kind"], {"kind": ["PAY", "🏠🏠🏠🏠", "LONGER"]}).first()
 
 
 def test_conform_converts_and_rounds(spark):
-    assert conformed(spark, "🏠🏠🏠🏠", "-1.005", "2024-02-29")[1:] == (Decimal("-1.01"), date(2024, 2, 29))
+    row = conformed(spark, "🏠🏠🏠🏠", "-1.005", "2024-02-29")
+    assert row == ("🏠🏠🏠🏠", Decimal("-1.01"), date(2024, 2, 29))
     assert conformed(spark, "PAY", None, None) == ("PAY", None, None)
 
 

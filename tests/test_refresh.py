@@ -29,6 +29,7 @@ def runs(spark, awkward_dir):
     return read_runs(spark, awkward_dir)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_final_parquet_ledger(spark, data_dir):
     rows = rows_of(refresh_ledger(spark, data_dir))
     rows.sort(key=lambda row: row["ledger_id"])
@@ -56,7 +57,7 @@ def test_final_database_ledger(spark, data_dir):
         ("original_amount", Decimal("99999999999.99"), "does not fit"),
     ],
 )
-def test_a_value_that_does_not_fit_fails_the_run(spark, feeds, runs, tmp_path, column, value, message):
+def test_a_misfit_value_fails_the_run(spark, feeds, runs, tmp_path, column, value, message):
     path = str(tmp_path)
     before = rows_of(apply_run(spark, feeds, runs[0], path).read())
     spoiled = feeds._replace(installments=feeds.installments.withColumn(column, F.lit(value)))
@@ -66,7 +67,7 @@ def test_a_value_that_does_not_fit_fails_the_run(spark, feeds, runs, tmp_path, c
     assert not open_staging(spark, path).run_ids()
 
 
-def test_a_run_stopped_before_its_commit_can_be_started_again(spark, feeds, runs, tmp_path, monkeypatch):
+def test_a_run_stopped_before_its_commit_can_restart(spark, feeds, runs, tmp_path, monkeypatch):
     def stop(self, **changes):
         raise KeyboardInterrupt
 
@@ -102,7 +103,7 @@ def test_a_database_run_is_one_transaction(spark, feeds, runs):
     assert database.number("SELECT COUNT(*) FROM ledger_changes") == 0
 
 
-def test_history_ignores_repeated_runs_and_reads_the_past(spark, awkward_dir, feeds, runs, tmp_path):
+def test_history_ignores_repeats_and_reads_the_past(spark, awkward_dir, feeds, runs, tmp_path):
     def hashes(frame) -> dict:
         return dict(frame.select("row_key", "row_hash").collect())
 

@@ -16,7 +16,9 @@ from duebook.sinks.staging import StagingTable
 from duebook.sources.scratch import work_folder
 from tests.support import assert_same_rows, executed_plan, run_sql
 
-NOTES = TableSpec("notes", {"run_id": "varchar(8)", "n": "bigint", "text": "varchar(3)"}, ["run_id"])
+NOTES = TableSpec(
+    "notes", {"run_id": "varchar(8)", "n": "bigint", "text": "varchar(3)"}, required=["run_id"]
+)
 
 
 def pairs(spark, content: dict):
@@ -53,6 +55,17 @@ def test_an_open_reader_keeps_its_version_and_a_stale_writer_fails(spark, tmp_pa
     assert not stale.unused_parts()
 
 
+@pytest.mark.parametrize(("limit", "row_count"), [(2, 2), (1, 100)])
+@pytest.mark.usefixtures("as_if_large")
+def test_only_a_small_batch_narrows_the_table(spark, tmp_path, monkeypatch, limit, row_count):
+    monkeypatch.setattr("duebook.operators.joins.MAX_BROADCAST_KEYS", limit)
+    table = KeyedTable(spark, str(tmp_path), ["k"])
+    table.write(pairs(spark, dict.fromkeys([None, *range(99)], "old")))
+    table.write(pairs(spark, {7: "new", 8: "new"}))
+    rows = table.read_for(pairs(spark, {None: "", 7: ""}).select("k")).collect()
+    assert len(rows) == row_count and {(None, "old"), (7, "new")} <= set(rows)
+
+
 def test_a_micro_batch_is_written_once(spark, tmp_path):
     for value in ("first", "again"):
         table = KeyedTable(spark, str(tmp_path), ["k"])
@@ -62,10 +75,12 @@ def test_a_micro_batch_is_written_once(spark, tmp_path):
 
 def test_staging_replaces_and_purges_one_run_at_a_time(spark, tmp_path):
     table, other_job = StagingTable(spark, str(tmp_path)), StagingTable(spark, str(tmp_path))
-    table.stage(staged(spark, ("01", "BASE", 1), ("01", "PAY", 2), ("../b", "EXT", 3)), ["01", "../b"])
+    first = staged(spark, ("01", "BASE", 1), ("01", "PAY", 2), ("../b", "EXT", 3))
+    table.stage(first, ["01", "../b"])
     other_job.stage(staged(spark, ("c", "PAY", 4)), ["c"])
     table.stage(staged(spark, ("01", "BASE", 5)), ["01"])
-    assert sorted(table.read().collect()) == [("../b", "EXT", 3), ("01", "BASE", 5), ("c", "PAY", 4)]
+    expected = [("../b", "EXT", 3), ("01", "BASE", 5), ("c", "PAY", 4)]
+    assert sorted(table.read().collect()) == expected
     assert table.read("01", "PAY").isEmpty()
     assert "PartitionFilters: [isnotnull(run_id" in executed_plan(table.read("../b", "EXT"))
 
@@ -77,8 +92,9 @@ def test_staging_replaces_and_purges_one_run_at_a_time(spark, tmp_path):
 def test_csv_round_trip_is_exact(spark, tmp_path):
     # Made-up values, each of which trips up some CSV reader or writer.
     texts = [None, "", " ", '"', '""', "a,b", "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r"]
-    texts += ["#c", " x ", "\t", "null", "\\N", "n", "商🏠", "﻿", "\x00", '"a"b', "a b"]
-    rows = spark.createDataFrame([(t, n, t) for n, t in enumerate(texts)], "a string, n int, z string")
+    texts += ["#c", " x ", "\t", "null", "\\N", "n", "商🏠", "\ufeff", "\x00", '"a"b', "a\u2028b"]
+    content = [(text, n, text) for n, text in enumerate(texts)]
+    rows = spark.createDataFrame(content, "a string, n int, z string")
     write_csv(rows.orderBy("n"), f"{tmp_path}/out", rows_per_file=2)
 
     back = read_csv(spark, f"{tmp_path}/out", rows.schema).orderBy("line_no").collect()
@@ -96,7 +112,8 @@ def test_export_holds_the_whole_ledger_in_order(spark, data_dir):
         SELECT *, row_number() OVER (
             ORDER BY company_id NULLS FIRST, bill_id NULLS FIRST, installment_id NULLS FIRST,
                      cost_center_id NULLS FIRST,
-                     upper(rtrim(strip_accents(category_id), ' ')) NULLS FIRST, ledger_id) AS line_no
+                     upper(rtrim(strip_accents(category_id), ' ')) NULLS FIRST,
+                     ledger_id) AS line_no
         FROM stored_ledger JOIN ({sql_definition("ledger_digests")}) USING (ledger_id)"""
     assert_same_rows(export_ledger_csv(spark, data_dir), run_sql(expected, data_dir))
 

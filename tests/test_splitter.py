@@ -27,7 +27,8 @@ _VALUES = st.recursive(
 @st.composite
 def documents(draw) -> str:
     """Made-up feed documents, half of them with one character changed or dropped."""
-    members = [("data", draw(st.lists(_VALUES, max_size=4) | _VALUES)), (draw(_TEXTS), draw(_VALUES))]
+    data = draw(st.lists(_VALUES, max_size=4) | _VALUES)
+    members = [("data", data), (draw(_TEXTS), draw(_VALUES))]
     text = json.dumps(dict(draw(st.permutations(members))), ensure_ascii=False)
     if draw(st.booleans()):
         at = draw(st.integers(0, len(text) - 1))
@@ -50,8 +51,12 @@ def split(spark, folder, bodies: list[str | bytes], **options) -> list[tuple[str
 
 @pytest.mark.parametrize("range_bytes", [1, 2, 7, 4096])
 def test_awkward_documents(spark, tmp_path, range_bytes):
-    bodies = [*BODIES, json.dumps({"data": ["\\" * 700, "x" * 70_000, 1]})][: 99 if range_bytes > 7 else -1]
-    assert split(spark, tmp_path, bodies, range_bytes=range_bytes) == [*map(open_body, bodies)]
+    assert split(spark, tmp_path, BODIES, range_bytes=range_bytes) == [*map(open_body, BODIES)]
+
+
+def test_records_and_escapes_that_span_many_ranges(spark, tmp_path):
+    bodies = [json.dumps({"data": ["\\" * 700, "x" * 70_000, 1]})]
+    assert split(spark, tmp_path, bodies, range_bytes=500) == [*map(open_body, bodies)]
 
 
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
