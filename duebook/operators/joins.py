@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most 8-byte key hashes that are ever broadcast.
+# The most that is ever forced to broadcast: rows of some 200 bytes, and 8-byte key hashes.
+MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_KEYS = 5_000_000
 
 
@@ -33,6 +34,11 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows, known to number `at_most`, for a broadcast or else for a shuffled join."""
+    return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")
+
+
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A shuffle-free filter that keeps at least the rows that agree with a row of `keys`.
 

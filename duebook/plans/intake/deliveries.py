@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import attach
+from duebook.operators.joins import broadcast_if_few
 from duebook.plans.intake.checks import ACCEPTED, assess_deliveries, assess_files
 from duebook.plans.intake.ingest import FEED_FILES
 from duebook.plans.load.combine import build_batches
@@ -28,7 +28,9 @@ from duebook.sources.tables import Feeds, read_spread
 
 log = logging.getLogger(__name__)
 
-_DELIVERIES = FEED_FILES._replace(load=DELIVERY_KEY)
+_MANY_DELIVERIES = FEED_FILES._replace(load=DELIVERY_KEY)
+# A lone delivery's batch is grouped by row key alone, so the upsert reuses that shuffle.
+_ONE_DELIVERY = FEED_FILES._replace(record=(*DELIVERY_KEY, *FEED_FILES.record), load=())
 
 
 class LoadReport(NamedTuple):
@@ -53,22 +55,22 @@ def load_deliveries(
     decoded = materialize(decode_records(read_records(listing)), partition_by=["feed"])
     outcomes = write_and_read(assess_deliveries(assess_files(decoded)), outcomes_path)
     is_accepted = F.col("outcome") == ACCEPTED
-    accepted = outcomes.where(is_accepted).selectExpr(*DELIVERY_KEY, "received_at AS updated_at")
+    counts = outcomes.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
+    report = LoadReport(*counts, outcomes_path)
+    if report.rejected:
+        log.error("%d deliveries failed and are not loaded, see %s", report.rejected, outcomes_path)
 
-    sound = attach(decoded, accepted, DELIVERY_KEY, "left_semi")
-    keep = (*_DELIVERIES.record, *DELIVERY_KEY)
-    feeds = Feeds(*(feed_records(sound, feed, keep) for feed in FEEDS))
+    accepted = outcomes.where(is_accepted).selectExpr(*DELIVERY_KEY, "received_at AS updated_at")
+    accepted = broadcast_if_few(accepted, at_most=report.accepted)
+    sound = decoded.join(accepted, list(DELIVERY_KEY), "left_semi")
+    origin = _MANY_DELIVERIES if report.accepted > 1 else _ONE_DELIVERY
+    feeds = Feeds(*(feed_records(sound, feed, (*origin.record, *origin.load)) for feed in FEEDS))
     run_id = listing.fingerprint()
-    flat = to_staged(flatten_feeds(feeds, _DELIVERIES)).withColumn("run_id", F.lit(run_id))
+    flat = to_staged(flatten_feeds(feeds, origin)).withColumn("run_id", F.lit(run_id))
     with staging.holding(flat, run_id) as staged:
         rows = from_staged(staged)
-        batches = attach(build_batches(rows, _DELIVERIES), accepted, DELIVERY_KEY)
+        batches = build_batches(rows, origin).join(accepted, list(DELIVERY_KEY))
         ledger.upsert_many(batches, rows.row_keys(), DELIVERY_KEY)
-
-    counts = outcomes.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
-    report = LoadReport(*counts, outcomes_path)
-    if report.rejected:
-        log.error("%d deliveries failed and were not loaded, see %s", counts[1], outcomes_path)
     return report
 
 

@@ -1,80 +1,68 @@
 """Which fields and JSON types the feeds really contain, to catch schema drift."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.variants import read_as
-from duebook.operators.union import union_all
 from duebook.sources.envelopes import explode_records
-from duebook.sources.scratch import materialize
 from duebook.sources.tables import read_spread
 
-# Enough for the deepest known feed. Deeper records only take further passes.
-LEVELS_PER_PASS = 8
-
-_FILE = ("feed", "run_no", "file_id")
+_FILE = ["feed", "run_no", "file_id"]
+_COUNTS = "feed string, run_no long, file_id long, path string, json_type string, times long"
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
 
 def profile_shapes(records: DataFrame) -> DataFrame:
     """Count the values of variant records per feed, run, path and JSON type, at every depth.
 
-    Each pass walks several levels inside one stage and adds up the values it has typed, so only
-    counts and whatever lies deeper are written between passes.
+    Expressions cannot recurse, and exploding level by level would make a row of every value. So
+    each Arrow batch is walked in Python, one path at a time, and only its counts come back.
     """
-    pending = records.where(F.isnotnull("record")).selectExpr(
-        *_FILE, "'$' AS path", "CAST(NULL AS STRING) AS json_type", "record AS value", "1L AS times"
-    )
-    counted = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            pending = _descend(pending)
-        step = materialize(
-            pending.groupBy(*_FILE, "path", "json_type", F.to_json("value").alias("text")).agg(
-                F.sum("times").alias("times"), F.any_value("value").alias("value")
-            )
-        ).drop("text")
-        counted.append(step.where(F.isnotnull("json_type")))
-        pending = step.where(F.isnull("json_type"))
-        if pending.isEmpty():
-            break
-    return (
-        union_all(counted)
-        .groupBy("feed", "run_no", "path", "json_type")
-        .agg(F.sum("times").alias("value_count"), F.count_distinct("file_id").alias("file_count"))
-    )
 
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = pa.table(batch).group_by(_FILE, use_threads=False).aggregate([("text", "list")])
+            for file in files.to_pylist():
+                pending = [("$", [json.loads(text) for text in file.pop("text_list")])]
+                counts = []
+                while pending:
+                    path, values = pending.pop()
+                    counts += [
+                        file | {"path": path, "json_type": _JSON_TYPES[kind], "times": times}
+                        for kind, times in Counter(map(type, values)).items()
+                    ]
+                    pending += [(path + step, found) for step, found in children(values).items()]
+                yield pa.RecordBatch.from_pylist(counts)
 
-def _descend(values: DataFrame) -> DataFrame:
-    """Give each untyped value its type and add its children, untyped. Typed rows pass through."""
-    path, members, elements = F.col("path"), F.col("members"), F.col("elements")
-    nothing = F.lit(None)
+    def children(values: list) -> dict[str, list]:
+        by_step = {}
+        for value in values:
+            if isinstance(value, list):
+                by_step.setdefault("[]", []).extend(value)
+            elif isinstance(value, dict):
+                for name, child in value.items():
+                    by_step.setdefault(f".{name}", []).append(child)
+        return by_step
 
-    def node(at: Column, json_type: Column, value: Column) -> Column:
-        return F.struct(at.alias("path"), json_type.alias("json_type"), value.alias("value"))
-
-    scalar_type = F.expr(
-        "CASE schema_of_variant(value) WHEN 'STRING' THEN 'string' WHEN 'VOID' THEN 'null' "
-        "WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END"
-    )
-    own_type = (
-        F.when(F.isnotnull("json_type"), F.col("json_type"))
-        .when(members.isNotNull(), "object")
-        .when(elements.isNotNull(), "array")
-        .otherwise(scalar_type)
-    )
-    children = F.coalesce(
-        F.transform(members, lambda m: node(F.concat_ws(".", path, m["key"]), nothing, m["value"])),
-        F.transform(elements, lambda e: node(F.concat(path, F.lit("[]")), nothing, e)),
-        F.array(),
-    )
-    opened = values.withColumns(
-        {
-            "members": F.map_entries(read_as("value", "map<string, variant>")),
-            "elements": read_as("value", "array<variant>"),
-        }
+    return (
+        records.where(F.isnotnull("record"))
+        .select(*_FILE, F.to_json("record").alias("text"))
+        .mapInArrow(count_values, _COUNTS)
+        .groupBy("feed", "run_no", "path", "json_type")
+        .agg(F.sum("times").alias("value_count"), F.count_distinct("file_id").alias("file_count"))
     )
-    nodes = F.concat(F.array(node(path, own_type, nothing)), children)
-    return opened.select(*_FILE, F.inline(nodes), "times")
 
 
 def feed_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,9 @@ def split_to_table(listing: Listing, path: str, range_bytes: int = RANGE_BYTES)
 
     members = F.map_keys(read_as("record", "map<string, variant>"))
     records = (
-        split_files(listing, range_bytes)
+        split_files(listing, range_bytes, as_text=True)
         .where(F.isnotnull("record_pos"))
-        .withColumn("record", F.parse_json("record_json"))
+        .withColumns({"record_json": F.col("record"), "record": F.parse_json("record")})
         .select(
             "file_id",
             "record_pos",

@@ -5,14 +5,12 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
 from duebook.sources.envelopes import BAD_JSON, explode_records
 from duebook.sources.landing import FILE_COLUMNS, Listing
 from duebook.sources.splitter import RANGE_BYTES, split_files
 
-# A listing of up to this many files, some 200 MB, is sent to the bodies instead of shuffling them.
-_MAX_BROADCAST_FILES = 1_000_000
-
 
 def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
@@ -23,8 +21,7 @@ def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
     small, large = listing.split_at(range_bytes)
     parts = [_read_whole(small, range_bytes)]
     if large.files:
-        split = split_files(large, range_bytes)
-        parts.append(split.withColumn("record", F.parse_json("record_json")))
+        parts.append(split_files(large, range_bytes))
     return union_all(parts).select(*FILE_COLUMNS, "status", "record_pos", "record")
 
 
@@ -38,7 +35,7 @@ def _read_whole(listing: Listing, max_bytes: int) -> DataFrame:
     )
     # Spark's file sources pass over empty files, so those are taken from the listing.
     empty = files.where(F.col("size") == 0).withColumn("status", F.lit(BAD_JSON))
-    listed = files.hint("broadcast" if len(listing.files) <= _MAX_BROADCAST_FILES else "merge")
+    listed = broadcast_if_few(files, at_most=len(listing.files))
     return union_all([explode_records(bodies.join(listed, "path")), empty])
 
 

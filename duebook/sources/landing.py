@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from duebook.schema import FEEDS
 from duebook.sources import byte_ranges
-from duebook.sources.filesystem import Location
+from duebook.sources.filesystem import Location, OwnFolder
 
 cloudpickle.register_pickle_by_value(byte_ranges)
 
@@ -104,8 +104,8 @@ def _files_at(uri: str) -> Iterator[tuple[str, FileInfo]]:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> dict[str, str]:
-    """Write the bodies of archived feed files back out as files; return each feed's folder."""
-    root = Location(archive.sparkSession, folder)
+    """Write archived feed files back out, to new folders below `folder`; return each feed's."""
+    root = OwnFolder(Location(archive.sparkSession, folder), "feeds")
     feeds = {*FEEDS, *(row.feed for row in archive.select("feed").distinct().collect())}
     folders = {feed: root / f"feed-{quote(feed, safe='')}" for feed in sorted(feeds)}
     for location in folders.values():

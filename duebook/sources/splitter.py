@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import bind
 from duebook.functions.variants import allow_repeated_members, parse_strict, read_as
-from duebook.operators.joins import attach
+from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
 from duebook.sources import byte_ranges
 from duebook.sources.envelopes import BAD_DATA, BAD_JSON, OK
@@ -29,51 +29,50 @@ RANGE_BYTES = 16 << 20
 RECORD_LIMIT_BYTES = 128 << 20
 RECORD_TOO_LARGE = "record_too_large"
 
-_RANGES_PER_TASK = 8
+_TASK_BYTES = 128 << 20
 _STRETCH = ("file_id", "start", "section")
 
 
 def split_files(
-    listing: Listing, range_bytes: int = RANGE_BYTES, record_limit: int = RECORD_LIMIT_BYTES
+    listing: Listing,
+    range_bytes: int = RANGE_BYTES,
+    record_limit: int = RECORD_LIMIT_BYTES,
+    as_text: bool = False,
 ) -> DataFrame:
-    """One row per record, with the file's columns, `status`, `record_pos` and `record_json`.
+    """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
 
-    The text is the file's own, so no number loses digits. A file without records, broken or not,
-    has one row whose position and text are null. Files may be of any size; a single record beyond
-    `record_limit`, the most that Spark can parse, gives its file the status 'record_too_large'.
+    With `as_text`, a record is the file's own text instead, so no number loses digits. A file
+    without records, broken or not, has one row whose position and record are null. Files may be of
+    any size; a single record beyond `record_limit`, the most that Spark can parse, gives its file
+    the status 'record_too_large'.
     """
     allow_repeated_members(listing.spark)
     files = listing.frame()
     total_bytes = sum(file.size for file in listing.files)
-    tasks = max(
-        listing.spark.sparkContext.defaultParallelism,
-        total_bytes // (RANGE_BYTES * _RANGES_PER_TASK),
-    )
+    tasks = max(listing.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
 
     starts = files.selectExpr("file_id", "path", "0L start", "false in_string", "0L depth")
     if any(file.size > range_bytes for file in listing.files):
         starts = starts.unionByName(_later_starts(files, range_bytes, tasks))
     cut = partial(byte_ranges.cut_pieces, range_bytes=range_bytes, piece_limit=record_limit)
-    pieces = starts.repartition(tasks, "file_id", "start").mapInArrow(cut, byte_ranges.PIECE_SCHEMA)
-    pieces = materialize(_classified(pieces))
+    pieces = _classified(starts.repartition(tasks).mapInArrow(cut, byte_ranges.PIECE_SCHEMA))
+    record = F.col("text" if as_text else "value")
+    pieces = materialize(pieces.withColumn("record", record).drop("text", "value"))
 
-    stretches = _stretches(pieces)
+    stretches = materialize(_stretches(pieces).join(files, "file_id"))
     holds_records = (F.col("status") == OK) & F.col("is_data")
-    placed = stretches.where(holds_records).join(files, "file_id")
-    records = attach(pieces.where(F.col("kind") == "value"), placed, _STRETCH, "inner").select(
-        *FILE_COLUMNS,
-        "status",
-        (F.col("seq") + F.col("shift")).alias("record_pos"),
-        F.col("text").alias("record_json"),
+    ranges = len(listing.files) + total_bytes // range_bytes
+    records = (
+        pieces.where(F.col("kind") == "value")
+        .join(broadcast_if_few(stretches.where(holds_records), at_most=ranges), list(_STRETCH))
+        .select(*FILE_COLUMNS, "status", F.expr("seq + shift AS record_pos"), "record")
     )
     without_records = (
-        stretches.groupBy("file_id", "status")
+        stretches.groupBy(*FILE_COLUMNS, "status")
         .agg(F.bool_or(holds_records).alias("has_records"))
         .where(~F.col("has_records"))
-        .join(files, "file_id")
-        .select(*FILE_COLUMNS, "status")
     )
-    return union_all([records, without_records])
+    return union_all([records, without_records.drop("has_records")])
 
 
 def _later_starts(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
@@ -82,7 +81,7 @@ def _later_starts(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     summaries = (
         files.where(F.col("size") > range_bytes)
         .select("file_id", "path", F.explode(followed).alias("start"))
-        .repartition(tasks, "file_id", "start")
+        .repartition(tasks)
         .mapInArrow(
             partial(byte_ranges.summarize, range_bytes=range_bytes), byte_ranges.SUMMARY_SCHEMA
         )
@@ -102,42 +101,38 @@ def _later_starts(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
 
 
 def _classified(pieces: DataFrame) -> DataFrame:
-    """Parse each piece, giving its `kind` and, for a frame, the JSON text of its member `data`.
+    """Parse each piece, giving its `kind`, a value's `value`, and a frame's member `data` as text.
 
     A frame is completed to a document by putting `[]` for the containers on its two sides.
     """
-    lead, trail, text = F.col("lead"), F.col("trail"), F.col("text")
-
-    def verdict(kind: Column, data: Column) -> Column:
-        return F.struct(kind.alias("kind"), data.alias("data"))
-
-    def read_frame(document: Column) -> Column:
-        kind = F.when(document.isNotNull(), "frame").otherwise("broken")
-        return verdict(kind, F.to_json(document["data"]))
-
+    lead, trail, text, value = map(F.col, ("lead", "trail", "text", "value"))
+    is_frame = lead.isin("", "]", "}")
     completed = F.concat(
         F.when(lead == "", "").otherwise('{"":[]'), text, F.when(trail == "", "").otherwise("[]}")
     )
-    frame = bind(read_as(parse_strict(completed), "struct<data: variant>"), read_frame)
-    item_kind = (
-        F.when(trail == "", "broken")
+    frame = F.when(is_frame, read_as(value, "struct<data: variant>"))
+    kind = (
+        F.when(text.isNull(), "too_large")
+        .when(frame.isNotNull(), "frame")
+        .when(is_frame | (trail == ""), "broken")
+        .when(value.isNotNull(), "value")
         .when((text == "") & (lead != ",") & (trail != ","), "nothing")
         .when(text == "", "broken")
-        .when(parse_strict(text).isNotNull(), "value")
         .when(parse_strict(F.concat(F.lit("{"), text, F.lit("}"))).isNotNull(), "member")
         .otherwise("broken")
     )
-    assessed = (
-        F.when(text.isNull(), verdict(F.lit("too_large"), F.lit(None)))
-        .when(lead.isin("", "]", "}"), frame)
-        .otherwise(verdict(item_kind, F.lit(None)))
+    return (
+        pieces.withColumn("text", F.btrim(text.cast("string"), F.lit(" \t\r\n")))
+        .withColumn("value", parse_strict(F.when(is_frame, completed).otherwise(text)))
+        .withColumns({"kind": kind, "data": F.to_json(frame["data"])})
     )
-    trimmed = pieces.withColumn("text", F.btrim(text.cast("string"), F.lit(" \t\r\n")))
-    return trimmed.select("*", F.inline(F.array(assessed)))
 
 
 def _stretches(pieces: DataFrame) -> DataFrame:
-    """One row per range and section: the file's status, and where the stretch's records go."""
+    """One row per range and section: the file's status, and where the stretch's records go.
+
+    The windows hold a row per range and per top-level container of a file, not per record.
+    """
     kind, lead, trail = F.col("kind"), F.col("lead"), F.col("trail")
     counted = pieces.groupBy(*_STRETCH).agg(
         F.count_if(kind == "frame").alias("frames"),

@@ -39,13 +39,13 @@ def documents(draw) -> str:
 def split(spark, folder, bodies: list[str | bytes], **options) -> list[tuple[str, list]]:
     for number, body in enumerate(bodies):
         (folder / f"{number:04}.json").write_bytes(body.encode() if isinstance(body, str) else body)
-    rows = split_files(list_feed_files(spark, {"payments": str(folder)}), **options)
+    rows = split_files(list_feed_files(spark, {"payments": str(folder)}), as_text=True, **options)
     files = {}
     for row in rows.orderBy("file_id", "record_pos").collect():
         _, records = files.setdefault(row.file_id, (row.status, []))
         if row.record_pos is not None:
             assert row.record_pos == len(records)
-            records.append(parse(row.record_json))
+            records.append(parse(row.record))
     return list(files.values())
 
 
