@@ -1,6 +1,6 @@
 """Joins that cope with hot keys, and with one side far larger than the other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +28,10 @@ def attach(
     Nothing is forced to broadcast; Spark still does so when it finds `lookup` small.
     """
     theirs = {name: f"_lookup_{name}" for name in on}
-    equal = F.equal_null if nulls_match else lambda left, right: F.col(left) == F.col(right)
-    condition = [F.xxhash64(*on) == F.xxhash64(*theirs.values())]
-    condition += [equal(name, other) for name, other in theirs.items()]
+    equals = "<=>" if nulls_match else "="
+    terms = [f"xxhash64({', '.join(on)}) = xxhash64({', '.join(theirs.values())})"]
+    terms += [f"{name} {equals} {other}" for name, other in theirs.items()]
+    condition = F.expr(" AND ".join(terms))
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
@@ -39,14 +40,14 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")
 
 
-def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A shuffle-free filter that keeps at least the rows that agree with a row of `keys`.
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep at least the rows that agree with a row of `keys`, without shuffling any.
 
-    `keys` is counted first. If it is too large to broadcast, the filter keeps every row and leaves
-    the work to the join that follows.
+    `keys` is counted first. If it is too large to broadcast, every row is kept and the work is left
+    to the join that follows.
     """
     if keys.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: rows
+        return rows
     key = F.xxhash64(*keys.columns)
     wanted = F.broadcast(keys.select(key.alias("_wanted")))
-    return lambda rows: rows.join(wanted, key == F.col("_wanted"), "left_semi")
+    return rows.join(wanted, key == F.col("_wanted"), "left_semi")

@@ -38,6 +38,8 @@ def _best_run(payments: list[Receipt], statement: Receipt, max_fee: int, max_del
     For each end, the best start is looked up among the sorted running totals before it.
     """
     cents, booked = statement
+    # A statement receipt of 0 has lost its amount; no fee explains that.
+    max_fee = max(max_fee if cents else 0, ROUNDING_CENTS)
     totals = [0, *accumulate(amount for amount, _ in payments)]
     starts: list[tuple[int, int]] = []
     best = (inf, inf, 0, 0)
@@ -50,6 +52,6 @@ def _best_run(payments: list[Receipt], statement: Receipt, max_fee: int, max_del
         place = bisect_right(starts, (totals[end] - cents, inf))
         for before, start in starts[max(place - 1, 0) : place + 1]:
             fee = totals[end] - before - cents
-            if -ROUNDING_CENTS <= fee <= max(max_fee, ROUNDING_CENTS):
+            if -ROUNDING_CENTS <= fee <= max_fee:
                 best = min(best, (abs(fee), abs(delay), start, end))
     return slice(*best[2:])

@@ -7,18 +7,17 @@ job that stops halfway leaves nothing that anyone reads.
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.joins import key_filter
+from duebook.operators.joins import narrow_to
 from duebook.sources.filesystem import Location, OwnFolder
 
 Schema = str | StructType
-PartReader = Callable[[Sequence[str]], DataFrame]
 
 # A smaller table is quicker to join whole than to narrow down first.
 NARROW_FROM_BYTES = 256 << 20
@@ -117,7 +116,7 @@ class AppendTable(PublishedTable):
         self._max_parts = max_parts
 
     def read(self) -> DataFrame:
-        return self._rows_of(self._live_parts, self._read_parts)
+        return self._rows_of(self._live_parts)
 
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the rows that agree with a row of `keys`, in columns that writes never change.
@@ -125,14 +124,14 @@ class AppendTable(PublishedTable):
         Joining a batch to this rather than to `read` makes the shuffle follow the size of the
         batch instead of that of the table. `keys` should be cheap to compute.
         """
-        if sum(self._part_sizes) < NARROW_FROM_BYTES:
-            return self.read()
-        narrow = key_filter(keys)
-        return self._rows_of(self._live_parts, lambda parts: narrow(self._read_parts(parts)))
+        rows = self._read_parts(self._live_parts)
+        if sum(self._part_sizes) >= NARROW_FROM_BYTES:
+            rows = narrow_to(rows, keys)
+        return self._current(rows, len(self._live_parts))
 
     def last_write(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self._rows_of(self._live_parts[-1:], self._read_parts)
+        return self._rows_of(self._live_parts[-1:])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been written already."""
@@ -151,15 +150,19 @@ class AppendTable(PublishedTable):
     def compact(self, keep_first: bool = False) -> None:
         """Merge the parts into one. The table's content stays the same."""
         kept = self._live_parts[:1] if keep_first else []
-        rows = self._rows_of(self._live_parts[len(kept) :], self._read_parts)
+        rows = self._rows_of(self._live_parts[len(kept) :])
         self._add_part(rows.orderBy(*self._cluster_by), kept)
 
     @property
     def _part_sizes(self) -> list[int]:
         return self._state.get("sizes", [])
 
-    def _rows_of(self, parts: Sequence[str], read: PartReader) -> DataFrame:
-        return read(parts).drop("_version")
+    def _rows_of(self, parts: Sequence[str]) -> DataFrame:
+        return self._current(self._read_parts(parts), len(parts))
+
+    def _current(self, rows: DataFrame, part_count: int) -> DataFrame:
+        """Those of the rows read from some parts that still count."""
+        return rows.drop("_version")
 
     def _add_part(self, rows: DataFrame, kept: Sequence[str], **notes) -> None:
         rows = rows.withColumn("_version", F.lit(self.version + 1))
@@ -187,15 +190,21 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, [*cluster_by, *key], schema, max_parts)
         self._key = key
 
-    def _rows_of(self, parts: Sequence[str], read: PartReader) -> DataFrame:
-        """The first part, usually by far the largest, with the later ones laid over it."""
-        rows, later = read(parts[:1]), parts[1:]
+    def read(self) -> DataFrame:
+        """The first part, usually by far the largest, with the later ones laid over it.
+
+        While the later parts are small, the first streams past them without a shuffle.
+        """
+        rows, later = self._rows_of(self._live_parts[:1]), self._live_parts[1:]
         if not later:
-            return rows.drop("_version")
-        changes = newest = read(later)
-        if len(later) > 1:
+            return rows
+        replaced = self._read_parts(later)
+        same_key = [rows[name].eqNullSafe(replaced[name]) for name in self._key]
+        return rows.join(replaced, same_key, "left_anti").unionByName(self._rows_of(later))
+
+    def _current(self, rows: DataFrame, part_count: int) -> DataFrame:
+        if part_count > 1:
             # A key occurs once per part, so this window holds at most `max_parts` rows.
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        same_key = [rows[name].eqNullSafe(changes[name]) for name in self._key]
-        return rows.join(changes, same_key, "left_anti").unionByName(newest).drop("_version")
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.drop("_version", "_age")

@@ -36,7 +36,7 @@ class StagingTable(PublishedTable):
             for part, runs in runs_of_part.items()
         ]
         rows = union_all(frames or [self._read_parts([])])
-        rows = rows.select(*(field["name"] for field in self._state["schema"]["fields"]))
+        rows = rows.selectExpr(*(field["name"] for field in self._state["schema"]["fields"]))
         return rows.where(F.col("record_type") == record_type) if record_type else rows
 
     def stage(self, rows: DataFrame, run_ids: Collection[str]) -> None:

@@ -56,18 +56,19 @@ class RestatedTotals:
             signed = winners.select(F.inline(F.array_compact(both)))
             # Totals go first: their change can only be worked out while `latest` is still the old.
             totals = self.table(spark, folder)
-            totals.write(self._restated(signed, totals.read()), batch_id)
+            totals.write(self._restated(signed, totals), batch_id)
             latest.write(winners.drop("held"), batch_id)
         finally:
             winners.unpersist()
 
-    def _restated(self, signed: DataFrame, totals: DataFrame) -> DataFrame:
+    def _restated(self, signed: DataFrame, totals: KeyedTable) -> DataFrame:
         changes = (
             self.contribution(signed)
             .groupBy(*self.group)
             .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in self.measures))
         )
-        before = totals.select(*self.group, F.struct(*self.measures).alias("before"))
+        before = totals.read_for(changes.select(*self.group))
+        before = before.select(*self.group, F.struct(*self.measures).alias("before"))
         return attach(changes, before, list(self.group), nulls_match=True).select(
             *self.group,
             *(

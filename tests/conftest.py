@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from duebook.session import get_session
 from tests.awkward import write_awkward_tables
+from tests.support import configured, planned_as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -39,28 +41,11 @@ def data_dir(request, data_root, awkward_dir) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(configured(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make Spark plan small inputs as it would large ones: many partitions, nothing broadcast."""
-    monkeypatch.setattr("duebook.sinks.published.NARROW_FROM_BYTES", 0)
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield

@@ -1,11 +1,46 @@
-"""Comparing results."""
+"""Running queries and comparing their results."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Treat small inputs like large ones: many partitions, and no automatic broadcasts."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with configured(spark, settings), patch("duebook.sinks.published.NARROW_FROM_BYTES", 0):
+        yield
+
+
+def run_together(spark: SparkSession, data_dir: str, queries: Iterable) -> dict[Callable, Future]:
+    """Each query's rows, or its error. On small inputs queries mostly wait, so they share time."""
+    with ThreadPoolExecutor(5) as pool:
+        return {q: pool.submit(lambda query: rows_of(query(spark, data_dir)), q) for q in queries}
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

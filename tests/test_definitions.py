@@ -1,5 +1,7 @@
 """Every query that has a plain SQL definition returns exactly the rows of that definition."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from duebook.definitions import sql_definition
@@ -56,7 +58,7 @@ from duebook.streaming.balances import stream_customer_exposure, stream_monthly_
 from duebook.streaming.files import stream_delivery_readiness
 from duebook.streaming.ledger import stream_ledger_upsert
 from duebook.streaming.payments import stream_new_receipts, stream_payment_match
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, planned_as_if_large, run_sql, run_together
 
 QUERIES = [
     flat_ledger,
@@ -120,20 +122,19 @@ QUERIES = [
 ]
 
 
-def check(spark, query, data_dir: str) -> None:
-    expected = run_sql(sql_definition(query.__name__), data_dir)
-    assert expected, "an empty result proves nothing"
-    actual = query(spark, data_dir)
-    assert actual.columns == list(expected[0])
-    assert_same_rows(actual, expected)
-
-
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_realistic_tables(spark, data_root, query):
-    check(spark, query, str(data_root / "sf0.01"))
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    """The selected queries' results. The awkward tables also go through the large-data plans."""
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = dict.fromkeys(item.callspec.params["query"] for item in own)
+    with planned_as_if_large(spark) if data_dir == awkward_dir else nullcontext():
+        return run_together(spark, data_dir, selected)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-@pytest.mark.usefixtures("as_if_large")
-def test_on_awkward_tables_planned_as_if_large(spark, awkward_dir, query):
-    check(spark, query, awkward_dir)
+def test_query_equals_its_definition(results, data_dir, query):
+    expected = run_sql(sql_definition(query.__name__), data_dir)
+    assert expected, "an empty result proves nothing"
+    actual = results[query].result()
+    assert_same_rows(actual, expected)
+    assert list(actual[0]) == list(expected[0])

@@ -15,7 +15,7 @@ from duebook.plans.intake.shapes import feed_shape_profile
 from duebook.plans.intake.split import envelope_split
 from duebook.streaming.files import stream_file_intake
 from tests import plain_json, plain_load
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, run_together
 
 
 @pytest.fixture(scope="module")
@@ -23,17 +23,34 @@ def files(data_dir):
     return plain_json.read_files(data_dir)
 
 
-def test_file_statuses_and_counts(spark, data_dir, files):
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    queries = [
+        refresh_ledger_from_files,
+        stream_file_intake,
+        ingest_installment_files,
+        ingest_payment_files,
+        ingest_statement_files,
+        envelope_split,
+        validate_feed_records,
+        delivery_outcomes,
+        feed_shape_profile,
+        check_feed_files,
+    ]
+    return run_together(spark, data_dir, queries)
+
+
+def test_file_statuses_and_counts(results, files):
     expected = [
         {name: file[name] for name in ("file_id", "feed", "status")}
         | {"record_count": len(file["records"]) if file["status"] == "ok" else None}
         for file in files
     ]
     assert {row["status"] for row in expected} == {"ok", "bad_json", "bad_data"}
-    assert_same_rows(check_feed_files(spark, data_dir), expected)
+    assert_same_rows(results[check_feed_files].result(), expected)
 
 
-def test_split_records_equal_the_elements(spark, data_dir, files):
+def test_split_records_equal_the_elements(results, files):
     def whole(record, path):
         value = plain_json.number(plain_json.member(record, path))
         fits = value is not None and -(2**63) <= value < 2**63 and value % 1 == 0
@@ -54,13 +71,13 @@ def test_split_records_equal_the_elements(spark, data_dir, files):
                     "field_count": len(record) if isinstance(record, dict) else None,
                 }
             )
-    actual = rows_of(envelope_split(spark, data_dir))
+    actual = results[envelope_split].result()
     texts = {(row["file_id"], row["record_pos"]): row.pop("record_json") for row in actual}
     assert_same_rows(actual, expected)
     assert {key: plain_json.parse(text) for key, text in texts.items()} == values
 
 
-def test_record_faults(spark, data_dir, files):
+def test_record_faults(results, files):
     expected = [
         {"file_id": file["file_id"], "record_pos": position, "fault": fault, "feed": file["feed"]}
         for file in files
@@ -68,10 +85,10 @@ def test_record_faults(spark, data_dir, files):
         for fault in faults
     ]
     assert expected
-    assert_same_rows(validate_feed_records(spark, data_dir), expected)
+    assert_same_rows(results[validate_feed_records].result(), expected)
 
 
-def test_delivery_outcomes(spark, data_dir, files):
+def test_delivery_outcomes(results, files):
     expected = [
         {
             "run_no": run_no,
@@ -83,10 +100,10 @@ def test_delivery_outcomes(spark, data_dir, files):
         }
         for (run_no, delivery_id), outcome, own in plain_json.deliveries(files)
     ]
-    assert_same_rows(delivery_outcomes(spark, data_dir), expected)
+    assert_same_rows(results[delivery_outcomes].result(), expected)
 
 
-def test_shape_profile(spark, data_dir, files):
+def test_shape_profile(results, files):
     found = defaultdict(list)
     for file in files:
         counts = Counter()
@@ -99,7 +116,7 @@ def test_shape_profile(spark, data_dir, files):
         | {"value_count": sum(counts), "file_count": len(counts)}
         for key, counts in found.items()
     ]
-    assert_same_rows(feed_shape_profile(spark, data_dir), expected)
+    assert_same_rows(results[feed_shape_profile].result(), expected)
 
 
 @pytest.mark.parametrize(
@@ -110,18 +127,18 @@ def test_shape_profile(spark, data_dir, files):
         ("statements", ingest_statement_files),
     ],
 )
-def test_staged_rows(spark, data_dir, files, feed, query):
-    assert_same_rows(query(spark, data_dir), plain_load.staged_rows(files, feed))
+def test_staged_rows(results, files, feed, query):
+    assert_same_rows(results[query].result(), plain_load.staged_rows(files, feed))
 
 
-def test_all_deliveries_at_once_equal_one_at_a_time(spark, data_dir, files):
-    ledger = rows_of(refresh_ledger_from_files(spark, data_dir))
+def test_all_deliveries_at_once_equal_one_at_a_time(results, files):
+    ledger = results[refresh_ledger_from_files].result()
     ids = [row.pop("ledger_id") for row in ledger]
     assert_same_rows(ledger, plain_load.load_ledger(files))
     assert min(ids) > 0 and len(set(ids)) == len(ids)
 
 
-def test_hourly_intake(spark, data_dir, files):
+def test_hourly_intake(results, files):
     hours = defaultdict(list)
     for file in files:
         hour = file["received_at"].replace(minute=0, second=0, microsecond=0)
@@ -137,4 +154,4 @@ def test_hourly_intake(spark, data_dir, files):
         }
         for (feed, hour), own in hours.items()
     ]
-    assert_same_rows(stream_file_intake(spark, data_dir), expected)
+    assert_same_rows(results[stream_file_intake].result(), expected)

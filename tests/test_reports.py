@@ -111,6 +111,7 @@ UNEXPLAINED = ("unexplained", None, None)
         ([(70, 0), (30, 1)], [(100, 40)], [UNEXPLAINED] * 2),
         ([(70, 5), (30, 6)], [(100, 1)], [UNEXPLAINED] * 2),
         ([(100, 0)], [(101, 0), (50, 0)], [UNEXPLAINED]),
+        ([(15, 0)], [(0, 0)], [UNEXPLAINED]),
         ([(100, 0)], [], [UNEXPLAINED]),
     ],
 )
