@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import duebook
 from duebook.plans.intake.deliveries import refresh_from_files
+from duebook.plans.load.combine import starting_ledger
+from duebook.plans.load.database import upsert_runs
 from duebook.plans.load.export import export_csv
 from duebook.plans.load.refresh import apply_run
 from duebook.schema import FEEDS
@@ -18,7 +20,7 @@ from duebook.session import get_session
 from duebook.sinks.database import Database
 from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
-from duebook.sources.tables import read_feeds, read_runs
+from duebook.sources.tables import read_feeds, read_ledger, read_runs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -57,24 +59,35 @@ def _load(options: argparse.Namespace) -> int:
     return int(report.rejected > 0)
 
 
+def _seed(options: argparse.Namespace) -> None:
+    """Start a ledger from the rows of stored_ledger, unless it has been started already."""
+    _ledger(options).seed(starting_ledger(read_ledger(get_session(), options.data)))
+
+
 def _apply(options: argparse.Namespace) -> None:
     """Apply one run of the decoded feed tables to the ledger."""
     spark = get_session()
-    runs = {run.run_no: run for run in read_runs(spark, options.data)}
-    if options.run not in runs:
+    runs = [run for run in read_runs(spark, options.data) if run.run_no == options.run]
+    if not runs:
         raise SystemExit(f"there is no run {options.run} in feed_runs")
-    apply_run(spark, read_feeds(spark, options.data), runs[options.run], options.ledger)
+    feeds = read_feeds(spark, options.data)
+    if options.database:
+        upsert_runs(_ledger(options), feeds, runs)
+    else:
+        apply_run(spark, feeds, runs[0], options.ledger)
 
 
 def _export(options: argparse.Namespace) -> None:
     """Write the whole ledger as ordered CSV files."""
-    if options.database:
-        ledger = DatabaseLedger(Database.from_settings(get_session()))
-    else:
-        ledger = _existing_ledger(options.ledger)
+    ledger = _ledger(options) if options.database else _existing_ledger(options.ledger)
     export_csv(ledger.read(), options.to, options.portuguese)
 
 
+def _view(options: argparse.Namespace) -> None:
+    """Create a view of the database's ledger with Portuguese column names."""
+    DatabaseLedger(Database.from_settings(get_session())).create_portuguese_view(options.name)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Rewrite the ledger in key order, and list the folders that it no longer needs."""
     ledger = _existing_ledger(options.ledger)
@@ -100,6 +113,12 @@ def _query(options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _ledger(options: argparse.Namespace) -> LedgerTable | DatabaseLedger:
+    if options.database:
+        return DatabaseLedger(Database.from_settings(get_session()))
+    return LedgerTable(get_session(), options.ledger)
+
+
 def _existing_ledger(path: str) -> LedgerTable:
     ledger = LedgerTable(get_session(), path)
     if not ledger.exists():
@@ -117,24 +136,30 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=function)
         return own
 
+    def on_either_ledger(function: Callable) -> argparse.ArgumentParser:
+        own = command(function)
+        place = own.add_mutually_exclusive_group(required=True)
+        place.add_argument("--ledger", help="folder of the Parquet ledger")
+        place.add_argument("--database", action="store_true", help=_DATABASE_HELP)
+        return own
+
     load = command(_load)
     for feed in FEEDS:
         load.add_argument(f"--{feed}", required=True, help="a JSON file or a folder of them")
     load.add_argument("--ledger", required=True, help="folder for the ledger, staging and reports")
     load.add_argument("--database", action="store_true", help=_DATABASE_HELP)
 
-    apply = command(_apply)
+    on_either_ledger(_seed).add_argument("--data", required=True, help="folder of input tables")
+
+    apply = on_either_ledger(_apply)
     apply.add_argument("--data", required=True, help="folder of input tables")
     apply.add_argument("--run", required=True, type=int, help="the run_no to apply")
-    apply.add_argument("--ledger", required=True)
 
-    export = command(_export)
-    source = export.add_mutually_exclusive_group(required=True)
-    source.add_argument("--ledger")
-    source.add_argument("--database", action="store_true", help=_DATABASE_HELP)
+    export = on_either_ledger(_export)
     export.add_argument("--to", required=True, help="a new folder")
     export.add_argument("--portuguese", action="store_true", help="write Portuguese headers")
 
+    command(_view).add_argument("name")
     command(_compact).add_argument("--ledger", required=True)
     command(_list)
 

@@ -20,22 +20,30 @@ def group_elements(items: ColumnOrName, key: Callable[[Column], Column]) -> Colu
     is a key like any other.
     """
 
+    def entry(item: Column, at: Column) -> Column:
+        return F.struct(key(item).alias("key"), at.alias("at"), item.alias("item"))
+
     def groups(entries: Column) -> Column:
-        def opens_group(entry: Column, at: Column) -> Column:
-            return (at == 0) | ~entry["key"].eqNullSafe(F.get(entries, at - 1)["key"])
+        return bind(_group_starts(entries), lambda starts: _cut(entries, starts))
 
-        def cut(starts: Column) -> Column:
-            def group(start: Column, number: Column) -> Column:
-                end = F.coalesce(F.get(starts, number + 1), F.size(entries))
-                members = F.slice(entries, start + 1, end - start)["item"]
-                return F.struct(F.get(entries, start)["at"].alias("at"), members.alias("members"))
+    return bind(F.sort_array(F.transform(items, entry)), groups)
 
-            return F.sort_array(F.transform(starts, group))["members"]
 
-        starts = F.transform(entries, lambda entry, at: F.when(opens_group(entry, at), at))
-        return bind(F.array_compact(starts), cut)
+def _group_starts(entries: Column) -> Column:
+    """The positions in sorted entries at which a new key begins."""
 
-    def entry(item: Column, at: Column) -> Column:
-        return F.struct(key(item).alias("key"), at.alias("at"), item.alias("item"))
+    def start(entry: Column, position: Column) -> Column:
+        previous = F.get(entries, position - 1)
+        return F.when(previous.isNull() | ~entry["key"].eqNullSafe(previous["key"]), position)
 
-    return bind(F.sort_array(F.transform(items, entry)), groups)
+    return F.array_compact(F.transform(entries, start))
+
+
+def _cut(entries: Column, starts: Column) -> Column:
+    def group(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get(starts, number + 1), F.size(entries))
+        # Not `slice`, which inside a lambda copies the whole array for every group.
+        members = F.transform(F.sequence(start, end - 1), lambda n: F.get(entries, n)["item"])
+        return F.struct(F.get(entries, start)["at"].alias("at"), members.alias("members"))
+
+    return F.sort_array(F.transform(starts, group))["members"]

@@ -46,10 +46,13 @@ def _near_texts(texts: DataFrame, max_distance: int) -> DataFrame:
     keyed = texts.withColumn("key", F.unhex(F.md5("text")))
     remnants = _spread(keyed, ["key"]).selectExpr("key", "text", "length(text) + 1 AS cut")
     for _ in range(max_distance):
-        # Deleting right to left visits each set of positions once; position 0 deletes nothing.
-        remnants = remnants.selectExpr(
-            "key", "text", "explode(sequence(0, greatest(cut - 1, 0))) AS cut"
-        ).withColumn("text", F.expr("left(text, cut - 1) || substring(text, cut + 1)"))
+        # Deleting from right to left, and never a character equal to the next, gives each remnant
+        # exactly once. Position 0 deletes nothing.
+        remnants = (
+            remnants.selectExpr("key", "text", "explode(sequence(0, greatest(cut - 1, 0))) AS cut")
+            .where("cut = 0 OR substring(text, cut, 1) != substring(text, cut + 1, 1)")
+            .withColumn("text", F.expr("left(text, cut - 1) || substring(text, cut + 1)"))
+        )
     remnants = remnants.select("key", F.xxhash64("text").alias("remnant"))
     # The many remnants per text do not show in Spark's size estimate, so rule out a broadcast.
     candidates = (

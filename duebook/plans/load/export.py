@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.digests import with_digests
 from duebook.functions.text import fold
-from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY
+from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY, PORTUGUESE_NAMES
 from duebook.sinks.spreadsheet import ROWS_PER_FILE, read_csv, write_csv
 from duebook.sources.scratch import work_folder
 from duebook.sources.tables import read_ledger
@@ -18,35 +18,6 @@ EXPORT_COLUMNS = (
     "inserted_at",
 )
 
-# The headers that existing Portuguese-language spreadsheets expect.
-PORTUGUESE_HEADERS = {
-    "ledger_id": "id",
-    "company_id": "Codigoempresa",
-    "company_name": "NomeDaEmpresa",
-    "cost_center_id": "CodigoDoCentroDeCusto",
-    "cost_center_name": "NomeDoCentroDeCusto",
-    "category_id": "numPlanoFinanceiro",
-    "category_name": "PlanoFinanceiro",
-    "customer_id": "CodigoDoCliente",
-    "customer_name": "NomeDoCliente",
-    "customer_tax_id": "NumeroCPFCNPJ",
-    "document_number": "NumeroDoDocumento",
-    "document_name": "NomeDoDocumento",
-    "bill_id": "NumeroDoTitulo",
-    "installment_id": "NumeroDaParcela",
-    "condition_type": "NomeDoTipoDeCondicao",
-    "issue_date": "DataDeEmissao",
-    "due_date": "DataDeVencimento",
-    "original_allocated": "ValorOriginalRateado",
-    "balance_allocated": "SaldoAtual",
-    "settled_amount": "ValorDaBaixaRateado",
-    "settled_date": "Datadabaixa",
-    "addition_amount": "AcrescimoRateado",
-    "discount_amount": "DescontoRateado",
-    "net_amount": "ValorLiquido",
-    "account_number": "numConta",
-}
-
 
 def in_export_order(ledger: DataFrame) -> DataFrame:
     """Sorted by category key, nulls first. The id at the end lets even one key span many tasks."""
@@ -60,7 +31,7 @@ def export_csv(
     rows = in_export_order(ledger)
     if "row_key" not in ledger.columns:
         rows = with_digests(rows)
-    rows = rows.select(*EXPORT_COLUMNS).withColumnsRenamed(PORTUGUESE_HEADERS if portuguese else {})
+    rows = rows.select(*EXPORT_COLUMNS).withColumnsRenamed(PORTUGUESE_NAMES if portuguese else {})
     write_csv(rows, path, rows_per_file)
     return read_csv(ledger.sparkSession, path, rows.schema)
 

@@ -83,3 +83,32 @@ STAGED_COLUMNS = {
     "statement_net": MONEY,
     "statement_date": "date",
 }
+
+# The ledger's column names as existing Portuguese-language spreadsheets and SQL expect them.
+PORTUGUESE_NAMES = {
+    "ledger_id": "id",
+    "company_id": "Codigoempresa",
+    "company_name": "NomeDaEmpresa",
+    "cost_center_id": "CodigoDoCentroDeCusto",
+    "cost_center_name": "NomeDoCentroDeCusto",
+    "category_id": "numPlanoFinanceiro",
+    "category_name": "PlanoFinanceiro",
+    "customer_id": "CodigoDoCliente",
+    "customer_name": "NomeDoCliente",
+    "customer_tax_id": "NumeroCPFCNPJ",
+    "document_number": "NumeroDoDocumento",
+    "document_name": "NomeDoDocumento",
+    "bill_id": "NumeroDoTitulo",
+    "installment_id": "NumeroDaParcela",
+    "condition_type": "NomeDoTipoDeCondicao",
+    "issue_date": "DataDeEmissao",
+    "due_date": "DataDeVencimento",
+    "original_allocated": "ValorOriginalRateado",
+    "balance_allocated": "SaldoAtual",
+    "settled_amount": "ValorDaBaixaRateado",
+    "settled_date": "Datadabaixa",
+    "addition_amount": "AcrescimoRateado",
+    "discount_amount": "DescontoRateado",
+    "net_amount": "ValorLiquido",
+    "account_number": "numConta",
+}

@@ -70,7 +70,6 @@ class Database:
         folder = folder.removeprefix("file:")
         settings = spark._jvm.System.getProperties()
         settings.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
-        settings.putIfAbsent("derby.storage.pageCacheSize", "8000")
         return cls(spark, f"jdbc:derby:{folder}/data;create=true")
 
     @contextmanager
@@ -98,8 +97,16 @@ class Database:
                 result.next()
                 return result.getLong(1)
 
+    def has_table(self, name: str) -> bool:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored, None)
+            with closing(found):
+                return found.next()
+
     def create_if_absent(self, table: TableSpec) -> None:
-        if not self._has_table(table.name):
+        if not self.has_table(table.name):
             with self.transaction() as execute:
                 for statement in create_statements(table, self.url):
                     execute(statement)
@@ -165,14 +172,6 @@ class Database:
         options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
         return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
-    def _has_table(self, name: str) -> bool:
-        with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored, None)
-            with closing(found):
-                return found.next()
-
 
 def create_statements(table: TableSpec, url: str) -> list[str]:
     """The DDL for a table in the database product that a JDBC address names."""

@@ -179,7 +179,12 @@ def test_half_a_cent_rounds_away_from_zero(spark, tmp_path):
 def test_loading_into_a_database_gives_the_same_ledger(spark, loaded, tmp_path):
     database = Database.embedded(spark)
     refresh_from_files(spark, *map(str, EXAMPLE.values()), str(tmp_path), database=database)
-    assert_same_rows(DatabaseLedger(database).read(), read(spark, loaded))
+    ledger = DatabaseLedger(database)
+    assert_same_rows(ledger.read(), read(spark, loaded))
+
+    ledger.create_portuguese_view("razao")
+    ledger.create_portuguese_view("razao")
+    assert database.number("SELECT SUM(SaldoAtual) FROM razao WHERE NumeroDoTitulo = 100") == 600
 
 
 def test_all_locations_are_required(spark, tmp_path):
