@@ -44,6 +44,7 @@ class TrackRecordModel:
         """
         rows = training.withColumn("quarter", F.trunc("due_date", "quarter"))
         mean = rows.agg(F.avg("label")).first()[0]
+        # The window runs over a subject's quarters, not over its rows.
         whole = Window.partitionBy("subject")
         excess, count = F.sum("excess").over(whole), F.sum("rows").over(whole) + PRIOR_ROWS
         quarterly = materialize(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import any_of
 from duebook.operators.joins import attach
 from duebook.schema import DELIVERY_KEY, FEEDS
-from duebook.sources.envelopes import OK, count_records, explode_records
+from duebook.sources.envelopes import OK
+from duebook.sources.feed_files import read_archived_records
 from duebook.sources.landing import FILE_COLUMNS
 from duebook.sources.records import decode_records, fault_names
 from duebook.sources.scratch import materialize, work_folder, write_and_read
@@ -21,7 +22,7 @@ ACCEPTED = "accepted"
 
 def quarantine(files: DataFrame, path: str) -> DataFrame:
     """Write each faulty record, with its JSON text and its faults, to a new table at `path`."""
-    decoded = decode_records(explode_records(files).withColumn("original", F.col("record")))
+    decoded = decode_records(read_archived_records(files).withColumn("original", F.col("record")))
     faulty = decoded.where(F.col("faults") != 0).select(
         "file_id",
         "record_pos",
@@ -87,8 +88,9 @@ def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's status, 'ok', 'bad_json' or 'bad_data', and its number of records."""
-    files = count_records(read_spread(spark, data_dir, "feed_files"))
-    return files.select("file_id", "feed", "status", "record_count")
+    records = read_archived_records(read_spread(spark, data_dir, "feed_files"))
+    count = F.when(F.col("status") == OK, F.count("record_pos"))
+    return records.groupBy("file_id", "feed", "status").agg(count.alias("record_count"))
 
 
 def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +101,5 @@ def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, whether it may be loaded and if not, why."""
-    decoded = decode_records(explode_records(read_spread(spark, data_dir, "feed_files")))
-    return assess_deliveries(assess_files(decoded)).drop("received_at")
+    records = read_archived_records(read_spread(spark, data_dir, "feed_files"))
+    return assess_deliveries(assess_files(decode_records(records))).drop("received_at")

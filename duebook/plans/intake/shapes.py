@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.envelopes import explode_records
+from duebook.sources.feed_files import read_archived_records
 from duebook.sources.tables import read_spread
 
 _FILE = ["feed", "run_no", "file_id"]
@@ -67,4 +67,4 @@ def profile_shapes(records: DataFrame) -> DataFrame:
 
 def feed_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values and files per feed, run, JSON path and JSON type in the archived files."""
-    return profile_shapes(explode_records(read_spread(spark, data_dir, "feed_files")))
+    return profile_shapes(read_archived_records(read_spread(spark, data_dir, "feed_files")))

@@ -14,8 +14,8 @@ from duebook.sources.filesystem import OwnFolder
 class StagingTable(PublishedTable):
     """Rows partitioned by `run_id` and `record_type`, replaced and purged run by run.
 
-    A purged run disappears for readers at once. Its files are removed as well if this object
-    wrote them; those of another job are left for `unused_parts` to list.
+    A purged run disappears for readers at once. A part that this object wrote is removed with the
+    last of its runs; those of another job are left for `unused_parts` to list.
     """
 
     def __init__(self, spark: SparkSession, path: str):

@@ -1,4 +1,9 @@
-"""Reading the records of listed feed files, each by the method that suits its size."""
+"""Reading the records of feed files, each file by the method that suits its size.
+
+Files up to `range_bytes` are parsed whole inside the JVM; larger ones are shared among tasks. The
+result has one row per record, with the file's columns, `status`, `record_pos` and a variant
+`record`. A file without records, broken or not, has one row whose position and record are null.
+"""
 
 import re
 
@@ -8,16 +13,13 @@ from pyspark.sql import functions as F
 from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
 from duebook.sources.envelopes import BAD_JSON, explode_records
-from duebook.sources.landing import FILE_COLUMNS, Listing
+from duebook.sources.landing import FILE_COLUMNS, Listing, list_feed_files, unpack_archive
+from duebook.sources.scratch import work_folder
 from duebook.sources.splitter import RANGE_BYTES, split_files
 
 
 def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
-
-    A file without records, broken or not, has one row whose position and record are null. Files
-    up to `range_bytes` are parsed whole inside the JVM; larger ones are shared among tasks.
-    """
+    """The records of listed files."""
     small, large = listing.split_at(range_bytes)
     parts = [_read_whole(small, range_bytes)]
     if large.files:
@@ -25,6 +27,17 @@ def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
     return union_all(parts).select(*FILE_COLUMNS, "status", "record_pos", "record")
 
 
+def read_archived_records(archive: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The records of archived files. Large bodies are first written out to the work folder."""
+    spark = archive.sparkSession
+    is_large = F.octet_length("body") > range_bytes
+    parts = [explode_records(archive.where(~is_large))]
+    if archive.where(is_large).count():
+        locations = unpack_archive(archive.where(is_large), work_folder(spark, "large"))
+        parts.append(split_files(list_feed_files(spark, locations), range_bytes))
+    return union_all(parts)
+
+
 def _read_whole(listing: Listing, max_bytes: int) -> DataFrame:
     files = listing.frame()
     bodies = (

@@ -24,7 +24,7 @@ from duebook.sources.envelopes import BAD_DATA, BAD_JSON, OK
 from duebook.sources.landing import FILE_COLUMNS, Listing
 from duebook.sources.scratch import materialize
 
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 4 << 20
 RECORD_LIMIT_BYTES = 128 << 20
 RECORD_TOO_LARGE = "record_too_large"
 
@@ -85,7 +85,7 @@ def _later_starts(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
             partial(byte_ranges.summarize, range_bytes=range_bytes), byte_ranges.SUMMARY_SCHEMA
         )
     )
-    # One row per range: some 65,000 for a terabyte.
+    # One row per range: a quarter of a million for a terabyte.
     so_far = Window.partitionBy("file_id").orderBy("start")
     quotes = F.sum("quotes").over(so_far)
     began_quoted = (quotes - F.col("quotes")) % 2 == 1

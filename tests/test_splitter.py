@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.sources.feed_files import read_records
+from duebook.sources.feed_files import read_archived_records, read_records
 from duebook.sources.landing import list_feed_files, unpack_archive
 from duebook.sources.splitter import split_files
 from duebook.sources.tables import read_table
@@ -72,11 +72,18 @@ def test_oversized_records_and_invalid_bytes_fail_their_file_only(spark, tmp_pat
     assert found == [("record_too_large", []), ("bad_json", []), ("ok", [1, 2])]
 
 
-def test_both_ways_of_reading_agree(spark, data_dir, tmp_path):
-    locations = unpack_archive(read_table(spark, data_dir, "feed_files"), str(tmp_path))
-    listing = list_feed_files(spark, locations)
-    whole, mixed = (
-        read_records(listing, range_bytes).withColumn("record", F.to_json("record"))
-        for range_bytes in (1 << 24, 5000)
+def test_all_ways_of_reading_agree(spark, data_dir, tmp_path):
+    archive = read_table(spark, data_dir, "feed_files")
+    listing = list_feed_files(spark, unpack_archive(archive, str(tmp_path / "a [b] 100%")))
+    whole, *others = (
+        records.withColumn("record", F.to_json("record"))
+        for records in (
+            read_archived_records(archive),
+            read_archived_records(archive, range_bytes=5000),
+            read_records(listing),
+            read_records(listing, range_bytes=5000),
+        )
     )
-    assert_same_rows(mixed, rows_of(whole))
+    expected = rows_of(whole)
+    for other in others:
+        assert_same_rows(other, expected)
