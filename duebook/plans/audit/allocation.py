@@ -25,7 +25,7 @@ RATE_TOLERANCE = CENT
 
 def audit_allocations(installments: DataFrame) -> DataFrame:
     """Records whose rates miss 100, or whose rounded shares miss the billed amount."""
-    rates = F.col("receipts_categories.financial_category_rate")
+    rates = F.col("rates")
     shares = F.transform(rates, lambda rate: to_cents(weighted("original_amount", rate)))
     totals = F.struct(
         array_total(rates).cast("decimal(19,4)").alias("rate_total"),
@@ -33,7 +33,8 @@ def audit_allocations(installments: DataFrame) -> DataFrame:
     )
     wrong_rates = F.abs(F.col("rate_total") - 100) > RATE_TOLERANCE
     return (
-        installments.select(
+        installments.withColumn("rates", F.col("receipts_categories.financial_category_rate"))
+        .select(
             "record_id",
             "run_no",
             *INSTALLMENT_KEY,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
 from duebook.functions.money import array_total, or_zero, to_cents, to_money
-from duebook.operators.latest import keep_last
+from duebook.operators.union import union_all
 from duebook.plans.load.rows import explode_statement_entries
 from duebook.schema import RUN_KEY
 from duebook.sources.tables import read_tables
@@ -15,18 +15,25 @@ def receipts_side_by_side(payments: DataFrame, statements: DataFrame) -> DataFra
     """Per run and installment, each source's last word: the structs `payment` and `statement`.
 
     Each has the parallel arrays `amounts` and `dates`, and is null if the source lacks the
-    installment. Both sides are unique per key and partitioned by it, so the join adds no shuffle.
+    installment. One aggregation over both feeds picks the winners and brings them together.
     """
 
-    def last(rows: DataFrame, side: str, amount: str, date: str, order: list[str]) -> DataFrame:
-        receipts = F.expr(f"struct(receipts.{amount} AS amounts, receipts.{date} AS dates)")
-        rows = rows.where(all_present(RUN_KEY)).select(*RUN_KEY, *order, receipts.alias(side))
-        return keep_last(rows, RUN_KEY, order).drop(*order)
+    def offers(rows: DataFrame, side: str, amount: str, date: str, position: str) -> DataFrame:
+        return rows.selectExpr(
+            *RUN_KEY,
+            f"struct(record_id, {position} AS pos, receipts.{amount} AS amounts, "
+            f"receipts.{date} AS dates) AS {side}",
+        )
 
     entries = explode_statement_entries(statements)
-    paid = last(payments, "payment", "net_amount", "payment_date", ["record_id"])
-    stated = last(entries, "statement", "net_receipt", "receipt_date", ["record_id", "entry_pos"])
-    return paid.join(stated, list(RUN_KEY), "full")
+    paid = offers(payments, "payment", "net_amount", "payment_date", "0")
+    stated = offers(entries, "statement", "net_receipt", "receipt_date", "entry_pos")
+    return (
+        union_all([paid, stated])
+        .where(all_present(RUN_KEY))
+        .groupBy(*RUN_KEY)
+        .agg(F.max("payment").alias("payment"), F.max("statement").alias("statement"))
+    )
 
 
 def compare_totals(sides: DataFrame) -> DataFrame:

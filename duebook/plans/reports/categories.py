@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.arrays import flatten_present
 from duebook.functions.money import or_zero, total
 from duebook.functions.text import fold
-from duebook.plans.load.rows import explode_payment_lines
 from duebook.plans.reports.measures import AMOUNTS, figures
 from duebook.sources.tables import read_ledger, read_tables
 
@@ -58,7 +58,8 @@ def build_cube(ledger: DataFrame) -> DataFrame:
 def conform_labels(installments: DataFrame, payments: DataFrame) -> DataFrame:
     """The most used name of each cost center and category, and how many names compete."""
     billed = installments.select(F.inline("receipts_categories"))
-    paid = explode_payment_lines(payments).select(*billed.columns)
+    movements = payments.select(F.inline(flatten_present("receipts.bank_movements")))
+    paid = movements.select(F.inline("financial_categories"))
     cost_center = ("cost_center_id", "cost_center_name")
     category = ("financial_category_id", "financial_category_name")
     is_category = F.grouping("cost_center_id") == 1

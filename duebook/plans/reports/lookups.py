@@ -3,11 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
-from duebook.functions.money import or_zero
 from duebook.functions.text import fold
 from duebook.operators.joins import attach
 from duebook.operators.union import union_all
@@ -100,15 +99,12 @@ def total_by_date_range(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     No range is joined to its rows. Daily totals are accumulated, in a window no longer than the
     calendar, and a range's answer is the running total at its end less that before its start.
     """
-    asked = (
+    before = F.coalesce(F.unix_date("date_from") - 1, F.lit(-_OPEN_END))
+    through = F.greatest(F.coalesce(F.unix_date("date_to"), F.lit(_OPEN_END)), before)
+    signed_ends = F.stack(F.lit(2), F.lit(-1), before, F.lit(1), through).alias("sign", "day")
+    ends = (
         requests.where(F.col("kind").isin(*_DATE_OF_KIND))
-        .select(
-            "request_id",
-            "kind",
-            F.coalesce(F.unix_date("date_from") - 1, F.lit(-_OPEN_END)).alias("before"),
-            F.coalesce(F.unix_date("date_to"), F.lit(_OPEN_END)).alias("through"),
-        )
-        .withColumn("through", F.greatest("before", "through"))
+        .select("request_id", "kind", signed_ends)
         .distinct()
     )
     days = {kind: F.unix_date(name).cast("bigint") for kind, name in _DATE_OF_KIND.items()}
@@ -119,22 +115,19 @@ def total_by_date_range(requests: DataFrame, ledger: DataFrame) -> DataFrame:
         .groupBy("kind", "day")
         .agg(*figures())
     )
-    ends = asked.select("kind", F.explode(F.array("before", "through")).alias("day")).distinct()
     so_far = Window.partitionBy("kind").orderBy("day")
-    running = F.struct(*(or_zero(F.sum(name).over(so_far)).alias(name) for name in FIGURES))
-    at_ends = (
-        union_all([daily, ends])
-        .withColumn("running", running)
-        .where(F.isnull("row_count"))
-        .select("kind", "day", "running")
+    asked_days = ends.select("kind", "day", F.lit(True).alias("asked")).distinct()
+    running = (
+        union_all([daily, asked_days])
+        .withColumns({name: F.sum(name).over(so_far) for name in FIGURES})
+        .where("asked")
+    )
+    return (
+        attach(ends, running, ["kind", "day"])
+        .groupBy("request_id", "kind")
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in FIGURES))
+        .select("request_id", "kind", *finished_figures())
     )
-    for end in ("before", "through"):
-        asked = attach(asked, at_ends.toDF("kind", end, f"running_{end}"), ["kind", end])
-
-    def within(name: str) -> Column:
-        return F.col(f"running_through.{name}") - F.col(f"running_before.{name}")
-
-    return asked.select("request_id", "kind", *finished_figures(within))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -25,10 +25,9 @@ def figures() -> list[Column]:
     return [F.count("*").alias("row_count"), *(total(c).alias(n) for n, c in AMOUNTS.items())]
 
 
-def finished_figures(value=F.col) -> list[Column]:
-    """`value(name)` for each of the four figures, in its report type and with null as 0."""
-    counts = or_zero(value("row_count")).alias("row_count")
-    return [counts, *(to_cents(value(name)).alias(name) for name in AMOUNTS)]
+def finished_figures() -> list[Column]:
+    """The four figures in their report types, with null as 0."""
+    return [or_zero("row_count").alias("row_count"), *(to_cents(n).alias(n) for n in AMOUNTS)]
 
 
 def is_open() -> Column:
