@@ -20,9 +20,10 @@ from duebook.sinks.database import Database
 from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
 from duebook.sinks.staging import StagingTable
+from duebook.sources.envelopes import OK
 from duebook.sources.feed_files import read_records
 from duebook.sources.landing import Listing, list_feed_files, unpack_archive
-from duebook.sources.records import decode_records, feed_records
+from duebook.sources.records import decode_records, fault_names, feed_records
 from duebook.sources.scratch import materialize, work_folder, write_and_read
 from duebook.sources.tables import Feeds, read_spread
 
@@ -36,29 +37,31 @@ _ONE_DELIVERY = FEED_FILES._replace(record=(*DELIVERY_KEY, *FEED_FILES.record),
 class LoadReport(NamedTuple):
     accepted: int
     rejected: int
-    outcomes_path: str
-    """A Parquet table with one row per delivery."""
+    folder: str
+    """Holds the Parquet table `outcomes` and, if any delivery was rejected, `faults`."""
 
 
 def load_deliveries(
     listing: Listing,
     ledger: LedgerTable | DatabaseLedger,
     staging: StagingTable,
-    outcomes_path: str,
+    report_folder: str,
 ) -> LoadReport:
     """Apply every sound delivery to the ledger, in order, in a single commit.
 
     A delivery with a missing feed, a broken file or a faulty record changes nothing and does not
     hold up the others. All deliveries go through one set of joins, however many there are. Loading
-    the same files again, after a stop or not, ends in the same ledger.
+    the same files again, after a stop or not, ends in the same ledger. A sum or share too large for
+    its column cannot be seen in any one value, and fails the whole load.
     """
     decoded = materialize(decode_records(read_records(listing)), partition_by=["feed"])
-    outcomes = write_and_read(assess_deliveries(assess_files(decoded)), outcomes_path)
+    outcomes = write_and_read(assess_deliveries(assess_files(decoded)), f"{report_folder}/outcomes")
     is_accepted = F.col("outcome") == ACCEPTED
     counts = outcomes.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
-    report = LoadReport(*counts, outcomes_path)
+    report = LoadReport(*counts, report_folder)
     if report.rejected:
-        log.error("%d deliveries failed and are not loaded, see %s", report.rejected, outcomes_path)
+        _locate_faults(decoded, listing).write.parquet(f"{report_folder}/faults")
+        log.error("%d deliveries failed and are not loaded, see %s", report.rejected, report_folder)
 
     accepted = outcomes.where(is_accepted).selectExpr(*DELIVERY_KEY, "received_at AS updated_at")
     accepted = broadcast_if_few(accepted, at_most=report.accepted)
@@ -74,6 +77,14 @@ def load_deliveries(
     return report
 
 
+def _locate_faults(decoded: DataFrame, listing: Listing) -> DataFrame:
+    """One row per broken file and per faulty record, for the sender to repair."""
+    unsound = decoded.where((F.col("status") != OK) | (F.col("faults") != 0))
+    return unsound.join(listing.frame().select("file_id", "path"), "file_id").select(
+        *DELIVERY_KEY, "path", "status", "record_pos", fault_names(F.col("faults")).alias("faults")
+    )
+
+
 def refresh_from_files(
     spark: SparkSession,
     installments: str,
@@ -97,7 +108,7 @@ def refresh_from_files(
         list_feed_files(spark, locations),
         DatabaseLedger(database) if database else LedgerTable(spark, ledger_path),
         open_staging(spark, ledger_path),
-        f"{ledger_path}/outcomes/{uuid4()}",
+        f"{ledger_path}/reports/{uuid4()}",
     )
 
 

@@ -157,12 +157,25 @@ def test_each_fault_fails_its_own_delivery_only(spark, tmp_path):
 
     options = [f"--{feed}={location}" for feed, location in zip(FEEDS, locations)]
     assert main(["load", *options, f"--ledger={tmp_path}/ledger"]) == 1
-    outcomes = spark.read.parquet(*map(str, tmp_path.glob("ledger/outcomes/*")))
+    (report,) = tmp_path.glob("ledger/reports/*")
+    outcomes = spark.read.parquet(f"{report}/outcomes")
     assert [row.outcome for row in outcomes.orderBy("delivery_id").collect()] == [
         outcome for *_, outcome in faults
     ]
     assert read(spark, tmp_path / "ledger") == []
 
+    found = spark.read.parquet(f"{report}/faults").orderBy("delivery_id").collect()
+    assert [(Path(r.path).parent.name, r.status, r.record_pos, *r.faults) for r in found] == [
+        ("installments", "ok", 7, "too_long"),
+        ("installments", "ok", 4, "overflow"),
+        ("statements", "ok", 0, "bad_date"),
+        ("payments", "ok", 0, "bad_number"),
+        ("payments", "ok", 0, "null_element"),
+        ("payments", "bad_json", None),
+        ("statements", "bad_data", None),
+        ("statements", "bad_json", None),
+    ]
+
 
 def test_half_a_cent_rounds_away_from_zero(spark, tmp_path):
     documents = example()
