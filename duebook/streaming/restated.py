@@ -41,25 +41,27 @@ class RestatedTotals:
         return each_batch(complete, folder, lambda batch, n: self._apply(batch, n, folder))
 
     def _apply(self, batch: DataFrame, batch_id: int, folder: str) -> None:
+        """Store the winners with the records they `displaced`, then restate from what was stored.
+
+        The second step needs nothing but the first one's rows, so a stop between them is harmless.
+        """
         spark = batch.sparkSession
         offered = keep_last(batch, INSTALLMENT_KEY, ARRIVAL_ORDER)
-        latest = KeyedTable(spark, f"{folder}/latest", INSTALLMENT_KEY, offered.schema)
         record = F.struct(*offered.columns)
+        schema = offered.withColumn("displaced", record).schema
+        latest = KeyedTable(spark, f"{folder}/latest", INSTALLMENT_KEY, schema)
+
         held = latest.read_for(batch.select(*INSTALLMENT_KEY))
-        held = held.select(*INSTALLMENT_KEY, record.alias("held"))
-        is_newer = F.struct(*ARRIVAL_ORDER) > F.struct(*(f"held.{n}" for n in ARRIVAL_ORDER))
-        withdrawn = F.col("held").withField("sign", F.lit(-1))
-        winners = offered.join(held, list(INSTALLMENT_KEY), "left")
-        winners = winners.where(F.isnull("held") | is_newer).persist()
-        try:
-            both = F.array(record.withField("sign", F.lit(1)), withdrawn)
-            signed = winners.select(F.inline(F.array_compact(both)))
-            # Totals go first: their change can only be worked out while `latest` is still the old.
-            totals = self.table(spark, folder)
-            totals.write(self._restated(signed, totals), batch_id)
-            latest.write(winners.drop("held"), batch_id)
-        finally:
-            winners.unpersist()
+        rivals = held.select(*INSTALLMENT_KEY, record.alias("displaced"))
+        is_newer = F.struct(*ARRIVAL_ORDER) > F.struct(*(f"displaced.{n}" for n in ARRIVAL_ORDER))
+        contest = offered.join(rivals, list(INSTALLMENT_KEY), "left")
+        latest.write(contest.where(F.isnull("displaced") | is_newer), batch_id)
+
+        added = record.withField("sign", F.lit(1))
+        withdrawn = F.col("displaced").withField("sign", F.lit(-1))
+        signed = latest.last_write().select(F.inline(F.array_compact(F.array(added, withdrawn))))
+        totals = self.table(spark, folder)
+        totals.write(self._restated(signed, totals), batch_id)
 
     def _restated(self, signed: DataFrame, totals: KeyedTable) -> DataFrame:
         changes = (
