@@ -66,6 +66,14 @@ def test_scan_cuts_a_hot_group_into_even_slices(skewed, monkeypatch):
     assert max(sizes.values()) < 0.2 * sizes.total()
 
 
+def test_scan_gives_the_same_rows_after_losing_its_shuffle_files(spark, skewed):
+    scanned = scan(skewed, ["key"], ["id"], place=running_count(), sum=running_sum("value"))
+    before = Counter(scanned.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert Counter(scanned.collect()) == before
+
+
 def test_keep_last_reduces_before_the_shuffle(skewed):
     last = keep_last(skewed, ["key"], ["id"], copies=F.count("*"))
     assert last.where("key IS NULL").select("id", "copies").collect() == [(19_998, 10_000)]
