@@ -6,10 +6,12 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 import duebook
+from duebook import models, plans, streaming
 from duebook.plans.intake.deliveries import refresh_from_files
 from duebook.plans.load.combine import starting_ledger
 from duebook.plans.load.database import upsert_runs
@@ -31,9 +33,9 @@ _DATABASE_HELP = "use the ledger in the database that spark.duebook.database.url
 def find_queries() -> dict[str, Query]:
     """Every public function of the job packages that maps `(spark, data_dir)` to a DataFrame."""
     found = {}
-    for module in pkgutil.walk_packages(duebook.__path__, "duebook."):
-        if module.name.split(".")[1] not in ("plans", "streaming", "models"):
-            continue
+    packages = (models, plans, streaming)
+    walks = (pkgutil.walk_packages(p.__path__, f"{p.__name__}.") for p in packages)
+    for module in chain.from_iterable(walks):
         for name, value in vars(importlib.import_module(module.name)).items():
             own = inspect.isfunction(value) and value.__module__ == module.name
             if own and name[0] != "_" and list(value.__annotations__) == _QUERY_SIGNATURE:

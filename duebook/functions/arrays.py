@@ -1,4 +1,4 @@
-"""Grouping inside one row's array, which needs no shuffle."""
+"""Grouping and summing inside one row's array, which needs no shuffle."""
 
 from collections.abc import Callable
 
@@ -13,6 +13,20 @@ def flatten_present(lists: ColumnOrName) -> Column:
     return F.coalesce(F.flatten(F.array_compact(lists)), F.array())
 
 
+def prefix_sums(numbers: Column) -> Column:
+    """The running totals of an array without nulls, in O(n log n), by doubling the reach."""
+
+    def widen(sums: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def totals(values: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+        return F.aggregate(steps, values, widen)
+
+    return bind(numbers, totals)
+
+
 def group_elements(items: ColumnOrName, key: Callable[[Column], Column]) -> Column:
     """Group an array's elements by `key`, in O(n log n), giving an array of arrays.
 

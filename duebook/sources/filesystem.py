@@ -41,11 +41,14 @@ class Location:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a whole file appear in this folder at once, or raise FileExistsError."""
         draft = self / f"_draft-{uuid4().hex}"
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         try:
