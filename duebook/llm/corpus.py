@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.sources.filesystem import Location
+from duebook.sources.scratch import materialize
 
 _SMALL_BYTES_PER_CORE = 4 << 20
 
@@ -40,9 +41,12 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One `label`, 0 or 1, per `doc_id`. Other values and contradictions count as unlabelled."""
-    return (
+def sample_labels(labels: DataFrame, column: str, at_most: int) -> DataFrame:
+    """A repeatable sample of `doc_id` and `label`, marked for broadcast since it is bounded.
+
+    Values other than 0 and 1, and ids with both, count as unlabelled.
+    """
+    unanimous = (
         labels.select(doc_id(), F.col(column).cast("int").alias("label"))
         .where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
         .groupBy("doc_id")
@@ -50,8 +54,4 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
         .where(F.col("label") == F.col("highest"))
         .drop("highest")
     )
-
-
-def sample_labels(labels: DataFrame, at_most: int) -> DataFrame:
-    """A repeatable sample of `binary_labels`, marked for broadcast since its size is bounded."""
-    return F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most))
+    return F.broadcast(materialize(unanimous.orderBy(F.xxhash64("doc_id")).limit(at_most)))
