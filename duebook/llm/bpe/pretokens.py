@@ -13,6 +13,7 @@ _CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
 _KEEP_SPACES = _CONTRACTIONS + "| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
 _DROP_SPACES = _CONTRACTIONS + "|[{L}]+|[{N}]|[^{S}{L}{N}]+"
 _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
+_FOLDING_STEPS = ["NFC", "Replace", "Lowercase"]
 
 # Below the combining marks, all text is in NFC and lower-cases alike in every Unicode version.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
@@ -31,7 +32,7 @@ class Splitter:
 
         if byte_level["use_regex"] and not patterns and normalizer is None:
             template, self._normalizer = _KEEP_SPACES, None
-        elif patterns == [_DROP_SPACES.format(**_CLASSES)] and steps == ["NFC", "Replace", "Lowercase"]:
+        elif patterns == [_DROP_SPACES.format(**_CLASSES)] and steps == _FOLDING_STEPS:
             # The step left out only evens out white space, which this pattern drops.
             template = _DROP_SPACES
             self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])

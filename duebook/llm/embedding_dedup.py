@@ -79,7 +79,7 @@ class EmbeddingDedup:
         """The share of true links that `report` has, by brute force for a sample of `queries`."""
         usable = _keyed(vectors).where(F.col("key").isNotNull()).drop("key")
         asked = materialize(usable.orderBy(F.xxhash64("vec_id")).limit(queries))
-        shared, threshold = share(vectors.sparkSession, asked.toArrow()["embedding"]), self.threshold
+        shared, threshold = share(vectors.sparkSession, asked.toArrow()[1]), self.threshold
 
         def count_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left, left_lengths = to_matrix(shared.value), _lengths(shared.value)
@@ -135,7 +135,9 @@ def _keyed(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: holds(F.abs(x.cast("double")) < math.inf))
     usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     key = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
-    return vectors.select(F.col("vec_id").cast("long"), "embedding", F.when(usable, key).alias("key"))
+    return vectors.select(
+        F.col("vec_id").cast("long"), "embedding", F.when(usable, key).alias("key")
+    )
 
 
 def _lengths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

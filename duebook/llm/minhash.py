@@ -79,7 +79,7 @@ class MinHash:
         return 100 * overlap >= self.percent * (summed_sizes - overlap)
 
     def connect(self, sets: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """Merge the labels of similar sets to the lowest. Sets that share one are never compared."""
+        """Merge the labels of similar sets to the lowest. Sets that share one are skipped."""
         labels, sizes = labels.copy(), np.array([len(found) for found in sets])
         _, numbers, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         # Only shingles that occur twice in the tile can be part of an overlap.
@@ -99,7 +99,8 @@ class MinHash:
                 low, high = sorted((labels[row], labels[other]))
                 if low == high:
                     continue
-                if self.suffices(np.count_nonzero(marked[shared[other]]), sizes[row] + sizes[other]):
+                overlap = np.count_nonzero(marked[shared[other]])
+                if self.suffices(overlap, sizes[row] + sizes[other]):
                     labels[labels == high] = low
             marked[shared[row]] = False
         return labels

@@ -109,8 +109,8 @@ def _prefixes(signatures: DataFrame, minhash: MinHash) -> DataFrame:
     """For documents that share enough keys: the `prefix`, and how `typical` they are of others."""
     postings = signatures.select("doc_id", F.explode("signature").alias("key"))
     shared = postings.groupBy("key").count().where(F.col("count") > 1)
-    rarest_first = F.sort_array(F.collect_set(F.struct("count", "key")))
-    keys = attach(postings, shared, ["key"], "inner").groupBy("doc_id").agg(rarest_first.alias("keys"))
+    rarest_first = F.sort_array(F.collect_set(F.struct("count", "key"))).alias("keys")
+    keys = attach(postings, shared, ["key"], "inner").groupBy("doc_id").agg(rarest_first)
     length = F.size("keys") - (minhash.min_matches - 1)
     typical = F.aggregate("keys.count", F.lit(0.0), lambda total, count: total + F.log(count))
     return keys.where(length > 0).select(
@@ -127,7 +127,9 @@ def _circles(prefixes: DataFrame) -> DataFrame:
     return attach(postings, leaders, ["key"], "inner").select("leader", "doc_id").distinct()
 
 
-def _link_to_leaders(docs: DataFrame, members: DataFrame, minhash: MinHash, block: int) -> DataFrame:
+def _link_to_leaders(
+    docs: DataFrame, members: DataFrame, minhash: MinHash, block: int
+) -> DataFrame:
     """Search each block of a circle with its leader. Circles of several blocks keep their sets."""
     texts = narrow_to(docs.select(doc_id(), "text"), members.select("doc_id"))
     texts = texts.withColumn("text_key", _text_key()).dropDuplicates(["doc_id", "text_key"])
@@ -152,7 +154,8 @@ def _link_to_leaders(docs: DataFrame, members: DataFrame, minhash: MinHash, bloc
 def _link_strays(members: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     """Search each block of members not yet connected to their leader against all other blocks."""
     is_stray, size = F.col("root") != F.col("leader"), F.size("shingles")
-    members = attach(members, members.where(is_stray).select("leader").distinct(), ["leader"], "semi")
+    with_strays = members.where(is_stray).select("leader").distinct()
+    members = attach(members, with_strays, ["leader"], "left_semi")
     members = materialize(members.join(_hopeless(members, minhash), ["leader", "doc_id"], "anti"))
     sizes = members.groupBy("leader").agg(
         _blocks(F.when(is_stray, size), block).alias("stray"),

@@ -68,7 +68,8 @@ class QualityClassifier:
         examples, features = _examples(docs, F.broadcast(players))
         row_of = {player: row for row, player in enumerate(examples["doc_id"].to_pylist())}
         pairs = [[row_of[side] for side in p] for p in sample.collect() if row_of.keys() >= set(p)]
-        return cls(BradleyTerry.fit(features, np.array(sorted(pairs), int).reshape(-1, 2)), reject_share)
+        model = BradleyTerry.fit(features, np.array(sorted(pairs), int).reshape(-1, 2))
+        return cls(model, reject_share)
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: doc_id, score (its chance to beat a text at the cut), predicted, strength."""
@@ -93,7 +94,7 @@ class QualityClassifier:
         return (F.rint(exact * _STEPS_PER_UNIT) / _STEPS_PER_UNIT).alias("strength")
 
     def _cut(self, ranked: DataFrame) -> float:
-        """The quantile of all strengths: midway between the last that goes and the first to stay."""
+        """The quantile of all strengths: midway between the last to go and the first to stay."""
         histogram = ranked.groupBy("strength").count().toArrow().sort_by("strength")
         strengths, counts = (column.to_numpy() for column in histogram.columns)
         if self.reject_share is None:
@@ -107,7 +108,7 @@ class QualityClassifier:
 
 
 def _examples(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Table, np.ndarray]:
-    """The bounded table `chosen`, as far as `docs` has its ids, and one row of features for each."""
+    """The bounded table `chosen`, as far as `docs` has its ids, and a row of features for each."""
     features = per_text(docs.sparkSession, text_features, "array<double>").alias("features")
     texts = docs.select(doc_id(), "text").join(chosen, "doc_id")
     once = texts.select(*chosen.columns, features).groupBy(chosen.columns).agg(F.min("features"))
@@ -136,4 +137,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, learnt from two thirds of the labels."""
     docs = read_documents(spark, data_dir)
     scored = trained_classifier(docs, read_corpus(spark, data_dir, "labels")).report(docs)
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "strength")
+    return scored.select("doc_id", is_held_out().alias("held_out"), *scored.columns[1:])

@@ -68,7 +68,7 @@ class BradleyTerry:
 
     @classmethod
     def fit(cls, features: np.ndarray, pairs: np.ndarray, ridge: float = 1.0) -> "BradleyTerry":
-        """Learn from `pairs` of rows of `features`, the winner first. Without any, all texts tie."""
+        """Learn from `pairs` of rows of `features`, winner first. Without any, all texts tie."""
         if not len(pairs):
             features = np.zeros((1, FEATURE_COUNT))
         knots = np.quantile(features, _KNOT_QUANTILES, axis=0)

@@ -47,10 +47,12 @@ class ToxicityScorer:
         spark, texts = docs.sparkSession, docs.select(doc_id(), "text")
         sample = sample_labels(labels, column, self.max_examples)
         terms = self._telling_terms(texts.join(sample, "doc_id"))
-        bags = materialize(texts.select("doc_id", per_text(spark, Lexicon(terms), _BAG).alias("of")))
+        found = per_text(spark, Lexicon(terms), _BAG).alias("found")
+        bags = materialize(texts.select("doc_id", found))
 
-        examples = bags.join(sample, "doc_id").groupBy("doc_id", "label").agg(F.min("of").alias("of"))
-        fields = examples.select("doc_id", "label", "of.*").toArrow().to_pydict().values()
+        labelled = bags.join(sample, "doc_id").groupBy("doc_id", "label")
+        examples = labelled.agg(F.min("found").alias("found"))
+        fields = examples.select("doc_id", "label", "found.*").toArrow().to_pydict().values()
         model = NeighbourVote(map(Example, *fields), _idf(bags, len(terms)), self.neighbours)
         shared, arrow_type = share(spark, model), to_arrow_type(DataType.fromDDL(_VERDICT))
 
@@ -58,7 +60,7 @@ class ToxicityScorer:
         def vote(bag: pa.Array, coverage: pa.Array) -> pa.Array:
             return pa.array(map(shared.value, bag.to_pylist(), coverage.to_pylist()), arrow_type)
 
-        return bags.select("doc_id", vote("of.bag", "of.coverage").alias("verdict")).select(
+        return bags.select("doc_id", vote("found.bag", "found.coverage").alias("verdict")).select(
             "doc_id",
             "verdict.score",
             (F.col("verdict.score") >= 0.5).cast("int").alias("predicted"),
@@ -91,7 +93,7 @@ def _likelihood(ones: Column, total: Column) -> Column:
 
 def _idf(bags: DataFrame, term_count: int) -> np.ndarray:
     frequencies = np.zeros(term_count)
-    uses = bags.select(F.explode(F.array_distinct("of.bag")).alias("term"))
+    uses = bags.select(F.explode(F.array_distinct("found.bag")).alias("term"))
     for term, count in uses.groupBy("term").count().collect():
         frequencies[term] = count
     return 1 + np.log((1 + bags.count()) / (1 + frequencies))

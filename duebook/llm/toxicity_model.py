@@ -113,4 +113,5 @@ def _inputs(toxic: float, total: float, coverage: float) -> tuple[float, float,
 
 def _platt(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     ones, zeros = labels.sum(), len(labels) - labels.sum()
-    return fit_logistic(inputs, np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2)), 0.1)
+    softened = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
+    return fit_logistic(inputs, softened, ridge=0.1)
