@@ -34,12 +34,12 @@ def keep_one_per_near_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source, null included, to weights of 5, 2 and 1. Repeats keep their id."""
+    """Repeat or thin each source, null included, to weights 5, 2 and 1. Repeats keep their id."""
     return Mix().apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: doc_id, token_ids, n_tokens and a digest of what the ids decode to. Null is empty."""
+    """Per row: doc_id, token_ids, n_tokens and a digest of the decoded text. Null is empty."""
     return round_trip(docs, tokenizer_file(WORD_VOCABULARY)).select(
         "doc_id",
         "token_ids",
