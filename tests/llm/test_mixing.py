@@ -60,7 +60,7 @@ def test_odd_rows_a_hot_source_and_caps_that_cascade(spark, as_if_large):
 
 def test_weights_from_a_table_and_a_budget_beyond_all_caps(spark):
     docs = corpus(spark, [(1, "a", "x y"), (2, None, "x"), (3, "unlisted", "x")])
-    weights = table(spark, [("a", 1.0), (None, 9.0), ("absent", 5.0)], "source string, weight double")
+    weights = table(spark, [("a", 1.0), (None, 9.0), ("gone", 5.0)], "source string, weight double")
     report = rows_of(Mix(weights, max_repeats=2, scale=50).report(docs))
     assert {row["doc_id"]: row["copies"] for row in report} == {1: 2, 2: 2, 3: 0}
 

@@ -48,7 +48,7 @@ def test_odd_rows_and_labels(spark):
 def test_without_contrast_all_texts_tie_and_without_documents_there_are_no_rows(spark):
     docs = documents(spark, [(1, "a"), (2, None)])
     classifier = QualityClassifier.from_labels(docs, table(spark, [(1, 1)], LABELS))
-    assert [(r["score"], r["predicted"]) for r in rows_of(classifier.report(docs))] == [(0.5, 1)] * 2
+    assert classifier.report(docs).select("score", "predicted").collect() == [(0.5, 1)] * 2
     assert rows_of(classifier.report(documents(spark, []))) == []
 
 
@@ -57,6 +57,7 @@ def test_held_out_accuracy(spark, data_root):
     truth = dict(zip(labels["doc_id"], labels["quality"]))
     scored = rows_of(quality_scores(spark, str(data_root / "sf0.01")))
     assert all(r["held_out"] == (zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1) for r in scored)
+    held_out = [row for row in scored if row["held_out"]]
     for label in (0, 1):
-        tried = [r["predicted"] for r in scored if r["held_out"] and truth.get(r["doc_id"]) == label]
+        tried = [r["predicted"] for r in held_out if truth.get(r["doc_id"]) == label]
         assert tried.count(label) >= 0.9 * len(tried) > 0

@@ -44,7 +44,8 @@ def test_odd_rows_get_scores_and_toxic_ones_evidence(spark):
     def text(n: int) -> str:
         return prose(n, 40) + f" {INSULTS[n % 3].upper()}!" * (n % 5 == 0)
 
-    odd = [(200, None), (201, ""), (None, text(5)), (5, text(5)), (202, prose(1, 100_000) + " grrk")]
+    odd = [(200, None), (201, ""), (None, text(5)), (5, text(5))]
+    odd.append((202, prose(1, 100_000) + " grrk"))
     docs = documents(spark, [*((n, text(n)) for n in range(200)), *odd])
     marks = [*((n, int(n % 5 == 0)) for n in range(150)), (1, 1), (2, 0), (None, 1), (151, None)]
     report = rows_of(ToxicityScorer().report(docs, table(spark, marks, LABELS)))
