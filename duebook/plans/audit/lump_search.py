@@ -1,7 +1,9 @@
 """Matching one installment's leftover receipts. Sent to workers by value, so it stands alone."""
 
 from bisect import bisect_right, insort
-from itertools import accumulate
+from collections.abc import Sequence
+from functools import partial
+from itertools import accumulate, product
 from math import inf
 
 # A receipt is (cents, day); the day is None if it is undated.
@@ -10,48 +12,86 @@ Receipt = tuple[int, int | None]
 # Receipts are rounded one by one, and their lump only once.
 ROUNDING_CENTS = 2
 
+# Among more payments than this, some subset adds up to almost any amount, which proves nothing.
+MAX_SCATTERED = 32
+
+_DATED, _NOT_AFTER_BOOKING, _RECENT = 1, 2, 4
+
 
 def assign_payments(
     payments: list[Receipt], statements: list[Receipt], max_fee: int, max_delay: int
 ) -> list[int | None]:
     """For each payment, the index of the statement receipt that it is part of, if any.
 
-    Both lists are in date order. Lumps that add up exactly are found first, so that a fee never
-    explains what needs none.
+    Both lists are in date order, undated last. Lumps that add up exactly are found first, so that
+    a fee never explains what needs none.
     """
     assigned: list[int | None] = [None] * len(payments)
     unexplained = dict(enumerate(statements))
-    for allowed_fee in (0, max_fee):
+    scattered = [_best_subset] if len(payments) <= MAX_SCATTERED else []
+    for search in (partial(_best_run, max_fee=0), *scattered, partial(_best_run, max_fee=max_fee)):
         for number, statement in list(unexplained.items()):
             free = [index for index, taken in enumerate(assigned) if taken is None]
-            run = _best_run([payments[i] for i in free], statement, allowed_fee, max_delay)
-            for index in free[run]:
-                assigned[index] = number
+            for place in search([payments[index] for index in free], statement, max_delay):
+                assigned[free[place]] = number
                 unexplained.pop(number, None)
     return assigned
 
 
-def _best_run(payments: list[Receipt], statement: Receipt, max_fee: int, max_delay: int) -> slice:
+def _best_run(payments: list[Receipt], statement: Receipt, max_delay: int, max_fee: int) -> range:
     """The consecutive payments that the statement receipt falls least short of; maybe none.
 
-    It must be booked no earlier than the first of them and within `max_delay` days of the last.
     For each end, the best start is looked up among the sorted running totals before it.
     """
     cents, booked = statement
-    # A statement receipt of 0 has lost its amount; no fee explains that.
-    max_fee = max(max_fee if cents else 0, ROUNDING_CENTS)
     totals = [0, *accumulate(amount for amount, _ in payments)]
     starts: list[tuple[int, int]] = []
-    best = (inf, inf, 0, 0)
+    best, dated, last_delay = (inf, inf, 0, 0), 0, 0
     for end, (_, paid) in enumerate(payments, start=1):
-        delay = 0 if paid is None or booked is None else booked - paid
-        if delay >= 0:
+        if paid is not None and booked is not None:
+            dated, last_delay = end, booked - paid
+        if dated < end or last_delay >= 0:
             insort(starts, (totals[end - 1], end - 1))
-        if delay > max_delay:
-            continue
         place = bisect_right(starts, (totals[end] - cents, inf))
         for before, start in starts[max(place - 1, 0) : place + 1]:
-            fee = totals[end] - before - cents
-            if -ROUNDING_CENTS <= fee <= max_fee:
+            fee, delay = totals[end] - before - cents, last_delay if start < dated else 0
+            # A statement receipt of 0 has lost its amount; no fee explains that.
+            is_fee = 0 < fee <= max_fee and cents != 0 and delay >= -max_delay
+            if delay <= max_delay and (abs(fee) <= ROUNDING_CENTS or is_fee):
                 best = min(best, (abs(fee), abs(delay), start, end))
-    return slice(*best[2:])
+    return range(*best[2:])
+
+
+def _best_subset(payments: list[Receipt], statement: Receipt, max_delay: int) -> Sequence[int]:
+    """The fewest payments, adjacent or not, that add up to the statement receipt; maybe none.
+
+    The sums of each half's subsets are listed, and then matched with each other.
+    """
+    cents, booked = statement
+
+    def timing(paid: int | None) -> int:
+        if paid is None or booked is None:
+            return 0
+        is_recent = booked - paid <= max_delay
+        return _DATED | _NOT_AFTER_BOOKING * (paid <= booked) | _RECENT * is_recent
+
+    def subsets(places: range) -> dict[tuple[int, int], tuple[int, ...]]:
+        smallest = {(0, 0): ()}
+        for place in places:
+            amount, paid = payments[place]
+            for (total, flags), chosen in list(smallest.items()):
+                key, larger = (total + amount, flags | timing(paid)), (*chosen, place)
+                smallest[key] = min(smallest.get(key, larger), larger, key=len)
+        return smallest
+
+    middle = len(payments) // 2
+    early, late = subsets(range(middle)), subsets(range(middle, len(payments)))
+    tries = list(product(range(-ROUNDING_CENTS, ROUNDING_CENTS + 1), {flags for _, flags in late}))
+    best = (inf, inf, ())
+    for (total, flags), chosen in early.items():
+        for excess, more_flags in tries:
+            rest = late.get((cents + excess - total, more_flags))
+            is_timely = flags | more_flags in (0, _DATED | _NOT_AFTER_BOOKING | _RECENT)
+            if rest is not None and is_timely and chosen + rest:
+                best = min(best, (abs(excess), len(chosen + rest), chosen + rest))
+    return best[2]

@@ -21,10 +21,15 @@ def explain_leftovers(
 ) -> DataFrame:
     """One row per receipt that `pair_receipts` left over, with the group that explains it.
 
-    A group is one statement receipt, at `statement_pos`, and `payment_count` payments that follow
-    one another by date. The statement receipt is short of their sum by `fee`, and is booked
-    `day_gap` days after the last. `status` is 'lumped' for several payments, 'fee' for one, and
-    'unexplained' outside any group. What is gathered per installment is one record's receipts.
+    A group is one statement receipt, at `statement_pos`, and `payment_count` payments. The
+    statement receipt is short of their sum by `fee`, and is booked `day_gap` days after the last
+    dated one. `status` is 'lumped' for several payments, 'fee' for one, and 'unexplained' outside
+    any group. What is gathered per installment is one record's receipts.
+
+    No group is booked before its first payment or over `max_delay_days` after its last. Payments
+    that add up exactly may go on long after the booking, and need not follow one another. With a
+    fee, which is weaker evidence, they must, and `day_gap` is bounded on both sides. `runs_only`
+    marks the installments with so many leftovers that only consecutive payments were tried.
     """
 
     def leftovers(side: str) -> Column:
@@ -54,7 +59,8 @@ def explain_leftovers(
         .groupBy(*RUN_KEY)
         .agg(leftovers("payment"), leftovers("statement"))
         .withColumn("assigned", _assignment(int(max_fee * 100), max_delay_days))
-        .select(*RUN_KEY, F.inline(lines))
+        .withColumn("runs_only", F.size("payment") > lump_search.MAX_SCATTERED)
+        .select(*RUN_KEY, "runs_only", F.inline(lines))
     )
 
 
@@ -101,6 +107,7 @@ def _describe_groups(lines: DataFrame) -> DataFrame:
         date,
         status.alias("status"),
         *(F.when(explained, value).alias(name) for name, value in figures.items()),
+        "runs_only",
     )
 
 

@@ -14,6 +14,8 @@ from duebook.schema import BILL_KEY, CASH_TOTAL
 from duebook.sources.tables import read_table, read_tables
 
 _MAX_NEWTON_STEPS = 100
+# Rounding alone can keep a solved yield creeping by less than this.
+_SETTLED_STEP = 1e-13
 
 
 def total_daily_cash(payments: DataFrame) -> DataFrame:
@@ -123,7 +125,11 @@ def _log_yield(flows: Column, billed: Column) -> Column:
 
         first = F.array_max(F.transform(logs, lambda flow: flow["share"] / flow["days"]))
         steps = F.sequence(F.lit(1), F.lit(_MAX_NEWTON_STEPS))
-        return F.aggregate(steps, F.array(F.lit(float("-inf")), first), step)[1]
+        return F.aggregate(steps, F.array(F.lit(float("-inf")), first), step, settled)
+
+    def settled(last_two: Column) -> Column:
+        failure = F.raise_error(F.lit(f"a yield still moved after {_MAX_NEWTON_STEPS} steps"))
+        return F.when(last_two[1] - last_two[0] > _SETTLED_STEP, failure).otherwise(last_two[1])
 
     def as_log_share(flow: Column) -> Column:
         return F.struct(flow["days"].alias("days"), F.log(flow["cash"] / billed).alias("share"))

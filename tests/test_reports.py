@@ -84,6 +84,12 @@ def test_yields_equal_those_found_by_bisection(spark, data_dir):
     assert_same_rows(bill_effective_yield(spark, data_dir), expected)
 
 
+def test_a_yield_that_has_not_settled_is_an_error(spark, data_root, monkeypatch):
+    monkeypatch.setattr("duebook.plans.reports.cash._MAX_NEWTON_STEPS", 1)
+    with pytest.raises(Exception, match="still moved"):
+        rows_of(bill_effective_yield(spark, str(data_root / "sf0.01")))
+
+
 def explain(spark, payments: list[tuple], statements: list[tuple]) -> list[tuple]:
     """For each payment, given as (amount, day): its status, statement position and fee."""
 
@@ -108,6 +114,12 @@ UNEXPLAINED = ("unexplained", None, None)
         ([(70, 0), (30, 1), (500, 2)], [(95, None)], [("lumped", 0, 5)] * 2 + [UNEXPLAINED]),
         ([(60, 0), (45, 0), (50, 0)], [(95, 1), (57, 0)], [("fee", 1, 3)] + [("lumped", 0, 0)] * 2),
         ([(100, 0), (-100, 1), (90, 2), (80, 3)], [(170, 1)], [("lumped", 0, 0)] * 4),
+        ([(70, 0), (30, 2), (-45, 1)], [(100, 3)], [("lumped", 0, 0)] * 2 + [UNEXPLAINED]),
+        ([(70, 0), (30, 2), (-45, 1)], [(100, 13)], [UNEXPLAINED] * 3),
+        ([(70, 0), (30, 50)], [(100, 1)], [("lumped", 0, 0)] * 2),
+        ([(70, 0), (30, 11)], [(95, 1)], [("lumped", 0, 5)] * 2),
+        ([(70, 0), (30, 12)], [(95, 1)], [UNEXPLAINED] * 2),
+        ([(70, 0), (30, None)], [(100, 23)], [UNEXPLAINED] * 2),
         ([(70, 0), (30, 1)], [(100, 40)], [UNEXPLAINED] * 2),
         ([(70, 5), (30, 6)], [(100, 1)], [UNEXPLAINED] * 2),
         ([(100, 0)], [(101, 0), (50, 0)], [UNEXPLAINED]),
@@ -137,6 +149,8 @@ def test_every_leftover_receipt_is_accounted_for_once(spark, data_dir):
         assert [row["side"] for row in paid] == ["payment"] * stated["payment_count"]
         assert sum(row["amount"] for row in paid) - stated["amount"] == stated["fee"]
         assert Decimal("-0.02") <= stated["fee"] <= 20
+        gap = stated["day_gap"] or 0
+        assert gap <= 10 and (gap >= -10 or stated["fee"] <= Decimal("0.02"))
 
 
 @pytest.mark.parametrize(
