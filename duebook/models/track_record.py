@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.operators.joins import attach
+from duebook.operators.joins import attach, broadcast_if_few
 from duebook.schema import BILL_KEY
 from duebook.sources.scratch import materialize
 
@@ -28,8 +28,8 @@ PRIOR_ROWS = 10
 class TrackRecordModel:
     """A small regression on each subject's past deviation from the average `label`.
 
-    The deviations are a table, joined in when scoring, so the model has room for any number of
-    customers. An unseen subject deviates by 0.
+    The deviations are a table per `kind` of subject, joined in when scoring, so the model has
+    room for any number of customers. An unseen subject deviates by 0.
     """
 
     records: DataFrame
@@ -45,25 +45,27 @@ class TrackRecordModel:
         rows = training.withColumn("quarter", F.trunc("due_date", "quarter"))
         mean = rows.agg(F.avg("label")).first()[0]
         # The window runs over a subject's quarters, not over its rows.
-        whole = Window.partitionBy("subject")
+        whole = Window.partitionBy("kind", "subject")
         excess, count = F.sum("excess").over(whole), F.sum("rows").over(whole) + PRIOR_ROWS
         quarterly = materialize(
             _with_subjects(rows)
-            .select(F.explode(F.array(*SUBJECTS)).alias("subject"), "quarter", "label")
-            .groupBy("subject", "quarter")
+            .select(F.posexplode(F.array(*SUBJECTS)).alias("kind", "subject"), "quarter", "label")
+            .groupBy("kind", "subject", "quarter")
             .agg(F.sum(F.col("label") - mean).alias("excess"), F.count("*").alias("rows"))
             .select(
+                "kind",
                 "subject",
                 "quarter",
                 (excess / count).alias("deviation"),
                 ((excess - F.col("excess")) / (count - F.col("rows"))).alias("elsewhere"),
-            )
+            ),
+            partition_by=["kind"],
         )
-        elsewhere = quarterly.select("subject", "quarter", F.col("elsewhere").alias("deviation"))
+        elsewhere = quarterly.drop("deviation").withColumnRenamed("elsewhere", "deviation")
         examples = materialize(_with_features(rows, elsewhere).select("label", *SUBJECTS))
         assembler = VectorAssembler(inputCols=list(SUBJECTS), outputCol="features")
         return cls(
-            quarterly.groupBy("subject").agg(F.max("deviation").alias("deviation")),
+            quarterly.groupBy("kind", "subject").agg(F.max("deviation").alias("deviation")),
             Pipeline(stages=[assembler, estimator]).fit(examples),
         )
 
@@ -72,7 +74,7 @@ class TrackRecordModel:
         return cls(spark.read.parquet(f"{path}/records"), PipelineModel.load(f"{path}/regression"))
 
     def save(self, path: str) -> None:
-        self.records.write.parquet(f"{path}/records")
+        self.records.write.partitionBy("kind").parquet(f"{path}/records")
         self.regression.save(f"{path}/regression")
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -87,10 +89,15 @@ def _with_subjects(rows: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, records: DataFrame) -> DataFrame:
-    """Add a column per subject with its `deviation`, matched on all other columns of `records`."""
-    on = [name for name in records.columns if name != "deviation"]
+    """Add a column per subject with its `deviation`, matched on the other columns of `records`.
+
+    Kinds with few subjects are the ones with hot keys. They are broadcast, so no row moves.
+    """
+    on = [name for name in records.columns if name not in ("kind", "deviation")]
+    sizes = dict(records.groupBy("kind").count().collect())
     rows = _with_subjects(rows)
-    for name in SUBJECTS:
-        rows = attach(rows.withColumnRenamed(name, "subject"), records, on)
+    for kind, name in enumerate(SUBJECTS):
+        own = broadcast_if_few(records.where(F.col("kind") == kind).drop("kind"), sizes[kind])
+        rows = attach(rows.withColumnRenamed(name, "subject"), own, on)
         rows = rows.withColumn(name, or_zero("deviation")).drop("subject", "deviation")
     return rows

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
 from duebook.functions.text import fold
-from duebook.operators.joins import attach
+from duebook.operators.joins import attach, narrow_to
 from duebook.operators.union import union_all
 from duebook.plans.reports.measures import AMOUNTS, FIGURES, figures, finished_figures
 from duebook.schema import INSTALLMENT_KEY
@@ -49,22 +49,12 @@ def lookup(
 def total_by_key_or_customer(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Answer 'key' and 'customer' requests with the totals of their rows.
 
-    The ledger is first totalled at each level that can be asked for. Every request then meets
-    exactly one row, however many ask about the largest company.
+    A ledger row counts towards each of its four levels that somebody asked for; the others are
+    dropped before anything is grouped or shuffled. Every request then meets exactly one total,
+    however many ask about the largest company.
     """
     criteria = [*INSTALLMENT_KEY, "customer_id"]
     levels = [INSTALLMENT_KEY[:1], INSTALLMENT_KEY[:2], INSTALLMENT_KEY, ("customer_id",)]
-    no_null_in_level = F.expr(" AND ".join(f"(grouping({n}) = 1) = isnull({n})" for n in criteria))
-    answers = (
-        ledger.groupingSets(levels, *criteria)
-        .agg(
-            *figures(),
-            F.min("ledger_id").alias("first_ledger_id"),
-            F.max("ledger_id").alias("last_ledger_id"),
-            no_null_in_level.alias("askable"),
-        )
-        .where("askable")
-    )
     is_key = F.col("kind") == "key"
     asked = requests.where(F.col("kind").isin("key", "customer")).select(
         "request_id",
@@ -72,6 +62,21 @@ def total_by_key_or_customer(requests: DataFrame, ledger: DataFrame) -> DataFram
         *(F.when(is_key & all_present(p), F.col(p[-1])).alias(p[-1]) for p in levels[:3]),
         F.when(~is_key, F.col("customer_id")).alias("customer_id"),
     )
+
+    def at_level(level: Sequence[str]) -> Column:
+        values = (F.when(F.lit(name in level), F.col(name)).alias(name) for name in criteria)
+        return F.when(all_present(level), F.struct(*values))
+
+    own_levels = F.inline(F.array_compact(F.array(*map(at_level, levels))))
+    answers = (
+        narrow_to(ledger.select("ledger_id", *AMOUNTS.values(), own_levels), asked.select(criteria))
+        .groupBy(criteria)
+        .agg(
+            *figures(),
+            F.min("ledger_id").alias("first_ledger_id"),
+            F.max("ledger_id").alias("last_ledger_id"),
+        )
+    )
     return attach(asked.distinct(), answers, criteria, nulls_match=True).select(
         "request_id", "kind", *finished_figures(), "first_ledger_id", "last_ledger_id"
     )

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
+from duebook.models.track_record import TrackRecordModel
 from duebook.plans.audit.reconciliation import receipt_matching
 from duebook.plans.load.combine import build_ledger
 from duebook.plans.load.rows import flatten_feeds
@@ -11,7 +14,7 @@ from duebook.plans.reports.balances import receivables_aging
 from duebook.plans.reports.cash import daily_cash_by_account
 from duebook.plans.reports.debtors import top_debtors
 from duebook.plans.reports.lookups import lookup_by_date_range, lookup_by_key_or_customer
-from duebook.sources.tables import FEED_TABLE_NAMES, Feeds, read_tables
+from duebook.sources.tables import FEED_TABLE_NAMES, Feeds, read_ledger, read_tables
 from tests.support import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -44,6 +47,18 @@ def test_requests_are_never_compared_with_all_rows(spark, awkward_dir, query):
     assert not re.search(NEVER, executed_plan(query(spark, awkward_dir)))
 
 
+def test_key_lookups_are_narrowed_before_they_are_totalled(spark, awkward_dir):
+    plan = executed_plan(lookup_by_key_or_customer(spark, awkward_dir))
+    below_totals = plan.split("partial_min(ledger_id")[1]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_totals.split("Exchange")[0])
+
+
+def test_scoring_moves_no_ledger_rows_for_subjects_with_few_values(spark, awkward_dir):
+    ledger = read_ledger(spark, awkward_dir).withColumn("label", F.col("ledger_id") % 7)
+    plan = executed_plan(TrackRecordModel.fit(ledger, LinearRegression()).score(ledger))
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+
+
 def test_receipt_matching_shuffles_once(spark, awkward_dir):
     assert executed_plan(receipt_matching(spark, awkward_dir)).count("Exchange") == 1
 
