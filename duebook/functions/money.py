@@ -1,5 +1,6 @@
 """Exact decimal arithmetic. Every rounding is half away from zero, and null counts as 0."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -18,10 +19,15 @@ def or_zero(amount: ColumnOrName) -> Column:
     return F.coalesce(amount, F.lit(0))
 
 
+def try_to_money(amount: ColumnOrName) -> Column:
+    """Round to cents in the ledger's money type; null if the amount does not fit."""
+    return or_zero(amount).try_cast(MONEY)
+
+
 def to_money(amount: ColumnOrName) -> Column:
     """Round to cents in the ledger's money type, failing the job if the amount does not fit."""
     too_large = F.raise_error(F.lit(f"an amount does not fit {MONEY}"))
-    return F.coalesce(or_zero(amount).try_cast(MONEY), too_large)
+    return F.coalesce(try_to_money(amount), too_large)
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -34,9 +40,11 @@ def weighted(amount: ColumnOrName, rate: ColumnOrName) -> Column:
     return or_zero(as_column(amount) * as_column(rate) * F.lit(CENT))
 
 
-def prorate(amount: ColumnOrName, rate: ColumnOrName) -> Column:
+def prorate(
+    amount: ColumnOrName, rate: ColumnOrName, money: Callable[[Column], Column] = to_money
+) -> Column:
     """A category's share of an amount, in cents. Shares need not add up to the amount."""
-    return to_money(weighted(amount, rate))
+    return money(weighted(amount, rate))
 
 
 def total(amount: ColumnOrName) -> Column:

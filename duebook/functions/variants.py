@@ -1,28 +1,31 @@
 """Strict JSON parsing into variants, and loose reading of the values inside."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import ColumnOrName, as_column, bind
+from duebook.functions.columns import ColumnOrName, bind
 
-_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
+_JSON_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
 
-def allow_repeated_members(spark: SparkSession) -> None:
-    """JSON lets an object name a member twice. Make Spark keep the last instead of failing."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+_MANTISSA = r"^[+-]?(\d+(\.\d*)?|\.\d+)"
+_DATE = r"^(?!0000)\d{4}-\d\d-\d\d(T([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
 def parse_strict(text: ColumnOrName) -> Column:
-    """The text as a variant, or null unless it is exactly one well-formed JSON value.
+    """The text as a variant, or null unless Spark can read it as exactly one JSON value.
+
+    Numbers become strings of their own digits, since a variant would hold many as doubles. Only
+    those in a value's place are quoted, so that makes no malformed text sound.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first element of a list whose second is the text's own hash: anything left over either
     breaks the list or takes the hash's place.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), as_column(text), F.lit(","), seal.cast("string"), F.lit("]"))
+    seal, quoted = F.xxhash64(text), F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit("["), quoted, F.lit(","), seal.cast("string"), F.lit("]"))
 
     def unseal(pair: Column) -> Column:
         intact = (F.try_variant_get(pair, "$[1]", "bigint") == seal) & F.is_valid_utf8(text)
@@ -37,12 +40,15 @@ def read_as(value: ColumnOrName, type_: str) -> Column:
 
 
 def is_number(text: Column) -> Column:
-    return text.rlike(_NUMBER)
+    return text.rlike(_MANTISSA + r"([eE][+-]?\d+)?\z")
 
 
 def read_number(text: Column, type_: str) -> Column:
     """Decimal text rounded half away from zero to a decimal type; null if it is none or too big."""
-    return F.when(is_number(text), text.try_cast(type_))
+    # An exponent beyond 9999 gives the same result as 9999, after far more work.
+    is_tame = text.rlike(_MANTISSA + r"([eE][+-]?0*\d{1,4})?\z")
+    tamed = F.when(is_tame, text).when(is_number(text), F.regexp_replace(text, r"\d++\z", "9999"))
+    return tamed.try_cast(type_)
 
 
 def read_id(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever forced to broadcast: rows of some 200 bytes, and 8-byte key hashes.
@@ -40,6 +40,16 @@ def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("broadcast" if at_most <= MAX_BROADCAST_ROWS else "merge")
 
 
+def within_ranges(keys: DataFrame) -> Column:
+    """A plain condition that every row of `keys` meets, which Parquet statistics can prune by."""
+    bounds = (F.struct(F.min(n), F.max(n), F.bool_or(F.isnull(n))).alias(n) for n in keys.columns)
+    condition = F.lit(True)
+    for name, found in keys.agg(*bounds).toArrow().to_pylist()[0].items():
+        low, high, has_null = found.values()
+        condition &= F.col(name).between(low, high) | (F.isnull(name) & bool(has_null))
+    return condition
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep at least the rows that agree with a row of `keys`, without shuffling any.
 

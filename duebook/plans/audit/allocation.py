@@ -136,7 +136,7 @@ def find_cent_drift(payments: DataFrame) -> DataFrame:
         return so_far + amount * rate / 100.0
 
     both = F.struct(
-        weighted_total("net_amount").alias("exact_net"),
+        to_money(weighted_total("net_amount")).alias("exact_net"),
         bind(F.aggregate("lines", F.lit(0.0), add_line), binary_to_money).alias("float_net"),
     )
     return (

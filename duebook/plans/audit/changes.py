@@ -1,6 +1,6 @@
 """What the runs do to the ledger. All runs are traced in one pass, without writing a ledger."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
@@ -43,18 +43,23 @@ def classify_actions(stored: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def list_column_changes(stored: DataFrame, feeds: Feeds) -> DataFrame:
-    """One row per update and business column that it changes, with both values as text."""
+def column_differences() -> Column:
+    """For a row of `trace_runs`, each business column that differs, with both values as text."""
     changes = (
         f"IF({name} <=> old.{name}, NULL, struct('{name}' AS column_name, "
         f"string(old.{name}) AS old_value, string({name}) AS new_value))"
         for name in BUSINESS_COLUMNS
     )
+    return F.array_compact(F.array(*map(F.expr, changes)))
+
+
+def list_column_changes(stored: DataFrame, feeds: Feeds) -> DataFrame:
+    """One row per update and business column that it changes, with both values as text."""
     return (
         trace_runs(stored, feeds, tuple(BUSINESS_COLUMNS))
         .where(F.col("old.row_hash") != F.col("row_hash"))
-        .withColumn("changes", F.array(*map(F.expr, changes)))
-        .select("run_no", "row_key", F.inline(F.array_compact("changes")))
+        .withColumn("changes", column_differences())
+        .select("run_no", "row_key", F.inline("changes"))
     )
 
 
@@ -116,26 +121,26 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feeds]:
+def read_stored_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feeds]:
     feeds = read_feeds(spark, data_dir).of_runs(read_runs(spark, data_dir))
     return read_spread(spark, data_dir, "stored_ledger"), feeds
 
 
 def upsert_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each run does to each ledger row that it carries."""
-    return classify_actions(*_inputs(spark, data_dir))
+    return classify_actions(*read_stored_and_feeds(spark, data_dir))
 
 
 def ledger_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail: which column of which row changed in which run."""
-    return list_column_changes(*_inputs(spark, data_dir))
+    return list_column_changes(*read_stored_and_feeds(spark, data_dir))
 
 
 def settlement_resets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows whose settled amount fell in a run."""
-    return find_settlement_resets(*_inputs(spark, data_dir))
+    return find_settlement_resets(*read_stored_and_feeds(spark, data_dir))
 
 
 def stale_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger rows left behind when their installment was reclassified."""
-    return find_stale_rows(*_inputs(spark, data_dir))
+    return find_stale_rows(*read_stored_and_feeds(spark, data_dir))

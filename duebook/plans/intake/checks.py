@@ -11,7 +11,7 @@ from duebook.functions.columns import any_of
 from duebook.operators.joins import attach
 from duebook.schema import DELIVERY_KEY, FEEDS
 from duebook.sources.envelopes import OK
-from duebook.sources.feed_files import read_archived_records
+from duebook.sources.feed_files import summarize_archive
 from duebook.sources.landing import FILE_COLUMNS
 from duebook.sources.records import decode_records, fault_names
 from duebook.sources.scratch import materialize, work_folder, write_and_read
@@ -21,16 +21,28 @@ ACCEPTED = "accepted"
 
 
 def quarantine(files: DataFrame, path: str) -> DataFrame:
-    """Write each faulty record, with its JSON text and its faults, to a new table at `path`."""
-    decoded = decode_records(read_archived_records(files).withColumn("original", F.col("record")))
-    faulty = decoded.where(F.col("faults") != 0).select(
-        "file_id",
-        "record_pos",
-        F.explode(fault_names(F.col("faults"))).alias("fault"),
-        "feed",
-        F.to_json("original").alias("record_json"),
-    )
-    return write_and_read(faulty, path)
+    """Write each faulty record, with its faults, to a new table at `path`.
+
+    `record_json` shows the record as it was read, so with its numbers in quotes.
+    """
+
+    def faulty(records: DataFrame) -> DataFrame:
+        decoded = decode_records(records.withColumn("original", F.col("record")))
+        return decoded.where(F.col("faults") != 0).select(
+            "file_id",
+            "record_pos",
+            F.explode(fault_names(F.col("faults"))).alias("fault"),
+            "feed",
+            F.to_json("original").alias("record_json"),
+        )
+
+    return write_and_read(summarize_archive(files, faulty), path)
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """The file columns with each file's `status` and `record_count`, null for a broken one."""
+    count = F.when(F.col("status") == OK, F.count("record_pos")).alias("record_count")
+    return summarize_archive(files, lambda rows: rows.groupBy(*FILE_COLUMNS, "status").agg(count))
 
 
 def assess_files(decoded: DataFrame) -> DataFrame:
@@ -88,9 +100,8 @@ def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived file's status, 'ok', 'bad_json' or 'bad_data', and its number of records."""
-    records = read_archived_records(read_spread(spark, data_dir, "feed_files"))
-    count = F.when(F.col("status") == OK, F.count("record_pos"))
-    return records.groupBy("file_id", "feed", "status").agg(count.alias("record_count"))
+    checked = check_files(read_spread(spark, data_dir, "feed_files"))
+    return checked.select("file_id", "feed", "status", "record_count")
 
 
 def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,5 +112,6 @@ def validate_feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivery, whether it may be loaded and if not, why."""
-    records = read_archived_records(read_spread(spark, data_dir, "feed_files"))
-    return assess_deliveries(assess_files(decode_records(records))).drop("received_at")
+    archive = read_spread(spark, data_dir, "feed_files")
+    files = summarize_archive(archive, lambda records: assess_files(decode_records(records)))
+    return assess_deliveries(files).drop("received_at")

@@ -1,21 +1,26 @@
 """The whole load: from deliveries of JSON feed files to an upserted ledger."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.columns import all_present
+from duebook.functions.money import try_to_money, weighted
 from duebook.operators.joins import broadcast_if_few
+from duebook.operators.union import union_all
 from duebook.plans.intake.checks import ACCEPTED, assess_deliveries, assess_files
 from duebook.plans.intake.ingest import FEED_FILES
-from duebook.plans.load.combine import build_batches
+from duebook.plans.intake.journal import DeliveryJournal
+from duebook.plans.load.combine import build_batches, build_ledger
 from duebook.plans.load.refresh import open_staging
-from duebook.plans.load.rows import flatten_feeds
+from duebook.plans.load.rows import Origin, Rows, flatten_feeds
 from duebook.plans.load.staging import from_staged, to_staged
-from duebook.schema import DELIVERY_KEY, FEEDS
+from duebook.schema import BUSINESS_COLUMNS, DELIVERY_KEY, FEEDS
 from duebook.sinks.database import Database
 from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
@@ -23,64 +28,125 @@ from duebook.sinks.staging import StagingTable
 from duebook.sources.envelopes import OK
 from duebook.sources.feed_files import read_records
 from duebook.sources.landing import Listing, list_feed_files, unpack_archive
-from duebook.sources.records import decode_records, fault_names, feed_records
-from duebook.sources.scratch import materialize, work_folder, write_and_read
+from duebook.sources.records import Fault, decode_records, fault_names, feed_records
+from duebook.sources.scratch import materialize, materialize_observing, work_folder, write_and_read
 from duebook.sources.tables import Feeds, read_spread
 
 log = logging.getLogger(__name__)
 
-_MANY_DELIVERIES = FEED_FILES._replace(load=DELIVERY_KEY)
+# A sum or share that is too large becomes null here, and then fails its own delivery only.
+_MANY_DELIVERIES = FEED_FILES._replace(load=DELIVERY_KEY, money=try_to_money)
 # A lone delivery's batch is grouped by row key alone, so the upsert reuses that shuffle.
-_ONE_DELIVERY = FEED_FILES._replace(record=(*DELIVERY_KEY, *FEED_FILES.record), load=())
+_ONE_DELIVERY = _MANY_DELIVERIES._replace(record=(*DELIVERY_KEY, *FEED_FILES.record), load=())
 
 
 class LoadReport(NamedTuple):
     accepted: int
     rejected: int
     folder: str
-    """Holds the Parquet table `outcomes` and, if any delivery was rejected, `faults`."""
+    """Holds the Parquet table `outcomes`. A rejected delivery's `report` folder has `faults`."""
+
+
+class Staged(NamedTuple):
+    outcomes: DataFrame
+    accepted: DataFrame
+    rows: Rows
+    origin: Origin
+
+    def batches(self, columns: tuple[str, ...]) -> DataFrame:
+        """Every accepted delivery's batch, timed by `updated_at`, from one set of joins."""
+        return build_batches(self.rows, self.origin, columns).join(self.accepted, [*DELIVERY_KEY])
 
 
 def load_deliveries(
     listing: Listing,
     ledger: LedgerTable | DatabaseLedger,
     staging: StagingTable,
+    journal: DeliveryJournal,
     report_folder: str,
 ) -> LoadReport:
     """Apply every sound delivery to the ledger, in order, in a single commit.
 
-    A delivery with a missing feed, a broken file or a faulty record changes nothing and does not
-    hold up the others. All deliveries go through one set of joins, however many there are. Loading
-    the same files again, after a stop or not, ends in the same ledger. A sum or share too large for
-    its column cannot be seen in any one value, and fails the whole load.
+    A delivery with a missing feed, a broken file, a faulty record, or a sum or share too large for
+    its column changes nothing and does not hold up the others. Deliveries that the journal knows
+    unchanged are not read again, but keep their place in the report. Loading the same files again,
+    after a stop or not, ends in the same ledger.
     """
-    decoded = materialize(decode_records(read_records(listing)), partition_by=["feed"])
-    outcomes = write_and_read(assess_deliveries(assess_files(decoded)), f"{report_folder}/outcomes")
-    is_accepted = F.col("outcome") == ACCEPTED
-    counts = outcomes.agg(F.count_if(is_accepted), F.count_if(~is_accepted)).first()
-    report = LoadReport(*counts, report_folder)
+    due, outcomes = listing, []
+    if journal.exists() and ledger.highest_id():
+        due, *outcomes = journal.split(listing)
+    if due:
+        with staged_deliveries(due, staging, report_folder) as staged:
+            batches = staged.batches(tuple(BUSINESS_COLUMNS))
+            ledger.upsert_many(batches, staged.rows.row_keys(), DELIVERY_KEY)
+        outcomes.append(staged.outcomes.withColumn("report", F.lit(report_folder)))
+        journal.record(outcomes[-1], due)
+    written = write_and_read(union_all(outcomes), f"{report_folder}/outcomes")
+    report = LoadReport(*written.agg(*_outcome_counts().values()).first(), report_folder)
     if report.rejected:
-        _locate_faults(decoded, listing).write.parquet(f"{report_folder}/faults")
         log.error("%d deliveries failed and are not loaded, see %s", report.rejected, report_folder)
+    return report
+
+
+def _outcome_counts() -> dict[str, Column]:
+    is_accepted = F.col("outcome") == ACCEPTED
+    return {"accepted": F.count_if(is_accepted), "rejected": F.count_if(~is_accepted)}
 
-    accepted = outcomes.where(is_accepted).selectExpr(*DELIVERY_KEY, "received_at AS updated_at")
-    accepted = broadcast_if_few(accepted, at_most=report.accepted)
-    sound = decoded.join(accepted, list(DELIVERY_KEY), "left_semi")
-    origin = _MANY_DELIVERIES if report.accepted > 1 else _ONE_DELIVERY
+
+@contextmanager
+def staged_deliveries(listing: Listing, staging: StagingTable, report: str) -> Iterator[Staged]:
+    """Stage the sound deliveries for the length of a block, and report on the others."""
+    key = list(DELIVERY_KEY)
+    decoded = materialize(decode_records(read_records(listing)), partition_by=["feed"])
+    assessed = assess_deliveries(assess_files(decoded))
+    outcomes, counts = materialize_observing(assessed, lambda rows: rows, **_outcome_counts())
+    if counts["rejected"]:
+        _locate_faults(decoded, listing).write.parquet(f"{report}/faults")
+
+    accepted = outcomes.where(F.col("outcome") == ACCEPTED)
+    accepted = accepted.select(*key, F.col("received_at").alias("updated_at"))
+    sound = decoded.join(broadcast_if_few(accepted, counts["accepted"]), key, "left_semi")
+    origin = _MANY_DELIVERIES if counts["accepted"] > 1 else _ONE_DELIVERY
     feeds = Feeds(*(feed_records(sound, feed, (*origin.record, *origin.load)) for feed in FEEDS))
-    run_id = listing.fingerprint()
-    flat = to_staged(flatten_feeds(feeds, origin)).withColumn("run_id", F.lit(run_id))
-    with staging.holding(flat, run_id) as staged:
+    flat = to_staged(flatten_feeds(feeds, origin)).withColumn("run_id", F.lit(listing.fingerprint))
+    with staging.holding(flat, listing.fingerprint) as staged:
         rows = from_staged(staged)
-        batches = build_batches(rows, origin).join(accepted, list(DELIVERY_KEY))
-        ledger.upsert_many(batches, rows.row_keys(), DELIVERY_KEY)
-    return report
+        if _may_overflow(staged):
+            unfit = _overflowing_records(rows, origin)
+            _locate_faults(unfit, listing).write.mode("append").parquet(f"{report}/faults")
+            accepted = accepted.join(unfit, key, "left_anti")
+            failed = outcomes.join(unfit, key, "left_semi").withColumn("outcome", F.lit("overflow"))
+            outcomes = outcomes.join(unfit, key, "left_anti").unionByName(failed)
+        yield Staged(outcomes, broadcast_if_few(accepted, counts["accepted"]), rows, origin)
+
+
+def _may_overflow(staged: DataFrame) -> bool:
+    """Whether a sum was too large, or the largest amount at the largest rate would be."""
+    amount = F.greatest(*map(F.abs, ("original_amount", "balance_amount", "statement_net")))
+    largest_share = try_to_money(weighted(F.max(amount), F.max(F.abs("rate"))))
+    return bool(staged.agg(F.bool_or(_lacks_a_sum()) | largest_share.isNull()).first()[0])
+
+
+def _lacks_a_sum() -> Column:
+    paid = all_present(["net_amount", "addition_amount", "discount_amount"])
+    record_type = F.col("record_type")
+    return ((record_type == "PAY") & ~paid) | ((record_type == "EXT") & F.isnull("statement_net"))
+
+
+def _overflowing_records(rows: Rows, origin: Origin) -> DataFrame:
+    """The records with a sum or share that does not fit, marked as faulty."""
+    shares = all_present(["original_allocated", "balance_allocated", "settled_amount"])
+    unfit = [side.where(_lacks_a_sum()) for side in (rows.pay, rows.ext)]
+    unfit.append(build_ledger(rows, origin).where(~shares))
+    records = union_all([side.select(*DELIVERY_KEY, *FEED_FILES.record) for side in unfit])
+    marks = {"status": F.lit(OK), "faults": F.lit(Fault.OVERFLOW.value)}
+    return materialize(records.distinct().withColumns(marks))
 
 
 def _locate_faults(decoded: DataFrame, listing: Listing) -> DataFrame:
     """One row per broken file and per faulty record, for the sender to repair."""
     unsound = decoded.where((F.col("status") != OK) | (F.col("faults") != 0))
-    return unsound.join(listing.frame().select("file_id", "path"), "file_id").select(
+    return unsound.join(listing.files.select("file_id", "path"), "file_id").select(
         *DELIVERY_KEY, "path", "status", "record_pos", fault_names(F.col("faults")).alias("faults")
     )
 
@@ -94,20 +160,22 @@ def refresh_from_files(
     attachments: Mapping[str, str] | None = None,
     database: Database | None = None,
 ) -> LoadReport:
-    """Load the three feeds, each a JSON file or a folder of them, into the ledger.
+    """Load the three feeds, each a JSON file or a tree of folders with them, into the ledger.
 
     The ledger is a Parquet table at `ledger_path` or, if one is given, a table in `database`.
-    Staged rows and reports are kept under `ledger_path` either way. `attachments` names further
-    feeds that travel with the deliveries: they are not loaded, but a broken one fails its delivery
-    like any other file.
+    Staged rows, reports and the journal are kept under `ledger_path` either way. `attachments`
+    names further feeds that travel with the deliveries: they are not loaded, but a broken one
+    fails its delivery like any other file.
     """
     locations = {**(attachments or {}), **dict(zip(FEEDS, (installments, payments, statements)))}
     if not (ledger_path and all(locations.values())):
         raise ValueError("the three feed locations and the ledger location are required")
+    target = uuid5(NAMESPACE_URL, database.url) if database else "parquet"
     return load_deliveries(
         list_feed_files(spark, locations),
         DatabaseLedger(database) if database else LedgerTable(spark, ledger_path),
         open_staging(spark, ledger_path),
+        DeliveryJournal(spark, f"{ledger_path}/deliveries/{target}"),
         f"{ledger_path}/reports/{uuid4()}",
     )
 

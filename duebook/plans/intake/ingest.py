@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import attach
+from duebook.operators.joins import attach, broadcast_if_few
+from duebook.operators.union import union_all
 from duebook.plans.intake.checks import assess_files
 from duebook.plans.load.rows import (
     Origin,
@@ -18,7 +19,7 @@ from duebook.schema import FEEDS, RECORD_TYPES
 from duebook.sinks.staging import StagingTable
 from duebook.sources.envelopes import OK
 from duebook.sources.feed_files import read_records
-from duebook.sources.landing import list_feed_files, unpack_archive
+from duebook.sources.landing import Listing, list_feed_files, unpack_archive
 from duebook.sources.records import decode_records, feed_records
 from duebook.sources.scratch import materialize, work_folder, write_and_read
 from duebook.sources.tables import read_spread
@@ -37,8 +38,8 @@ def ingest_feed(
     """Stage the rows of a feed's sound files and return them as staged.
 
     A file that is broken or has any faulty record gives no rows; it is reported, with the reason,
-    in a new table at `rejects_path`. Rows go under the run id `<feed>-<run_no>`, replacing an
-    earlier attempt and leaving the run's other feeds alone.
+    in a new table at `rejects_path`. All feeds and deliveries of a run go under the run id
+    `run-<run_no>`. Only rows that came from the same files before are replaced.
     """
     listing = list_feed_files(spark, {feed: location})
     decoded = materialize(decode_records(read_records(listing), [feed]))
@@ -47,19 +48,33 @@ def ingest_feed(
     if rejected := rejects.count():
         log.warning("%d %s files were rejected, see %s", rejected, feed, rejects_path)
 
-    sound = attach(decoded, rejects.select("file_id"), ["file_id"], "left_anti")
-    records = feed_records(sound, feed, keep=(*FEED_FILES.record, *FEED_FILES.load))
-    rows = _FLATTEN[feed](records, FEED_FILES)
+    files = listing.files.select("file_id", "file_key")
+    sound_files = broadcast_if_few(files.join(rejects, "file_id", "left_anti"), listing.count)
+    origin = FEED_FILES._replace(record=("file_key", *FEED_FILES.record))
+    sound = attach(decoded, sound_files, ["file_id"], "inner")
+    rows = _FLATTEN[feed](feed_records(sound, feed, keep=(*origin.record, *origin.load)), origin)
 
     place = FEEDS.index(feed)
-    staging = StagingTable(spark, staging_path)
-    staging.stage(
-        to_staged({RECORD_TYPES[place]: rows}).withColumn(
-            "run_id", F.concat_ws("-", F.lit(feed), "run_no")
-        ),
-        {f"{feed}-{file.run_no}" for file in listing.files},
-    )
-    return from_staged(staging.read())[place].select(*rows.columns)
+    staged = _restage(StagingTable(spark, staging_path), RECORD_TYPES[place], rows, listing)
+    return from_staged(staged)[place].select(*rows.drop("file_key").columns)
+
+
+def _restage(
+    staging: StagingTable, record_type: str, rows: DataFrame, listing: Listing
+) -> DataFrame:
+    """Put `rows` in the place of the listed files' staged rows, and read them back."""
+    run_id = F.concat(F.lit("run-"), "run_no")
+    run_ids = [row[0] for row in listing.files.select(run_id).distinct().collect()]
+    listed = broadcast_if_few(listing.files.select("file_key"), listing.count)
+
+    def held(how: str) -> DataFrame:
+        of_runs = staging.read(record_type=record_type).where(F.col("run_id").isin(run_ids))
+        return attach(of_runs, listed, ["file_key"], how)
+
+    rows = to_staged({record_type: rows}).withColumn("run_id", run_id)
+    others = [held("left_anti")] if staging.exists() else []
+    staging.stage(union_all([rows, *others]), run_ids, [record_type])
+    return held("left_semi")
 
 
 def _ingest_archived(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Which fields and JSON types the feeds really contain, to catch schema drift."""
 
-import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.sources.feed_files import read_archived_records
+from duebook.sources.feed_files import summarize_by_size
+from duebook.sources.landing import Listing
+from duebook.sources.outsized_json import Number, loads
+from duebook.sources.splitter import RANGE_BYTES, split_files
 from duebook.sources.tables import read_spread
 
 _FILE = ["feed", "run_no", "file_id"]
@@ -17,25 +19,47 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
-    float: "number",
+    Number: "number",
     bool: "boolean",
     type(None): "null",
 }
 
 
-def profile_shapes(records: DataFrame) -> DataFrame:
-    """Count the values of variant records per feed, run, path and JSON type, at every depth.
+def profile_shapes(archive: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Count the values in sound files' records per feed, run, path and JSON type, at every depth.
 
     Expressions cannot recurse, and exploding level by level would make a row of every value. So
-    each Arrow batch is walked in Python, one path at a time, and only its counts come back.
+    the original text is parsed once, in Python, and only its counts come back. Large files are
+    first split into their records.
     """
 
-    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def records_of_body(body: str) -> list:
+        try:
+            document = loads(body)
+        except ValueError:
+            return []
+        data = document.get("data") if isinstance(document, dict) else None
+        return data if isinstance(data, list) else []
+
+    def of_large(files: Listing) -> DataFrame:
+        records = split_files(files, range_bytes, with_text=True).where(F.isnotnull("record_pos"))
+        return _count_values(records, "text", lambda text: [loads(text)])
+
+    counts = summarize_by_size(
+        archive, lambda files: _count_values(files, "body", records_of_body), of_large, range_bytes
+    )
+    return counts.groupBy("feed", "run_no", "path", "json_type").agg(
+        F.sum("times").alias("value_count"), F.count_distinct("file_id").alias("file_count")
+    )
+
+
+def _count_values(rows: DataFrame, column: str, records_of: Callable[[str], list]) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            files = pa.table(batch).group_by(_FILE, use_threads=False).aggregate([("text", "list")])
+            files = pa.table(batch).group_by(_FILE, use_threads=False).aggregate([(column, "list")])
             for file in files.to_pylist():
-                pending = [("$", [json.loads(text) for text in file.pop("text_list")])]
+                texts = file.pop(f"{column}_list")
+                pending = [("$", [record for text in texts for record in records_of(text)])]
                 counts = []
                 while pending:
                     path, values = pending.pop()
@@ -44,27 +68,24 @@ def profile_shapes(records: DataFrame) -> DataFrame:
                         for kind, times in Counter(map(type, values)).items()
                     ]
                     pending += [(path + step, found) for step, found in children(values).items()]
-                yield pa.RecordBatch.from_pylist(counts)
+                if counts:
+                    yield pa.RecordBatch.from_pylist(counts)
 
     def children(values: list) -> dict[str, list]:
-        by_step = {}
+        by_name, elements = {}, []
         for value in values:
             if isinstance(value, list):
-                by_step.setdefault("[]", []).extend(value)
+                elements += value
             elif isinstance(value, dict):
                 for name, child in value.items():
-                    by_step.setdefault(f".{name}", []).append(child)
-        return by_step
-
-    return (
-        records.where(F.isnotnull("record"))
-        .select(*_FILE, F.to_json("record").alias("text"))
-        .mapInArrow(count_values, _COUNTS)
-        .groupBy("feed", "run_no", "path", "json_type")
-        .agg(F.sum("times").alias("value_count"), F.count_distinct("file_id").alias("file_count"))
-    )
+                    by_name.setdefault(name, []).append(child)
+        # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+        members = {f".{n.encode(errors='replace').decode()}": found for n, found in by_name.items()}
+        return members | ({"[]": elements} if elements else {})
+
+    return rows.select(*_FILE, column).mapInArrow(count, _COUNTS)
 
 
 def feed_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values and files per feed, run, JSON path and JSON type in the archived files."""
-    return profile_shapes(read_archived_records(read_spread(spark, data_dir, "feed_files")))
+    return profile_shapes(read_spread(spark, data_dir, "feed_files"))

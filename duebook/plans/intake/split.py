@@ -21,14 +21,13 @@ def split_to_table(listing: Listing, path: str, range_bytes: int = RANGE_BYTES)
 
     members = F.map_keys(read_as("record", "map<string, variant>"))
     records = (
-        split_files(listing, range_bytes, as_text=True)
+        split_files(listing, range_bytes, with_text=True)
         .where(F.isnotnull("record_pos"))
-        .withColumns({"record_json": F.col("record"), "record": F.parse_json("record")})
         .select(
             "file_id",
             "record_pos",
             "feed",
-            "record_json",
+            F.col("text").alias("record_json"),
             whole_number("$.company.id", "$.companyId").alias("company_id"),
             whole_number("$.billReceivableId", "$.billId").alias("bill_id"),
             F.array_size(members).alias("field_count"),

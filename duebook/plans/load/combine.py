@@ -1,6 +1,8 @@
 """Combining BASE, PAY and EXT rows into ledger rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present, any_of
@@ -35,6 +37,7 @@ _FROM_PAYMENT = (
     "account_number",
 )
 _FROM_STATEMENT = (*FALLBACK_COLUMNS, "statement_net", "statement_date")
+_PROVENANCE = ("settled_from", "filled", "pay_source", "ext_source")
 
 
 def with_category_match(rows: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def attach_payments(base: DataFrame, pay: DataFrame, origin: Origin = FEED_TABLE
     order = [*origin.record, "group_pos"]
     candidates = with_category_match(pay.where(all_present(INSTALLMENT_KEY)))
     last = keep_last(candidates.select(*key, *order, *_FROM_PAYMENT), key, order)
-    packed = last.select(*key, F.struct(*_FROM_PAYMENT).alias("pay"))
+    packed = last.select(*key, _packed(_FROM_PAYMENT, order).alias("pay"))
     return attach(with_category_match(base), packed, key).drop(*CATEGORY_MATCH)
 
 
@@ -66,7 +69,11 @@ def attach_statements(base: DataFrame, ext: DataFrame, origin: Origin = FEED_TAB
     order = [*origin.record, "entry_pos"]
     candidates = ext.where(all_present(INSTALLMENT_KEY))
     last = keep_last(candidates.select(*key, *order, *_FROM_STATEMENT), key, order)
-    return attach(base, last.select(*key, F.struct(*_FROM_STATEMENT).alias("ext")), key)
+    return attach(base, last.select(*key, _packed(_FROM_STATEMENT, order).alias("ext")), key)
+
+
+def _packed(values: Sequence[str], source: Sequence[str]) -> Column:
+    return F.struct(*values, F.struct(*source).alias("source"))
 
 
 def build_ledger(rows: Rows, origin: Origin = FEED_TABLES) -> DataFrame:
@@ -74,15 +81,15 @@ def build_ledger(rows: Rows, origin: Origin = FEED_TABLES) -> DataFrame:
 
     Settlements come from the payment feed; without a PAY row, the category takes its share of
     the statement's total. Both other sides are reduced to one row per key before they are joined,
-    so repeated records cannot multiply. `settled_from` tells which side was used, and `filled`
-    whether the statement supplied an attribute.
+    so repeated records cannot multiply. `settled_from` tells which side was used, `filled` whether
+    the statement supplied an attribute, and `pay_source` and `ext_source` which rows were taken.
     """
     matched = attach_statements(attach_payments(rows.base, rows.pay, origin), rows.ext, origin)
-    settled = F.coalesce("pay.net_amount", prorate("ext.statement_net", "rate"))
+    settled = F.coalesce("pay.net_amount", prorate("ext.statement_net", "rate", origin.money))
     derived = {
         **{name: F.coalesce(name, f"ext.{name}") for name in FALLBACK_COLUMNS},
-        "original_allocated": prorate("original_amount", "rate"),
-        "balance_allocated": prorate("balance_amount", "rate"),
+        "original_allocated": prorate("original_amount", "rate", origin.money),
+        "balance_allocated": prorate("balance_amount", "rate", origin.money),
         "settled_amount": settled,
         "settled_date": F.coalesce("pay.settled_date", "ext.statement_date"),
         "addition_amount": to_money("pay.addition_amount"),
@@ -91,9 +98,11 @@ def build_ledger(rows: Rows, origin: Origin = FEED_TABLES) -> DataFrame:
         "account_number": F.col("pay.account_number"),
         "settled_from": F.when(F.isnotnull("pay"), "payment").when(F.isnotnull("ext"), "statement"),
         "filled": any_of(F.isnull(n) & F.isnotnull(f"ext.{n}") for n in FALLBACK_COLUMNS),
+        "pay_source": F.col("pay.source"),
+        "ext_source": F.col("ext.source"),
     }
     return matched.withColumns(derived).select(
-        *origin.record, "entry_pos", *origin.load, *BUSINESS_COLUMNS, "settled_from", "filled"
+        *origin.record, "entry_pos", *origin.load, *BUSINESS_COLUMNS, *_PROVENANCE
     )
 
 
@@ -139,7 +148,7 @@ def starting_ledger(
 
 def flat_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed, is open and was settled per installment record and category, in all runs."""
-    return build_ledger(flatten_feeds(read_feeds(spark, data_dir))).drop("settled_from", "filled")
+    return build_ledger(flatten_feeds(read_feeds(spark, data_dir))).drop(*_PROVENANCE)
 
 
 def ledger_batch(spark: SparkSession, data_dir: str) -> DataFrame:

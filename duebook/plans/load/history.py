@@ -22,7 +22,7 @@ class LedgerHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: tuple[str, ...] = TRACKED_COLUMNS):
-        self._table = AppendTable(spark, path, cluster_by=["row_key"])
+        self._table = AppendTable(spark, path, cluster_by=["row_key"], bucket_by="row_key")
         self._stored = ("row_key", "version_no", "run_no", "row_hash", *columns, "valid_from")
 
     def seed(self, ledger: DataFrame) -> None:
@@ -47,7 +47,8 @@ class LedgerHistory:
             "valid_from": F.lit(run.started_at),
         }
         self._table.write(
-            batch.join(keep_last(versions, ["row_key"], ["version_no"]), "row_key", "left")
+            self._table.aligned(batch)
+            .join(keep_last(versions, ["row_key"], ["version_no"]), "row_key", "left")
             .where(is_later & ~F.equal_null("row_hash", "held_hash"))
             .withColumns(stamp)
             .select(*self._stored)

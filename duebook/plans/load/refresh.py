@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 # Within one run the batch is grouped by row key alone, so the upsert reuses that shuffle.
 _ONE_RUN = Origin(record=("record_id",), load=())
+_STAGED_RUNS = _ONE_RUN._replace(load=("run_id",))
 
 
 def open_staging(spark: SparkSession, ledger_path: str) -> StagingTable:
@@ -47,13 +48,27 @@ def upsert_run(feeds: Feeds, run: Run, ledger: LedgerTable, staging: StagingTabl
     log.info("run %s is ledger version %d", run.run_id, ledger.version)
 
 
+def upsert_backlog(
+    feeds: Feeds, runs: list[Run], ledger: LedgerTable, staging: StagingTable
+) -> None:
+    """Like `upsert_run` for each of several runs in turn, but reading and joining the feeds once.
+
+    Every run is still its own commit. A value that does not fit shows before the first of them.
+    """
+    flat = checked(under_run_ids(to_staged(flatten_feeds(feeds)), runs))
+    with staging.holding(flat, *(run.run_id for run in runs)) as staged:
+        batches = materialize(build_batches(from_staged(staged), _STAGED_RUNS), ["run_id"])
+        for run in runs:
+            batch = batches.where(F.col("run_id") == run.run_id)
+            ledger.upsert(batch.withColumn("updated_at", F.lit(run.started_at)), batch)
+            log.info("run %s is ledger version %d", run.run_id, ledger.version)
+
+
 def apply_all_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> LedgerTable:
     """Start a ledger from the stored one and apply the calendar's runs in order."""
-    ledger = LedgerTable(spark, ledger_path)
+    ledger, staging = LedgerTable(spark, ledger_path), open_staging(spark, ledger_path)
     ledger.seed(starting_ledger(read_spread(spark, data_dir, "stored_ledger")))
-    feeds = read_feeds(spark, data_dir)
-    for run in read_runs(spark, data_dir):
-        ledger = apply_run(spark, feeds, run, ledger_path)
+    upsert_backlog(read_feeds(spark, data_dir), read_runs(spark, data_dir), ledger, staging)
     return ledger
 
 

@@ -5,6 +5,7 @@ received per installment and category. EXT rows hold what the customer's stateme
 installment.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from duebook.functions.arrays import flatten_present, group_elements
 from duebook.functions.digests import row_key
 from duebook.functions.money import array_total, or_zero, to_money, weighted
-from duebook.schema import INSTALLMENT_KEY, RATE
+from duebook.schema import CATEGORY_KEY, INSTALLMENT_KEY, RATE
 from duebook.sources.tables import Feeds, read_spread, read_table
 
 
@@ -26,6 +27,8 @@ class Origin(NamedTuple):
     """Columns that identify a load. Only records of one load are combined."""
     receipt_order: str = "payment_date"
     """The receipt field by which the latest receipt is found."""
+    money: Callable[[Column], Column] = to_money
+    """Rounds sums and shares, and so decides what becomes of one that is too large."""
 
 
 FEED_TABLES = Origin(record=("record_id",), load=("run_no",))
@@ -37,8 +40,8 @@ class Rows(NamedTuple):
     ext: DataFrame
 
     def row_keys(self) -> DataFrame:
-        """The keys of the ledger rows that these will become, with repeats."""
-        return self.base.select(row_key().alias("row_key"))
+        """The `row_key` and category key of each ledger row that these will become."""
+        return self.base.select(row_key().alias("row_key"), *CATEGORY_KEY)
 
 
 def flatten_feeds(feeds: Feeds, origin: Origin = FEED_TABLES) -> Rows:
@@ -112,11 +115,11 @@ def group_payment_lines(records: DataFrame, origin: Origin = FEED_TABLES) -> Dat
 
 
 def weighted_total(amount: str) -> Column:
-    """The sum over `lines` of a receipt amount times the line's rate, rounded once at the end."""
+    """The exact sum over `lines` of a receipt amount times the line's rate."""
     terms = F.transform(
         "lines", lambda line: weighted(line[amount], line["entry"]["financial_category_rate"])
     )
-    return to_money(array_total(terms))
+    return array_total(terms)
 
 
 def flatten_payments(records: DataFrame, origin: Origin = FEED_TABLES) -> DataFrame:
@@ -125,9 +128,9 @@ def flatten_payments(records: DataFrame, origin: Origin = FEED_TABLES) -> DataFr
         {
             "first": F.col("lines")[0]["entry"],
             "latest": F.array_max("lines.recency"),
-            "net_amount": weighted_total("net_amount"),
-            "addition_amount": weighted_total("addition_amount"),
-            "discount_amount": weighted_total("discount_amount"),
+            "net_amount": origin.money(weighted_total("net_amount")),
+            "addition_amount": origin.money(weighted_total("addition_amount")),
+            "discount_amount": origin.money(weighted_total("discount_amount")),
         }
     )
     return totals.select(
@@ -177,7 +180,7 @@ def flatten_statements(records: DataFrame, origin: Origin = FEED_TABLES) -> Data
         "document_number",
         F.col("emission_date").alias("issue_date"),
         "due_date",
-        to_money(array_total("receipts.net_receipt")).alias("statement_net"),
+        origin.money(array_total("receipts.net_receipt")).alias("statement_net"),
         F.array_max("receipts.receipt_date").alias("statement_date"),
     )
 

@@ -19,6 +19,7 @@ DEFAULT_BATCH_SIZE = 5000
 DEFAULT_CONNECTIONS = 8
 
 _LOAD_ATTEMPTS = 3
+_MYSQL_FAMILY = ("mysql", "mariadb")
 _NO_ADDRESS = f"set {SETTING_PREFIX}url to a database that all executors can reach"
 
 
@@ -28,7 +29,7 @@ class TableSpec:
     columns: Mapping[str, str]
     required: Collection[str] = ()
     constraints: Sequence[str] = ()
-    indexed: Sequence[str] = ()
+    indexes: Sequence[Sequence[str]] = ()
     written_by_spark: bool = True
 
 
@@ -98,17 +99,18 @@ class Database:
                 return result.getLong(1)
 
     def has_table(self, name: str) -> bool:
-        with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            stored = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-            found = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored, None)
-            with closing(found):
-                return found.next()
+        return bool(self._ask_catalog("getTables", "TABLE_NAME", name, None))
+
+    def index_names(self, table: str) -> set[str]:
+        return self._ask_catalog("getIndexInfo", "INDEX_NAME", table, False, True)
 
     def create_if_absent(self, table: TableSpec) -> None:
-        if not self.has_table(table.name):
-            with self.transaction() as execute:
-                for statement in create_statements(table, self.url):
+        """Create the table and each of its indexes, as far as they do not exist."""
+        exists = self.has_table(table.name)
+        present = {table.name.lower(), *self.index_names(table.name)} if exists else set()
+        with self.transaction() as execute:
+            for name, statement in create_statements(table, self.url).items():
+                if name.lower() not in present:
                     execute(statement)
 
     def append(self, rows: DataFrame, table: TableSpec) -> None:
@@ -137,6 +139,14 @@ class Database:
         self.delete_runs(table, run_ids)
         raise RuntimeError(f"{table.name} did not end up with the {expected} rows sent to it")
 
+    @contextmanager
+    def holding(self, rows: DataFrame, table: TableSpec, run_id: str) -> Iterator[int]:
+        """Keep one run's rows in a table for the length of a block, and give their number."""
+        try:
+            yield self.replace_runs(rows, table, [run_id])
+        finally:
+            self.delete_runs(table, [run_id])
+
     def delete_runs(self, table: TableSpec, run_ids: Collection[str]) -> None:
         with self.transaction() as execute:
             execute(f"DELETE FROM {table.name} WHERE {_among(run_ids)}", *run_ids)
@@ -153,6 +163,10 @@ class Database:
         )
         return rows.select(*table.columns).toDF(*table.columns)
 
+    def query(self, sql: str, columns: Mapping[str, str]) -> DataFrame:
+        """The small result of a query that the database computes, over one connection."""
+        return self.read(TableSpec(f"({sql}) answer", columns), "", [])
+
     def read_by_number(self, table: TableSpec, column: str) -> DataFrame:
         """`read`, in equal ranges of a numeric column."""
         low, high = (self.number(f"SELECT {f}({column}) FROM {table.name}") for f in ("MIN", "MAX"))
@@ -164,6 +178,14 @@ class Database:
         steps = range(1, self.connections)
         return self.read(table, column, [f"{0x10000 * n // self.connections:04x}" for n in steps])
 
+    def _ask_catalog(self, question: str, column: str, table: str, *more) -> set[str]:
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), connection.getSchema(), stored
+            with closing(getattr(catalog, question)(*place, *more)) as found:
+                return {(found.getString(column) or "").lower() for _ in iter(found.next, False)}
+
     def _connect(self):
         """A connection made as Spark's JDBC source makes them, so it finds the same jars."""
         jvm = self.spark._jvm
@@ -173,10 +195,10 @@ class Database:
         return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
 
-def create_statements(table: TableSpec, url: str) -> list[str]:
-    """The DDL for a table in the database product that a JDBC address names."""
+def create_statements(table: TableSpec, url: str) -> dict[str, str]:
+    """The DDL for a table and each of its indexes, by name, in the product that `url` names."""
     product = url.split(":")[1]
-    is_mysql = product in ("mysql", "mariadb")
+    is_mysql = product in _MYSQL_FAMILY
 
     def column(name: str, type_: str) -> str:
         if product == "derby" and (limit := text_limit(type_)):
@@ -188,9 +210,44 @@ def create_statements(table: TableSpec, url: str) -> list[str]:
         return f"{name} {type_}{' NOT NULL' if name in table.required else ''}"
 
     body = ", ".join([*(column(*item) for item in table.columns.items()), *table.constraints])
+    options = " DEFAULT CHARSET=utf8mb4" if is_mysql else ""
+    indexes = {f"{table.name}_{columns[0]}": ", ".join(columns) for columns in table.indexes}
+    return {
+        table.name: f"CREATE TABLE {table.name} ({body}){options}",
+        **{name: f"CREATE INDEX {name} ON {table.name} ({on})" for name, on in indexes.items()},
+    }
+
+
+def upsert_statements(
+    target: TableSpec, source: TableSpec, key: str, kept: Collection[str], url: str
+) -> list[str]:
+    """SQL that applies one run of `source` in place, but for the `kept` columns of existing rows.
+
+    Every parameter is the run's id. MySQL, which lacks MERGE, takes two statements.
+    """
+    product = url.split(":")[1]
+
+    def value(name: str) -> str:
+        # Derby's MERGE garbles a CLOB that it has to convert by itself.
+        limit = product == "derby" and text_limit(target.columns[name])
+        return f"CAST(s.{name} AS varchar({2 * limit}))" if limit else f"s.{name}"
+
+    names, values = ", ".join(target.columns), ", ".join(map(value, target.columns))
+    changing = [name for name in target.columns if name != key and name not in kept]
+    same_key = f"t.{key} = s.{key}"
+    if product in _MYSQL_FAMILY:
+        return [
+            f"""UPDATE {target.name} t JOIN {source.name} s ON {same_key}
+            SET {", ".join(f"t.{name} = s.{name}" for name in changing)} WHERE s.run_id = ?""",
+            f"""INSERT INTO {target.name} ({names})
+            SELECT {values} FROM {source.name} s LEFT JOIN {target.name} t ON {same_key}
+            WHERE s.run_id = ? AND t.{key} IS NULL""",
+        ]
     return [
-        f"CREATE TABLE {table.name} ({body}){' DEFAULT CHARSET=utf8mb4' if is_mysql else ''}",
-        *(f"CREATE INDEX {table.name}_{name} ON {table.name} ({name})" for name in table.indexed),
+        f"""MERGE INTO {target.name} t USING {source.name} s ON {same_key}
+        WHEN MATCHED AND s.run_id = ?
+            THEN UPDATE SET {", ".join(f"{name} = {value(name)}" for name in changing)}
+        WHEN NOT MATCHED AND s.run_id = ? THEN INSERT ({names}) VALUES ({values})"""
     ]
 
 

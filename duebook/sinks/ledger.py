@@ -1,21 +1,46 @@
 """The ledger as a Parquet table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.columns import all_present
 from duebook.operators.conform import spark_schema
+from duebook.operators.joins import narrow_to, within_ranges
 from duebook.operators.upsert import assign_ids, changed_rows, net_changes
 from duebook.schema import INSTALLMENT_KEY, LEDGER_COLUMNS
 from duebook.sinks.published import KeyedTable
 
 
-class LedgerTable(KeyedTable):
-    """One row per `row_key`. Rows are inserted or replaced, never deleted."""
+class RowKeyTable(KeyedTable):
+    """One row per `row_key`, bucketed by it and sorted by installment within each bucket.
+
+    `read_for` takes keys as `Rows.row_keys` gives them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Mapping[str, str]):
+        schema = spark_schema(columns)
+        super().__init__(spark, path, ["row_key"], schema, INSTALLMENT_KEY, bucket_by="row_key")
+
+    def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """A digest says nothing about where its row lies, but the installment key behind it does.
+
+        Only an incomplete key can share a digest with another. For that other to be complete, the
+        category must also hold the digest's separator.
+        """
+        incomplete = ~all_present(INSTALLMENT_KEY)
+        if keys.where(incomplete & F.col("category_id").contains("|")).isEmpty():
+            complete = keys.where(~incomplete).select(*INSTALLMENT_KEY)
+            rows = rows.where(incomplete | within_ranges(complete))
+        return narrow_to(rows, keys.select("row_key"))
+
+
+class LedgerTable(RowKeyTable):
+    """Ledger rows, which are inserted or replaced but never deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["row_key"], spark_schema(LEDGER_COLUMNS), INSTALLMENT_KEY)
+        super().__init__(spark, path, LEDGER_COLUMNS)
 
     def seed(self, rows: DataFrame) -> None:
         """Start from existing ledger rows, unless the table has been started already."""
@@ -27,18 +52,26 @@ class LedgerTable(KeyedTable):
 
         `row_keys` lists at least the batch's keys, and is cheaper to compute than the batch.
         """
-        self._write_changes(changed_rows(self.read_for(row_keys), batch))
+        self._write_changes(changed_rows(self.read_for(row_keys), self.aligned(batch)))
 
     def upsert_many(self, batches: DataFrame, row_keys: DataFrame, order: Sequence[str]) -> None:
         """Apply several batches, one after another in `order`, in one commit."""
-        self._write_changes(net_changes(self.read_for(row_keys), batches, order))
+        self._write_changes(net_changes(self.read_for(row_keys), self.aligned(batches), order))
+
+    def highest_id(self) -> int:
+        """At least 0. Each version records it; older tables are scanned until their next write."""
+        if "highest_id" in self._state or not self.exists():
+            return self._state.get("highest_id", 0)
+        return _highest_id_in(self._read_parts(self._live_parts))
 
     def _write_changes(self, changes: DataFrame) -> None:
-        self.write(assign_ids(changes, self._highest_id()).select(*LEDGER_COLUMNS))
+        numbered = assign_ids(changes, self.highest_id(), self.bucket_count)
+        self.write(numbered.select(*LEDGER_COLUMNS))
 
-    def _highest_id(self) -> int:
-        if not self.exists():
-            return 0
-        # A replaced row keeps its id, so old versions need not be weeded out first.
-        highest = self._read_parts(self._live_parts).agg(F.max("ledger_id")).first()[0]
-        return max(highest or 0, 0)
+    def _notes_on(self, part_uri: str) -> dict:
+        ids = self.spark.read.schema("ledger_id bigint").parquet(part_uri)
+        return {"highest_id": max(self.highest_id(), _highest_id_in(ids))}
+
+
+def _highest_id_in(rows: DataFrame) -> int:
+    return max(rows.agg(F.max("ledger_id")).first()[0] or 0, 0)

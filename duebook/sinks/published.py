@@ -7,14 +7,15 @@ job that stops halfway leaves nothing that anyone reads.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duebook.operators.joins import narrow_to
+from duebook.operators.joins import narrow_to, within_ranges
+from duebook.sinks.buckets import read_bucketed, write_bucketed
 from duebook.sources.filesystem import Location, OwnFolder
 
 Schema = str | StructType
@@ -22,11 +23,17 @@ Schema = str | StructType
 # A smaller table is quicker to join whole than to narrow down first.
 NARROW_FROM_BYTES = 256 << 20
 
+_BUCKET_BYTES = 512 << 20
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed the table after this one opened it."""
 
 
+def _version_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class PublishedTable:
     """The table as it stood when opened, plus whatever this object has published since.
 
@@ -41,10 +48,15 @@ class PublishedTable:
         self.reopen()
 
     def reopen(self) -> None:
-        """Catch up with other writers."""
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self._state = json.loads((self._versions / names[-1]).read_text()) if names else {}
+        """Catch up with other writers. A pointer spares listing all versions; it may lag behind."""
+        version = (self._versions / "newest").read_hint()
+        if not (version and (self._versions / _version_name(version)).exists()):
+            names = (name for name in self._versions.names() if name.endswith(".json"))
+            version = max((int(name.removesuffix(".json")) for name in names), default=0)
+        while (self._versions / _version_name(version + 1)).exists():
+            version += 1
+        newest = self._versions / _version_name(version)
+        self.version, self._state = version, json.loads(newest.read_text()) if version else {}
 
     def exists(self) -> bool:
         return "schema" in self._state
@@ -61,22 +73,23 @@ class PublishedTable:
         """Commit: make the next version visible."""
         state = {**self._state, **changes}
         try:
-            self._versions.create_text(f"{self.version + 1:012d}.json", json.dumps(state))
+            self._versions.create_text(_version_name(self.version + 1), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self._versions.uri} has a newer version") from error
         self.version += 1
         self._state = state
+        (self._versions / "newest").write_hint(self.version)
 
     @property
     def _live_parts(self) -> list[str]:
         return self._state.get("parts", [])
 
     @contextmanager
-    def _new_part(self, rows: DataFrame, partition_by: Sequence[str]) -> Iterator[OwnFolder]:
-        """Write rows as a part for the caller to publish; remove it if it surely stays unused."""
+    def _new_part(self, fill: Callable[[str], None]) -> Iterator[OwnFolder]:
+        """Fill a new part for the caller to publish; remove it if it surely stays unused."""
         part = OwnFolder(self._parts, "part")
         try:
-            rows.write.mode("append").partitionBy(*partition_by).parquet(part.uri)
+            fill(part.uri)
         except Exception:
             part.remove()
             raise
@@ -99,8 +112,11 @@ class AppendTable(PublishedTable):
     """A table that only grows. A write costs only the rows that it carries.
 
     Once there are `max_parts` parts, the later ones are merged; when they have grown to a quarter
-    of the first, the whole table is. Merged rows are laid out in `cluster_by` order, so that
-    Parquet statistics can skip most of them for filters on those columns.
+    of the first, the whole table is. Rows are laid out in `cluster_by` order, so that Parquet
+    statistics can skip most of them for filters on those columns.
+
+    With `bucket_by`, a column without nulls, all parts are bucketed alike, and no join or grouping
+    on it shuffles the table. The number of buckets follows the table's size at each full merge.
     """
 
     def __init__(
@@ -110,10 +126,20 @@ class AppendTable(PublishedTable):
         cluster_by: Sequence[str],
         schema: Schema | None = None,
         max_parts: int = 16,
+        bucket_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
-        self._cluster_by = cluster_by
+        self._cluster_by = list(dict.fromkeys(cluster_by))
         self._max_parts = max_parts
+        self._bucket_by = bucket_by
+
+    @property
+    def bucket_count(self) -> int:
+        return self._state.get("buckets") or self.spark.sparkContext.defaultParallelism
+
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out like a bucketed table's, so that a join moves them and not the table."""
+        return rows.repartition(self.bucket_count, self._bucket_by)
 
     def read(self) -> DataFrame:
         return self._rows_of(self._live_parts)
@@ -121,58 +147,92 @@ class AppendTable(PublishedTable):
     def read_for(self, keys: DataFrame) -> DataFrame:
         """At least the rows that agree with a row of `keys`, in columns that writes never change.
 
-        Joining a batch to this rather than to `read` makes the shuffle follow the size of the
-        batch instead of that of the table. `keys` should be cheap to compute.
+        Joining a batch to this rather than to `read` makes the scan and the shuffle follow the
+        batch instead of the table. `keys` should be cheap to compute.
         """
         rows = self._read_parts(self._live_parts)
-        if sum(self._part_sizes) >= NARROW_FROM_BYTES:
-            rows = narrow_to(rows, keys)
+        if self._live_parts and sum(self._part_sizes) >= NARROW_FROM_BYTES:
+            rows = self._narrowed(rows, keys)
         return self._current(rows, len(self._live_parts))
 
     def last_write(self) -> DataFrame:
         """The rows of the newest commit."""
-        return self._rows_of(self._live_parts[-1:])
+        return self._rows_of([] if self._state.get("empty") else self._live_parts[-1:])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's micro-batch has been written already."""
         return batch_id <= self._state.get("batch_id", -1)
 
     def write(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows in one commit. A micro-batch that is offered again is ignored."""
+        """Add rows in one commit. A micro-batch that is offered again is ignored.
+
+        No rows add no part, and need no commit unless they create the table or end a micro-batch.
+        """
         notes = {} if batch_id is None else {"batch_id": batch_id}
         if notes and self.has_batch(batch_id):
             return
         if len(self._live_parts) >= self._max_parts:
             first, *later = self._part_sizes
             self.compact(keep_first=4 * sum(later) < first)
-        self._add_part(rows, self._live_parts, **notes)
+        self._add_part(rows, self._live_parts, in_total_order=False, **notes)
 
     def compact(self, keep_first: bool = False) -> None:
         """Merge the parts into one. The table's content stays the same."""
         kept = self._live_parts[:1] if keep_first else []
-        rows = self._rows_of(self._live_parts[len(kept) :])
-        self._add_part(rows.orderBy(*self._cluster_by), kept)
+        self._add_part(self._rows_of(self._live_parts[len(kept) :]), kept, in_total_order=True)
 
     @property
     def _part_sizes(self) -> list[int]:
         return self._state.get("sizes", [])
 
+    def _read_parts(self, names: Sequence[str]) -> DataFrame:
+        if not (names and self._bucket_by and self._state.get("buckets")):
+            return super()._read_parts(names)
+        layout = self._bucket_by, self.bucket_count, StructType.fromJson(self._state["schema"])
+        return read_bucketed(self.spark, f"{self._parts.uri}/{{{','.join(names)}}}", *layout)
+
     def _rows_of(self, parts: Sequence[str]) -> DataFrame:
         return self._current(self._read_parts(parts), len(parts))
 
+    def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return narrow_to(rows.where(within_ranges(keys)), keys)
+
     def _current(self, rows: DataFrame, part_count: int) -> DataFrame:
         """Those of the rows read from some parts that still count."""
         return rows.drop("_version")
 
-    def _add_part(self, rows: DataFrame, kept: Sequence[str], **notes) -> None:
+    def _notes_on(self, part_uri: str) -> dict:
+        """What the version that adds a part should record about it."""
+        return {}
+
+    def _add_part(
+        self, rows: DataFrame, kept: Sequence[str], in_total_order: bool, **notes
+    ) -> None:
         rows = rows.withColumn("_version", F.lit(self.version + 1))
-        with self._new_part(rows, ()) as part:
-            self.publish(
-                parts=[*kept, part.name],
-                sizes=[*self._part_sizes[: len(kept)], part.size()],
-                schema=rows.schema.jsonValue(),
-                **notes,
-            )
+        buckets = self._state.get("buckets") if self._bucket_by else None
+        if self._bucket_by and not kept:
+            buckets = max(self.bucket_count, sum(self._part_sizes) // _BUCKET_BYTES)
+
+        def fill(uri: str) -> None:
+            if buckets:
+                write_bucketed(rows, uri, self._bucket_by, buckets, self._cluster_by)
+            else:
+                ordered = rows.orderBy if in_total_order else rows.sortWithinPartitions
+                ordered(*self._cluster_by).write.mode("append").parquet(uri)
+
+        with self._new_part(fill) as part:
+            size = part.size()
+            # Only the plain writer leaves a file when it has no rows.
+            if size and (buckets or self.spark.read.schema(rows.schema).parquet(part.uri).head()):
+                notes |= self._notes_on(part.uri) | {"buckets": buckets, "empty": False}
+                notes["parts"] = [*kept, part.name]
+                notes["sizes"] = [*self._part_sizes[: len(kept)], size]
+            else:
+                part.remove()
+                if self.exists() and not notes:
+                    return
+                notes["empty"] = True
+            self.publish(schema=rows.schema.jsonValue(), **notes)
 
 
 class KeyedTable(AppendTable):
@@ -186,8 +246,9 @@ class KeyedTable(AppendTable):
         schema: Schema | None = None,
         cluster_by: Sequence[str] = (),
         max_parts: int = 16,
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, path, [*cluster_by, *key], schema, max_parts)
+        super().__init__(spark, path, [*cluster_by, *key], schema, max_parts, bucket_by)
         self._key = key
 
     def read(self) -> DataFrame:
@@ -199,7 +260,10 @@ class KeyedTable(AppendTable):
         if not later:
             return rows
         replaced = self._read_parts(later)
-        same_key = [rows[name].eqNullSafe(replaced[name]) for name in self._key]
+        same_key = [
+            rows[n] == replaced[n] if n == self._bucket_by else rows[n].eqNullSafe(replaced[n])
+            for n in self._key
+        ]
         return rows.join(replaced, same_key, "left_anti").unionByName(self._rows_of(later))
 
     def _current(self, rows: DataFrame, part_count: int) -> DataFrame:

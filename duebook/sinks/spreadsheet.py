@@ -1,12 +1,18 @@
 """CSV files that spreadsheets can open and that read back without loss."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.sources.filesystem import Location
+
 # Just under the 1,048,576 rows that a sheet can hold.
 ROWS_PER_FILE = 1_000_000
 
+_PART_NAME = re.compile(r"part-(?P<task>\d+)(?P<job>-.+-c)(?P<file>\d+)\.csv")
+
 # Null is an empty field and empty text is "".
 _FORMAT = {
     "header": True,
@@ -28,6 +34,17 @@ _NULL_MARKER = "\ufdd0\ufdd1"
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write to a new folder. Sorted rows stay sorted through the files in name order."""
     rows.write.options(**_FORMAT, maxRecordsPerFile=rows_per_file).csv(path)
+    _even_out_names(Location(rows.sparkSession, path))
+
+
+def _even_out_names(folder: Location) -> None:
+    """Pad the task and file numbers alike once some outgrow Spark's width: c1000 < c101."""
+    parts = list(filter(None, map(_PART_NAME.fullmatch, folder.names())))
+    task_width, file_width = (max((len(p[n]) for p in parts), default=0) for n in ("task", "file"))
+    for part in parts:
+        task, file = part["task"].zfill(task_width), part["file"].zfill(file_width)
+        if (name := f"part-{task}{part['job']}{file}.csv") != part[0]:
+            (folder / part[0]).move_to(folder / name)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

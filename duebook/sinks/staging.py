@@ -2,11 +2,14 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.columns import any_of
 from duebook.operators.union import union_all
+from duebook.schema import RECORD_TYPES
 from duebook.sinks.published import ConcurrentWrite, PublishedTable
 from duebook.sources.filesystem import OwnFolder
 
@@ -15,7 +18,10 @@ class StagingTable(PublishedTable):
     """Rows partitioned by `run_id` and `record_type`, replaced and purged run by run.
 
     A purged run disappears for readers at once. A part that this object wrote is removed with the
-    last of its runs; those of another job are left for `unused_parts` to list.
+    last of its rows; those of another job are left for `unused_parts` to list.
+
+    Jobs may stage different runs, or different types of one run, at the same time on a local disk
+    or HDFS. An object store cannot create a file exclusively, so there it takes one writer.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -23,59 +29,70 @@ class StagingTable(PublishedTable):
         self._written: dict[str, OwnFolder] = {}
 
     def run_ids(self) -> list[str]:
-        return sorted(self._part_of_run)
+        return sorted({run for run, _ in self._part_of})
 
     def read(self, run_id: str | None = None, record_type: str | None = None) -> DataFrame:
         """All staged rows, or those of one run or record type without reading the others."""
-        runs_of_part: dict[str, list[str]] = {}
-        for run, part in self._part_of_run.items():
-            if run_id in (None, run):
-                runs_of_part.setdefault(part, []).append(run)
-        frames = [
-            self._read_parts([part]).where(F.col("run_id").isin(runs))
-            for part, runs in runs_of_part.items()
-        ]
-        rows = union_all(frames or [self._read_parts([])])
-        rows = rows.selectExpr(*(field["name"] for field in self._state["schema"]["fields"]))
-        return rows.where(F.col("record_type") == record_type) if record_type else rows
-
-    def stage(self, rows: DataFrame, run_ids: Collection[str]) -> None:
-        """Replace everything held under `run_ids` by `rows`. Other runs are untouched."""
+        run_ids = [run_id] if run_id else set(self.run_ids())
+        return self._read(run_ids, [record_type] if record_type else RECORD_TYPES)
+
+    def _read(self, run_ids: Collection[str], record_types: Collection[str]) -> DataFrame:
+        wanted: dict[str, dict[str, list[str]]] = {}
+        for (run, type_), part in self._part_of.items():
+            if run in run_ids and type_ in record_types:
+                wanted.setdefault(part, {}).setdefault(type_, []).append(run)
+
+        def rows_in(part: str) -> DataFrame:
+            run, types = F.col("run_id"), wanted[part].items()
+            live = any_of(run.isin(runs) & (F.col("record_type") == type_) for type_, runs in types)
+            return self._read_parts([part]).where(live)
+
+        rows = union_all([*map(rows_in, wanted)] or [self._read_parts([])])
+        return rows.selectExpr(*(field["name"] for field in self._state["schema"]["fields"]))
+
+    def stage(
+        self, rows: DataFrame, run_ids: Collection[str], types: Collection[str] = RECORD_TYPES
+    ) -> None:
+        """Replace the rows of these `types` held under `run_ids`. All others are untouched."""
         if not all(run_ids):
             raise ValueError("a run id must not be empty")
-        with self._new_part(rows, ("run_id", "record_type")) as part:
+        writer = rows.write.mode("append").partitionBy("run_id", "record_type")
+        with self._new_part(writer.parquet) as part:
             self._written[part.name] = part
-            self._assign(run_ids, part.name, schema=rows.schema.jsonValue())
+            self._assign(run_ids, types, part.name, schema=rows.schema.jsonValue())
 
     def purge(self, run_ids: Collection[str]) -> None:
         """Remove the runs. One that is absent is no error."""
         self.reopen()
-        if not self._part_of_run.keys().isdisjoint(run_ids):
-            self._assign(run_ids, None)
+        if not set(run_ids).isdisjoint(self.run_ids()):
+            self._assign(run_ids, RECORD_TYPES, None)
 
     @contextmanager
-    def holding(self, rows: DataFrame, run_id: str) -> Iterator[DataFrame]:
-        """Stage one run for the length of a block, clearing it before and after."""
-        self.purge([run_id])
-        self.stage(rows, [run_id])
+    def holding(self, rows: DataFrame, *run_ids: str) -> Iterator[DataFrame]:
+        """Stage runs for the length of a block, clearing them before and after."""
+        self.purge(run_ids)
+        self.stage(rows, run_ids)
         try:
-            yield self.read(run_id)
+            yield self._read(run_ids, RECORD_TYPES)
         finally:
-            self.purge([run_id])
+            self.purge(run_ids)
 
     @property
-    def _part_of_run(self) -> dict[str, str]:
-        return self._state.get("runs", {})
+    def _part_of(self) -> dict[tuple[str, str], str]:
+        """The part that holds each run and record type."""
+        return {(run, type_): part for run, type_, part in self._state.get("held", [])}
 
-    def _assign(self, run_ids: Collection[str], part: str | None, **notes) -> None:
+    def _assign(
+        self, run_ids: Collection[str], types: Collection[str], part: str | None, **notes
+    ) -> None:
         """Point runs at a part, or at none. Runs are independent, so a lost race is tried again."""
         while True:
-            runs = {**self._part_of_run, **dict.fromkeys(run_ids, part)}
-            runs = {run: name for run, name in runs.items() if name}
+            places = self._part_of | dict.fromkeys(product(run_ids, types), part)
+            held = [[*place, name] for place, name in places.items() if name]
             try:
-                self.publish(runs=runs, parts=sorted(set(runs.values())), **notes)
+                self.publish(held=held, parts=sorted({name for *_, name in held}), **notes)
                 break
             except ConcurrentWrite:
                 self.reopen()
-        for name in self._written.keys() - runs.values():
+        for name in self._written.keys() - self._live_parts:
             self._written.pop(name).remove()

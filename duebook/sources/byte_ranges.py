@@ -1,4 +1,4 @@
-"""What tasks do with raw feed files: write them, and find the record borders in a byte range.
+"""What tasks do with raw feed files: list, write and read them, and find record borders in them.
 
 A *cut* is a bracket or comma that delimits the items of a container directly inside the
 top-level object. To find cuts, a task needs two facts about all the bytes before its range:
@@ -6,24 +6,28 @@ whether they end inside a string, and at what depth. `summarize` gives each rang
 both, so that Spark can add them up. This follows the structural index of Li et al., "Mison: A
 Fast JSON Parser for Data Analytics" (VLDB 2017).
 
-The module is sent to workers by value and so imports nothing else from this package.
+The module is sent to workers by value and so imports nothing that is not.
 """
 
+import codecs
 from collections.abc import Iterator
 from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 
+from duebook.sources.outsized_json import read_value, tokens
+
+ENTRY_SCHEMA = "feed string, path string, size long, modified long"
 SUMMARY_SCHEMA = "file_id long, path string, start long, quotes long, rise long, rise_quoted long"
-PIECE_SCHEMA = (
-    "file_id long, start long, seq long, section long, lead string, trail string, text binary"
-)
+PIECE_SCHEMA = """file_id long, start long, seq long, section long, lead string, trail string,
+    text binary, skimmed boolean"""
 
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LOOKAHEAD_BYTES = 1 << 16
+_SKIM_BYTES = 1 << 22
 
 _DEPTH_STEP = np.zeros(256, np.int64)
 _DEPTH_STEP[list(b"[{")] = 1
@@ -37,6 +41,40 @@ def resolve(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each entry without a `size` by what lies at its path. Folders keep a null size."""
+    types = {"feed": pa.string(), "path": pa.string(), "size": pa.int64(), "modified": pa.int64()}
+    for batch in batches:
+        entries = batch.to_pylist()
+        files = [entry for entry in entries if entry.get("size") is not None]
+        yield pa.RecordBatch.from_pylist(files, pa.schema(types))
+        for entry in entries:
+            if entry.get("size") is None:
+                found = [entry | below for below in _entries_at(entry["path"], recursive)]
+                yield pa.RecordBatch.from_pylist(found, pa.schema(types))
+
+
+def _entries_at(uri: str, recursive: bool) -> Iterator[dict]:
+    system, path = resolve(uri)
+    own, inside = system.get_file_info(path), FileSelector(path, recursive=recursive)
+    for info in [own] if own.is_file else system.get_file_info(inside):
+        below = info.path.removeprefix(path)
+        if "/_" in below or "/." in below:
+            continue
+        if info.is_file:
+            yield {"path": uri + below, "size": info.size, "modified": info.mtime_ns // 1000}
+        elif not recursive:
+            yield {"path": uri + below}
+
+
+def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each row's `path` by the file's `body`."""
+    for batch in batches:
+        for at, (_, file) in enumerate(_open_files([batch.select(["path"])])):
+            row = batch.slice(at, 1).drop_columns("path")
+            yield row.append_column("body", pa.array([file.read()], pa.binary()))
+
+
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each `body` to its `path`. A file appears whole, however often a task is tried."""
     for batch in batches:
@@ -69,7 +107,7 @@ def cut_pieces(
     """The text after each cut in a range, up to the next cut, with the cuts on both its sides.
 
     The start and the end of the file count as cuts and are written as empty text. `section` goes
-    up after each container. A piece that overruns the range by `piece_limit` bytes has no text.
+    up after each container. A piece that overruns the range by `piece_limit` bytes is `skimmed`.
     """
     for row, file in _open_files(batches):
         start, end = _borders(file, row["start"], range_bytes)
@@ -83,28 +121,45 @@ def cut_pieces(
             if complete or not leads or lookahead == piece_limit:
                 break
             lookahead = min(lookahead * 8, piece_limit)
-        if leads:
-            trails = [*leads[1:], beyond[0] if beyond else len(data)]
-            yield _piece_batch(row, data, leads, trails, complete)
-
-
-def _piece_batch(
-    row: dict, data: bytes, leads: list[int], trails: list[int], complete: bool
-) -> pa.RecordBatch:
-    def marks_at(positions: list[int]) -> list[str]:
-        return [chr(data[at]) if 0 <= at < len(data) else "" for at in positions]
-
-    texts = [data[lead + 1 : trail] for lead, trail in zip(leads, trails)]
-    lead_marks = marks_at(leads)
+        if not leads:
+            continue
+        trails = [*leads[1:], beyond[0] if beyond else len(data)]
+        pieces = [
+            (data[max(at, 0) : at + 1].decode(), data[to : to + 1].decode(), data[at + 1 : to])
+            for at, to in zip(leads, trails)
+        ]
+        if not complete:
+            pieces[-1] = _skim(file, start + leads[-1] + 1, pieces[-1][0])
+        yield _piece_batch(row, pieces, complete)
+
+
+def _skim(file: pa.NativeFile, start: int, lead: str) -> tuple[str, str, bytes | None]:
+    """Stream through one piece, checking and emptying its containers. No text if malformed."""
+    starts = range(start, file.size(), _SKIM_BYTES)
+    rest = tokens(codecs.iterdecode((_read(file, at, at + _SKIM_BYTES) for at in starts), "utf-8"))
+    is_item, kept = lead in ("[", "{", ","), []
+    try:
+        if not lead:
+            kept.append(next(rest, ""))
+        while (token := next(rest, "")) not in (("", ",", "]", "}") if is_item else ("", "[", "{")):
+            kept.append(str(read_value(token, rest, False)) if token in ("[", "{") else token)
+    except ValueError:
+        return lead, "", None
+    return lead, token, " ".join(kept).encode()
+
+
+def _piece_batch(row: dict, pieces: list[tuple], complete: bool) -> pa.RecordBatch:
+    leads, trails, texts = zip(*pieces)
     return pa.record_batch(
         {
-            "file_id": np.full(len(leads), row["file_id"]),
-            "start": np.full(len(leads), row["start"]),
-            "seq": np.arange(len(leads)),
-            "section": np.cumsum(np.isin(lead_marks, ["]", "}"])),
-            "lead": lead_marks,
-            "trail": marks_at(trails),
-            "text": pa.array(texts if complete else [*texts[:-1], None], pa.binary()),
+            "file_id": np.full(len(pieces), row["file_id"]),
+            "start": np.full(len(pieces), row["start"]),
+            "seq": np.arange(len(pieces)),
+            "section": np.cumsum(np.isin(leads, ["]", "}"])),
+            "lead": leads,
+            "trail": trails,
+            "text": pa.array(texts, pa.binary()),
+            "skimmed": [False] * (len(pieces) - 1) + [not complete],
         }
     )
 

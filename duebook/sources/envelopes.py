@@ -1,18 +1,46 @@
-"""Opening feed documents, `{"data": [record, ...]}`, that fit in one value."""
+"""Parsing JSON text, and opening feed documents, `{"data": [record, ...]}`, that fit in a value."""
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.columns import bind
-from duebook.functions.variants import allow_repeated_members, parse_strict, read_as
+from duebook.functions.columns import bind, holds
+from duebook.functions.variants import parse_strict, read_as
+from duebook.sources import outsized_json
+
+cloudpickle.register_pickle_by_value(outsized_json)
 
 OK = "ok"
 BAD_JSON = "bad_json"
 BAD_DATA = "bad_data"
 
 
-def envelope(body: Column) -> Column:
-    """A struct of the document's `status` and its `records`, which are null if it has none."""
+def with_parsed(rows: DataFrame, text: Column) -> DataFrame:
+    """Add the variant `value`, which is null exactly if `text` is not one well-formed JSON value.
+
+    Only text that the JVM refuses goes to Python for a second look. `outline` is true where the
+    value is sound but too large for a variant, so that its content is missing.
+    """
+    stand_in_type = pa.struct({"text": pa.string(), "outline": pa.bool_()})
+
+    @F.arrow_udf("text string, outline boolean")
+    def second_look(refused: pa.Array) -> pa.Array:
+        found = (data and outsized_json.stand_in(data) or None for data in refused.to_pylist())
+        return pa.array(found, stand_in_type)
+
+    # A generator keeps later steps from being planned with second copies of the parse.
+    tried = rows.select("*", F.explode(F.array(parse_strict(text))).alias("value"))
+    looked = tried.withColumn("_other", second_look(F.when(F.isnull("value"), text.cast("binary"))))
+    unreadable = F.raise_error(F.lit("a well-formed JSON object has too many members to hold"))
+    other = F.when(F.isnotnull("_other"), F.coalesce(parse_strict("_other.text"), unreadable))
+    return looked.withColumns(
+        {"value": F.coalesce("value", other), "outline": holds(F.col("_other.outline"))}
+    ).drop("_other")
+
+
+def envelope(value: Column) -> Column:
+    """A struct of a parsed document's `status` and its `records`, which are null if it has none."""
 
     def unpack(document: Column) -> Column:
         data = document["data"]
@@ -27,29 +55,18 @@ def envelope(body: Column) -> Column:
 
         return bind(read_as(data, "array<variant>"), with_status)
 
-    return bind(read_as(parse_strict(body), "struct<data: variant>"), unpack)
-
-
-def count_records(files: DataFrame) -> DataFrame:
-    """Replace `body` by the file's `status` and its `record_count`, null for a broken file."""
-    count = F.when(F.col("status") == OK, F.coalesce(F.array_size("records"), F.lit(0)))
-    return _opened(files).withColumn("record_count", count.cast("bigint")).drop("records")
+    return bind(read_as(value, "struct<data: variant>"), unpack)
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """Replace `body` by `status`, `record_pos` and the variant `record`, one row per record.
+    """Replace a small `body` by `status`, `record_pos` and the variant `record`, a row per record.
 
     A file without records, broken or not, keeps one row whose position and record are null.
     """
+    others = [name for name in files.columns if name != "body"]
     return (
-        _opened(files)
-        .select("*", F.posexplode_outer("records").alias("record_pos", "record"))
+        with_parsed(files, F.col("body"))
+        .select(*others, F.inline(F.array(envelope(F.col("value")))))
+        .select(*others, "status", F.posexplode_outer("records").alias("record_pos", "record"))
         .withColumn("record_pos", F.col("record_pos").cast("bigint"))
-        .drop("records")
     )
-
-
-def _opened(files: DataFrame) -> DataFrame:
-    allow_repeated_members(files.sparkSession)
-    # A generator keeps later filters from being pushed down as second copies of the parse.
-    return files.select("*", F.inline(F.array(envelope(F.col("body"))))).drop("body")

@@ -1,57 +1,64 @@
-"""Reading the records of feed files, each file by the method that suits its size.
+"""Reading the records of feed files, each file by the plan that suits its size.
 
-Files up to `range_bytes` are parsed whole inside the JVM; larger ones are shared among tasks. The
-result has one row per record, with the file's columns, `status`, `record_pos` and a variant
-`record`. A file without records, broken or not, has one row whose position and record are null.
+Files up to `range_bytes` are parsed whole; larger ones are shared among tasks. Both ways use the
+same parser and give the same rows: one per record, with the file's columns, `status`, `record_pos`
+and a variant `record`. A file without records, broken or not, has one row whose position and record
+are null.
 """
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
-from duebook.sources.envelopes import BAD_JSON, explode_records
+from duebook.sources import byte_ranges
+from duebook.sources.envelopes import explode_records
 from duebook.sources.landing import FILE_COLUMNS, Listing, list_feed_files, unpack_archive
-from duebook.sources.scratch import work_folder
+from duebook.sources.scratch import materialize_observing, work_folder
 from duebook.sources.splitter import RANGE_BYTES, split_files
 
 
 def read_records(listing: Listing, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The records of listed files."""
-    small, large = listing.split_at(range_bytes)
-    parts = [_read_whole(small, range_bytes)]
-    if large.files:
-        parts.append(split_files(large, range_bytes))
+    is_large = F.col("size") > range_bytes
+    small = listing.files.where(~is_large).select(*FILE_COLUMNS, "path")
+    schema = small.select(*FILE_COLUMNS, F.lit(None).cast("binary").alias("body")).schema
+    bodies = small.repartition(listing.tasks, "file_id").mapInArrow(byte_ranges.read_files, schema)
+    parts = [explode_records(bodies.withColumn("body", F.col("body").cast("string")))]
+    if listing.largest > range_bytes:
+        parts.append(split_files(listing.where(is_large), range_bytes))
     return union_all(parts).select(*FILE_COLUMNS, "status", "record_pos", "record")
 
 
-def read_archived_records(archive: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The records of archived files. Large bodies are first written out to the work folder."""
-    spark = archive.sparkSession
-    is_large = F.octet_length("body") > range_bytes
-    parts = [explode_records(archive.where(~is_large))]
-    if archive.where(is_large).count():
-        locations = unpack_archive(archive.where(is_large), work_folder(spark, "large"))
-        parts.append(split_files(list_feed_files(spark, locations), range_bytes))
-    return union_all(parts)
-
-
-def _read_whole(listing: Listing, max_bytes: int) -> DataFrame:
-    files = listing.frame()
-    bodies = (
-        listing.spark.read.format("binaryFile")
-        .load([_literal(location) for location in listing.locations], recursiveFileLookup=True)
-        .where(F.col("length").between(1, max_bytes))
-        .select("path", F.col("content").cast("string").alias("body"))
+def summarize_archive(
+    archive: DataFrame, summarize: Callable[[DataFrame], DataFrame], range_bytes: int = RANGE_BYTES
+) -> DataFrame:
+    """What `summarize`, which treats each file on its own, makes of archived files' records."""
+    return summarize_by_size(
+        archive,
+        lambda small: summarize(explode_records(small)),
+        lambda large: summarize(split_files(large, range_bytes)),
+        range_bytes,
     )
-    # Spark's file sources pass over empty files, so those are taken from the listing.
-    empty = files.where(F.col("size") == 0).withColumn("status", F.lit(BAD_JSON))
-    listed = broadcast_if_few(files, at_most=len(listing.files))
-    return union_all([explode_records(bodies.join(listed, "path")), empty])
 
 
-def _literal(path: str) -> str:
-    """The path with its wildcard characters escaped."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def summarize_by_size(
+    archive: DataFrame,
+    of_small: Callable[[DataFrame], DataFrame],
+    of_large: Callable[[Listing], DataFrame],
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Summarize small bodies where they lie, and large ones after writing them out as files.
+
+    The pass over the small ones notices whether there are any others.
+    """
+    size = F.octet_length("body")
+    summary, seen = materialize_observing(
+        archive, lambda files: of_small(files.where(size <= range_bytes)), largest=F.max(size)
+    )
+    if seen["largest"] <= range_bytes:
+        return summary
+    spark = archive.sparkSession
+    locations = unpack_archive(archive.where(size > range_bytes), work_folder(spark, "large"))
+    return union_all([summary, of_large(list_feed_files(spark, locations))])

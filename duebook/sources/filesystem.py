@@ -1,7 +1,10 @@
 """The few file operations that jobs need, on whatever storage Spark is configured for."""
 
+import os
+from contextlib import closing, suppress
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -45,17 +48,29 @@ class Location:
 
     def create_file(self, name: str, content: bytes) -> None:
         """Make a whole file appear in this folder at once, or raise FileExistsError."""
-        draft = self / f"_draft-{uuid4().hex}"
-        stream = self._system.create(draft._path, False)
+        draft, target = self / f"_draft-{uuid4().hex}", self / name
+        draft._write(content, overwrite=False)
         try:
-            stream.write(content)
+            if self.uri.startswith("file:"):
+                # A local rename would replace a rival's file, where a link fails.
+                os.link(*(location.uri.removeprefix("file:") for location in (draft, target)))
+            else:
+                draft.move_to(target)
         finally:
-            stream.close()
-        try:
-            draft.move_to(self / name)
-        except FileExistsError:
             self._system.delete(draft._path, False)
-            raise
+
+    def write_hint(self, number: int) -> None:
+        """Keep a number in this file. Readers must cope with its being stale or lost."""
+        with suppress(Py4JJavaError):
+            self._write(b"%d" % number, overwrite=True)
+
+    def read_hint(self) -> int | None:
+        with suppress(Py4JJavaError, ValueError):
+            return int(self.read_text()) if self.exists() else None
+
+    def _write(self, content: bytes, overwrite: bool) -> None:
+        with closing(self._system.create(self._path, overwrite)) as stream:
+            stream.write(content)
 
     def move_to(self, target: "Location") -> None:
         """Rename without ever replacing the target."""

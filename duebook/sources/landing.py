@@ -1,122 +1,142 @@
 """Folders of feed files: listing them, and filling them from the archive table.
 
 A file named `run<n>_delivery<n>_file<n>_at<epoch microseconds>.json` carries its own delivery,
-order and time of arrival. Files with other names form one delivery of their own, in name order,
-and arrived when they were last modified.
+order and time of arrival; `_of<URL-encoded feed>` before the ending also names its feed. Files with
+other names form one delivery of their own, in path order, and arrived when they were last modified.
 """
 
-import re
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
-from urllib.parse import quote
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from functools import partial
 from uuid import NAMESPACE_URL, uuid5
 
-import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileType
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.operators.running import running_count, scan
 from duebook.schema import FEEDS
-from duebook.sources import byte_ranges
+from duebook.sources import byte_ranges, outsized_json
 from duebook.sources.filesystem import Location, OwnFolder
+from duebook.sources.scratch import materialize, materialize_observing
 
 cloudpickle.register_pickle_by_value(byte_ranges)
+cloudpickle.register_pickle_by_value(outsized_json)
 
 FILE_COLUMNS = ("file_id", "run_no", "delivery_id", "feed", "received_at")
 
-_NAME_FORMAT = "run%d_delivery%d_file%d_at%d.json"
-_NAME_PATTERN = re.compile(re.escape(_NAME_FORMAT).replace("%d", r"(-?\d+)"))
+_OTHER_FEEDS = "other"
+_NAME_FORMAT = "run%d_delivery%d_file%d_at%d%s.json"
+_NAME_PATTERN = r"/run(-?\d+)_delivery(-?\d+)_file(-?\d+)_at(-?\d+)(_of([^/]*))?\.json\z"
+_TASK_BYTES = 128 << 20
+_TASK_FILES = 1000
 
 
-class FeedFile(NamedTuple):
-    run_no: int
-    delivery_id: int
-    file_id: int
-    received_micros: int
-    feed: str
-    path: str
-    size: int
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Listing:
-    """The feed files found at one moment. It holds names and sizes, never content."""
+    """The feed files found at one moment, with upper bounds on their number and sizes.
 
-    spark: SparkSession
-    locations: list[str]
-    files: list[FeedFile]
+    `files` has the file columns, `path`, `size`, a `file_key` that a file keeps from one listing
+    to the next, and a `state` that changes when it is written again. `fingerprint` is a UUID that
+    is the same whenever the same files are listed.
+    """
 
-    def frame(self) -> DataFrame:
-        types = {int: pa.int64(), str: pa.string()}
-        schema = pa.schema({name: types[kind] for name, kind in FeedFile.__annotations__.items()})
-        table = pa.Table.from_pylist([file._asdict() for file in self.files], schema)
-        return (
-            self.spark.createDataFrame(table)
-            .withColumn("received_at", F.timestamp_micros("received_micros"))
-            .select(*FILE_COLUMNS, "path", "size")
-        )
+    files: DataFrame
+    count: int
+    total_bytes: int
+    largest: int
+    fingerprint: str
 
-    def fingerprint(self) -> str:
-        """A UUID that is the same whenever the same files are listed."""
-        return str(uuid5(NAMESPACE_URL, repr(self.files)))
+    @property
+    def tasks(self) -> int:
+        """How many tasks should share the reading."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return max(cores, self.total_bytes // _TASK_BYTES, self.count // _TASK_FILES)
 
-    def split_at(self, size: int) -> tuple["Listing", "Listing"]:
-        """The files of at most `size` bytes, and the larger ones."""
-        small = [file for file in self.files if file.size <= size]
-        large = [file for file in self.files if file.size > size]
-        return tuple(Listing(self.spark, self.locations, files) for files in (small, large))
+    def where(self, condition: Column) -> "Listing":
+        return replace(self, files=self.files.where(condition))
 
 
 def list_feed_files(spark: SparkSession, locations: Mapping[str, str]) -> Listing:
-    """List each feed's location, a file or a flat folder. A missing location is an error."""
-    uris = {feed: Location(spark, location).uri for feed, location in locations.items()}
-    found = [
-        (feed, path, info, _NAME_PATTERN.fullmatch(info.base_name))
-        for feed, uri in uris.items()
-        for path, info in _files_at(uri)
-    ]
-    free_ids = count(1 + max((int(name[3]) for *_, name in found if name), default=0))
-    files = [
-        FeedFile(*map(int, name.groups()), feed, path, info.size)
-        if name
-        else FeedFile(0, 0, next(free_ids), info.mtime_ns // 1000, feed, path, info.size)
-        for feed, path, info, name in found
-    ]
-    if len({file.file_id for file in files}) < len(files):
+    """List each feed's location, a file or a tree of folders. A missing location is an error.
+
+    Tasks do the listing, and it stays a table. Names that start with `_` or `.` are passed over.
+    """
+    number = F.col("file_id")
+    namesakes = F.count("*").over(Window.partitionBy("file_key"))
+    files, seen = materialize_observing(
+        _described(_walk(spark, locations)).withColumn("namesakes", namesakes),
+        lambda found: found.drop("namesakes"),
+        count=F.count("*"),
+        numbered=F.count(number),
+        highest=F.max(number),
+        namesakes=F.max("namesakes"),
+        total_bytes=F.sum("size"),
+        largest=F.max("size"),
+        state=F.bit_xor("state"),
+    )
+    if seen["namesakes"] > 1:
         raise ValueError("two feed files have the same file number in their names")
-    return Listing(spark, sorted(set(uris.values())), files)
+    if seen["numbered"] < seen["count"]:
+        placed = scan(files.where(number.isNull()), [], ["feed", "path"], place=running_count())
+        placed = placed.withColumn("file_id", F.col("place") + seen["highest"]).drop("place")
+        files = materialize(files.where(number.isNotNull()).unionByName(placed))
+    fingerprint = str(uuid5(NAMESPACE_URL, repr(sorted(seen.items()))))
+    return Listing(files, seen["count"], seen["total_bytes"], seen["largest"], fingerprint)
+
+
+def _walk(spark: SparkSession, locations: Mapping[str, str]) -> DataFrame:
+    """One task lists each location's top level; the folders found there are then dealt out."""
+    roots = {feed: Location(spark, location) for feed, location in locations.items()}
+    for root in roots.values():
+        if not root.exists():
+            raise FileNotFoundError(f"no feed at {root.uri}")
+    uris, place = [root.uri for root in roots.values()], F.col("id").cast("int")
+    entries = spark.range(len(roots), numPartitions=len(roots)).select(
+        F.lit(list(roots))[place].alias("feed"), F.lit(uris)[place].alias("path")
+    )
+    return (
+        entries.mapInArrow(partial(byte_ranges.expand, recursive=False), byte_ranges.ENTRY_SCHEMA)
+        .repartition(spark.sparkContext.defaultParallelism, "path")
+        .mapInArrow(partial(byte_ranges.expand, recursive=True), byte_ranges.ENTRY_SCHEMA)
+    )
 
 
-def _files_at(uri: str) -> Iterator[tuple[str, FileInfo]]:
-    system, path = byte_ranges.resolve(uri)
-    info = system.get_file_info(path)
-    if info.type == FileType.NotFound:
-        raise FileNotFoundError(f"no feed at {uri}")
-    if info.is_file:
-        yield uri, info
-        return
-    for entry in sorted(system.get_file_info(FileSelector(path)), key=lambda entry: entry.path):
-        if entry.is_file and not entry.base_name.startswith(("_", ".")):
-            yield f"{uri}/{entry.base_name}", entry
+def _described(entries: DataFrame) -> DataFrame:
+    run_no, delivery_id, file_id, received, names_feed, own_feed = (
+        F.regexp_extract("path", _NAME_PATTERN, group) for group in range(1, 7)
+    )
+    file_id = file_id.try_cast("long")
+    return entries.select(
+        file_id.alias("file_id"),
+        F.zeroifnull(run_no.try_cast("long")).alias("run_no"),
+        F.zeroifnull(delivery_id.try_cast("long")).alias("delivery_id"),
+        F.when(names_feed != "", F.url_decode(own_feed)).otherwise(F.col("feed")).alias("feed"),
+        F.timestamp_micros(F.coalesce(received.try_cast("long"), "modified")).alias("received_at"),
+        "path",
+        "size",
+        F.coalesce(file_id, F.xxhash64("feed", "path")).alias("file_key"),
+        F.xxhash64("feed", "path", "size", "modified").alias("state"),
+    )
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> dict[str, str]:
-    """Write archived feed files back out, to new folders below `folder`; return each feed's."""
+    """Write archived feed files back out, to new folders below `folder`; return those by feed.
+
+    Files of unknown feeds share one folder and carry their feed in their names.
+    """
     root = OwnFolder(Location(archive.sparkSession, folder), "feeds")
-    feeds = {*FEEDS, *(row.feed for row in archive.select("feed").distinct().collect())}
-    folders = {feed: root / f"feed-{quote(feed, safe='')}" for feed in sorted(feeds)}
+    folders = {feed: root / feed for feed in (*FEEDS, _OTHER_FEEDS)}
     for location in folders.values():
         location.make_folder()
-    uris = {feed: location.uri for feed, location in folders.items()}
 
-    folder_of = F.create_map(*(F.lit(text) for pair in uris.items() for text in pair))
+    is_known = F.col("feed").isin(*FEEDS)
+    own_feed = F.when(is_known, "").otherwise(F.concat(F.lit("_of"), F.url_encode("feed")))
     name = F.format_string(
-        _NAME_FORMAT, "run_no", "delivery_id", "file_id", F.unix_micros("received_at")
+        _NAME_FORMAT, "run_no", "delivery_id", "file_id", F.unix_micros("received_at"), own_feed
     )
-    files = archive.select(F.concat_ws("/", folder_of[F.col("feed")], name).alias("path"), "body")
+    below = F.when(is_known, F.col("feed")).otherwise(_OTHER_FEEDS)
+    files = archive.select(F.concat_ws("/", F.lit(root.uri), below, name).alias("path"), "body")
     written = files.mapInArrow(byte_ranges.write_files, "path string")
     written.write.format("noop").mode("append").save()
-    return uris
+    return {feed: location.uri for feed, location in folders.items()}

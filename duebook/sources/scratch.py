@@ -1,26 +1,59 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from duebook.session import is_single_process
 from duebook.sources.filesystem import Location, OwnFolder
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new empty folder under `spark.checkpoint.dir`, removed when the application ends."""
     folder = OwnFolder(Location(spark, _shared_root(spark)), label)
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder.uri
 
 
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the work folders made in a block at its end. Jobs that never end need this."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the work folder and read them back, which cuts their lineage."""
     return write_and_read(rows, f"{work_folder(rows.sparkSession, 'step')}/rows", partition_by)
 
 
+def materialize_observing(
+    rows: DataFrame, transform: Callable[[DataFrame], DataFrame], **totals: Column
+) -> tuple[DataFrame, dict[str, int]]:
+    """`materialize` the transformed rows, and take `totals` of the given ones in the same pass.
+
+    A total over no rows is 0. `transform` must read all its input, once.
+    """
+    observation, named = Observation(), [total.alias(name) for name, total in totals.items()]
+    result = materialize(transform(rows.observe(observation, *named)))
+    try:
+        found = observation.get
+    except Py4JJavaError:
+        # Adaptive execution drops a stage that gave no rows from the plan, and its totals too.
+        found = rows.agg(*named).first()
+    return result, {name: found[name] or 0 for name in totals}
+
+
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, failing if `path` exists, and return it as stored."""
     rows.write.partitionBy(*partition_by).parquet(path)

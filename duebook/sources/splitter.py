@@ -16,19 +16,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.variants import allow_repeated_members, parse_strict, read_as
+from duebook.functions.variants import JSON_STRING, read_as
 from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
 from duebook.sources import byte_ranges
-from duebook.sources.envelopes import BAD_DATA, BAD_JSON, OK
+from duebook.sources.envelopes import BAD_DATA, BAD_JSON, OK, with_parsed
 from duebook.sources.landing import FILE_COLUMNS, Listing
 from duebook.sources.scratch import materialize
 
 RANGE_BYTES = 4 << 20
 RECORD_LIMIT_BYTES = 128 << 20
-RECORD_TOO_LARGE = "record_too_large"
 
-_TASK_BYTES = 128 << 20
 _STRETCH = ("file_id", "start", "section")
 
 
@@ -36,35 +34,32 @@ def split_files(
     listing: Listing,
     range_bytes: int = RANGE_BYTES,
     record_limit: int = RECORD_LIMIT_BYTES,
-    as_text: bool = False,
+    with_text: bool = False,
 ) -> DataFrame:
     """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
 
-    With `as_text`, a record is the file's own text instead, so no number loses digits. A file
-    without records, broken or not, has one row whose position and record are null. Files may be of
-    any size; a single record beyond `record_limit`, the most that Spark can parse, gives its file
-    the status 'record_too_large'.
+    `with_text` adds the record's own `text`. A file without records, broken or not, has one row
+    whose position and record are null. Files and the members beside `data` may be of any size.
+    A single record that no task can hold, beyond `record_limit`, fails the job and names its file.
     """
-    allow_repeated_members(listing.spark)
-    files = listing.frame()
-    total_bytes = sum(file.size for file in listing.files)
-    tasks = max(listing.spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-
+    files = listing.files
     starts = files.selectExpr("file_id", "path", "0L start", "false in_string", "0L depth")
-    if any(file.size > range_bytes for file in listing.files):
-        starts = starts.unionByName(_later_starts(files, range_bytes, tasks))
+    if listing.largest > range_bytes:
+        starts = starts.unionByName(_later_starts(files, range_bytes, listing.tasks))
     cut = partial(byte_ranges.cut_pieces, range_bytes=range_bytes, piece_limit=record_limit)
-    pieces = _classified(starts.repartition(tasks).mapInArrow(cut, byte_ranges.PIECE_SCHEMA))
-    record = F.col("text" if as_text else "value")
-    pieces = materialize(pieces.withColumn("record", record).drop("text", "value"))
+    pieces = starts.repartition(listing.tasks).mapInArrow(cut, byte_ranges.PIECE_SCHEMA)
+    pieces = materialize(_classified(pieces) if with_text else _classified(pieces).drop("text"))
 
     stretches = materialize(_stretches(pieces).join(files, "file_id"))
     holds_records = (F.col("status") == OK) & F.col("is_data")
-    ranges = len(listing.files) + total_bytes // range_bytes
+    ranges = listing.count + listing.total_bytes // range_bytes
+    too_large = F.raise_error(F.format_string("record %d of %s is too large", "record_pos", "path"))
     records = (
         pieces.where(F.col("kind") == "value")
         .join(broadcast_if_few(stretches.where(holds_records), at_most=ranges), list(_STRETCH))
-        .select(*FILE_COLUMNS, "status", F.expr("seq + shift AS record_pos"), "record")
+        .withColumn("record_pos", F.col("seq") + F.col("shift"))
+        .withColumn("record", F.when(F.col("outline"), too_large).otherwise(F.col("value")))
+        .select(*FILE_COLUMNS, "status", "record_pos", "record", *["text"] * with_text)
     )
     without_records = (
         stretches.groupBy(*FILE_COLUMNS, "status")
@@ -102,28 +97,26 @@ def _later_starts(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
 def _classified(pieces: DataFrame) -> DataFrame:
     """Parse each piece, giving its `kind`, a value's `value`, and a frame's member `data` as text.
 
-    A frame is completed to a document by putting `[]` for the containers on its two sides.
+    A frame is completed to a document by putting `[]` for the containers on its two sides, and a
+    member by putting it in braces.
     """
     lead, trail, text, value = map(F.col, ("lead", "trail", "text", "value"))
-    is_frame = lead.isin("", "]", "}")
-    completed = F.concat(
-        F.when(lead == "", "").otherwise('{"":[]'), text, F.when(trail == "", "").otherwise("[]}")
-    )
+    is_frame, is_member = lead.isin("", "]", "}"), text.rlike(rf"^{JSON_STRING}\s*+:")
+    is_member = text.startswith('"') & is_member
+    before = F.when(lead == "", "").when(is_frame, '{"":[]').when(is_member, "{").otherwise("")
+    after = F.when(trail == "", "").when(is_frame, "[]}").when(is_member, "}").otherwise("")
     frame = F.when(is_frame, read_as(value, "struct<data: variant>"))
     kind = (
-        F.when(text.isNull(), "too_large")
-        .when(frame.isNotNull(), "frame")
+        F.when(frame.isNotNull(), "frame")
         .when(is_frame | (trail == ""), "broken")
-        .when(value.isNotNull(), "value")
+        .when(value.isNotNull(), F.when(is_member, "member").otherwise("value"))
         .when((text == "") & (lead != ",") & (trail != ","), "nothing")
-        .when(text == "", "broken")
-        .when(parse_strict(F.concat(F.lit("{"), text, F.lit("}"))).isNotNull(), "member")
         .otherwise("broken")
     )
-    return (
-        pieces.withColumn("text", F.btrim(text.cast("string"), F.lit(" \t\r\n")))
-        .withColumn("value", parse_strict(F.when(is_frame, completed).otherwise(text)))
-        .withColumns({"kind": kind, "data": F.to_json(frame["data"])})
+    trimmed = pieces.withColumn("text", F.btrim(text.cast("string"), F.lit(" \t\r\n")))
+    outline = F.col("outline") | F.col("skimmed")
+    return with_parsed(trimmed, F.concat(before, text, after)).withColumns(
+        {"kind": kind, "data": F.to_json(frame["data"]), "outline": outline}
     )
 
 
@@ -139,7 +132,6 @@ def _stretches(pieces: DataFrame) -> DataFrame:
         F.min(F.when(kind == "value", F.col("seq"))).alias("first_value"),
         F.max("data").alias("data"),
         F.bool_or(kind == "broken").alias("broken"),
-        F.bool_or(kind == "too_large").alias("too_large"),
         F.bool_or((kind == "value") | (lead == "[") | (trail == "]")).alias("as_array"),
         F.bool_or((kind == "member") | (lead == "{") | (trail == "}")).alias("as_object"),
     )
@@ -150,7 +142,6 @@ def _stretches(pieces: DataFrame) -> DataFrame:
     names_data = F.when(F.isnotnull("data"), F.col("section_no"))
     status = (
         F.when(F.bool_or("broken").over(file), BAD_JSON)
-        .when(F.bool_or("too_large").over(file), RECORD_TOO_LARGE)
         .when(~F.col("data").isin("[]", "null"), BAD_DATA)
         .when(F.bool_or(F.col("is_data") & F.col("as_object")).over(file), BAD_DATA)
         .otherwise(OK)

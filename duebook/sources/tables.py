@@ -51,6 +51,7 @@ SCHEMAS = {
         request_id bigint, kind string, company_id bigint, bill_id bigint, installment_id bigint,
         document_number string, customer_id bigint, date_from date, date_to date""",
 }
+SCHEMAS["manual_installment_feed"] = SCHEMAS["installment_feed"]
 
 
 class Run(NamedTuple):

@@ -1,16 +1,17 @@
-"""Watching feed files arrive."""
+"""Watching feed files arrive. The result tables are the only state, so none grows in memory."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import more_than_hours_apart, utc_hour
 from duebook.functions.money import or_zero
+from duebook.operators.union import union_all
+from duebook.plans.intake.checks import check_files
 from duebook.schema import DELIVERY_KEY, FEEDS
 from duebook.sinks.published import KeyedTable
-from duebook.sources.envelopes import OK, count_records
+from duebook.sources.envelopes import OK
+from duebook.sources.scratch import materialize
 from duebook.streaming.inbox import each_batch, replay_tables
 
 
@@ -20,64 +21,71 @@ def intake_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/intake", ["feed", "hour_start"], schema)
 
 
-def readiness_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = """run_no bigint, delivery_id bigint, first_at timestamp, ready_at timestamp,
-        missing_feeds string, extra_files bigint, status string"""
-    return KeyedTable(spark, f"{folder}/readiness", DELIVERY_KEY, schema)
-
-
 def monitor_intake(files: DataFrame, folder: str) -> DataStreamWriter:
     """Keep `intake_table` current: files, broken files, records and bytes per feed and hour."""
-    hourly = (
-        count_records(files.withColumn("bytes", F.octet_length("body")))
-        .groupBy("feed", utc_hour("received_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("file_count"),
-            F.count_if(F.col("status") != OK).alias("broken_count"),
-            or_zero(F.sum("record_count")).alias("record_count"),
-            F.sum("bytes").alias("byte_count"),
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        hour = ["feed", utc_hour("received_at").alias("hour_start")]
+        sizes = batch.select(*hour, F.octet_length("body").cast("bigint").alias("byte_count"))
+        counts = check_files(batch).select(
+            *hour,
+            F.lit(1).alias("file_count"),
+            (F.col("status") != OK).cast("int").alias("broken_count"),
+            or_zero("record_count").alias("record_count"),
         )
-    )
-    return _upserting(hourly, folder, intake_table)
+        names = ("file_count", "broken_count", "record_count", "byte_count")
+        totals = [F.sum(name).alias(name) for name in names]
+        table = intake_table(batch.sparkSession, folder)
+        _fold_into(table, union_all([sizes, counts]), ["feed", "hour_start"], totals, batch_id)
+
+    return each_batch(files, folder, add_batch)
+
 
+def _arrivals_table(spark: SparkSession, folder: str) -> KeyedTable:
+    firsts = "".join(f"{feed} timestamp, " for feed in FEEDS)
+    schema = f"run_no bigint, delivery_id bigint, {firsts} files bigint"
+    return KeyedTable(spark, f"{folder}/arrivals", DELIVERY_KEY, schema)
 
-def track_deliveries(files: DataFrame, folder: str, slow_hours: int = 12) -> DataStreamWriter:
-    """Keep `readiness_table` current: which feeds each delivery still lacks, or when it had all."""
-    arrivals = (F.min(F.when(F.col("feed") == f, F.col("received_at"))).alias(f) for f in FEEDS)
+
+def track_deliveries(files: DataFrame, folder: str) -> DataStreamWriter:
+    """Keep `read_readiness` current, by noting when each delivery's feeds first arrived."""
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        totals = [*(F.min(feed).alias(feed) for feed in FEEDS), F.sum("files").alias("files")]
+        table = _arrivals_table(batch.sparkSession, folder)
+        _fold_into(table, batch, list(DELIVERY_KEY), totals, batch_id)
+
+    times = (F.when(F.col("feed") == feed, F.col("received_at")).alias(feed) for feed in FEEDS)
+    known = files.where(F.col("feed").isin(*FEEDS))
+    arrivals = known.select(*DELIVERY_KEY, *times, F.lit(1).alias("files"))
+    return each_batch(arrivals, folder, add_batch)
+
+
+def read_readiness(spark: SparkSession, folder: str, slow_hours: int = 12) -> DataFrame:
+    """Which feeds each delivery still lacks, or when it had all."""
     missing = F.array_compact(F.array(*(F.when(F.isnull(feed), feed) for feed in sorted(FEEDS))))
     status = (
         F.when(F.isnull("ready_at"), "incomplete")
         .when(more_than_hours_apart("first_at", "ready_at", slow_hours), "slow")
         .otherwise("ready")
     )
-    deliveries = (
-        files.where(F.col("feed").isin(*FEEDS))
-        .groupBy(*DELIVERY_KEY)
-        .agg(*arrivals, F.count("*").alias("files"))
-        .select(
-            *DELIVERY_KEY,
-            F.least(*FEEDS).alias("first_at"),
-            F.when(F.size(missing) == 0, F.greatest(*FEEDS)).alias("ready_at"),
-            F.array_join(missing, ",").alias("missing_feeds"),
-            (F.col("files") - len(FEEDS) + F.size(missing)).alias("extra_files"),
-        )
-        .withColumn("status", status)
+    deliveries = _arrivals_table(spark, folder).read().select(
+        *DELIVERY_KEY,
+        F.least(*FEEDS).alias("first_at"),
+        F.when(F.size(missing) == 0, F.greatest(*FEEDS)).alias("ready_at"),
+        F.array_join(missing, ",").alias("missing_feeds"),
+        (F.col("files") - len(FEEDS) + F.size(missing)).alias("extra_files"),
     )
-    return _upserting(deliveries, folder, readiness_table)
-
+    return deliveries.withColumn("status", status)
 
-def _upserting(
-    updates: DataFrame, folder: str, table: Callable[[SparkSession, str], KeyedTable]
-) -> DataStreamWriter:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target = table(batch.sparkSession, folder)
-        if target.has_batch(batch_id):
-            # Spark saves the aggregation's state only while the batch is being computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            target.write(batch, batch_id)
 
-    return each_batch(updates, folder, upsert)
+def _fold_into(
+    table: KeyedTable, rows: DataFrame, key: list[str], totals: list[Column], batch_id: int
+) -> None:
+    """Merge rows into the table's `totals`, which must take their own results as input."""
+    new = materialize(rows.groupBy(*key).agg(*totals))
+    held = table.read_for(new.select(*key)).join(new, key, "left_semi")
+    table.write(union_all([new, held]).groupBy(*key).agg(*totals), batch_id)
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +96,4 @@ def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's readiness, after streaming all archived files."""
     folder = replay_tables(spark, data_dir, track_deliveries, "feed_files")
-    return readiness_table(spark, folder).read()
+    return read_readiness(spark, folder)

@@ -1,17 +1,22 @@
 """Reading folders of arriving Parquet files as streams, and replaying whole tables through them."""
 
 from collections.abc import Callable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.sources.filesystem import Location
-from duebook.sources.scratch import work_folder
+from duebook.sources.scratch import short_lived_folders, work_folder
 from duebook.sources.tables import SCHEMAS, read_spread
 
 Job = Callable[..., DataStreamWriter]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
 
 def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int = 10_000) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream of the named table."""
@@ -22,21 +27,34 @@ def read_inbox(spark: SparkSession, folder: str, table: str, max_files: int = 10
 def each_batch(
     stream: DataFrame, folder: str, step: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands new and changed rows to `step` and saves its progress in `folder`."""
-    writer = stream.writeStream.outputMode("update").foreachBatch(step)
+    """A writer that hands new rows to `step` and saves its progress in `folder`."""
+
+    def tidy_step(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_folders():
+            step(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(tidy_step)
     return writer.option("checkpointLocation", f"{folder}/progress")
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Use RocksDB for stream state, unless a store has been chosen. The default is held in heap."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    rocksdb = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    spark.conf.set(setting, spark.conf.get(setting, rocksdb))
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a job with its state in RocksDB instead of the heap, unless a store has been chosen.
+
+    A query takes its own copy of the settings, so the session's are put back at once.
+    """
+    with _starting:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Start from the saved progress, process all that has arrived, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()
 
 
 def replay(tables: Mapping[str, DataFrame], job: Job, folder: str, waves: int = 3) -> None:
@@ -57,7 +75,7 @@ def replay(tables: Mapping[str, DataFrame], job: Job, folder: str, waves: int =
             waiting = root / f"waiting/{name}/wave={wave}"
             if waiting.exists():
                 waiting.move_to(root / f"inbox/{name}/wave-{wave}")
-        catch_up(writer)
+        catch_up(spark, writer)
 
 
 def replay_tables(spark: SparkSession, data_dir: str, job: Job, *names: str) -> str:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.digests import with_digests
-from duebook.operators.conform import spark_schema
 from duebook.operators.joins import attach
 from duebook.operators.latest import keep_last
 from duebook.plans.load.combine import build_ledger
 from duebook.plans.load.rows import flatten_feeds
 from duebook.plans.load.staging import from_staged, to_staged
-from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY, RUN_KEY
-from duebook.sinks.published import AppendTable, KeyedTable
+from duebook.schema import BUSINESS_COLUMNS, RUN_KEY
+from duebook.sinks.ledger import RowKeyTable
+from duebook.sinks.published import AppendTable
 from duebook.sources.tables import FEED_TABLE_NAMES, Feeds
 from duebook.streaming.inbox import each_batch, replay_tables
 
@@ -44,9 +44,8 @@ def read_streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger(spark, folder).read().drop("record_id", "entry_pos")
 
 
-def _ledger(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = spark_schema(_COLUMNS)
-    return KeyedTable(spark, f"{folder}/ledger", ["row_key"], schema, cluster_by=INSTALLMENT_KEY)
+def _ledger(spark: SparkSession, folder: str) -> RowKeyTable:
+    return RowKeyTable(spark, f"{folder}/ledger", _COLUMNS)
 
 
 def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
@@ -63,7 +62,7 @@ def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
     ledger = _ledger(spark, folder)
     held = ledger.read_for(rows.row_keys()).select("row_key", F.struct(*_RANK).alias("held"))
     winners = (
-        keep_last(rebuilt, ["row_key"], _RANK)
+        ledger.aligned(keep_last(rebuilt, ["row_key"], _RANK))
         .join(held, "row_key", "left")
         .where(F.isnull("held") | (F.struct(*_RANK) >= F.col("held")))
     )

@@ -12,7 +12,7 @@ from duebook.operators.union import union_all
 from duebook.plans.latest import receipt_fields
 from duebook.schema import CASH, CASH_TOTAL, INSTALLMENT_KEY, RUN_KEY
 from duebook.sinks.published import KeyedTable
-from duebook.streaming.inbox import each_batch, keep_state_on_disk, replay_tables
+from duebook.streaming.inbox import each_batch, replay_tables
 
 _KEY_SCHEMA = "company_id bigint, bill_id bigint, installment_id bigint"
 _RECEIPT_SCHEMA = (
@@ -28,8 +28,8 @@ def emit_new_receipts(payments: DataFrame, folder: str) -> DataStreamWriter:
 
     Receipts have no id. One is known by its installment, date, account and amount, and by its
     `occurrence` among the equal receipts of its record, so two equal payments both survive.
+    The receipts seen are stream state, so begin the job with `inbox.start`.
     """
-    keep_state_on_disk(payments.sparkSession)
     receipts = receipt_fields("payment_date", "account_number", "net_amount")
     return (
         payments.where(all_present(INSTALLMENT_KEY))
@@ -77,7 +77,7 @@ def read_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def _matches(spark: SparkSession, folder: str) -> KeyedTable:
     schema = f"record_id bigint, received {CASH_TOTAL}, {_PARTNER_SCHEMA}"
-    return KeyedTable(spark, f"{folder}/matches", ["record_id"], schema)
+    return KeyedTable(spark, f"{folder}/matches", ["record_id"], schema, cluster_by=RUN_KEY)
 
 
 def _match(batch: DataFrame, batch_id: int, folder: str) -> None:

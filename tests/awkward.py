@@ -243,6 +243,7 @@ def write_awkward_tables(folder: Path, like: Path, seed: int) -> str:
         "feed_files": make.files(feeds),
         "stored_ledger": list(stored.values()),
         "lookup_requests": requests + requests[:30],
+        "manual_installment_feed": make.feed(schema("installment_feed"), 400),
     }
     for table, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, schema(table)), folder / f"{table}.parquet")

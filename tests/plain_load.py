@@ -111,7 +111,8 @@ def _category(row: dict) -> tuple:
     return _installment(row), -1 if row["cost_center_id"] is None else row["cost_center_id"], code
 
 
-def _batch(files: list[dict]) -> dict[str, dict]:
+def _batch(files: list[dict]) -> dict[str, tuple[dict, dict]]:
+    """A delivery's rows by key, each with the places of the records that it came from."""
     payments = {_category(row): row for row in staged_rows(files, "payments")}
     statements = {_installment(row): row for row in staged_rows(files, "statements")}
     batch = {}
@@ -136,7 +137,13 @@ def _batch(files: list[dict]) -> dict[str, dict]:
                 row[name] = ext[name]
         row = _pick(row, *BUSINESS_COLUMNS)
         row["row_hash"] = _digest(row, BUSINESS_COLUMNS, ("company_id", "settled_date"))
-        batch[_digest(row, CATEGORY_KEY, INSTALLMENT_KEY)] = row
+        sources = {
+            f"{side}_{name}": source.get(name)
+            for side, source in (("base", base), ("pay", pay), ("ext", ext))
+            for name in ("file_id", "record_pos", "entry_pos")
+            if (side, name) != ("pay", "entry_pos")
+        }
+        batch[_digest(row, CATEGORY_KEY, INSTALLMENT_KEY)] = row, sources
     return batch
 
 
@@ -145,8 +152,21 @@ def load_ledger(files: list[dict]) -> list[dict]:
     ledger = {}
     for _, outcome, own in deliveries(files):
         moment = max(file["received_at"] for file in own)
-        for key, row in _batch(own).items() if outcome == "accepted" else []:
+        for key, (row, _) in _batch(own).items() if outcome == "accepted" else []:
             held = ledger.get(key, {"row_key": key, "row_hash": None, "inserted_at": moment})
             if held["row_hash"] != row["row_hash"]:
                 ledger[key] = held | row | {"updated_at": moment}
     return list(ledger.values())
+
+
+def lineage(files: list[dict]) -> list[dict]:
+    """Where each row of `load_ledger` came from."""
+    traced = {}
+    for (run_no, delivery_id), outcome, own in deliveries(files):
+        for key, (row, sources) in _batch(own).items() if outcome == "accepted" else []:
+            held = traced.setdefault(key, {"row_key": key, "row_hash": None, "write_count": 0})
+            if held["row_hash"] != row["row_hash"]:
+                held |= sources | {"run_no": run_no, "delivery_id": delivery_id}
+                held |= {"row_hash": row["row_hash"], "write_count": held["write_count"] + 1}
+            held |= {"seen_run_no": run_no, "seen_delivery_id": delivery_id}
+    return list(traced.values())

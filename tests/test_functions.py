@@ -75,6 +75,6 @@ def test_group_elements_keeps_input_order(spark):
 
 
 def test_strict_parsing_takes_one_whole_value(spark):
-    texts = [" [1] ", "null", "", "1 2", "1, 2", "{}]", "{}, 0]", "[1", None]
+    texts = [" [1] ", "null", "", "1 2", "1, 2", "{}]", "{}, 0]", "[1", "{1: 2}", "01", "1.", None]
     parsed = apply(spark, lambda x: F.to_json(parse_strict(x)), "string", texts)
-    assert parsed == ["[1]", "null", *[None] * 7]
+    assert parsed == ['["1"]', "null", *[None] * 10]

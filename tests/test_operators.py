@@ -129,7 +129,7 @@ def test_near_pairs_are_exactly_the_true_pairs(spark, max_distance):
 
 def test_new_ids_are_unique_higher_and_independent_of_partitioning(spark):
     rows = spark.range(60_000).selectExpr("string(id) row_key", "IF(id < 50, id, NULL) ledger_id")
-    ids, again = (dict(assign_ids(rows.repartition(n), above=49).collect()) for n in (2, 11))
+    ids, again = (dict(assign_ids(rows.repartition(n), 49, 8).collect()) for n in (2, 11))
     assert ids == again and len(set(ids.values())) == len(ids)
     assert all(value == int(key) if int(key) < 50 else value > 49 for key, value in ids.items())
 

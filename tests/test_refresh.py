@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.definitions import sql_definition
+from duebook.operators.upsert import assign_ids, changed_rows
 from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.database import database_ledger_upsert, upsert_runs
 from duebook.plans.load.history import LedgerHistory
@@ -16,7 +17,7 @@ from duebook.sinks.database import Database
 from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
 from duebook.sources.tables import read_feeds, read_ledger, read_runs
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, executed_plan, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +84,8 @@ def test_a_run_stopped_before_its_commit_can_restart(spark, feeds, runs, tmp_pat
     expected = rows_of(apply_run(spark, feeds, runs[1], undisturbed).read())
     assert_same_rows(apply_run(spark, feeds, runs[1], stopped).read(), expected)
     again = runs[1]._replace(started_at=runs[1].started_at + timedelta(hours=1))
-    assert apply_run(spark, feeds, again, stopped).last_write().isEmpty()
+    version = LedgerTable(spark, stopped).version
+    assert apply_run(spark, feeds, again, stopped).version == version
 
 
 def test_a_database_run_is_one_transaction(spark, feeds, runs):
@@ -103,6 +105,36 @@ def test_a_database_run_is_one_transaction(spark, feeds, runs):
     assert database.number("SELECT COUNT(*) FROM ledger_changes") == 0
 
 
+def test_database_rows_are_indexed_and_updated_in_place(spark, feeds, runs):
+    database = Database.embedded(spark)
+    upsert_runs(DatabaseLedger(database), feeds, runs[:1])
+    with database.transaction() as execute:
+        execute("DROP INDEX ledger_due_date")
+        execute("CREATE TABLE remarks (ledger_id bigint REFERENCES ledger ON DELETE RESTRICT)")
+        execute("INSERT INTO remarks SELECT ledger_id FROM ledger")
+
+    upsert_runs(DatabaseLedger(database), feeds, runs[1:2])
+    assert database.number("SELECT COUNT(*) FROM ledger WHERE updated_at > inserted_at") > 0
+    indexed = ("company_id", "document_number", "customer_id", "due_date", "settled_date")
+    assert database.index_names("ledger") >= {f"ledger_{name}" for name in indexed}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_upsert_never_shuffles_the_held_rows(spark, feeds, runs, tmp_path, monkeypatch):
+    for run in runs[:2]:
+        ledger = apply_run(spark, feeds, run, str(tmp_path))
+    monkeypatch.setattr("duebook.sinks.published.NARROW_FROM_BYTES", 1 << 60)
+    batch = spark.range(9).selectExpr("string(id) row_key", "'' row_hash", "now() updated_at")
+    changes = changed_rows(ledger.read_for(batch), ledger.aligned(batch))
+    plan = executed_plan(assign_ids(changes, 0, ledger.bucket_count).groupBy("row_key").count())
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert "Exchange" not in executed_plan(ledger.read())
+
+    highest = ledger.read().agg(F.max("ledger_id")).first()[0]
+    monkeypatch.setattr(LedgerTable, "_read_parts", None)
+    assert LedgerTable(spark, str(tmp_path)).highest_id() == highest
+
+
 def test_history_ignores_repeats_and_reads_the_past(spark, awkward_dir, feeds, runs, tmp_path):
     def hashes(frame) -> dict:
         return dict(frame.select("row_key", "row_hash").collect())

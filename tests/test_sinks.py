@@ -1,7 +1,9 @@
 """Published tables, the staging table, CSV and JDBC."""
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from duebook.sinks.database import Database, TableSpec, create_statements
 from duebook.sinks.published import ConcurrentWrite, KeyedTable
 from duebook.sinks.spreadsheet import read_csv, write_csv
 from duebook.sinks.staging import StagingTable
+from duebook.sources.filesystem import Location
 from duebook.sources.scratch import work_folder
 from tests.support import assert_same_rows, executed_plan, run_sql
 
@@ -55,17 +58,39 @@ def test_an_open_reader_keeps_its_version_and_a_stale_writer_fails(spark, tmp_pa
     assert not stale.unused_parts()
 
 
-@pytest.mark.parametrize(("limit", "row_count"), [(2, 2), (1, 100)])
+@pytest.mark.parametrize(("limit", "row_count"), [(3, 3), (2, 45)])
 @pytest.mark.usefixtures("as_if_large")
-def test_only_a_small_batch_narrows_the_table(spark, tmp_path, monkeypatch, limit, row_count):
+def test_a_batch_narrows_by_keys_or_by_range(spark, tmp_path, monkeypatch, limit, row_count):
     monkeypatch.setattr("duebook.operators.joins.MAX_BROADCAST_KEYS", limit)
     table = KeyedTable(spark, str(tmp_path), ["k"])
     table.write(pairs(spark, dict.fromkeys([None, *range(99)], "old")))
     table.write(pairs(spark, {7: "new", 8: "new"}))
-    rows = table.read_for(pairs(spark, {None: "", 7: ""}).select("k")).collect()
+    found = table.read_for(pairs(spark, {None: "", 7: "", 50: ""}).select("k"))
+    pushed = "PushedFilters: [Or(And(GreaterThanOrEqual(k,7),LessThanOrEqual(k,50)),IsNull(k))]"
+    assert pushed in executed_plan(found)
+    rows = found.collect()
     assert len(rows) == row_count and {(None, "old"), (7, "new")} <= set(rows)
 
 
+@pytest.mark.parametrize("pointer", ["9998", "", "123456"])
+def test_opening_lists_the_versions_only_if_the_pointer_is_lost(spark, tmp_path, pointer):
+    (tmp_path / "versions").mkdir()
+    for version in (1, 9998, 9999, 10_000):
+        (tmp_path / "versions" / f"{version:012}.json").write_text("{}")
+    (tmp_path / "versions" / "newest").write_text(pointer)
+    with patch.object(Location, "names", autospec=True, side_effect=Location.names) as listing:
+        assert KeyedTable(spark, str(tmp_path), ["k"]).version == 10_000
+    assert listing.called == (pointer != "9998")
+
+
+def test_only_one_of_many_racing_writers_creates_a_file(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as pool:
+        tries = [pool.submit(folder.create_text, f"file{n // 8}", str(n)) for n in range(80)]
+    winners = [n for n, attempt in enumerate(tries) if attempt.exception() is None]
+    assert [int((folder / f"file{n}").read_text()) for n in range(10)] == winners
+
+
 def test_a_micro_batch_is_written_once(spark, tmp_path):
     for value in ("first", "again"):
         table = KeyedTable(spark, str(tmp_path), ["k"])
@@ -106,6 +131,12 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert seen == [text or "" for text in texts]
 
 
+def test_more_than_a_thousand_files_stay_in_order(spark, tmp_path):
+    write_csv(spark.range(1100, numPartitions=1), f"{tmp_path}/out", rows_per_file=1)
+    files = sorted((tmp_path / "out").glob("*.csv"))
+    assert [int(file.read_text().split()[1]) for file in files] == [*range(1100)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_export_holds_the_whole_ledger_in_order(spark, data_dir):
     expected = f"""
@@ -156,7 +187,8 @@ def test_the_database_address_is_a_setting(spark, configure):
     configure({"spark.duebook.database.url": url, "spark.duebook.database.batchSize": "7"})
     database = Database.from_settings(spark)
     assert (database.url, database.batch_size) == (url, 7)
-    (create,) = create_statements(STAGING, url)
+    create, index = create_statements(STAGING, url).values()
+    assert index.endswith("ON staged_rows (run_id)")
     assert "category_id varchar(32)" in create and create.endswith("CHARSET=utf8mb4")
 
 

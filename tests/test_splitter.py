@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from duebook.sources.feed_files import read_archived_records, read_records
+from duebook.sources.feed_files import read_records, summarize_archive
 from duebook.sources.landing import list_feed_files, unpack_archive
 from duebook.sources.splitter import split_files
 from duebook.sources.tables import read_table
@@ -39,13 +39,14 @@ def documents(draw) -> str:
 def split(spark, folder, bodies: list[str | bytes], **options) -> list[tuple[str, list]]:
     for number, body in enumerate(bodies):
         (folder / f"{number:04}.json").write_bytes(body.encode() if isinstance(body, str) else body)
-    rows = split_files(list_feed_files(spark, {"payments": str(folder)}), as_text=True, **options)
+    listing = list_feed_files(spark, {"payments": str(folder)})
+    rows = split_files(listing, with_text=True, **options)
     files = {}
     for row in rows.orderBy("file_id", "record_pos").collect():
         _, records = files.setdefault(row.file_id, (row.status, []))
         if row.record_pos is not None:
             assert row.record_pos == len(records)
-            records.append(parse(row.record))
+            records.append(parse(row.text))
     return list(files.values())
 
 
@@ -66,10 +67,23 @@ def test_random_documents(spark, tmp_path_factory, bodies, range_bytes):
     assert found == [*map(open_body, bodies)]
 
 
-def test_oversized_records_and_invalid_bytes_fail_their_file_only(spark, tmp_path):
-    bodies = [json.dumps({"data": [1, "x" * 500]}), b'{"data": ["\xff"]}', '{"data": [1, 2]}']
-    found = split(spark, tmp_path, bodies, range_bytes=16, record_limit=100)
-    assert found == [("record_too_large", []), ("bad_json", []), ("ok", [1, 2])]
+def test_members_beside_the_data_may_be_of_any_size(spark, tmp_path):
+    large = ["x" * 500, [["x"] * 500], {"a": {"b": [1.5, None] * 500}, "c": "y" * 500}]
+    sound = [json.dumps({"before": value, "data": [1, 2], "after": value}) for value in large]
+    broken = [text[:-30] for text in sound] + [sound[1].replace('"x"]', '"x",]', 1)]
+    found = split(spark, tmp_path, sound + broken, range_bytes=64, record_limit=100)
+    assert found == [("ok", [1, 2])] * 3 + [("bad_json", [])] * 4
+
+
+def test_a_record_that_cannot_be_held_fails_the_job_and_names_its_file(spark, tmp_path):
+    body = json.dumps({"data": [1, "x" * 500]})
+    with pytest.raises(Exception, match=r"record 1 of .*0000\.json is too large"):
+        split(spark, tmp_path, [body], range_bytes=16, record_limit=100)
+
+
+def test_invalid_bytes_fail_their_file_only(spark, tmp_path):
+    found = split(spark, tmp_path, [b'{"data": ["\xff"]}', '{"data": [1, 2]}'], range_bytes=16)
+    assert found == [("bad_json", []), ("ok", [1, 2])]
 
 
 def test_all_ways_of_reading_agree(spark, data_dir, tmp_path):
@@ -78,8 +92,8 @@ def test_all_ways_of_reading_agree(spark, data_dir, tmp_path):
     whole, *others = (
         records.withColumn("record", F.to_json("record"))
         for records in (
-            read_archived_records(archive),
-            read_archived_records(archive, range_bytes=5000),
+            summarize_archive(archive, lambda rows: rows),
+            summarize_archive(archive, lambda rows: rows, range_bytes=5000),
             read_records(listing),
             read_records(listing, range_bytes=5000),
         )

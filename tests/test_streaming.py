@@ -15,7 +15,7 @@ from duebook.streaming.balances import (
     track_exposure,
     track_monthly_cash,
 )
-from duebook.streaming.files import readiness_table, track_deliveries
+from duebook.streaming.files import read_readiness, track_deliveries
 from duebook.streaming.inbox import catch_up, read_inbox
 from duebook.streaming.ledger import maintain_ledger, read_streamed_ledger
 from duebook.streaming.payments import (
@@ -37,11 +37,7 @@ JOBS = {
         [INSTALLMENTS, PAYMENTS, STATEMENTS],
         read_streamed_ledger,
     ),
-    "stream_delivery_readiness": (
-        track_deliveries,
-        ["feed_files"],
-        lambda spark, folder: readiness_table(spark, folder).read(),
-    ),
+    "stream_delivery_readiness": (track_deliveries, ["feed_files"], read_readiness),
 }
 
 
@@ -67,7 +63,7 @@ def test_failing_after_every_single_commit(spark, awkward_dir, tmp_path, monkeyp
     stream = Stream(spark, awkward_dir, tmp_path, job, tables)
     for table in tables:
         stream.send(table, "pmod(id, 2) = 0")
-    catch_up(stream.writer)
+    catch_up(spark, stream.writer)
 
     publish = PublishedTable.publish
 
@@ -80,8 +76,8 @@ def test_failing_after_every_single_commit(spark, awkward_dir, tmp_path, monkeyp
         stream.send(table, "pmod(id, 2) = 1")
     for _ in range(1 if job is track_deliveries else 2):
         with pytest.raises(StreamingQueryException, match="a made-up failure"):
-            catch_up(stream.writer)
-    catch_up(stream.writer)
+            catch_up(spark, stream.writer)
+    catch_up(spark, stream.writer)
     assert_same_rows(read(spark, str(tmp_path)), run_sql(sql_definition(name), awkward_dir))
 
 
@@ -98,20 +94,20 @@ def test_state_survives_a_batch_that_was_written_but_not_acknowledged(
     stream.send("feed_files", "id < 100")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(PublishedTable, "publish", publish_and_fail)
-        catch_up(stream.writer)
+        catch_up(spark, stream.writer)
     stream.send("feed_files", "id >= 100")
-    catch_up(stream.writer)
+    catch_up(spark, stream.writer)
     expected = run_sql(sql_definition("stream_delivery_readiness"), awkward_dir)
-    assert_same_rows(readiness_table(spark, str(tmp_path)).read(), expected)
+    assert_same_rows(read_readiness(spark, str(tmp_path)), expected)
 
 
 def test_payments_wait_in_suspense_for_their_installments(spark, awkward_dir, tmp_path):
     stream = Stream(spark, awkward_dir, tmp_path, match_payments, [PAYMENTS, INSTALLMENTS])
     stream.send(PAYMENTS)
-    catch_up(stream.writer)
+    catch_up(spark, stream.writer)
     assert {row.status for row in read_matches(spark, str(tmp_path)).collect()} == {"suspense"}
     stream.send(INSTALLMENTS)
-    catch_up(stream.writer)
+    catch_up(spark, stream.writer)
     expected = run_sql(sql_definition("stream_payment_match"), awkward_dir)
     assert_same_rows(read_matches(spark, str(tmp_path)), expected)
 
@@ -120,6 +116,6 @@ def test_resent_receipts_add_nothing(spark, awkward_dir, tmp_path):
     stream = Stream(spark, awkward_dir, tmp_path, emit_new_receipts, [PAYMENTS])
     for condition in ("run_no > 2", "true", "run_no = 1"):
         stream.send(PAYMENTS, condition)
-        catch_up(stream.writer)
+        catch_up(spark, stream.writer)
     expected = run_sql(sql_definition("stream_new_receipts"), awkward_dir)
     assert_same_rows(read_receipts(spark, str(tmp_path)), expected)

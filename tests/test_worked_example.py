@@ -132,9 +132,10 @@ def test_a_later_delivery_touches_only_what_changed(spark, tmp_path):
         assert (row["inserted_at"].day, row["updated_at"].day) == (2, 3)
     assert inserted["ledger_id"] > max(row["ledger_id"] for row in before.values())
 
+    version = LedgerTable(spark, path).version
     refresh_from_files(spark, *deliver(tmp_path, documents, day=3), path)
     assert read(spark, path) == after
-    assert LedgerTable(spark, path).last_write().isEmpty()
+    assert LedgerTable(spark, path).version == version
 
 
 def test_each_fault_fails_its_own_delivery_only(spark, tmp_path):
