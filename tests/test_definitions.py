@@ -17,6 +17,7 @@ from duebook.plans.audit.anomalies import (
     installment_gaps,
     receipt_outliers,
 )
+from duebook.plans.audit.bridge import settlement_bridge
 from duebook.plans.audit.changes import (
     ledger_column_changes,
     settlement_resets,
@@ -24,6 +25,7 @@ from duebook.plans.audit.changes import (
     upsert_actions,
 )
 from duebook.plans.audit.controls import fallback_usage, run_control_totals, unmatched_feed_rows
+from duebook.plans.audit.digest_limits import row_key_collisions, unnoticed_changes
 from duebook.plans.audit.profile import ledger_profile
 from duebook.plans.audit.reconciliation import payments_vs_statements, receipt_matching
 from duebook.plans.intake.checks import resent_feed_files
@@ -46,6 +48,7 @@ from duebook.plans.reports.customers import (
     customer_master,
     similar_customer_names,
 )
+from duebook.plans.reports.database_lookups import database_ledger_lookups
 from duebook.plans.reports.debtors import audit_sample, debtor_concentration, top_debtors
 from duebook.plans.reports.delinquency import roll_rates
 from duebook.plans.reports.lateness import late_streaks, payment_delay_stats
@@ -62,6 +65,7 @@ from tests.support import assert_same_rows, planned_as_if_large, run_sql, run_to
 
 QUERIES = [
     flat_ledger,
+    database_ledger_lookups,
     database_staging_append,
     resent_feed_files,
     base_rows,
@@ -79,6 +83,9 @@ QUERIES = [
     run_control_totals,
     unmatched_feed_rows,
     fallback_usage,
+    settlement_bridge,
+    row_key_collisions,
+    unnoticed_changes,
     allocation_audit,
     cent_exact_allocation,
     receipt_weight_audit,

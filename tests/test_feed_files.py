@@ -11,6 +11,7 @@ from duebook.plans.intake.ingest import (
     ingest_payment_files,
     ingest_statement_files,
 )
+from duebook.plans.intake.lineage import ledger_lineage
 from duebook.plans.intake.shapes import feed_shape_profile
 from duebook.plans.intake.split import envelope_split
 from duebook.streaming.files import stream_file_intake
@@ -27,6 +28,7 @@ def files(data_dir):
 def results(spark, data_dir):
     queries = [
         refresh_ledger_from_files,
+        ledger_lineage,
         stream_file_intake,
         ingest_installment_files,
         ingest_payment_files,
@@ -138,6 +140,10 @@ def test_all_deliveries_at_once_equal_one_at_a_time(results, files):
     assert min(ids) > 0 and len(set(ids)) == len(ids)
 
 
+def test_lineage(results, files):
+    assert_same_rows(results[ledger_lineage].result(), plain_load.lineage(files))
+
+
 def test_hourly_intake(results, files):
     hours = defaultdict(list)
     for file in files:
