@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.corpus import doc_id, read_documents, whole_row, whole_text
 from duebook.llm.minhash import MinHash
+from duebook.llm.tiles import deal_to_tiles
 from duebook.llm.workers import per_text
 from duebook.operators.components import link_to_lowest
 from duebook.operators.joins import attach, broadcast_if_few, narrow_to
@@ -136,9 +137,9 @@ def _link_to_leaders(
     shingles = per_text(docs.sparkSession, minhash.shingles, "array<long>").alias("shingles")
 
     sizes = members.groupBy("leader").agg(_blocks(F.col("n_shingles"), block).alias("blocks"))
-    own_blocks = F.when(F.col("doc_id") == F.col("leader"), _up_to(F.col("blocks"))).otherwise(
-        F.array(_spread_over(F.col("blocks")))
-    )
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    one_block = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
+    own_blocks = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(one_block)
     tiles = (
         attach(members, sizes, ["leader"])
         .join(texts.select("doc_id", "text_key", shingles), ["doc_id", "text_key"])
@@ -158,17 +159,10 @@ def _link_strays(members: DataFrame, minhash: MinHash, block: int) -> DataFrame:
     members = attach(members, with_strays, ["leader"], "left_semi")
     members = materialize(members.join(_hopeless(members, minhash), ["leader", "doc_id"], "anti"))
     sizes = members.groupBy("leader").agg(
-        _blocks(F.when(is_stray, size), block).alias("stray"),
-        _blocks(F.when(~is_stray, size), block).alias("settled"),
-    )
-    stray, settled = F.col("stray"), F.col("settled")
-    own = F.when(is_stray, _spread_over(stray)).otherwise(stray + _spread_over(settled))
-    partners = _up_to(F.when(is_stray, stray + settled).otherwise(stray))
-    tiles = (
-        attach(members, sizes.where(stray > 0), ["leader"], "inner")
-        .select(*members.columns, own.alias("own"), F.explode(partners).alias("partner"))
-        .withColumns({"left": F.least("own", "partner"), "right": F.greatest("own", "partner")})
+        _blocks(F.when(is_stray, size), block).alias("open_blocks"),
+        _blocks(F.when(~is_stray, size), block).alias("settled_blocks"),
     )
+    tiles = deal_to_tiles(attach(members, sizes, ["leader"]), ~is_stray, F.xxhash64("doc_id"))
     return _search(tiles, minhash)
 
 
@@ -189,14 +183,6 @@ def _blocks(size: Column, block: int) -> Column:
     return F.ceil(F.zeroifnull(F.sum(size + _MEMBER_OVERHEAD)) / block)
 
 
-def _spread_over(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
-
-
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
 def _search(tiles: DataFrame, minhash: MinHash) -> DataFrame:
     """Give members that turn out to be connected one `root`: the leader, if it is among them."""
 
