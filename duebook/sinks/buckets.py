@@ -23,12 +23,22 @@ def read_bucketed(
     spark: SparkSession, uri: str, key: str, count: int, schema: StructType
 ) -> DataFrame:
     """Read the folders that the pattern `uri` matches as one table, so that their buckets meet."""
+    with bucketed_table(spark, uri, key, count, schema.toNullable().toDDL()) as name:
+        return spark.table(name)
+
+
+@contextmanager
+def bucketed_table(
+    spark: SparkSession, uri: str, key: str, count: int, columns: str, sorted_by_key: bool = False
+) -> Iterator[str]:
+    """A table name for the folder, valid within a block. Frames read through it stay valid."""
     location = uri.replace("\\", "\\\\").replace("'", "\\'")
+    order = f"SORTED BY ({key})" if sorted_by_key else ""
     with _passing_name(spark) as name:
         spark.sql(f"""
-            CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet
-            CLUSTERED BY ({key}) INTO {count} BUCKETS LOCATION '{location}'""")
-        return spark.table(name)
+            CREATE TABLE {name} ({columns}) USING parquet
+            CLUSTERED BY ({key}) {order} INTO {count} BUCKETS LOCATION '{location}'""")
+        yield name
 
 
 @contextmanager
