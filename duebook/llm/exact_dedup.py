@@ -3,13 +3,14 @@
 Texts are equal when they are identical after each run of ASCII white space has become one space.
 """
 
-from hashlib import sha256
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import doc_id, read_documents, whole_row, whole_text
 from duebook.operators.joins import attach
+from duebook.sinks.buckets import bucketed_table
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import materialize, work_folder
 
@@ -44,16 +45,13 @@ class DigestIndex:
             folder.create_text(_BUCKET_COUNT_FILE, str(buckets))
         self.buckets = int((folder / _BUCKET_COUNT_FILE).read_text())
         self._spark = spark
-        self._table = f"digest_index_{sha256(folder.uri.encode()).hexdigest()[:24]}"
-        location = folder.uri.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"""
-            CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS
-            LOCATION '{location}'""")
+        layout = folder.uri, "digest", self.buckets, "digest binary, keep_id bigint"
+        self._table = partial(bucketed_table, spark, *layout, sorted_by_key=True)
 
     def entries(self) -> DataFrame:
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        """The index as it stands now."""
+        with self._table() as name:
+            return self._spark.table(name)
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """The rows of `batch`, which has each `digest` once, that the index does not hold."""
@@ -100,7 +98,8 @@ class DigestIndex:
         return self._merge(groups.agg(F.count("*").alias("group_size")), "inner")
 
     def _append(self, entries: DataFrame) -> None:
-        self.unseen(entries).select("digest", "keep_id").write.insertInto(self._table)
+        with self._table() as name:
+            self.unseen(entries).select("digest", "keep_id").write.insertInto(name)
 
     def _merge(self, batch: DataFrame, how: str) -> DataFrame:
         dealt = batch.repartition(self.buckets, "digest")

@@ -85,10 +85,10 @@ class BradleyTerry:
         return float(self.strengths(np.array([text_features(text)]))[0])
 
 
-def pairs_from_labels(labels: np.ndarray, rounds: int = 2) -> np.ndarray:
-    """Match rows labelled 1 with rows labelled 0, so that each plays at least `rounds` times."""
+def pairs_from_labels(labels: np.ndarray, games: int = 2) -> np.ndarray:
+    """Match rows labelled 1 with rows labelled 0, so that each plays at least `games`."""
     sides = [np.flatnonzero(labels == label) for label in (1, 0)]
-    count = rounds * max(map(len, sides)) if all(map(len, sides)) else 0
+    count = games * max(map(len, sides)) if all(map(len, sides)) else 0
     random = np.random.default_rng(0)
     return np.stack([random.permutation(np.resize(side, count)) for side in sides], axis=1)
 
