@@ -1,15 +1,19 @@
 """Token counts by the whole-token shortcut: most pre-tokens are one token and need no merging."""
 
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.bpe.pretokens import stretches
 from duebook.llm.bpe.vocabulary import PieceMemo, Vocabulary, read_vocabulary, tokenizer_file
 from duebook.llm.corpus import doc_id, read_documents, whole_text
 from duebook.llm.workers import per_text
 
+_STRETCH = 1 << 16
+
 
 @cache
 def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
@@ -31,7 +35,7 @@ class TokenCounter:
     def __call__(self, text: str) -> int:
         splitter, parts = self._vocabulary.splitter, self._vocabulary.split_at_specials(text)
         count = len(parts) // 2
-        for plain in parts[::2]:
+        for plain in chain.from_iterable(stretches(part, _STRETCH) for part in parts[::2]):
             count += sum(map(self._counts.__getitem__, splitter.pieces(splitter.normalize(plain))))
         return count
 

@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
@@ -17,6 +18,7 @@ _FOLDING_STEPS = ["NFC", "Replace", "Lowercase"]
 
 # Below the combining marks, all text is in NFC and lower-cases alike in every Unicode version.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
+_SPACE_AFTER_WORD = re.compile(r"(?<=\S) ")
 
 
 class Splitter:
@@ -62,6 +64,15 @@ class Splitter:
         return (self._basic if in_basic_plane else self._full).findall(normalized)
 
 
+def stretches(text: str, length: int) -> Iterator[str]:
+    """Cut a text about every `length` characters, at places that change none of its pre-tokens."""
+    start = 0
+    while gap := _SPACE_AFTER_WORD.search(text, start + length):
+        yield text[start : gap.start()]
+        start = gap.start()
+    yield text[start:]
+
+
 def pop_unfinished(normalized: str, pieces: list[str]) -> str:
     """Remove and return the end of `pieces` that more text could still change."""
     if not pieces or not normalized.endswith(pieces[-1]):

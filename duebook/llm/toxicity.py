@@ -20,7 +20,7 @@ from duebook.llm.workers import per_text, share
 from duebook.sources.scratch import materialize
 
 _BAG = "bag array<int>, coverage double"
-_VERDICT = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
+_VOTE = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
 
 
 @dataclass(frozen=True)
@@ -54,17 +54,17 @@ class ToxicityScorer:
         examples = labelled.agg(F.min("found").alias("found"))
         fields = examples.select("doc_id", "label", "found.*").toArrow().to_pydict().values()
         model = NeighbourVote(map(Example, *fields), _idf(bags, len(terms)), self.neighbours)
-        shared, arrow_type = share(spark, model), to_arrow_type(DataType.fromDDL(_VERDICT))
+        shared, arrow_type = share(spark, model), to_arrow_type(DataType.fromDDL(_VOTE))
 
-        @F.arrow_udf(_VERDICT)
+        @F.arrow_udf(_VOTE)
         def vote(bag: pa.Array, coverage: pa.Array) -> pa.Array:
             return pa.array(map(shared.value, bag.to_pylist(), coverage.to_pylist()), arrow_type)
 
-        return bags.select("doc_id", vote("found.bag", "found.coverage").alias("verdict")).select(
+        return bags.select("doc_id", vote("found.bag", "found.coverage").alias("vote")).select(
             "doc_id",
-            "verdict.score",
-            (F.col("verdict.score") >= 0.5).cast("int").alias("predicted"),
-            "verdict.evidence",
+            "vote.score",
+            (F.col("vote.score") >= 0.5).cast("int").alias("predicted"),
+            "vote.evidence",
         )
 
     def _telling_terms(self, examples: DataFrame) -> list[bytes]:

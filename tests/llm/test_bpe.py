@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from duebook.llm.bpe.counts import TokenCounter, count_tokens, token_counts, whole_tokens
 from duebook.llm.bpe.encoding import decode, encode, round_trip, token_round_trip
+from duebook.llm.bpe.pretokens import stretches
 from duebook.llm.bpe.transducer import (
     DecoderTables,
     EncoderTables,
@@ -81,7 +82,8 @@ def test_counts_and_ids_equal_the_librarys_however_the_text_is_cut(name, text, s
     parts = [encoder.feed(text[at : at + step]) for at in range(0, len(text), step)]
     expected = library_ids(name, text)
     assert np.concatenate([*parts, encoder.feed("", True)]).tolist() == expected
-    assert built(TokenCounter, name)(text) == len(expected)
+    count = built(TokenCounter, name)
+    assert count(text) == sum(map(count, stretches(text, step))) == len(expected)
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
