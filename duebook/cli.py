@@ -26,7 +26,7 @@ from duebook.sources.tables import read_feeds, read_ledger, read_runs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_SIGNATURE = ["spark", "data_dir", "return"]
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 _DATABASE_HELP = "use the ledger in the database that spark.duebook.database.url names"
 
 
@@ -38,7 +38,7 @@ def find_queries() -> dict[str, Query]:
     for module in chain.from_iterable(walks):
         for name, value in vars(importlib.import_module(module.name)).items():
             own = inspect.isfunction(value) and value.__module__ == module.name
-            if own and name[0] != "_" and list(value.__annotations__) == _QUERY_SIGNATURE:
+            if own and name[0] != "_" and value.__annotations__ == _QUERY_SIGNATURE:
                 found[name] = value
     return found
 

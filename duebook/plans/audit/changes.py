@@ -122,6 +122,7 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
 
 
 def read_stored_and_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Feeds]:
+    """The stored ledger, and the feed records of the calendar's runs."""
     feeds = read_feeds(spark, data_dir).of_runs(read_runs(spark, data_dir))
     return read_spread(spark, data_dir, "stored_ledger"), feeds
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.rows import Origin, flatten_feeds
-from duebook.plans.load.staging import checked, from_staged, to_staged
+from duebook.plans.load.staging import checked, from_staged, to_staged, under_run_ids
 from duebook.schema import LEDGER_COLUMNS
 from duebook.sinks.ledger import LedgerTable
 from duebook.sinks.staging import StagingTable
-from duebook.sources.scratch import work_folder
+from duebook.sources.scratch import materialize, work_folder
 from duebook.sources.tables import Feeds, Run, read_feeds, read_ledger, read_runs, read_spread
 
 log = logging.getLogger(__name__)
