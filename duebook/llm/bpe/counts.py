@@ -13,6 +13,8 @@ from duebook.llm.corpus import doc_id, read_documents, whole_text
 from duebook.llm.workers import per_text
 
 _STRETCH = 1 << 16
+# About 70 MB per worker.
+_MEMO_ENTRIES = 690_000
 
 
 @cache
@@ -30,7 +32,8 @@ class TokenCounter:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._counts = PieceMemo(self._count_by_merging, dict.fromkeys(whole_tokens(vocabulary), 1))
+        proven = dict.fromkeys(whole_tokens(vocabulary), 1)
+        self._counts = PieceMemo(self._count_by_merging, proven, _MEMO_ENTRIES)
 
     def __call__(self, text: str) -> int:
         splitter, parts = self._vocabulary.splitter, self._vocabulary.split_at_specials(text)
@@ -40,7 +43,8 @@ class TokenCounter:
         return count
 
     def _count_by_merging(self, piece: str) -> int:
-        return len(self._vocabulary.merge(piece.encode()))
+        ids, _ = self._vocabulary.settle(piece.encode(), is_whole=True)
+        return len(ids)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path, limit: int = 1024) -> DataFrame:

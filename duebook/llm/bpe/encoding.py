@@ -23,7 +23,7 @@ from duebook.llm.workers import share, valid_text
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 _CHUNK = 1 << 14
-_OUTPUT_BATCH_ITEMS = 1 << 21
+_OUTPUT_BATCH_ITEMS = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_path: str | Path) -> DataFrame:

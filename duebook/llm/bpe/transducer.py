@@ -1,13 +1,11 @@
 """BPE as a pair of streaming transducers whose memory does not depend on the text's length.
 
 That a fixed merge list needs only a bounded lookahead is due to Berglund and van der Merwe,
-"Formalizing BPE Tokenization" (2023).
+"Formalizing BPE Tokenization" (2023). `Vocabulary` computes it.
 """
 
 import codecs
 from array import array
-from bisect import bisect_right
-from itertools import accumulate
 
 import numpy as np
 
@@ -16,21 +14,8 @@ from duebook.llm.bpe.vocabulary import PieceMemo, Vocabulary
 
 # This many leading characters settle what kind of run a longer pre-token is.
 _LEAD = 3
-
-
-def sufficient_lookahead(vocabulary: Vocabulary) -> int:
-    """How many bytes back from the end of a piece further input can change its tokens.
-
-    Apply the merges in order to the piece, with and without more input. Left of some frontier,
-    at first the end, both agree. A merge (a, b) moves the frontier only if `a` is just left of it
-    and `b` just right, and then by the length of `a`, which leaves `a` or `ab` just right of it.
-    `reach` holds how far back the frontier can be while a given token stands there.
-    """
-    reach = dict.fromkeys(vocabulary.contents, 0)
-    for left, right, merged in vocabulary.merges:
-        moved = reach[right] + len(vocabulary.contents[left])
-        reach[left] = reach[merged] = max(reach[left], moved)
-    return max(1, *reach.values())
+# About 60 MB per worker.
+_MEMO_ENTRIES = 340_000
 
 
 class EncoderTables:
@@ -38,20 +23,20 @@ class EncoderTables:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.lookahead = sufficient_lookahead(vocabulary)
         self.longest_special = max(map(len, vocabulary.specials), default=0)
-        self.packed_ids = PieceMemo(self._merge, {})
+        self.packed_ids = PieceMemo(self._merge, {}, _MEMO_ENTRIES)
 
     def _merge(self, piece: str) -> bytes:
-        return _pack(self.vocabulary.merge(piece.encode()))
+        ids, _ = self.vocabulary.settle(piece.encode(), is_whole=True)
+        return _pack(ids)
 
 
 class StreamEncoder:
     """Text in, ids out, each as soon as no further text can change it.
 
     Between calls it holds the possible start of a special token, a few characters of the last
-    pre-token and about twice the lookahead in bytes. Only normalisation can ask for more: it must
-    see an unbroken run of combining marks whole.
+    pre-token and at most twice the lookahead in bytes. Only normalisation can ask for more: it
+    must see an unbroken run of combining marks whole.
     """
 
     def __init__(self, tables: EncoderTables):
@@ -96,15 +81,8 @@ class StreamEncoder:
 
     def _slide(self, more: str, ends_piece: bool) -> bytes:
         """Extend the open pre-token, and emit its tokens that lie a lookahead behind its end."""
-        self._window += more.encode()
-        unsettled = 0 if ends_piece else self._tables.lookahead
-        if len(self._window) < 2 * unsettled:
-            return b""
-        tokens = self._vocabulary.merge(self._window, ends_piece)
-        ends = list(accumulate((len(self._vocabulary.contents[t]) for t in tokens), initial=0))
-        stable = bisect_right(ends, len(self._window) - unsettled) - 1
-        self._window = self._window[ends[stable] :]
-        return _pack(tokens[:stable])
+        ids, self._window = self._vocabulary.settle(self._window + more.encode(), ends_piece)
+        return _pack(ids)
 
 
 class DecoderTables:

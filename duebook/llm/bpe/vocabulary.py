@@ -5,8 +5,7 @@ import os
 import re
 from collections.abc import Callable, Mapping
 from functools import cache
-from heapq import heapify, heappop, heappush
-from itertools import permutations
+from itertools import pairwise, permutations, repeat
 from pathlib import Path
 
 from duebook.llm.bpe.pretokens import Splitter
@@ -47,6 +46,7 @@ class Vocabulary:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(self.merges)}
+        self._merged = [merged for _, _, merged in self.merges]
 
         self.contents = {token: special.encode() for special, token in self.specials.items()}
         for tokens in (self._inner_bytes, self._final_bytes):
@@ -55,36 +55,59 @@ class Vocabulary:
             if merged in self.contents or left not in self.contents or right not in self.contents:
                 raise ValueError("each token must come from one merge of earlier tokens")
             self.contents[merged] = self.contents[left] + self.contents[right]
+        self.lookahead = self._sufficient_lookahead()
 
     def split_at_specials(self, text: str) -> list[str]:
         """Plain stretches at the even places, and the special tokens between them at the odd."""
         return self._special.split(text)
 
     def merge(self, piece: bytes, ends_word: bool = True) -> list[int]:
-        """A pre-token's ids: the earliest merge that applies goes first, from the left."""
-        # A token sits at the place of its first byte; the places it swallowed hold None.
-        tokens: list[int | None] = [self._inner_bytes[byte] for byte in piece]
+        """A short pre-token's ids: the earliest merge that applies goes first, from the left."""
+        tokens = list(map(self._inner_bytes.__getitem__, piece))
         if ends_word and piece:
             tokens[-1] = self._final_bytes[piece[-1]]
+        rank_of, never = self._ranks.get, len(self.merges)
+        # A None after the last token spares testing for either end.
         tokens.append(None)
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
-        rank_of = self._ranks.get
-        ranks = map(rank_of, zip(tokens, tokens[1:]))
-        queue = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, at = heappop(queue)
-            left, right, merged = self.merges[rank]
-            if tokens[at] != left or tokens[after[at]] != right:
-                continue
-            tokens[at], tokens[after[at]] = merged, None
-            end = after[at] = after[after[at]]
-            before[end] = at
-            if (rank := rank_of((tokens[before[at]], merged))) is not None:
-                heappush(queue, (rank, before[at]))
-            if (rank := rank_of((merged, tokens[end]))) is not None:
-                heappush(queue, (rank, at))
-        return [token for token in tokens if token is not None]
+        ranks = list(map(rank_of, pairwise(tokens), repeat(never))) or [never]
+        while (rank := min(ranks)) < never:
+            at = ranks.index(rank)
+            del tokens[at], ranks[at]
+            merged = tokens[at] = self._merged[rank]
+            ranks[at - 1] = rank_of((tokens[at - 1], merged), never)
+            ranks[at] = rank_of((merged, tokens[at + 1]), never)
+        return tokens[:-1]
+
+    def settle(self, piece: bytes, is_whole: bool) -> tuple[list[int], bytes]:
+        """The ids that no continuation of `piece` can change, and the bytes after them.
+
+        A window of twice the lookahead slides over the piece. Tokens that end in its first half
+        are final, and the rest is merged anew with what follows.
+        """
+        ids, start, width = [], 0, 2 * self.lookahead
+        while len(piece) - start > width:
+            middle = start + self.lookahead
+            for token in self.merge(piece[start : start + width], ends_word=False):
+                if start + len(self.contents[token]) > middle:
+                    break
+                ids.append(token)
+                start += len(self.contents[token])
+        return (ids + self.merge(piece[start:]), b"") if is_whole else (ids, piece[start:])
+
+    def _sufficient_lookahead(self) -> int:
+        """How many bytes back from the end of a piece further input can change its tokens.
+
+        Apply the merges in order to the piece, with and without more input. Left of some frontier,
+        at first the end, both agree. A merge (a, b) moves the frontier only if `a` is just left of
+        it and `b` just right, and then by the length of `a`, which leaves `a` or `ab` just right
+        of it. `reach` holds how far back the frontier can be while a given token stands there.
+
+        The result is also at least the longest token, so that every window settles one.
+        """
+        reach = dict.fromkeys(self.contents, 0)
+        for left, right, merged in self.merges:
+            reach[left] = reach[merged] = max(reach[left], reach[right] + len(self.contents[left]))
+        return max(*reach.values(), *map(len, self.contents.values()))
 
 
 @cache
@@ -98,19 +121,21 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 class PieceMemo(dict):
-    """Results per pre-token, computed on first use. When full it starts again from `known`."""
+    """Results per pre-token: the `known` ones, and others computed on first use.
+
+    When full it forgets its newest quarter. Frequent pre-tokens come early, and so stay.
+    """
 
-    CAPACITY = 600_000
     LONGEST_PIECE = 40
 
-    def __init__(self, compute: Callable[[str], object], known: Mapping[str, object]):
+    def __init__(self, compute: Callable[[str], object], known: Mapping, capacity: int):
         super().__init__(known)
-        self._compute, self._known = compute, known
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, piece: str) -> object:
-        if len(self) >= self.CAPACITY:
-            self.clear()
-            self.update(self._known)
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 4):
+                self.popitem()
         result = self._compute(piece)
         if len(piece) <= self.LONGEST_PIECE:
             self[piece] = result

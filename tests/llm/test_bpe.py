@@ -13,13 +13,7 @@ from tokenizers import Tokenizer
 from duebook.llm.bpe.counts import TokenCounter, count_tokens, token_counts, whole_tokens
 from duebook.llm.bpe.encoding import decode, encode, round_trip, token_round_trip
 from duebook.llm.bpe.pretokens import stretches
-from duebook.llm.bpe.transducer import (
-    DecoderTables,
-    EncoderTables,
-    StreamDecoder,
-    StreamEncoder,
-    sufficient_lookahead,
-)
+from duebook.llm.bpe.transducer import DecoderTables, EncoderTables, StreamDecoder, StreamEncoder
 from duebook.llm.bpe.vocabulary import PieceMemo, Vocabulary, read_vocabulary, tokenizer_file
 from tests.llm.samples import documents, prose, table
 from tests.support import assert_same_rows, rows_of
@@ -65,7 +59,8 @@ def library_ids(name: str, text: str | None) -> list[int]:
 def without_merges() -> dict:
     description = json.loads(tokenizer_file(BYTES).read_text(encoding="utf-8"))
     single_bytes = {s: n for s, n in description["model"]["vocab"].items() if n < 256}
-    return description | {"added_tokens": [], "model": description["model"] | {"vocab": single_bytes}}
+    description["model"]["vocab"] = single_bytes
+    return description | {"added_tokens": []}
 
 
 def small_vocabulary(merges: list[tuple[str, str]]) -> Vocabulary:
@@ -103,13 +98,13 @@ def test_an_endless_word_is_encoded_in_constant_memory(name, letters):
     encoder, ids = StreamEncoder(tables), []
     for at in range(0, len(text), 50):
         ids += encoder.feed(text[at : at + 50]).tolist()
-        assert encoder.held <= 2 * tables.lookahead + 30 < 5000
+        assert encoder.held <= 2 * tables.vocabulary.lookahead + 30 < 5000
     assert ids + encoder.feed("", True).tolist() == library_ids(name, text)
 
 
 def test_the_lookahead_is_the_length_of_a_chain_of_merges():
     vocabulary = small_vocabulary([("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")])
-    assert sufficient_lookahead(vocabulary) == 4
+    assert vocabulary.lookahead == 4
     assert vocabulary.merge(b"abcd")[0] != vocabulary.merge(b"abcde")[0]
 
 
@@ -138,11 +133,10 @@ def test_merges_out_of_order_are_refused():
         small_vocabulary([("ab", "c"), ("a", "b")])
 
 
-def test_a_full_memo_starts_again_from_what_is_known(monkeypatch):
-    monkeypatch.setattr(PieceMemo, "CAPACITY", 3)
-    memo = PieceMemo(len, {"known": 1})
+def test_a_full_memo_keeps_what_is_known():
+    memo = PieceMemo(len, {"known": 1}, capacity=4)
     assert [memo["x" * n] for n in (1, 2, 3, 4, 99)] == [1, 2, 3, 4, 99]
-    assert len(memo) <= 3 and memo["known"] == 1
+    assert len(memo) <= 4 and memo["known"] == 1
 
 
 @pytest.mark.parametrize("name", [BYTES, WORDS])
