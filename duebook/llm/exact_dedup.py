@@ -77,7 +77,7 @@ class DigestIndex:
 
         Of rows equal in both id and text, the one whose other columns print lowest stays.
         """
-        claims = self._claim(materialize(docs.select(doc_id(), text_digest())))
+        claims = self._claim(docs.select(doc_id(), text_digest()))
         holders = claims.select(F.struct(F.col("keep_id").alias("doc_id"), "digest").alias("key"))
         rows = docs.select(whole_row(), F.struct(doc_id(), text_digest()).alias("key"))
         # Grouping and joining by one key moves the texts only once.
@@ -93,9 +93,11 @@ class DigestIndex:
 
     def _claim(self, digests: DataFrame) -> DataFrame:
         """Append the batch's new digests; return each of its digests with size and holder."""
-        groups = digests.groupBy("digest")
-        self._append(groups.agg(F.min("doc_id").alias("keep_id")))
-        return self._merge(groups.agg(F.count("*").alias("group_size")), "inner")
+        totals = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        # Written out, or the optimiser may run the anti-join on the rows before they are grouped.
+        groups = materialize(digests.groupBy("digest").agg(*totals))
+        self._append(groups)
+        return self._merge(groups.drop("keep_id"), "inner")
 
     def _append(self, entries: DataFrame) -> None:
         with self._table() as name:
