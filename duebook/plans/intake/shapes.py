@@ -42,8 +42,8 @@ def profile_shapes(archive: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
         return data if isinstance(data, list) else []
 
     def of_large(files: Listing) -> DataFrame:
-        records = split_files(files, range_bytes, with_text=True).where(F.isnotnull("record_pos"))
-        return _count_values(records, "text", lambda text: [loads(text)])
+        records = split_files(files, range_bytes, record="text").where(F.isnotnull("record_pos"))
+        return _count_values(records, "record", lambda text: [loads(text)])
 
     counts = summarize_by_size(
         archive, lambda files: _count_values(files, "body", records_of_body), of_large, range_bytes

@@ -12,25 +12,28 @@ from duebook.sources.tables import read_spread
 
 def split_to_table(listing: Listing, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Write the records of all sound files to a new table, with the ids to find them by."""
+    paths = ("$.company.id", "$.companyId", "$.billReceivableId", "$.billId")
+    summary = F.struct(
+        F.col("text").alias("record_json"),
+        F.array(*(F.try_variant_get("value", member, "string") for member in paths)).alias("ids"),
+        F.array_size(F.map_keys(read_as("value", "map<string, variant>"))).alias("field_count"),
+    )
 
-    def whole_number(in_statement: str, elsewhere: str) -> Column:
-        text = F.when(
-            F.col("feed") == "statements", F.try_variant_get("record", in_statement, "string")
-        ).otherwise(F.try_variant_get("record", elsewhere, "string"))
-        return read_whole_number(text)
+    def whole_number(in_statement: int, elsewhere: int) -> Column:
+        place = F.when(F.col("feed") == "statements", in_statement).otherwise(elsewhere)
+        return read_whole_number(F.get("record.ids", place))
 
-    members = F.map_keys(read_as("record", "map<string, variant>"))
     records = (
-        split_files(listing, range_bytes, with_text=True)
+        split_files(listing, range_bytes, record=summary)
         .where(F.isnotnull("record_pos"))
         .select(
             "file_id",
             "record_pos",
             "feed",
-            F.col("text").alias("record_json"),
-            whole_number("$.company.id", "$.companyId").alias("company_id"),
-            whole_number("$.billReceivableId", "$.billId").alias("bill_id"),
-            F.array_size(members).alias("field_count"),
+            "record.record_json",
+            whole_number(0, 1).alias("company_id"),
+            whole_number(2, 3).alias("bill_id"),
+            "record.field_count",
         )
     )
     return write_and_read(records, path)

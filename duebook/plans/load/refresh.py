@@ -1,6 +1,7 @@
 """Applying runs of the decoded feeds to a Parquet ledger."""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,27 +49,24 @@ def upsert_run(feeds: Feeds, run: Run, ledger: LedgerTable, staging: StagingTabl
     log.info("run %s is ledger version %d", run.run_id, ledger.version)
 
 
-def upsert_backlog(
-    feeds: Feeds, runs: list[Run], ledger: LedgerTable, staging: StagingTable
-) -> None:
-    """Like `upsert_run` for each of several runs in turn, but reading and joining the feeds once.
+def apply_all_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> LedgerTable:
+    """Start a ledger from the stored one and apply the calendar's runs in order.
 
+    The feeds are staged and joined once for all runs, while the stored rows are being copied.
     Every run is still its own commit. A value that does not fit shows before the first of them.
     """
-    flat = checked(under_run_ids(to_staged(flatten_feeds(feeds)), runs))
-    with staging.holding(flat, *(run.run_id for run in runs)) as staged:
-        batches = materialize(build_batches(from_staged(staged), _STAGED_RUNS), ["run_id"])
-        for run in runs:
-            batch = batches.where(F.col("run_id") == run.run_id)
-            ledger.upsert(batch.withColumn("updated_at", F.lit(run.started_at)), batch)
-            log.info("run %s is ledger version %d", run.run_id, ledger.version)
-
-
-def apply_all_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> LedgerTable:
-    """Start a ledger from the stored one and apply the calendar's runs in order."""
-    ledger, staging = LedgerTable(spark, ledger_path), open_staging(spark, ledger_path)
-    ledger.seed(starting_ledger(read_spread(spark, data_dir, "stored_ledger")))
-    upsert_backlog(read_feeds(spark, data_dir), read_runs(spark, data_dir), ledger, staging)
+    ledger, runs = LedgerTable(spark, ledger_path), read_runs(spark, data_dir)
+    stored = starting_ledger(read_spread(spark, data_dir, "stored_ledger"))
+    with ThreadPoolExecutor(1) as alongside:
+        seeding = alongside.submit(ledger.seed, stored)
+        flat = checked(under_run_ids(to_staged(flatten_feeds(read_feeds(spark, data_dir))), runs))
+        with open_staging(spark, ledger_path).holding(flat, *(r.run_id for r in runs)) as staged:
+            batches = materialize(build_batches(from_staged(staged), _STAGED_RUNS), ["run_id"])
+            seeding.result()
+            for run in runs:
+                batch = batches.where(F.col("run_id") == run.run_id)
+                ledger.upsert(batch.withColumn("updated_at", F.lit(run.started_at)), batch)
+                log.info("run %s is ledger version %d", run.run_id, ledger.version)
     return ledger
 
 

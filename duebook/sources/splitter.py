@@ -16,6 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.columns import ColumnOrName, as_column
 from duebook.functions.variants import JSON_STRING, read_as
 from duebook.operators.joins import broadcast_if_few
 from duebook.operators.union import union_all
@@ -34,13 +35,14 @@ def split_files(
     listing: Listing,
     range_bytes: int = RANGE_BYTES,
     record_limit: int = RECORD_LIMIT_BYTES,
-    with_text: bool = False,
+    record: ColumnOrName = "value",
 ) -> DataFrame:
     """One row per record, with the file's columns, `status`, `record_pos` and a variant `record`.
 
-    `with_text` adds the record's own `text`. A file without records, broken or not, has one row
-    whose position and record are null. Files and the members beside `data` may be of any size.
-    A single record that no task can hold, beyond `record_limit`, fails the job and names its file.
+    `record` may also be any expression of that variant, `value`, and of the original `text`. A file
+    without records, broken or not, has one row whose position and record are null. Files and the
+    members beside `data` may be of any size. A single record that no task can hold, beyond
+    `record_limit`, fails the job and names its file.
     """
     files = listing.files
     starts = files.selectExpr("file_id", "path", "0L start", "false in_string", "0L depth")
@@ -48,7 +50,8 @@ def split_files(
         starts = starts.unionByName(_later_starts(files, range_bytes, listing.tasks))
     cut = partial(byte_ranges.cut_pieces, range_bytes=range_bytes, piece_limit=record_limit)
     pieces = starts.repartition(listing.tasks).mapInArrow(cut, byte_ranges.PIECE_SCHEMA)
-    pieces = materialize(_classified(pieces) if with_text else _classified(pieces).drop("text"))
+    pieces = _classified(pieces).withColumn("record", as_column(record))
+    pieces = materialize(pieces.drop("text", "value"))
 
     stretches = materialize(_stretches(pieces).join(files, "file_id"))
     holds_records = (F.col("status") == OK) & F.col("is_data")
@@ -58,8 +61,8 @@ def split_files(
         pieces.where(F.col("kind") == "value")
         .join(broadcast_if_few(stretches.where(holds_records), at_most=ranges), list(_STRETCH))
         .withColumn("record_pos", F.col("seq") + F.col("shift"))
-        .withColumn("record", F.when(F.col("outline"), too_large).otherwise(F.col("value")))
-        .select(*FILE_COLUMNS, "status", "record_pos", "record", *["text"] * with_text)
+        .withColumn("record", F.when(F.col("outline"), too_large).otherwise(F.col("record")))
+        .select(*FILE_COLUMNS, "status", "record_pos", "record")
     )
     without_records = (
         stretches.groupBy(*FILE_COLUMNS, "status")

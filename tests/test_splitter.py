@@ -40,13 +40,13 @@ def split(spark, folder, bodies: list[str | bytes], **options) -> list[tuple[str
     for number, body in enumerate(bodies):
         (folder / f"{number:04}.json").write_bytes(body.encode() if isinstance(body, str) else body)
     listing = list_feed_files(spark, {"payments": str(folder)})
-    rows = split_files(listing, with_text=True, **options)
+    rows = split_files(listing, record="text", **options)
     files = {}
     for row in rows.orderBy("file_id", "record_pos").collect():
         _, records = files.setdefault(row.file_id, (row.status, []))
         if row.record_pos is not None:
             assert row.record_pos == len(records)
-            records.append(parse(row.text))
+            records.append(parse(row.record))
     return list(files.values())
 
 
