@@ -2,7 +2,8 @@
 
 Equal vectors collapse to one with a weight. Each pivot's list is cut into blocks, and a task takes
 two blocks at a time. It returns per vector a count of links and one vector it is connected to, so
-the pairs of a dense group are never listed.
+the pairs of a dense group are never listed. Vectors packed so tightly around a pivot that all are
+surely linked, its core, are just counted; a large group of near copies thus costs about its size.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import holds
 from duebook.llm.corpus import read_corpus
 from duebook.llm.pivots import PivotIndex, cosines, strips, to_matrix
+from duebook.llm.tiles import deal_to_tiles
 from duebook.llm.workers import share
 from duebook.operators.components import link_to_lowest
 from duebook.operators.joins import attach
@@ -34,7 +36,7 @@ class EmbeddingDedup:
     No link below the threshold is ever made. The index is sized to find `recall` of the pairs
     exactly at it, and finds closer ones more surely. It has `pivots_per_root` pivots for each
     square root of the vectors, `max_pivots` at most, and is fitted on a sample twice that large;
-    every vector is then indexed. `block_rows` only shapes the plan.
+    every vector is then indexed. `block_rows`, the size of the largest block, only shapes the plan.
 
     Vectors that are null, empty or zero or hold a null or non-finite number link with nothing,
     nor do rows without an id; all these are kept. Vectors of different lengths never link.
@@ -109,25 +111,49 @@ class EmbeddingDedup:
         index = self._fit(distinct, size)
         shared = share(spark, index)
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("nearest array<int>, core int")
         def describe(vectors: pa.Array) -> pa.Array:
-            nearest = shared.value.describe(to_matrix(vectors, shared.value.pivots.shape[1]))
-            return pa.array(list(nearest), pa.list_(pa.int32()))
+            return _describe(vectors, shared.value, threshold)
 
         def search(tile: pa.Table) -> pa.Table:
             return _search_tile(tile, shared.value, threshold)
 
-        described = materialize(distinct.withColumn("nearest", describe("embedding")))
-        postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, index.posted)))
-        blocks = F.ceil(F.count("*") / self.block_rows).alias("blocks")
-        tiles = (
-            postings.join(F.broadcast(postings.groupBy("pivot").agg(blocks)), "pivot")
-            .withColumn("own", F.pmod("key.b", "blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .withColumns({"left": F.least("own", "partner"), "right": F.greatest("own", "partner")})
-            .drop("blocks", "partner")
-        )
-        return tiles.groupBy("pivot", "left", "right").applyInArrow(search, _FOUND)
+        described = distinct.withColumn("place", describe("embedding"))
+        described = materialize(described.select(*distinct.columns, "place.*"))
+        # No block is much longer than the usual list, which loads the tasks evenly.
+        block = min(self.block_rows, 64 + 2 * size * index.posted // len(index.pivots))
+        tiles = _tiles(described, index.posted, block).groupBy("pivot", "left", "right")
+        return tiles.applyInArrow(search, _FOUND).unionByName(_within_cores(described))
+
+
+def _describe(vectors: pa.Array, index: PivotIndex, threshold: float) -> pa.StructArray:
+    width = index.pivots.shape[1]
+    matrix = to_matrix(vectors, width)
+    nearest = index.describe(matrix)
+    cores = np.where(_lengths(vectors) == width, index.cores(matrix, nearest[:, 0], threshold), -1)
+    fields = pa.array(list(nearest), pa.list_(pa.int32())), pa.array(cores, pa.int32())
+    return pa.StructArray.from_arrays(fields, ["nearest", "core"])
+
+
+def _tiles(described: DataFrame, posted: int, block: int) -> DataFrame:
+    """Deal each pivot's list to tiles. A core that fills blocks of its own never meets itself."""
+    postings = described.withColumn("pivot", F.explode(F.slice("nearest", 1, posted)))
+    large = F.when((F.col("core") >= 0) & (F.col("count") > block), F.struct("count", "core"))
+    settled = F.zeroifnull(F.max(large)["count"])
+    per_pivot = postings.groupBy("pivot", "core").count().groupBy("pivot").agg(
+        F.max(large)["core"].alias("settled_core"),
+        F.ceil(settled / block).alias("settled_blocks"),
+        F.ceil((F.sum("count") - settled) / block).alias("open_blocks"),
+    )
+    is_settled = F.col("core") == F.col("settled_core")
+    return deal_to_tiles(postings.join(F.broadcast(per_pivot), "pivot"), is_settled, F.col("key.b"))
+
+
+def _within_cores(described: DataFrame) -> DataFrame:
+    members = described.where(F.col("core") >= 0).select("key", "vec_id", "weight", "core")
+    cores = members.groupBy("core").agg(F.min("vec_id").alias("root"), F.sum("weight").alias("all"))
+    links = (F.col("all") - F.col("weight")).alias("links")
+    return attach(members, cores, ["core"], "inner").select("key", "vec_id", "root", links)
 
 
 def _keyed(vectors: DataFrame) -> DataFrame:
@@ -147,13 +173,14 @@ def _lengths(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _search_tile(tile: pa.Table, index: PivotIndex, threshold: float) -> pa.Table:
     """Verify the candidates between a tile's two blocks; return the vectors that have links."""
     pivot, left_block, right_block = (tile[name][0].as_py() for name in ("pivot", "left", "right"))
-    own, weights = tile["own"].to_numpy(), tile["weight"].to_numpy()
+    own, weights, cores = (tile[name].to_numpy() for name in ("own", "weight", "core"))
     left, right = np.flatnonzero(own == left_block), np.flatnonzero(own == right_block)
     nearest = pc.list_flatten(tile["nearest"]).to_numpy().reshape(len(tile), -1)
     matrix, lengths = to_matrix(tile["embedding"]), _lengths(tile["embedding"])
 
     linked = index.candidates(pivot, nearest[left], nearest[right])
     linked &= lengths[left, None] == lengths[right]
+    linked &= (cores[left, None] != cores[right]) | (cores[right] < 0)
     if left_block == right_block:
         linked = np.triu(linked, 1)
     for at in range(0, len(left), _ROWS_VERIFIED_AT_ONCE):

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CELLS_AT_ONCE = 1 << 21
+_MEMBERS_AT_ONCE = 256
 _TRIAL_PAIRS = 2000
 _POSTED_CHOICES = (4, 6, 8, 12, 16, 24, 32, 48, 64)
 
@@ -82,25 +83,34 @@ class PivotIndex:
             described[strip] = np.take_along_axis(nearest, order, axis=1)
         return described
 
+    def cores(self, matrix: np.ndarray, nearest: np.ndarray, threshold: float) -> np.ndarray:
+        """Each row's `nearest` pivot if it lies within half the threshold's angle of it, else -1.
+
+        By the triangle inequality, any two vectors of one such *core* are close enough.
+        """
+        to_pivot = (_unit(matrix) * self.pivots[nearest]).sum(axis=1)
+        return np.where(to_pivot > np.sqrt((1 + threshold) / 2) + 1e-9, nearest, -1)
+
     def candidates(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Which pairs of descriptions to verify in the list of `pivot`.
 
         A pair that meets in several lists is left to the one with the lowest number.
         """
-        known, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-        left_places, right_places = np.split(places.reshape(-1, left.shape[1]), [len(left)])
-        members = np.arange(len(right))[:, None]
-        described_by = np.zeros((len(known), len(right)), np.uint8)
-        described_by[right_places, members] = 1
-        in_lower_list = np.zeros(described_by.shape, bool)
-        in_lower_list[right_places[:, : self.posted], members] = right[:, : self.posted] < pivot
-
-        shared = np.zeros((len(left), len(right)), np.uint8)
-        met_elsewhere = np.zeros(shared.shape, bool)
-        for rank, lists in enumerate(left_places.T):
-            shared += described_by[lists]
-            if rank < self.posted:
-                met_elsewhere |= in_lower_list[lists]
+        chunks = np.split(right, range(_MEMBERS_AT_ONCE, len(right), _MEMBERS_AT_ONCE))
+        return np.hstack([self._candidates_among(pivot, left, chunk) for chunk in chunks])
+
+    def _candidates_among(self, pivot: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Post `right` in inverted lists, held as rows of flags, and add up those of `left`."""
+        known, members = np.unique(right), np.arange(len(right))[:, None]
+        list_of = np.full(len(self.pivots), len(known))
+        list_of[known] = np.arange(len(known))
+        described_by = np.zeros((len(known) + 1, len(right)), np.uint8)
+        described_by[list_of[right], members] = 1
+        in_lower_list, posted = np.zeros(described_by.shape, bool), right[:, : self.posted]
+        in_lower_list[list_of[posted], members] = posted < pivot
+
+        shared = described_by[list_of[left]].sum(axis=1, dtype=np.uint8)
+        met_elsewhere = in_lower_list[list_of[left[:, : self.posted]]].any(axis=1)
         return (shared >= self.min_shared) & ~met_elsewhere
 
 
