@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable
+from itertools import islice
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -19,6 +20,8 @@ from duebook.llm.corpus import whole_text
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import work_folder
 
+_ROWS_AT_ONCE = 128
+
 _supplied_applications: set[str] = set()
 
 
@@ -56,6 +59,10 @@ def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str)
 
     @F.arrow_udf(spark_type)
     def of_text(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value(text.as_py()) for text in texts], arrow_type)
+        # Results are far larger as Python objects, so only a few exist at a time.
+        results = (shared.value(text.as_py()) for text in texts)
+        slices = iter(lambda: list(islice(results, _ROWS_AT_ONCE)), [])
+        converted = [pa.array(some, arrow_type) for some in slices]
+        return pa.chunked_array(converted, arrow_type).combine_chunks()
 
     return of_text(valid_text())
