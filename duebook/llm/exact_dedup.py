@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import doc_id, read_documents, whole_row, whole_text
-from duebook.operators.joins import attach
+from duebook.operators.joins import attach, broadcast_if_few
 from duebook.sinks.buckets import bucketed_table
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import materialize, work_folder
@@ -76,14 +76,23 @@ class DigestIndex:
         """Index a batch and return the one row that holds each text that belongs to it.
 
         Of rows equal in both id and text, the one whose other columns print lowest stays.
+
+        A row with an id of its own stays or goes by that id, so its text is hashed only once and,
+        while the ids that go are few, never shuffled.
         """
-        claims = self._claim(docs.select(doc_id(), text_digest()))
-        holders = claims.select(F.struct(F.col("keep_id").alias("doc_id"), "digest").alias("key"))
-        rows = docs.select(whole_row(), F.struct(doc_id(), text_digest()).alias("key"))
-        # Grouping and joining by one key moves the texts only once.
-        other_columns = F.col("row").dropFields("text").cast("string")
-        once = rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
-        return once.join(holders, "key", "left_semi").select("row.*")
+        report = self.add(docs)
+        shared = ((F.count("*") > 1) | F.col("doc_id").isNull()).alias("shared")
+        ids = report.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), shared)
+        others = materialize(ids.where(F.col("shared") | ~F.col("kept")))
+        count, undecided = others.agg(F.count("*"), F.count_if("kept")).first()
+
+        rows = docs.select(whole_row(), doc_id())
+        set_aside = broadcast_if_few(others.select("doc_id"), count)
+        staying = rows.where(F.col("doc_id").isNotNull()).join(set_aside, "doc_id", "left_anti")
+        if not undecided:
+            return staying.select("row.*")
+        rivals = attach(rows, others.where("kept"), ["doc_id"], "left_semi", nulls_match=True)
+        return staying.select("row.*").union(_holders(rivals.select("row.*"), report))
 
     def compact_to(self, path: str, buckets: int | None = None) -> "DigestIndex":
         """Copy the index to `path`, with one sorted file per bucket."""
@@ -108,6 +117,17 @@ class DigestIndex:
         return dealt.join(self.entries().hint("merge"), "digest", how)
 
 
+def _holders(docs: DataFrame, report: DataFrame) -> DataFrame:
+    """One row of `docs` for each pair of id and text that `report` keeps."""
+    kept = report.where("kept").select(
+        F.struct("doc_id", F.unhex("text_sha256").alias("digest")).alias("key")
+    )
+    rows = docs.select(whole_row(), F.struct(doc_id(), text_digest()).alias("key"))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    once = rows.groupBy("key").agg(F.min_by("row", other_columns).alias("row"))
+    return once.join(kept.distinct(), "key", "left_semi").select("row.*")
+
+
 def scratch_index(spark: SparkSession) -> DigestIndex:
     """An empty index that lasts as long as the application."""
     return DigestIndex(spark, work_folder(spark, "digests"))

@@ -1,6 +1,7 @@
 from hashlib import sha256
 
 import pyarrow.parquet as pq
+import pytest
 
 from duebook.definitions import sql_definition
 from duebook.llm.exact_dedup import DigestIndex, exact_duplicates, scratch_index, text_digest
@@ -65,3 +66,20 @@ def test_the_query_agrees_with_its_definition(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     expected = run_sql(sql_definition("exact_duplicates"), data_dir)
     assert_same_rows(exact_duplicates(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_own_shared_and_null_ids_keep_one_row_per_text(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("duebook.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+    staying = [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (4, "e"), (None, "f"), (None, "g")]
+    going = [(5, "a"), (2, "a"), (4, "e"), (6, "b"), (6, "c"), (None, "a"), (None, "f")]
+    kept = scratch_index(spark).drop_copies(documents(spark, going + staying))
+    assert_same_rows(kept, rows_of(documents(spark, staying)))
+
+
+def test_texts_with_ids_of_their_own_are_neither_shuffled_nor_hashed_again(spark):
+    docs = documents(spark, [(n, f"text {n % 5}") for n in range(20)])
+    kept = scratch_index(spark).drop_copies(docs)
+    plan = executed_plan(kept)
+    assert "hashpartitioning" not in plan and "sha2" not in plan
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [0, 1, 2, 3, 4]
