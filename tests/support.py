@@ -28,9 +28,10 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 @contextmanager
 def planned_as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Treat small inputs like large ones: many partitions, and no automatic broadcasts."""
+    """Treat small inputs like large ones: many partitions, and no join side fits in memory."""
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with configured(spark, settings), patch("duebook.sinks.published.NARROW_FROM_BYTES", 0):

@@ -94,6 +94,9 @@ def test_attach_lets_spark_split_a_hot_key(skewed, configure):
     assert "skew=true" not in executed_plan(rows.join(sizes, "key", "left"))
     assert "skew=true" in executed_plan(attach(rows, sizes, ["key"]))
 
+    configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"})
+    assert "ShuffledHashJoin(skew=true)" in executed_plan(attach(rows, sizes, ["key"]))
+
 
 @pytest.mark.parametrize(("nulls_match", "matched"), [(False, 10_000), (True, 20_000)])
 def test_attach_and_null_keys(skewed, nulls_match, matched):

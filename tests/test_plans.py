@@ -1,6 +1,7 @@
 """The physical plans have the shape that the jobs' scale rests on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.ml.regression import LinearRegression
@@ -14,6 +15,7 @@ from duebook.plans.reports.balances import receivables_aging
 from duebook.plans.reports.cash import daily_cash_by_account
 from duebook.plans.reports.debtors import top_debtors
 from duebook.plans.reports.lookups import lookup_by_date_range, lookup_by_key_or_customer
+from duebook.session import SETTINGS
 from duebook.sources.tables import FEED_TABLE_NAMES, Feeds, read_ledger, read_tables
 from tests.support import executed_plan
 
@@ -42,6 +44,15 @@ def test_the_ledger_is_two_equi_joins_in_the_jvm(rows):
     assert plan.count("SortMergeJoin") == 2 and not re.search(NEVER, plan)
 
 
+def test_the_wide_rows_are_not_sorted_while_the_other_sides_partitions_fit(rows, configure):
+    merged = Counter(build_ledger(rows).collect())
+    threshold = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    configure({threshold: SETTINGS[threshold]})
+    plan = executed_plan(build_ledger(rows))
+    assert plan.count("ShuffledHashJoin") == 2 and plan.count(" Sort [") == 4
+    assert Counter(build_ledger(rows).collect()) == merged
+
+
 @pytest.mark.parametrize("query", [lookup_by_date_range, lookup_by_key_or_customer])
 def test_requests_are_never_compared_with_all_rows(spark, awkward_dir, query):
     assert not re.search(NEVER, executed_plan(query(spark, awkward_dir)))
