@@ -14,10 +14,13 @@ from duebook.sources.filesystem import Location, OwnFolder
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """A new empty folder under `spark.checkpoint.dir`, removed when the application ends."""
+def work_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new empty folder under `spark.checkpoint.dir`, removed when the application ends.
+
+    Within `short_lived_folders` it goes sooner, unless it is `lasting`.
+    """
     folder = OwnFolder(Location(spark, _shared_root(spark)), label)
-    if cleanup := _cleanup.get():
+    if not lasting and (cleanup := _cleanup.get()):
         cleanup.callback(folder.remove)
     else:
         folder.remove_at_exit()
