@@ -35,7 +35,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    folder, name = Location(spark, work_folder(spark, "code")), f"duebook-{uuid4().hex}.zip"
+    folder = Location(spark, work_folder(spark, "code", lasting=True))
+    name = f"duebook-{uuid4().hex}.zip"
     folder.create_file(name, content.getvalue())
     spark.sparkContext.addPyFile((folder / name).uri)
     _supplied_applications.add(spark.sparkContext.applicationId)
