@@ -5,6 +5,8 @@ all that the stage before it kept. All but the last return the columns they were
 treat null, empty, long and repeated rows as their operators do, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from duebook.llm.exact_dedup import scratch_index
 from duebook.llm.mixing import Mix
 from duebook.llm.near_dedup import drop_near_duplicates
 from duebook.llm.quality import trained_classifier
-from duebook.sources.scratch import materialize
+from duebook.session import get_session
+from duebook.sources.filesystem import Location, OwnFolder
+from duebook.sources.scratch import materialize, short_lived_folders
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, str]:
+    """Like `run`, but keep each stage's table below `out_dir`; return their paths by stage.
+
+    A stage is finished once `<stage>.done` names its folder. Calling again after a crash goes on
+    with the first unfinished stage, and never reads what a stopped one left behind. Changed input
+    is not noticed, so it needs a new `out_dir`. Each stage's working files go when it ends.
+    """
+    out, docs, tables = Location(spark, out_dir), read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        marker = f"{name}.done"
+        if not (out / marker).exists():
+            folder = OwnFolder(out, name)
+            with short_lived_folders():
+                stage(spark, docs, sf_dir).write.mode("append").parquet(folder.uri)
+            out.create_text(marker, folder.name)
+        tables[name] = (out / (out / marker).read_text()).uri
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("out_dir", help="where the stages' tables go; name it again to resume")
+    options, spark = parser.parse_args(arguments), SparkSession.getActiveSession() or get_session()
+    for name, path in run_into(spark, options.data_dir, options.out_dir).items():
+        print(f"{name}: {spark.read.parquet(path).count()} rows in {path}")
+
+
+if __name__ == "__main__":
+    main()

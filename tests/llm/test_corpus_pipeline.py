@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run, run_into
 from duebook.llm.bpe.encoding import WORD_VOCABULARY
 from duebook.llm.bpe.vocabulary import tokenizer_file
 from tests.llm.samples import edited, prose, table, with_clashing_columns
@@ -33,6 +33,28 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert all(r["token_ids"] == library.encode(CLEAN[r["doc_id"]][2]).ids for r in encoded)
 
 
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(
+    spark, data_dir, monkeypatch, capsys
+):
+    table(spark, CLEAN + CLEAN[:5], SCHEMA).write.parquet(f"{data_dir}/documents.parquet")
+    out_dir, exact, encoding = f"{data_dir}/out", STAGES[1], STAGES[-1]
+
+    def broken(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 15, 'stopped') IS NULL")
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [exact, (encoding[0], broken)])
+    with pytest.raises(Exception, match="stopped"):
+        run_into(spark, data_dir, out_dir)
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(exact[0], broken), encoding])
+    main([data_dir, out_dir])
+    tables = run_into(spark, data_dir, out_dir)
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == [f"{name}: 20 rows in {path}" for name, path in tables.items()]
+    encoded = rows_of(spark.read.parquet(tables["bpe_encoding"]))
+    assert sorted(row["doc_id"] for row in encoded if row["token_ids"]) == [*range(20)]
+
+
 @pytest.mark.parametrize("name, stage", STAGES)
 def test_each_stage_takes_odd_rows_and_none(spark, data_dir, name, stage):
     odd = [(40, None, None), (41, "a", ""), (None, None, CLEAN[6][2]), CLEAN[7]]
