@@ -5,7 +5,10 @@ topic. The vectors therefore span only terms that the examples tie to the label
 "A Comparative Study on Feature Selection in Text Categorization", 1997).
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +18,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from duebook.llm.corpus import doc_id, in_fold, read_corpus, read_documents, sample_labels
-from duebook.llm.toxicity_model import Example, Lexicon, NeighbourVote, distinct_words
-from duebook.llm.workers import per_text, share
+from duebook.llm.toxicity_model import Bag, Example, Lexicon, NeighbourVote, words
+from duebook.llm.workers import per_text, share, ship_package, valid_text
 from duebook.sources.scratch import materialize
 
-_BAG = "bag array<int>, coverage double"
+_BAG = "bag struct<terms: array<int>, counts: array<int>>, coverage double"
 _VOTE = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
+_USES = "term string, toxic long, total long"
+# About 15 MB per worker.
+_TERMS_AT_ONCE = 150_000
 
 
 @dataclass(frozen=True)
@@ -52,13 +58,12 @@ class ToxicityScorer:
 
         labelled = bags.join(sample, "doc_id").groupBy("doc_id", "label")
         examples = labelled.agg(F.min("found").alias("found"))
-        fields = examples.select("doc_id", "label", "found.*").toArrow().to_pydict().values()
-        model = NeighbourVote(map(Example, *fields), _idf(bags, len(terms)), self.neighbours)
+        model = NeighbourVote(_collect(examples), _idf(bags, len(terms)), self.neighbours)
         shared, arrow_type = share(spark, model), to_arrow_type(DataType.fromDDL(_VOTE))
 
         @F.arrow_udf(_VOTE)
         def vote(bag: pa.Array, coverage: pa.Array) -> pa.Array:
-            return pa.array(map(shared.value, bag.to_pylist(), coverage.to_pylist()), arrow_type)
+            return pa.array(map(shared.value, _as_bags(bag), coverage.to_pylist()), arrow_type)
 
         return bags.select("doc_id", vote("found.bag", "found.coverage").alias("vote")).select(
             "doc_id",
@@ -71,11 +76,9 @@ class ToxicityScorer:
         all_toxic, everyone = examples.agg(F.sum("label"), F.count("*")).first()
         if not 0 < (all_toxic or 0) < everyone:
             return []
-        present = per_text(examples.sparkSession, distinct_words, "array<binary>").alias("terms")
-        uses = examples.select("label", present).select("label", F.explode("terms").alias("term"))
-        counts = uses.groupBy(F.col("term").cast("string").alias("term")).agg(
-            F.sum("label").alias("toxic"), F.count("*").alias("total")
-        )
+        ship_package(examples.sparkSession)
+        uses = examples.select("label", valid_text().alias("text")).mapInArrow(count_uses, _USES)
+        counts = uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "total")))
         toxic, total = F.col("toxic"), F.col("total")
         apart = _likelihood(toxic, total) + _likelihood(all_toxic - toxic, everyone - total)
         evidence = 2 * (apart - _likelihood(F.lit(all_toxic), F.lit(everyone)))
@@ -85,6 +88,41 @@ class ToxicityScorer:
         return [row.term.encode() for row in best.collect()]
 
 
+def count_uses(
+    batches: Iterator[pa.RecordBatch], terms_at_once: int = _TERMS_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """From rows of label and text: partial counts of the toxic and of all texts with each term."""
+    toxic, total = Counter(), Counter()
+
+    def drained() -> pa.RecordBatch:
+        terms = pa.array(list(total), pa.string())
+        counts = list(map(toxic.get, total, repeat(0))), list(total.values())
+        toxic.clear()
+        total.clear()
+        return pa.record_batch([terms, *counts], ["term", "toxic", "total"])
+
+    for batch in batches:
+        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+            present = set(words(text.as_py()))
+            total.update(present)
+            if label:
+                toxic.update(present)
+            if len(total) >= terms_at_once:
+                yield drained()
+    if total:
+        yield drained()
+
+
+def _collect(examples: DataFrame) -> Iterator[Example]:
+    """The sample as Python objects. No bag is longer than the lexicon, however long its text."""
+    ids, labels, bags, coverages = examples.select("doc_id", "label", "found.*").toArrow().columns
+    return map(Example, ids.to_pylist(), labels.to_pylist(), _as_bags(bags), coverages.to_pylist())
+
+
+def _as_bags(column: pa.Array | pa.ChunkedArray) -> Iterator[Bag]:
+    return (Bag(tuple(bag["terms"]), tuple(bag["counts"])) for bag in column.to_pylist())
+
+
 def _likelihood(ones: Column, total: Column) -> Column:
     """The log-likelihood of labels under their own rate."""
     parts = (F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (ones, total - ones))
@@ -93,7 +131,7 @@ def _likelihood(ones: Column, total: Column) -> Column:
 
 def _idf(bags: DataFrame, term_count: int) -> np.ndarray:
     frequencies = np.zeros(term_count)
-    uses = bags.select(F.explode(F.array_distinct("found.bag")).alias("term"))
+    uses = bags.select(F.explode("found.bag.terms").alias("term"))
     for term, count in uses.groupBy("term").count().collect():
         frequencies[term] = count
     return 1 + np.log((1 + bags.count()) / (1 + frequencies))

@@ -27,27 +27,30 @@ def words(text: str) -> list[bytes]:
     return plain.lower().encode().translate(_MARKS_TO_SPACES).split()
 
 
-def distinct_words(text: str) -> list[bytes]:
-    return list(dict.fromkeys(words(text)))
+class Bag(NamedTuple):
+    """The sorted numbers of a text's known terms, and how often each occurs."""
+
+    terms: tuple[int, ...]
+    counts: tuple[int, ...]
 
 
 class Lexicon:
-    """Turns a text into a *bag*, the sorted numbers of its known terms with repeats, and a
-    *coverage*, the share of its words that these are."""
+    """Turns a text into a bag and a *coverage*, the share of its words that the bag holds."""
 
     def __init__(self, terms: Sequence[bytes]):
         self._numbers = {term: number for number, term in enumerate(terms)}
 
-    def __call__(self, text: str) -> tuple[list[int], float]:
+    def __call__(self, text: str) -> tuple[Bag, float]:
         found = words(text)
-        bag = sorted(map(self._numbers.get, filter(self._numbers.__contains__, found)))
-        return bag, len(bag) / max(len(found), 1)
+        uses = Counter(map(self._numbers.get, filter(self._numbers.__contains__, found)))
+        terms = tuple(sorted(uses))
+        return Bag(terms, tuple(map(uses.get, terms))), uses.total() / max(len(found), 1)
 
 
 class Example(NamedTuple):
     doc_id: int
     label: int
-    bag: Sequence[int]
+    bag: Bag
     coverage: float
 
 
@@ -63,8 +66,8 @@ class NeighbourVote:
         self._idf, self._neighbours = idf, neighbours
         by_bag = defaultdict(list)
         for example in sorted(examples):
-            by_bag[tuple(example.bag)].append(example)
-        blank = [example.label for example in by_bag.pop((), [])]
+            by_bag[example.bag].append(example)
+        blank = [example.label for example in by_bag.pop(Bag((), ()), [])]
         self._blank_score = (sum(blank) + 0.5) / (len(blank) + 2)
 
         # Neighbouring rows that share their heaviest term make for tight block maxima.
@@ -83,17 +86,17 @@ class NeighbourVote:
                 labels.append(example.label)
         self._calibration = _platt(np.reshape(inputs, (-1, 3)), np.array(labels))
 
-    def __call__(self, bag: Sequence[int], coverage: float) -> tuple[float, list[tuple]]:
+    def __call__(self, bag: Bag, coverage: float) -> tuple[float, list[tuple]]:
         """The chance of label 1, and the nearest examples as (doc_id, label, cosine)."""
-        if not bag:
+        if not bag.terms:
             return self._blank_score, []
         rows, cosines = self._index.nearest(self._vector(bag), self._neighbours)
         margin = self._calibration @ _inputs(*self._tally(rows, cosines), coverage)
         evidence = [(*self._first[row], cosine) for row, cosine in zip(rows[:_EVIDENCE], cosines)]
         return float(sigmoid(margin)), evidence
 
-    def _vector(self, bag: Sequence[int]) -> SparseVector:
-        terms, counts = np.array(list(Counter(bag).items())).T
+    def _vector(self, bag: Bag) -> SparseVector:
+        terms, counts = np.array(bag)
         weights = (1 + np.log(counts)) * self._idf[terms]
         return SparseVector(terms, weights / math.sqrt(weights @ weights))
 

@@ -1,12 +1,14 @@
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from duebook.llm.block_max import BlockMaxIndex, SparseVector
-from duebook.llm.toxicity import ToxicityScorer, toxicity_scores
-from duebook.llm.toxicity_model import words
+from duebook.llm.toxicity import ToxicityScorer, count_uses, toxicity_scores
+from duebook.llm.toxicity_model import Bag, Lexicon, words
 from tests.llm.samples import documents, prose, table
 from tests.support import rows_of
 
@@ -40,6 +42,24 @@ def test_words_end_at_any_punctuation():
     assert words("«Été», don’t—STOP!") == [w.encode() for w in ("été", "don", "t", "stop")]
 
 
+def test_a_bag_does_not_grow_with_its_text():
+    bag, coverage = Lexicon([b"grrk", b"unused", b"blorx"])("blorx la grrk blorx " * 50_000)
+    assert (bag, coverage) == (Bag((0, 2), (50_000, 100_000)), 0.75)
+
+
+def test_partial_term_counts_add_up_however_often_they_are_drained():
+    texts, labels = [prose(n, 30) for n in range(40)] + [""], [n % 2 for n in range(41)]
+    batches = pa.table({"label": labels, "text": texts}).to_batches(7)
+    parts = list(count_uses(iter(batches), terms_at_once=100))
+    assert len(parts) > 5 and max(map(len, parts)) < 130
+
+    for column, counted in {"toxic": texts[1::2], "total": texts}.items():
+        found = Counter()
+        for row in pa.Table.from_batches(parts).to_pylist():
+            found[row["term"].encode()] += row[column]
+        assert found == Counter(term for text in counted for term in set(words(text)))
+
+
 def test_odd_rows_get_scores_and_toxic_ones_evidence(spark):
     def text(n: int) -> str:
         return prose(n, 40) + f" {INSULTS[n % 3].upper()}!" * (n % 5 == 0)
