@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from duebook.llm.bpe.transducer import DecoderTables, EncoderTables, StreamDecoder, StreamEncoder
 from duebook.llm.bpe.vocabulary import read_vocabulary, tokenizer_file
 from duebook.llm.corpus import doc_id, read_documents
-from duebook.llm.workers import share, valid_text
+from duebook.llm.workers import release_memory, share, valid_text
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -72,6 +72,7 @@ def _transduce(rows: DataFrame, source: Column, function: Callable, outputs: str
 
     def transduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             results, items = [], 0
             for count, (key, value) in enumerate(zip(batch[0].to_pylist(), batch[1]), 1):
                 is_list = isinstance(value, pa.ListScalar)

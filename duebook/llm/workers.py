@@ -1,6 +1,8 @@
 """Running this package's Python on the executors."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable
 from itertools import islice
@@ -48,6 +50,13 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
     return spark.sparkContext.broadcast(model)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def valid_text() -> Column:
     """The whole text, with any bytes that are not UTF-8 replaced so that Python can read it."""
     return F.make_valid_utf8(whole_text())
@@ -63,7 +72,9 @@ def per_text(spark: SparkSession, function: Callable[[str], Any], returns: str)
         # Results are far larger as Python objects, so only a few exist at a time.
         results = (shared.value(text.as_py()) for text in texts)
         slices = iter(lambda: list(islice(results, _ROWS_AT_ONCE)), [])
-        converted = [pa.array(some, arrow_type) for some in slices]
-        return pa.chunked_array(converted, arrow_type).combine_chunks()
+        converted = (pa.array(some, arrow_type) for some in slices)
+        column = pa.chunked_array(converted, arrow_type).combine_chunks()
+        release_memory()
+        return column
 
     return of_text(valid_text())
