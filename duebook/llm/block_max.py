@@ -21,7 +21,10 @@ class SparseVector(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An index of unit `vectors` with positive weights over terms below `term_count`."""
+    """An index of unit `vectors` with positive weights over terms below `term_count`.
+
+    A *cell* is one term in one block. Only cells with postings are held, so terms may be many.
+    """
 
     def __init__(self, vectors: Sequence[SparseVector], term_count: int, block_rows: int = 256):
         self._block_rows, self._blocks = block_rows, len(vectors) // block_rows + 1
@@ -32,14 +35,17 @@ class BlockMaxIndex:
         cells = terms * self._blocks + rows // block_rows
         order = np.argsort(cells, kind="stable")
         self._rows, self._weights = rows[order] % block_rows, weights[order]
-        self._starts = np.searchsorted(cells[order], np.arange(term_count * self._blocks + 1))
-        self._maxima = np.zeros((term_count, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        self._cells, starts = np.unique(cells[order], return_index=True)
+        self._starts = np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(term_count + 1) * self._blocks)
 
     def nearest(self, query: SparseVector, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Up to `count` rows with their positive cosines, the best first, on a tie the lowest."""
         rows, scores = np.empty(0, int), np.empty(0)
-        bounds = query.weights @ self._maxima[query.terms]
+        cells, lengths = _spans(self._first_cells[query.terms], self._first_cells[query.terms + 1])
+        products = self._maxima[cells] * np.repeat(query.weights, lengths)
+        bounds = np.bincount(self._cells[cells] % self._blocks, products)
         for block in np.argsort(-bounds)[: np.count_nonzero(bounds)].tolist():
             if len(rows) == count and bounds[block] < scores[-1] - 10.0**-_DECIMALS:
                 break
@@ -53,8 +59,12 @@ class BlockMaxIndex:
 
     def _score_block(self, query: SparseVector, block: int) -> np.ndarray:
         cells = query.terms * self._blocks + block
-        ends = self._starts[cells + 1]
-        lengths = ends - self._starts[cells]
-        postings = np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        postings, lengths = _spans(*self._starts[self._cells.searchsorted([cells, cells + 1])])
         products = self._weights[postings] * np.repeat(query.weights, lengths)
         return np.bincount(self._rows[postings], products).round(_DECIMALS)
+
+
+def _spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start up to its end, and how many each span has."""
+    lengths = ends - starts
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum()), lengths

@@ -18,24 +18,28 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from duebook.llm.corpus import doc_id, in_fold, read_corpus, read_documents, sample_labels
+from duebook.llm.near_dedup import find_near_duplicates
 from duebook.llm.toxicity_model import Bag, Example, Lexicon, NeighbourVote, words
 from duebook.llm.workers import per_text, share, ship_package, valid_text
 from duebook.sources.scratch import materialize
 
 _BAG = "bag struct<terms: array<int>, counts: array<int>>, coverage double"
 _VOTE = "score double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
-_USES = "term string, toxic long, total long"
+_USES = "term string, toxic double, total double"
 # About 15 MB per worker.
 _TERMS_AT_ONCE = 150_000
+# Sums of the same weights in another order differ by less than this.
+_NOISE = 1e-6
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
     """Scores documents by the `neighbours` nearest of a sample of `max_examples` labelled ones.
 
-    Terms are the up to `max_terms` words whose examples are toxic far more often than the rest,
-    with a log-likelihood ratio (G) of at least `min_evidence`. Their document frequencies are
-    counted over all documents.
+    Terms are all words whose examples are toxic far more often than the rest, with a
+    log-likelihood ratio (G) of at least `min_evidence`. Their document frequencies are counted
+    over all documents. A group of exact or near copies among the examples counts once, in the
+    choice of terms, the votes and the calibration: repeating a text is no further evidence.
 
     Only the text enters a score, and all of it. Null, empty and other texts without a term get the
     rate of such examples, and no evidence. Each row is scored on its own, whatever its id; of rows
@@ -45,19 +49,18 @@ class ToxicityScorer:
 
     neighbours: int = 15
     max_examples: int = 100_000
-    max_terms: int = 4096
     min_evidence: float = 15.0
 
     def report(self, docs: DataFrame, labels: DataFrame, column: str = "toxic") -> DataFrame:
         """Per row: doc_id, score, predicted, and as `evidence` the nearest examples."""
         spark, texts = docs.sparkSession, docs.select(doc_id(), "text")
-        sample = sample_labels(labels, column, self.max_examples)
+        sample = _grouped(texts, sample_labels(labels, column, self.max_examples))
         terms = self._telling_terms(texts.join(sample, "doc_id"))
         found = per_text(spark, Lexicon(terms), _BAG).alias("found")
         bags = materialize(texts.select("doc_id", found))
 
-        labelled = bags.join(sample, "doc_id").groupBy("doc_id", "label")
-        examples = labelled.agg(F.min("found").alias("found"))
+        labelled = bags.join(sample, "doc_id").groupBy("doc_id", "label", "group")
+        examples = labelled.agg(F.sum("weight").alias("weight"), F.min("found").alias("found"))
         model = NeighbourVote(_collect(examples), _idf(bags, len(terms)), self.neighbours)
         shared, arrow_type = share(spark, model), to_arrow_type(DataType.fromDDL(_VOTE))
 
@@ -73,37 +76,55 @@ class ToxicityScorer:
         )
 
     def _telling_terms(self, examples: DataFrame) -> list[bytes]:
-        all_toxic, everyone = examples.agg(F.sum("label"), F.count("*")).first()
+        weight = F.col("weight")
+        all_toxic, everyone = examples.agg(F.sum(weight * F.col("label")), F.sum(weight)).first()
         if not 0 < (all_toxic or 0) < everyone:
             return []
         ship_package(examples.sparkSession)
-        uses = examples.select("label", valid_text().alias("text")).mapInArrow(count_uses, _USES)
+        texts = examples.select("label", weight, valid_text().alias("text"))
+        uses = texts.mapInArrow(count_uses, _USES)
         counts = uses.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "total")))
         toxic, total = F.col("toxic"), F.col("total")
         apart = _likelihood(toxic, total) + _likelihood(all_toxic - toxic, everyone - total)
         evidence = 2 * (apart - _likelihood(F.lit(all_toxic), F.lit(everyone)))
         halfway_to_certain = (1 + all_toxic / everyone) / 2
         telling = (toxic >= halfway_to_certain * total) & (evidence >= self.min_evidence)
-        best = counts.where(telling).orderBy(evidence.desc(), "term").limit(self.max_terms)
-        return [row.term.encode() for row in best.collect()]
+        found = counts.where(telling).select(F.round(-evidence, 6), "term").collect()
+        return [term.encode() for _, term in sorted(found)]
+
+
+def _grouped(texts: DataFrame, sample: DataFrame) -> DataFrame:
+    """The sample with each id's `group` of copies, whose rows share a `weight` of 1 evenly."""
+    copies = find_near_duplicates(texts.join(sample, "doc_id", "left_semi"))
+    rows = materialize(copies.select("doc_id", F.col("component_id").alias("group")))
+    weights = rows.groupBy("group").agg((1 / F.count("*")).alias("weight"))
+    weighted = rows.distinct().join(F.broadcast(weights), "group").join(sample, "doc_id")
+    return F.broadcast(materialize(weighted))
 
 
 def count_uses(
     batches: Iterator[pa.RecordBatch], terms_at_once: int = _TERMS_AT_ONCE
 ) -> Iterator[pa.RecordBatch]:
-    """From rows of label and text: partial counts of the toxic and of all texts with each term."""
+    """From rows of label and text: partial counts of the toxic and of all texts with each term.
+
+    A row counts as its `weight`, if there is such a column.
+    """
     toxic, total = Counter(), Counter()
 
     def drained() -> pa.RecordBatch:
         terms = pa.array(list(total), pa.string())
         counts = list(map(toxic.get, total, repeat(0))), list(total.values())
+        counts = [pa.array(column, pa.float64()) for column in counts]
         toxic.clear()
         total.clear()
         return pa.record_batch([terms, *counts], ["term", "toxic", "total"])
 
     for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), batch["text"]):
+        weights = batch["weight"].to_pylist() if "weight" in batch.schema.names else repeat(1)
+        for label, weight, text in zip(batch["label"].to_pylist(), weights, batch["text"]):
             present = set(words(text.as_py()))
+            if weight != 1:
+                present = dict.fromkeys(present, weight)
             total.update(present)
             if label:
                 toxic.update(present)
@@ -115,8 +136,9 @@ def count_uses(
 
 def _collect(examples: DataFrame) -> Iterator[Example]:
     """The sample as Python objects. No bag is longer than the lexicon, however long its text."""
-    ids, labels, bags, coverages = examples.select("doc_id", "label", "found.*").toArrow().columns
-    return map(Example, ids.to_pylist(), labels.to_pylist(), _as_bags(bags), coverages.to_pylist())
+    columns = "doc_id", "label", "group", "weight", "found.coverage", "found.bag"
+    *plain, bags = examples.select(*columns).toArrow().columns
+    return map(Example, *(column.to_pylist() for column in plain), _as_bags(bags))
 
 
 def _as_bags(column: pa.Array | pa.ChunkedArray) -> Iterator[Bag]:
@@ -125,8 +147,9 @@ def _as_bags(column: pa.Array | pa.ChunkedArray) -> Iterator[Bag]:
 
 def _likelihood(ones: Column, total: Column) -> Column:
     """The log-likelihood of labels under their own rate."""
-    parts = (F.when(n > 0, n * F.log(n / total)).otherwise(0.0) for n in (ones, total - ones))
-    return sum(parts)
+    return sum(
+        F.when(n > _NOISE, n * F.log(n / total)).otherwise(0.0) for n in (ones, total - ones)
+    )
 
 
 def _idf(bags: DataFrame, term_count: int) -> np.ndarray:

@@ -48,42 +48,54 @@ class Lexicon:
 
 
 class Example(NamedTuple):
+    """A labelled text. Its `weight` is its share of the one vote of its `group` of copies."""
+
     doc_id: int
     label: int
-    bag: Bag
+    group: int
+    weight: float
     coverage: float
+    bag: Bag
 
 
 class NeighbourVote:
     """Distance-weighted votes of the nearest examples by TF-IDF cosine, as a probability.
 
     Examples with equal bags are one neighbour with all their votes. A logistic fit (Platt, 1999)
-    to the votes that the examples get from each other calibrates the result. It also sees the
-    coverage, since a vote that rests on one word in thousands deserves less trust.
+    to the votes that one example of each group gets from the other groups calibrates the result.
+    It also sees the coverage, since a vote that rests on one stray word deserves less trust.
     """
 
     def __init__(self, examples: Iterable[Example], idf: np.ndarray, neighbours: int):
         self._idf, self._neighbours = idf, neighbours
-        by_bag = defaultdict(list)
+        by_bag, first_of_group = defaultdict(list), {}
         for example in sorted(examples):
             by_bag[example.bag].append(example)
-        blank = [example.label for example in by_bag.pop(Bag((), ()), [])]
-        self._blank_score = (sum(blank) + 0.5) / (len(blank) + 2)
+            if example.bag.terms:
+                first_of_group.setdefault(example.group, example)
+        toxic, total = _votes(by_bag.pop(Bag((), ()), []))
+        self._blank_score = (toxic + 0.5) / (total + 2)
 
         # Neighbouring rows that share their heaviest term make for tight block maxima.
         vectors = {bag: self._vector(bag) for bag in by_bag}
         bags = sorted(by_bag, key=lambda bag: vectors[bag].terms[vectors[bag].weights.argmax()])
         self._index = BlockMaxIndex([vectors[bag] for bag in bags], len(idf))
         self._first = [by_bag[bag][0][:2] for bag in bags]
-        self._votes = np.array([len(by_bag[bag]) for bag in bags], float)
-        self._toxic = np.array([sum(e.label for e in by_bag[bag]) for bag in bags], float)
+        self._votes = np.reshape([_votes(by_bag[bag]) for bag in bags], (-1, 2))
 
-        inputs, labels, own = [], [], _weight(1.0)
+        members = defaultdict(list)
+        for row, bag in enumerate(bags):
+            for example in by_bag[bag]:
+                members[example.group, row].append(example)
+        inputs, labels = [], []
         for bag in bags:
-            toxic, total = self._tally(*self._index.nearest(vectors[bag], neighbours + 1))
+            rows, cosines = self._index.nearest(vectors[bag], neighbours + 1)
             for example in by_bag[bag]:
-                inputs.append(_inputs(toxic - own * example.label, total - own, example.coverage))
-                labels.append(example.label)
+                if example is first_of_group[example.group]:
+                    own = [_votes(members.get((example.group, row), ())) for row in rows.tolist()]
+                    others = _weight(cosines) @ (self._votes[rows] - own)
+                    inputs.append(_inputs(*others, example.coverage))
+                    labels.append(example.label)
         self._calibration = _platt(np.reshape(inputs, (-1, 3)), np.array(labels))
 
     def __call__(self, bag: Bag, coverage: float) -> tuple[float, list[tuple]]:
@@ -91,7 +103,7 @@ class NeighbourVote:
         if not bag.terms:
             return self._blank_score, []
         rows, cosines = self._index.nearest(self._vector(bag), self._neighbours)
-        margin = self._calibration @ _inputs(*self._tally(rows, cosines), coverage)
+        margin = self._calibration @ _inputs(*(_weight(cosines) @ self._votes[rows]), coverage)
         evidence = [(*self._first[row], cosine) for row, cosine in zip(rows[:_EVIDENCE], cosines)]
         return float(sigmoid(margin)), evidence
 
@@ -100,9 +112,10 @@ class NeighbourVote:
         weights = (1 + np.log(counts)) * self._idf[terms]
         return SparseVector(terms, weights / math.sqrt(weights @ weights))
 
-    def _tally(self, rows: np.ndarray, cosines: np.ndarray) -> tuple[float, float]:
-        weights = _weight(cosines)
-        return weights @ self._toxic[rows], weights @ self._votes[rows]
+
+def _votes(examples: Sequence[Example]) -> tuple[float, float]:
+    """The weight of the toxic examples, and of all."""
+    return sum(e.weight * e.label for e in examples), sum(e.weight for e in examples)
 
 
 def _weight(cosine):

@@ -9,7 +9,7 @@ import pytest
 from duebook.llm.block_max import BlockMaxIndex, SparseVector
 from duebook.llm.toxicity import ToxicityScorer, count_uses, toxicity_scores
 from duebook.llm.toxicity_model import Bag, Lexicon, words
-from tests.llm.samples import documents, prose, table
+from tests.llm.samples import documents, edited, prose, table
 from tests.support import rows_of
 
 LABELS = "doc_id long, toxic int"
@@ -77,6 +77,17 @@ def test_odd_rows_get_scores_and_toxic_ones_evidence(spark):
     assert by_id[202]["evidence"] == [{"doc_id": 0, "label": 1, "cosine": 1.0}]
 
 
+def test_every_telling_word_is_a_term_however_many_there_are(spark):
+    # Made-up insults; each toxic example has them all, in an order of its own.
+    insults, random = [f"grrk{n:04}" for n in range(5000)], np.random.default_rng(0)
+    texts = [" ".join(random.permutation(insults)) for _ in range(6)]
+    texts += [prose(n, 40) for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), (99, " ".join(insults[-500:]))])
+    labels = table(spark, [(n, int(n < 6)) for n in range(46)], LABELS)
+    (row,) = rows_of(ToxicityScorer().report(docs, labels).where("doc_id = 99"))
+    assert row["predicted"] == 1 and row["evidence"]
+
+
 def test_no_labels_and_no_documents(spark):
     none = table(spark, [], LABELS)
     (row,) = rows_of(ToxicityScorer().report(documents(spark, [(1, "a")]), none))
@@ -93,3 +104,22 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     scores, toxic = np.array([pair for pair in tried if pair[1] is not None]).T
     assert toxic[scores >= 0.5].mean() >= 0.95 and (scores[toxic == 1] >= 0.5).mean() >= 0.85
     assert np.mean((scores - toxic) ** 2) < 0.02
+
+
+@pytest.mark.parametrize("changes", [0, 5], ids=["exact", "near"])
+def test_large_labelled_groups_of_copies_do_not_cost_recall(spark, data_root, changes):
+    def by_id(name: str, column: str) -> dict:
+        found = pq.read_table(data_root / "sf0.1" / f"{name}.parquet").to_pydict()
+        return dict(zip(found["doc_id"], found[column]))
+
+    texts, truth = by_id("documents", "text"), by_id("labels", "toxic")
+    known = {n: label for n, label in truth.items() if zlib.crc32(b"%d" % n) % 5}
+    longest = sorted((texts[n] for n in known if known[n]), key=len)[-4:]
+    # Made-up copies, 150 of each text.
+    copies = {n: edited(t, n, changes) for n, t in enumerate(longest * 150, max(texts) + 1)}
+    labels = table(spark, (known | dict.fromkeys(copies, 1)).items(), LABELS)
+    report = rows_of(ToxicityScorer().report(documents(spark, (texts | copies).items()), labels))
+    held_out = truth.keys() - known.keys()
+    seen = Counter((truth[r["doc_id"]], r["predicted"]) for r in report if r["doc_id"] in held_out)
+    found, missed, false_alarms = seen[1, 1], seen[1, 0], seen[0, 1]
+    assert found / (found + missed) >= 0.9 and found / (found + false_alarms) >= 0.95
