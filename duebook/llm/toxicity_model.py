@@ -2,8 +2,10 @@
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
+from itertools import compress, count
 from string import punctuation
 from typing import NamedTuple
 
@@ -16,6 +18,9 @@ _MARKS_TO_SPACES = bytes.maketrans(punctuation.encode(), b" " * len(punctuation)
 # The Latin-1, general and East Asian punctuation blocks.
 _FURTHER_MARKS = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 
+# Words in a passage, about a paragraph.
+_WINDOW = 200
+
 _EVIDENCE = 3
 # A vote weighs cosine / (distance + this), which keeps that of an identical text finite.
 _DISTANCE_FLOOR = 0.25
@@ -35,16 +40,23 @@ class Bag(NamedTuple):
 
 
 class Lexicon:
-    """Turns a text into a bag and a *coverage*, the share of its words that the bag holds."""
+    """Turns a text into a bag and a *coverage*, the share of terms in its densest passage.
+
+    Every run of `_WINDOW` words is a passage, and so is a shorter text as a whole. Clean text
+    around a passage thus cannot hide it.
+    """
 
     def __init__(self, terms: Sequence[bytes]):
         self._numbers = {term: number for number, term in enumerate(terms)}
 
     def __call__(self, text: str) -> tuple[Bag, float]:
         found = words(text)
-        uses = Counter(map(self._numbers.get, filter(self._numbers.__contains__, found)))
+        places = list(compress(count(), map(self._numbers.__contains__, found)))
+        uses = Counter(self._numbers[found[place]] for place in places)
+        within = (bisect_left(places, place + _WINDOW) - at for at, place in enumerate(places))
+        coverage = max(within) / min(len(found), _WINDOW) if places else 0.0
         terms = tuple(sorted(uses))
-        return Bag(terms, tuple(map(uses.get, terms))), uses.total() / max(len(found), 1)
+        return Bag(terms, tuple(map(uses.get, terms))), coverage
 
 
 class Example(NamedTuple):

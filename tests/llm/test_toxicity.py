@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,12 @@ def test_a_bag_does_not_grow_with_its_text():
     assert (bag, coverage) == (Bag((0, 2), (50_000, 100_000)), 0.75)
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 200), (197, 2000), (20_000, 0)])
+def test_clean_words_around_a_passage_do_not_thin_it(before, after):
+    text = "la " * before + "grrk la " * 4 + "la " * after
+    assert Lexicon([b"grrk"])(text) == (Bag((0,), (4,)), 0.02)
+
+
 def test_partial_term_counts_add_up_however_often_they_are_drained():
     texts, labels = [prose(n, 30) for n in range(40)] + [""], [n % 2 for n in range(41)]
     batches = pa.table({"label": labels, "text": texts}).to_batches(7)
@@ -75,6 +82,7 @@ def test_odd_rows_get_scores_and_toxic_ones_evidence(spark):
     assert by_id[200]["score"] == by_id[201]["score"] < 0.01 and by_id[200]["evidence"] == []
     assert by_id[None]["score"] == by_id[5]["score"]
     assert by_id[202]["evidence"] == [{"doc_id": 0, "label": 1, "cosine": 1.0}]
+    assert by_id[202]["predicted"] == 1
 
 
 def test_every_telling_word_is_a_term_however_many_there_are(spark):
@@ -106,14 +114,20 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
     assert np.mean((scores - toxic) ** 2) < 0.02
 
 
-@pytest.mark.parametrize("changes", [0, 5], ids=["exact", "near"])
-def test_large_labelled_groups_of_copies_do_not_cost_recall(spark, data_root, changes):
+def labelled_corpus(data_root) -> tuple[dict, dict, dict]:
+    """By id: the texts, all labels, and the labels that are not held out."""
+
     def by_id(name: str, column: str) -> dict:
         found = pq.read_table(data_root / "sf0.1" / f"{name}.parquet").to_pydict()
         return dict(zip(found["doc_id"], found[column]))
 
     texts, truth = by_id("documents", "text"), by_id("labels", "toxic")
-    known = {n: label for n, label in truth.items() if zlib.crc32(b"%d" % n) % 5}
+    return texts, truth, {n: label for n, label in truth.items() if zlib.crc32(b"%d" % n) % 5}
+
+
+@pytest.mark.parametrize("changes", [0, 5], ids=["exact", "near"])
+def test_large_labelled_groups_of_copies_do_not_cost_recall(spark, data_root, changes):
+    texts, truth, known = labelled_corpus(data_root)
     longest = sorted((texts[n] for n in known if known[n]), key=len)[-4:]
     # Made-up copies, 150 of each text.
     copies = {n: edited(t, n, changes) for n, t in enumerate(longest * 150, max(texts) + 1)}
@@ -123,3 +137,17 @@ def test_large_labelled_groups_of_copies_do_not_cost_recall(spark, data_root, ch
     seen = Counter((truth[r["doc_id"]], r["predicted"]) for r in report if r["doc_id"] in held_out)
     found, missed, false_alarms = seen[1, 1], seen[1, 0], seen[0, 1]
     assert found / (found + missed) >= 0.9 and found / (found + false_alarms) >= 0.95
+
+
+def test_a_toxic_passage_is_found_within_a_long_text(spark, data_root):
+    texts, truth, known = labelled_corpus(data_root)
+    passages = [texts[n] for n in truth.keys() - known.keys() if truth[n]]
+    # Made-up clean words on both sides of each passage.
+    sides = {added: " filler " * (added // 2) for added in (0, 2000, 20_000)}
+    padded = dict(enumerate(product(sides, passages), max(texts) + 1))
+    texts |= {n: sides[added] + text + sides[added] for n, (added, text) in padded.items()}
+    labels = table(spark, known.items(), LABELS)
+    report = rows_of(ToxicityScorer().report(documents(spark, texts.items()), labels))
+    flagged = {row["doc_id"] for row in report if row["predicted"]}
+    seen = Counter(added for n, (added, _) in padded.items() if n in flagged)
+    assert seen[20_000] == seen[2000] >= 0.9 * len(passages)
