@@ -1,10 +1,12 @@
 """Matching one installment's leftover receipts. Sent to workers by value, so it stands alone."""
 
 from bisect import bisect_right, insort
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
-from itertools import accumulate, product
+from functools import partial, reduce
+from itertools import accumulate, combinations, product
 from math import inf
+from operator import or_
 
 # A receipt is (cents, day); the day is None if it is undated.
 Receipt = tuple[int, int | None]
@@ -16,6 +18,7 @@ ROUNDING_CENTS = 2
 MAX_SCATTERED = 32
 
 _DATED, _NOT_AFTER_BOOKING, _RECENT = 1, 2, 4
+_TIMELY = (0, _DATED | _NOT_AFTER_BOOKING | _RECENT)
 
 
 def assign_payments(
@@ -24,14 +27,17 @@ def assign_payments(
     """For each payment, the index of the statement receipt that it is part of, if any.
 
     Both lists are in date order, undated last. Lumps that add up exactly are found first, so that
-    a fee never explains what needs none.
+    a fee never explains what needs none. Scattered lumps of more than three payments are sought
+    once no more than `MAX_SCATTERED` payments are free.
     """
     assigned: list[int | None] = [None] * len(payments)
     unexplained = dict(enumerate(statements))
-    scattered = [_best_subset] if len(payments) <= MAX_SCATTERED else []
+    scattered = [_best_subset] if len(payments) <= MAX_SCATTERED else [_best_few, _best_subset]
     for search in (partial(_best_run, max_fee=0), *scattered, partial(_best_run, max_fee=max_fee)):
         for number, statement in list(unexplained.items()):
             free = [index for index, taken in enumerate(assigned) if taken is None]
+            if search is _best_subset and len(free) > MAX_SCATTERED:
+                break
             for place in search([payments[index] for index in free], statement, max_delay):
                 assigned[free[place]] = number
                 unexplained.pop(number, None)
@@ -62,18 +68,45 @@ def _best_run(payments: list[Receipt], statement: Receipt, max_delay: int, max_f
     return range(*best[2:])
 
 
+def _timing(paid: int | None, booked: int | None, max_delay: int) -> int:
+    if paid is None or booked is None:
+        return 0
+    is_recent = booked - paid <= max_delay
+    return _DATED | _NOT_AFTER_BOOKING * (paid <= booked) | _RECENT * is_recent
+
+
+def _best_few(payments: list[Receipt], statement: Receipt, max_delay: int) -> Sequence[int]:
+    """Up to three payments, out of any number, that add up to the statement receipt; maybe none.
+
+    The last of them is looked up by the sum of the others.
+    """
+    cents, booked = statement
+    amounts, places = [amount for amount, _ in payments], range(len(payments))
+    timings = [_timing(paid, booked, max_delay) for _, paid in payments]
+    completing = defaultdict(lambda: defaultdict(list))
+    for place, excess in product(places, range(-ROUNDING_CENTS, ROUNDING_CENTS + 1)):
+        completing[cents + excess - amounts[place]][abs(excess), timings[place]].append(place)
+
+    best = (inf, inf, ())
+    for size in range(3):
+        for others, total in zip(combinations(places, size), map(sum, combinations(amounts, size))):
+            if total not in completing:
+                continue
+            flags = reduce(or_, (timings[place] for place in others), 0)
+            for (off_by, more_flags), lasts in completing[total].items():
+                at = bisect_right(lasts, max(others, default=-1))
+                if at < len(lasts) and flags | more_flags in _TIMELY:
+                    best = min(best, (off_by, size, (*others, lasts[at])))
+    return best[2]
+
+
 def _best_subset(payments: list[Receipt], statement: Receipt, max_delay: int) -> Sequence[int]:
     """The fewest payments, adjacent or not, that add up to the statement receipt; maybe none.
 
     The sums of each half's subsets are listed, and then matched with each other.
     """
     cents, booked = statement
-
-    def timing(paid: int | None) -> int:
-        if paid is None or booked is None:
-            return 0
-        is_recent = booked - paid <= max_delay
-        return _DATED | _NOT_AFTER_BOOKING * (paid <= booked) | _RECENT * is_recent
+    timing = partial(_timing, booked=booked, max_delay=max_delay)
 
     def subsets(places: range) -> dict[tuple[int, int], tuple[int, ...]]:
         smallest = {(0, 0): ()}
@@ -91,7 +124,7 @@ def _best_subset(payments: list[Receipt], statement: Receipt, max_delay: int) ->
     for (total, flags), chosen in early.items():
         for excess, more_flags in tries:
             rest = late.get((cents + excess - total, more_flags))
-            is_timely = flags | more_flags in (0, _DATED | _NOT_AFTER_BOOKING | _RECENT)
+            is_timely = flags | more_flags in _TIMELY
             if rest is not None and is_timely and chosen + rest:
                 best = min(best, (abs(excess), len(chosen + rest), chosen + rest))
     return best[2]

@@ -29,7 +29,8 @@ def explain_leftovers(
     No group is booked before its first payment or over `max_delay_days` after its last. Payments
     that add up exactly may go on long after the booking, and need not follow one another. With a
     fee, which is weaker evidence, they must, and `day_gap` is bounded on both sides. `runs_only`
-    marks the installments with so many leftovers that only consecutive payments were tried.
+    marks the installments with so many leftovers that lumps of more than three payments may have
+    been sought among consecutive ones only.
     """
 
     def leftovers(side: str) -> Column:

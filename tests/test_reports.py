@@ -131,6 +131,29 @@ def test_lumps_fees_and_delays(spark, payments, statements, expected):
     assert explain(spark, payments, statements) == expected
 
 
+@pytest.mark.parametrize(
+    ("lump", "statement", "fee"),
+    [
+        ([(70, 0), (30, 4)], (100, 5), 0),
+        ([(50, 0), (25, 2), (25, 4)], ("99.98", 5), Decimal("0.02")),
+        ([(50, 0), (25, 2)], (100, 5), None),
+        ([(70, 0), (30, 4)], (100, 15), None),
+        ([(70, 0), (30, 4)], (100, -1), None),
+    ],
+)
+def test_scattered_lumps_among_many_payments(spark, lump, statement, fee):
+    between = [(1000 + n, 1 + n % 2 * 2) for n in range(60)]
+    expected = [UNEXPLAINED if fee is None else ("lumped", 0, fee)] * len(lump)
+    assert explain(spark, lump + between, [statement]) == expected + [UNEXPLAINED] * 60
+
+
+def test_larger_lumps_are_sought_once_small_ones_leave_few_payments(spark):
+    lumps = [(700, 0), (30, 2), (41, 0), (52, 0), (63, 2), (74, 2)]
+    between = [(1000 + n, 1) for n in range(28)]
+    expected = [("lumped", 1, 0)] * 2 + [("lumped", 0, 0)] * 4 + [UNEXPLAINED] * 28
+    assert explain(spark, lumps + between, [(230, 3), (730, 3)]) == expected
+
+
 def test_every_leftover_receipt_is_accounted_for_once(spark, data_dir):
     leftovers = f"""
         SELECT run_no, company_id, bill_id, installment_id, replace(status, '_only', '') AS side,
