@@ -12,14 +12,25 @@ from pyspark.sql import functions as F
 
 from duebook.schema import BUSINESS_COLUMNS, CATEGORY_KEY, INSTALLMENT_KEY
 
+DIGESTS = ("row_key", "row_hash")
 
-def digest(columns: Iterable[str], skipped_if_null: Collection[str] = ()) -> Column:
-    """Lower-case hex SHA-256 of the columns' values as text."""
+
+def _joined(columns: Iterable[str], skipped_if_null: Collection[str]) -> Column:
     texts = (
         f"string({name})" if name in skipped_if_null else f"coalesce(string({name}), '')"
         for name in columns
     )
-    return F.expr(f"sha2(concat_ws('|', {', '.join(texts)}), 256)")
+    return F.expr(f"concat_ws('|', {', '.join(texts)})")
+
+
+def digest(columns: Iterable[str], skipped_if_null: Collection[str] = ()) -> Column:
+    """Lower-case hex SHA-256 of the columns' values as text."""
+    return F.sha2(_joined(columns, skipped_if_null), 256)
+
+
+def key_text() -> Column:
+    """The text behind `row_key`. It tells rows apart alike, but is short and sorts by bill."""
+    return _joined(CATEGORY_KEY, skipped_if_null=INSTALLMENT_KEY)
 
 
 def row_key() -> Column:

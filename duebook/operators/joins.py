@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.lanes import LANE
+
 # The most that is ever forced to broadcast: rows of some 200 bytes, and 8-byte key hashes.
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_KEYS = 5_000_000
@@ -26,11 +28,18 @@ def attach(
     own, so both hold. The hash also settles most sort comparisons in one step.
 
     Nothing is forced to broadcast; Spark still does so when it finds `lookup` small.
+
+    Lanes hold no very common key, so with the lane in `on` rows are merged where they lie.
     """
     theirs = {name: f"_lookup_{name}" for name in on}
-    equals = "<=>" if nulls_match else "="
-    terms = [f"xxhash64({', '.join(on)}) = xxhash64({', '.join(theirs.values())})"]
-    terms += [f"{name} {equals} {other}" for name, other in theirs.items()]
+    terms = [
+        f"{name} {'<=>' if nulls_match and name != LANE else '='} {other}"
+        for name, other in theirs.items()
+    ]
+    if LANE in on:
+        lookup = lookup.hint("merge")
+    else:
+        terms.insert(0, f"xxhash64({', '.join(on)}) = xxhash64({', '.join(theirs.values())})")
     condition = F.expr(" AND ".join(terms))
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 

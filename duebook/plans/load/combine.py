@@ -1,18 +1,19 @@
 """Combining BASE, PAY and EXT rows into ledger rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present, any_of
-from duebook.functions.digests import with_digests
+from duebook.functions.digests import key_text, row_hash, row_key, with_digests
 from duebook.functions.money import prorate, to_cents, to_money
 from duebook.functions.text import fold
 from duebook.operators.joins import attach
+from duebook.operators.lanes import in_lanes, lane_of
 from duebook.operators.latest import keep_last
 from duebook.plans.load.rows import FEED_TABLES, Origin, Rows, flatten_feeds
-from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY
+from duebook.schema import BILL_KEY, BUSINESS_COLUMNS, INSTALLMENT_KEY
 from duebook.sources.tables import read_feeds, read_ledger
 
 # The bill comes first because a sort settles most comparisons on its leading column alone.
@@ -40,6 +41,27 @@ _FROM_STATEMENT = (*FALLBACK_COLUMNS, "statement_net", "statement_date")
 _PROVENANCE = ("settled_from", "filled", "pay_source", "ext_source")
 
 
+def bill_of_row() -> Column:
+    """A row's company and bill as its row key reads, so that rows with one key have one bill."""
+    return F.substring_index(key_text(), "|", len(BILL_KEY))
+
+
+def bill_by_bill(step: Callable[..., DataFrame], rows: Rows, *others: DataFrame) -> DataFrame:
+    """`step(rows, *others)` with one shuffle, for a step that keeps to installments and row keys.
+
+    `others` carry the category key, as BASE rows do. PAY and EXT rows with an incomplete
+    installment key can match nothing, and do not reach the step.
+    """
+    bill, complete = F.concat_ws("|", *BILL_KEY), all_present(INSTALLMENT_KEY)
+    return in_lanes(
+        lambda base, pay, ext, *rest: step(Rows(base, pay, ext), *rest),
+        (rows.base, bill_of_row()),
+        (rows.pay.where(complete), bill),
+        (rows.ext.where(complete), bill),
+        *((frame, bill_of_row()) for frame in others),
+    )
+
+
 def with_category_match(rows: DataFrame) -> DataFrame:
     """Add the forms in which the two feeds' cost centers and categories are compared.
 
@@ -55,7 +77,7 @@ def with_category_match(rows: DataFrame) -> DataFrame:
 
 def attach_payments(base: DataFrame, pay: DataFrame, origin: Origin = FEED_TABLES) -> DataFrame:
     """Add the struct `pay`: the last PAY row of the same load, installment and category."""
-    key = [*_INSTALLMENT_MATCH, *CATEGORY_MATCH, *origin.load]
+    key = [*_INSTALLMENT_MATCH, *origin.load, *lane_of(base), *CATEGORY_MATCH]
     order = [*origin.record, "group_pos"]
     candidates = with_category_match(pay.where(all_present(INSTALLMENT_KEY)))
     last = keep_last(candidates.select(*key, *order, *_FROM_PAYMENT), key, order)
@@ -65,7 +87,7 @@ def attach_payments(base: DataFrame, pay: DataFrame, origin: Origin = FEED_TABLE
 
 def attach_statements(base: DataFrame, ext: DataFrame, origin: Origin = FEED_TABLES) -> DataFrame:
     """Add the struct `ext`: the last EXT row of the same load and installment."""
-    key = [*_INSTALLMENT_MATCH, *origin.load]
+    key = [*_INSTALLMENT_MATCH, *origin.load, *lane_of(base)]
     order = [*origin.record, "entry_pos"]
     candidates = ext.where(all_present(INSTALLMENT_KEY))
     last = keep_last(candidates.select(*key, *order, *_FROM_STATEMENT), key, order)
@@ -101,19 +123,36 @@ def build_ledger(rows: Rows, origin: Origin = FEED_TABLES) -> DataFrame:
         "pay_source": F.col("pay.source"),
         "ext_source": F.col("ext.source"),
     }
+    lane = lane_of(rows.base)
     return matched.withColumns(derived).select(
-        *origin.record, "entry_pos", *origin.load, *BUSINESS_COLUMNS, *_PROVENANCE
+        *origin.record, "entry_pos", *origin.load, *lane, *BUSINESS_COLUMNS, *_PROVENANCE
     )
 
 
+def last_per_row_key(
+    ledger: DataFrame, order: Sequence[str], columns: Sequence[str] = (), per: Sequence[str] = ()
+) -> DataFrame:
+    """The last row of each row key and `per`: `key_text`, digests, business columns, `columns`."""
+    key = ["key_text", *lane_of(ledger), *per]
+    carried = dict.fromkeys([*key, *order, *BUSINESS_COLUMNS, *columns])
+    rows = ledger.withColumn("key_text", key_text()).select(*carried)
+    # A digest of all the fields that `keep_last` unpacks would take Spark exponential time to plan.
+    last = keep_last(rows.withColumn("row_hash", row_hash()), key, order)
+    return last.withColumn("row_key", row_key())
+
+
+def batch_rows(rows: Rows, origin: Origin = FEED_TABLES, columns: Sequence[str] = ()) -> DataFrame:
+    """Each load's last ledger row of each row key, as `last_per_row_key` gives it."""
+    order = [*origin.record, "entry_pos"]
+    return last_per_row_key(build_ledger(rows, origin), order, columns, origin.load)
+
+
 def build_batches(
     rows: Rows, origin: Origin = FEED_TABLES, columns: tuple[str, ...] = tuple(BUSINESS_COLUMNS)
 ) -> DataFrame:
     """Each load's batch: its last ledger row per `row_key`, with `row_hash` and `columns`."""
-    key = ["row_key", *origin.load]
-    order = [*origin.record, "entry_pos"]
-    ledger = with_digests(build_ledger(rows, origin))
-    return keep_last(ledger.select(*key, *order, "row_hash", *columns), key, order)
+    last = bill_by_bill(lambda some: batch_rows(some, origin, columns), rows)
+    return last.select("row_key", *origin.load, *origin.record, "entry_pos", "row_hash", *columns)
 
 
 def describe_collisions(ledger: DataFrame) -> DataFrame:
@@ -138,12 +177,17 @@ def describe_collisions(ledger: DataFrame) -> DataFrame:
     return kept.select(*rows.columns, "candidates", "versions", dropped.alias("dropped_original"))
 
 
+def newest_stored(stored: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """The stored row with the highest id of each row key, as `last_per_row_key` gives it."""
+    return last_per_row_key(stored, ["ledger_id"], columns)
+
+
 def starting_ledger(
     stored: DataFrame, columns: tuple[str, ...] = (*BUSINESS_COLUMNS, "updated_at", "inserted_at")
 ) -> DataFrame:
     """Stored rows with their digests. Of rows whose keys give one digest, the newest stays."""
-    rows = with_digests(stored).select("row_key", "row_hash", "ledger_id", *columns)
-    return keep_last(rows, ["row_key"], ["ledger_id"])
+    newest = in_lanes(lambda rows: newest_stored(rows, columns), (stored, bill_of_row()))
+    return newest.select("row_key", "row_hash", "ledger_id", *columns)
 
 
 def flat_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

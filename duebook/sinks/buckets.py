@@ -11,12 +11,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from duebook.sinks.partitioned import COMPRESSION
+
 
 def write_bucketed(rows: DataFrame, uri: str, key: str, count: int, order: Sequence[str]) -> None:
     """Fill an empty folder with one file per bucket that has rows, sorted by `order`."""
     writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(*order)
     with _passing_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet", path=uri)
+        writer.saveAsTable(name, format="parquet", path=uri, compression=COMPRESSION)
 
 
 def read_bucketed(

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
+from duebook.functions.digests import DIGESTS, row_key, with_digests
 from duebook.operators.conform import spark_schema
 from duebook.operators.joins import narrow_to, within_ranges
 from duebook.operators.upsert import assign_ids, changed_rows, net_changes
-from duebook.schema import INSTALLMENT_KEY, LEDGER_COLUMNS
+from duebook.schema import BUSINESS_COLUMNS, INSTALLMENT_KEY, LEDGER_COLUMNS
 from duebook.sinks.published import KeyedTable
 
 
@@ -23,6 +24,13 @@ class RowKeyTable(KeyedTable):
         schema = spark_schema(columns)
         super().__init__(spark, path, ["row_key"], schema, INSTALLMENT_KEY, bucket_by="row_key")
 
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """Whole ledger rows travel without their digests, which would outweigh all the rest."""
+        if not BUSINESS_COLUMNS.keys() <= set(rows.columns):
+            return super().aligned(rows)
+        dealt = rows.drop(*DIGESTS).repartition(self.bucket_count, row_key())
+        return with_digests(dealt).select(*rows.columns)
+
     def _narrowed(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """A digest says nothing about where its row lies, but the installment key behind it does.
 
@@ -45,17 +53,20 @@ class LedgerTable(RowKeyTable):
     def seed(self, rows: DataFrame) -> None:
         """Start from existing ledger rows, unless the table has been started already."""
         if not self.exists():
-            self.write(rows.select(*LEDGER_COLUMNS))
+            self.make_room(rows.count())
+            self.write(self.aligned(rows.select(*LEDGER_COLUMNS)))
 
     def upsert(self, batch: DataFrame, row_keys: DataFrame) -> None:
         """Apply one batch, unique per row key and timed by `updated_at`, in one commit.
 
         `row_keys` lists at least the batch's keys, and is cheaper to compute than the batch.
         """
+        self.make_room(row_keys.count())
         self._write_changes(changed_rows(self.read_for(row_keys), self.aligned(batch)))
 
     def upsert_many(self, batches: DataFrame, row_keys: DataFrame, order: Sequence[str]) -> None:
         """Apply several batches, one after another in `order`, in one commit."""
+        self.make_room(row_keys.count())
         self._write_changes(net_changes(self.read_for(row_keys), self.aligned(batches), order))
 
     def highest_id(self) -> int:

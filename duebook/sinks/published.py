@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duebook.operators.joins import narrow_to, within_ranges
+from duebook.operators.lanes import task_count, tasks_filled_by
 from duebook.sinks.buckets import read_bucketed, write_bucketed
 from duebook.sources.filesystem import Location, OwnFolder
 
@@ -23,7 +24,8 @@ Schema = str | StructType
 # A smaller table is quicker to join whole than to narrow down first.
 NARROW_FROM_BYTES = 256 << 20
 
-_BUCKET_BYTES = 512 << 20
+# Compressed. A task that sorts a bucket needs about six times as much.
+_BUCKET_BYTES = 64 << 20
 
 
 class ConcurrentWrite(RuntimeError):
@@ -116,7 +118,8 @@ class AppendTable(PublishedTable):
     statistics can skip most of them for filters on those columns.
 
     With `bucket_by`, a column without nulls, all parts are bucketed alike, and no join or grouping
-    on it shuffles the table. The number of buckets follows the table's size at each full merge.
+    on it shuffles the table. The number of buckets follows the table's size at each full merge,
+    and the size of a write that `make_room` announces.
     """
 
     def __init__(
@@ -132,10 +135,20 @@ class AppendTable(PublishedTable):
         self._cluster_by = list(dict.fromkeys(cluster_by))
         self._max_parts = max_parts
         self._bucket_by = bucket_by
+        self._wanted_buckets = 0
 
     @property
     def bucket_count(self) -> int:
-        return self._state.get("buckets") or self.spark.sparkContext.defaultParallelism
+        return self._state.get("buckets") or self._wanted_buckets or task_count(self.spark, 0)
+
+    def make_room(self, row_count: int) -> None:
+        """Have enough buckets to write so many rows, since one task takes each bucket.
+
+        A table that has less than half as many is rewritten. Its content stays the same.
+        """
+        self._wanted_buckets = task_count(self.spark, row_count)
+        if self._live_parts and tasks_filled_by(row_count) > 2 * self.bucket_count:
+            self.compact()
 
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Rows dealt out like a bucketed table's, so that a join moves them and not the table."""
@@ -211,7 +224,8 @@ class AppendTable(PublishedTable):
         rows = rows.withColumn("_version", F.lit(self.version + 1))
         buckets = self._state.get("buckets") if self._bucket_by else None
         if self._bucket_by and not kept:
-            buckets = max(self.bucket_count, sum(self._part_sizes) // _BUCKET_BYTES)
+            by_size = sum(self._part_sizes) // _BUCKET_BYTES
+            buckets = max(self.bucket_count, self._wanted_buckets, by_size)
 
         def fill(uri: str) -> None:
             if buckets:

@@ -13,6 +13,9 @@ from duebook.sources.filesystem import Location
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _ROW_GROUP_BYTES = 128 << 20
 
+# A smaller table is quicker to deal out than to inspect first.
+_SMALL_BYTES = 4 << 20
+
 _CATEGORY = """cost_center_id: bigint, cost_center_name: string,
     financial_category_id: string, financial_category_name: string"""
 
@@ -85,16 +88,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are costly to process, making sure that every core gets some.
 
-    Parquet splits only between row groups. A table with fewer of them than there are cores is
-    dealt out by its first column, its id; a larger one is read as it lies, without a shuffle.
+    Parquet splits only between row groups. A table with too few of them to keep half the cores
+    busy is dealt out by its first column, its id; any other is read as it lies, without a shuffle.
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, f"{data_dir}/{name}.parquet").size() >= cores * _ROW_GROUP_BYTES:
+    size = Location(spark, f"{data_dir}/{name}.parquet").size()
+    if size >= cores * _ROW_GROUP_BYTES or (size >= _SMALL_BYTES and _lies_spread(rows, cores)):
         return rows
     return rows.repartition(cores, rows.columns[0])
 
 
+def _lies_spread(rows: DataFrame, cores: int) -> bool:
+    """Whether no task of a scan gets more than twice a core's share. This reads no column."""
+    sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    return bool(sizes.agg(F.max("count") * cores <= F.sum("count") * 2).first()[0])
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_ledger")
 
