@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from duebook.sinks.partitioned import write_partitioned
 from duebook.sources.filesystem import Location
 from duebook.sources.scratch import short_lived_folders, work_folder
 from duebook.sources.tables import SCHEMAS, read_spread
@@ -67,7 +68,7 @@ def replay(tables: Mapping[str, DataFrame], job: Job, folder: str, waves: int =
     root = Location(spark, folder)
     for name, rows in tables.items():
         dealt = rows.withColumn("wave", F.pmod(F.xxhash64(rows.columns[0]), F.lit(waves)))
-        dealt.write.partitionBy("wave").parquet(f"{folder}/waiting/{name}")
+        write_partitioned(dealt, f"{folder}/waiting/{name}", ["wave"])
         (root / f"inbox/{name}").make_folder()
     writer = job(*(read_inbox(spark, f"{folder}/inbox/{name}", name) for name in tables), folder)
     for wave in range(waves):

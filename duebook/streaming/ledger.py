@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.functions.digests import with_digests
+from duebook.functions.digests import row_hash
 from duebook.operators.joins import attach
-from duebook.operators.latest import keep_last
-from duebook.plans.load.combine import build_ledger
-from duebook.plans.load.rows import flatten_feeds
+from duebook.operators.lanes import lane_of
+from duebook.plans.load.combine import bill_by_bill, build_ledger, last_per_row_key
+from duebook.plans.load.rows import Rows, flatten_feeds
 from duebook.plans.load.staging import from_staged, to_staged
 from duebook.schema import BUSINESS_COLUMNS, RUN_KEY
 from duebook.sinks.ledger import RowKeyTable
@@ -22,7 +22,6 @@ _COLUMNS = {
     "run_no": "bigint",
     "record_id": "bigint",
     "entry_pos": "int",
-    "row_hash": "string",
     **BUSINESS_COLUMNS,
 }
 
@@ -41,7 +40,9 @@ def maintain_ledger(
 
 
 def read_streamed_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).read().drop("record_id", "entry_pos")
+    """Rank decides what is replaced, so the content digest is derived here instead of stored."""
+    rows = _ledger(spark, folder).read()
+    return rows.select("row_key", "run_no", row_hash().alias("row_hash"), *BUSINESS_COLUMNS)
 
 
 def _ledger(spark: SparkSession, folder: str) -> RowKeyTable:
@@ -53,22 +54,30 @@ def _upsert(batch: DataFrame, batch_id: int, folder: str) -> None:
     arrived = AppendTable(spark, f"{folder}/arrived", cluster_by=[*RUN_KEY, "record_id"])
     arrived.write(batch, batch_id)
 
-    keys = arrived.last_write().select(*RUN_KEY)
-    candidates = arrived.read_for(keys)
-    touched = attach(candidates, keys.distinct(), RUN_KEY, "left_semi", nulls_match=True)
-    rows = from_staged(touched)
-    rebuilt = with_digests(build_ledger(rows)).select(*_COLUMNS)
+    fresh = arrived.last_write()
+    candidates = from_staged(arrived.read_for(fresh.select(*RUN_KEY)))
+    rebuilt = bill_by_bill(_rebuild_touched, candidates, fresh).select(*_COLUMNS)
 
     ledger = _ledger(spark, folder)
-    held = ledger.read_for(rows.row_keys()).select("row_key", F.struct(*_RANK).alias("held"))
+    ledger.make_room(fresh.count())
+    held = ledger.read_for(candidates.row_keys()).select("row_key", F.struct(*_RANK).alias("held"))
     winners = (
-        ledger.aligned(keep_last(rebuilt, ["row_key"], _RANK))
+        ledger.aligned(rebuilt)
         .join(held, "row_key", "left")
         .where(F.isnull("held") | (F.struct(*_RANK) >= F.col("held")))
     )
     ledger.write(winners.drop("held"), batch_id)
 
 
+def _rebuild_touched(candidates: Rows, fresh: DataFrame) -> DataFrame:
+    """The last ledger row per row key among the installments that `fresh` rows belong to."""
+    key = [*RUN_KEY, *lane_of(fresh)]
+    keys = fresh.select(*key).distinct()
+    # Spark would move a semi-join ahead of the lanes, where it needs a shuffle of its own.
+    touched = Rows(*(attach(rows, keys, key, "inner", nulls_match=True) for rows in candidates))
+    return last_per_row_key(build_ledger(touched), _RANK)
+
+
 def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new ledger, after streaming the three feeds."""
     folder = replay_tables(spark, data_dir, maintain_ledger, *FEED_TABLE_NAMES)

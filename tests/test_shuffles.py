@@ -4,16 +4,21 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duebook.plans.load import combine
 from duebook.plans.load.rows import flatten_feeds
 from duebook.sinks.ledger import LedgerTable
 from duebook.sources.tables import read_feeds, read_ledger, read_spread
+from duebook.streaming.inbox import replay
+from duebook.streaming.ledger import _rebuild_touched
 from tests.support import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shuffles(frame) -> list[str]:
     """How the frame's plan shuffles, apart from dealing small tables out by their id."""
@@ -27,6 +32,19 @@ def rows(spark, awkward_dir):
     return flatten_feeds(read_feeds(spark, awkward_dir))
 
 
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """For each Parquet write, how many files a task may fill at once. With 0 it has to sort."""
+    parquet, allowed = DataFrameWriter.parquet, []
+
+    def spy(*arguments, **options):
+        allowed.append(int(spark.conf.get(OPEN_FILES)))
+        parquet(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", spy)
+    return allowed
+
+
 def test_a_batch_shuffles_each_feed_once(rows):
     assert shuffles(combine.build_batches(rows)) == ["lane"] * 3
 
@@ -62,3 +80,17 @@ def test_a_table_that_lies_spread_is_not_dealt_out(spark, tmp_path, monkeypatch)
     ids = spark.range(0, 9000, 1, spark.sparkContext.defaultParallelism).toDF("ledger_id")
     ids.write.parquet(f"{tmp_path}/stored_ledger.parquet")
     assert "Exchange" not in executed_plan(read_spread(spark, str(tmp_path), "stored_ledger"))
+
+
+def test_touched_installments_are_found_and_rebuilt_in_their_lanes(rows):
+    rebuilt = combine.bill_by_bill(_rebuild_touched, rows, rows.pay)
+    assert set(shuffles(rebuilt)) == {"lane"}
+
+
+def test_a_replay_deals_rows_to_waves_without_a_sort(spark, tmp_path, open_files):
+    def stop(*_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        replay({"payment_feed": spark.range(30).toDF("record_id")}, stop, str(tmp_path))
+    assert min(open_files) >= 3 and spark.conf.get(OPEN_FILES, None) is None
