@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.digests import DIGESTS, with_digests
 from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.rows import Origin, flatten_feeds
 from duebook.plans.load.staging import checked, from_staged, to_staged, under_run_ids
@@ -17,7 +18,6 @@ from duebook.sources.tables import Feeds, Run, read_feeds, read_ledger, read_run
 
 log = logging.getLogger(__name__)
 
-# Within one run the batch is grouped by row key alone, so the upsert reuses that shuffle.
 _ONE_RUN = Origin(record=("record_id",), load=())
 _STAGED_RUNS = _ONE_RUN._replace(load=("run_id",))
 
@@ -61,7 +61,9 @@ def apply_all_runs(spark: SparkSession, data_dir: str, ledger_path: str) -> Ledg
         seeding = alongside.submit(ledger.seed, stored)
         flat = checked(under_run_ids(to_staged(flatten_feeds(read_feeds(spark, data_dir))), runs))
         with open_staging(spark, ledger_path).holding(flat, *(r.run_id for r in runs)) as staged:
-            batches = materialize(build_batches(from_staged(staged), _STAGED_RUNS), ["run_id"])
+            # The digests are larger than the rest of a stored row, and can be derived again.
+            bare = build_batches(from_staged(staged), _STAGED_RUNS).drop(*DIGESTS)
+            batches = with_digests(materialize(bare, ["run_id"]))
             seeding.result()
             for run in runs:
                 batch = batches.where(F.col("run_id") == run.run_id)

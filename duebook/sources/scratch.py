@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from duebook.session import is_single_process
+from duebook.sinks.partitioned import write_partitioned
 from duebook.sources.filesystem import Location, OwnFolder
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
@@ -59,7 +60,10 @@ def materialize_observing(
 
 def write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table, failing if `path` exists, and return it as stored."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    if partition_by:
+        write_partitioned(rows, path, partition_by)
+    else:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

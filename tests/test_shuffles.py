@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from duebook.plans.load import combine
+from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
 from duebook.sinks.ledger import LedgerTable
 from duebook.sources.tables import read_feeds, read_ledger, read_spread
@@ -94,3 +95,13 @@ def test_a_replay_deals_rows_to_waves_without_a_sort(spark, tmp_path, open_files
     with pytest.raises(InterruptedError):
         replay({"payment_feed": spark.range(30).toDF("record_id")}, stop, str(tmp_path))
     assert min(open_files) >= 3 and spark.conf.get(OPEN_FILES, None) is None
+
+
+def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(batches, _):
+        raise InterruptedError(batches.columns)
+
+    monkeypatch.setattr("duebook.plans.load.refresh.materialize", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        apply_all_runs(spark, awkward_dir, str(tmp_path))
+    assert {"row_key", "row_hash", "bill_id"} & set(*stopped.value.args) == {"bill_id"}
