@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import all_present
 from duebook.functions.money import or_zero, to_cents
 from duebook.operators.joins import attach
+from duebook.operators.lanes import lane_of
 from duebook.operators.upsert import with_row_before
-from duebook.plans.load.combine import build_batches, starting_ledger
-from duebook.plans.load.rows import flatten_feeds
+from duebook.plans.load.combine import batch_rows, bill_by_bill, newest_stored
+from duebook.plans.load.rows import Rows, flatten_feeds
 from duebook.schema import BUSINESS_COLUMNS, CATEGORY_KEY, INSTALLMENT_KEY
 from duebook.sources.tables import Feeds, read_feeds, read_runs, read_spread
 
@@ -17,8 +18,14 @@ def trace_runs(
     stored: DataFrame, feeds: Feeds, compared: tuple[str, ...], extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Stored rows (null `run_no`) and batch rows, with the `compared` values before as `old`."""
-    batches = build_batches(flatten_feeds(feeds), columns=(*compared, *extra))
-    return with_row_before(starting_ledger(stored, compared), batches, "run_no", compared)
+
+    def trace(rows: Rows, held: DataFrame) -> DataFrame:
+        batches, key = batch_rows(rows, columns=extra), ["key_text", *lane_of(held)]
+        return with_row_before(newest_stored(held), batches, "run_no", compared, key)
+
+    return bill_by_bill(trace, flatten_feeds(feeds), stored).select(
+        "row_key", "run_no", "record_id", "entry_pos", "row_hash", *compared, *extra, "old"
+    )
 
 
 def classify_actions(stored: DataFrame, feeds: Feeds) -> DataFrame:

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from duebook.plans.audit.changes import (
+    ledger_column_changes,
+)
 from duebook.plans.load import combine
 from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
@@ -105,3 +108,19 @@ def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path
     with pytest.raises(InterruptedError) as stopped:
         apply_all_runs(spark, awkward_dir, str(tmp_path))
     assert {"row_key", "row_hash", "bill_id"} & set(*stopped.value.args) == {"bill_id"}
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (ledger_column_changes, 4),
+    ],
+)
+def test_each_table_is_shuffled_once(spark, awkward_dir, query, tables):
+    assert shuffles(query(spark, awkward_dir)) == ["lane"] * tables
+
+
+def test_bills_too_large_for_a_lane_show_the_same_changes(spark, awkward_dir, monkeypatch):
+    expected = Counter(ledger_column_changes(spark, awkward_dir).collect())
+    monkeypatch.setattr("duebook.operators.lanes.ROWS_PER_TASK", 80)
+    assert Counter(ledger_column_changes(spark, awkward_dir).collect()) == expected
