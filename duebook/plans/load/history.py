@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.digests import DIGESTS
 from duebook.operators.latest import keep_last
 from duebook.plans.load.combine import build_batches, starting_ledger
 from duebook.plans.load.rows import flatten_feeds
@@ -15,6 +16,14 @@ from duebook.sources.tables import Run, read_feeds, read_runs, read_spread
 TRACKED_COLUMNS = ("due_date", "balance_allocated", "settled_amount")
 
 
+class _VersionTable(AppendTable):
+    def aligned(self, rows: DataFrame) -> DataFrame:
+        """The digests are most of a version, so they travel as bytes: half their size as text."""
+        texts = {name: F.lower(F.hex(name)) for name in DIGESTS}
+        packed = rows.withColumns({name: F.unhex(name) for name in DIGESTS})
+        return packed.repartition(self.bucket_count, texts["row_key"]).withColumns(texts)
+
+
 class LedgerHistory:
     """An append-only table of versions with the chosen business `columns`.
 
@@ -22,7 +31,7 @@ class LedgerHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: tuple[str, ...] = TRACKED_COLUMNS):
-        self._table = AppendTable(spark, path, cluster_by=["row_key"], bucket_by="row_key")
+        self._table = _VersionTable(spark, path, cluster_by=["row_key"], bucket_by="row_key")
         self._stored = ("row_key", "version_no", "run_no", "row_hash", *columns, "valid_from")
 
     def seed(self, ledger: DataFrame) -> None:
@@ -33,10 +42,12 @@ class LedgerHistory:
             "valid_from": F.col("updated_at"),
         }
         if not self._table.exists():
-            self._table.write(ledger.withColumns(first).select(*self._stored))
+            self._table.make_room(ledger.count())
+            self._table.write(self._table.aligned(ledger).withColumns(first).select(*self._stored))
 
     def extend(self, batch: DataFrame, run: Run) -> None:
         """Add a version for each batch row that is new or changed. A repeated run adds none."""
+        self._table.make_room(batch.count())
         versions = self._table.read_for(batch.select("row_key")).selectExpr(
             "row_key", "version_no", "run_no AS held_run", "row_hash AS held_hash"
         )

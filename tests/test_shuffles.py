@@ -12,6 +12,7 @@ from duebook.plans.audit.changes import (
 )
 from duebook.plans.audit.digest_limits import unnoticed_changes
 from duebook.plans.load import combine
+from duebook.plans.load.history import TRACKED_COLUMNS, LedgerHistory
 from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
 from duebook.sinks.ledger import LedgerTable
@@ -126,3 +127,13 @@ def test_bills_too_large_for_a_lane_show_the_same_changes(spark, awkward_dir, mo
     expected = Counter(ledger_column_changes(spark, awkward_dir).collect())
     monkeypatch.setattr("duebook.operators.lanes.ROWS_PER_TASK", 80)
     assert Counter(ledger_column_changes(spark, awkward_dir).collect()) == expected
+
+
+def test_versions_travel_to_their_buckets_with_packed_digests(spark, awkward_dir, tmp_path):
+    start = combine.starting_ledger(read_ledger(spark, awkward_dir), TRACKED_COLUMNS)
+    start = start.localCheckpoint()
+    aligned = LedgerHistory(spark, str(tmp_path))._table.aligned(start)
+    assert Counter(aligned.collect()) == Counter(start.collect())
+    plan = executed_plan(aligned.groupBy("row_key").agg(F.max("row_hash")))
+    (shuffled,) = re.findall(r"- Exchange .*\n(.*)", plan)
+    assert shuffled.count("unhex(") == 2
