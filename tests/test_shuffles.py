@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.audit.changes import (
     ledger_column_changes,
+    stale_category_rows,
 )
 from duebook.plans.audit.digest_limits import unnoticed_changes
 from duebook.plans.load import combine
@@ -137,3 +138,15 @@ def test_versions_travel_to_their_buckets_with_packed_digests(spark, awkward_dir
     plan = executed_plan(aligned.groupBy("row_key").agg(F.max("row_hash")))
     (shuffled,) = re.findall(r"- Exchange .*\n(.*)", plan)
     assert shuffled.count("unhex(") == 2
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        stale_category_rows,
+    ],
+)
+def test_feeds_are_joined_in_lanes_before_they_are_summed_up(spark, awkward_dir, query):
+    plan = executed_plan(query(spark, awkward_dir))
+    joins = re.findall(r"SortMergeJoin (.*bill_id.*), LeftOuter", plan)
+    assert sum("_lane" in keys for keys in joins) == 2
