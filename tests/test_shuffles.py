@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.plans.audit.changes import (
     ledger_column_changes,
     stale_category_rows,
+    upsert_actions,
 )
 from duebook.plans.audit.digest_limits import unnoticed_changes
 from duebook.plans.load import combine
@@ -118,6 +119,7 @@ def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path
     [
         (ledger_column_changes, 4),
         (unnoticed_changes, 4),
+        (upsert_actions, 4),
     ],
 )
 def test_each_table_is_shuffled_once(spark, awkward_dir, query, tables):
