@@ -157,10 +157,10 @@ def build_batches(
 
 def describe_collisions(ledger: DataFrame) -> DataFrame:
     """Per run and row key: the row that is kept, how many competed, and the money left out."""
-    key = ["row_key", "run_no"]
+    key = ["row_key", "run_no", *lane_of(ledger)]
     order = ["record_id", "entry_pos"]
     rows = with_digests(ledger).select(
-        "run_no", "row_key", "row_hash", *order, "original_allocated"
+        "run_no", "row_key", "row_hash", *order, "original_allocated", *lane_of(ledger)
     )
     versions = keep_last(
         rows, [*key, "row_hash"], order, copies=F.count("*"), billed=F.sum("original_allocated")
@@ -197,7 +197,8 @@ def flat_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's batch, unique per row key, and where its rows collided."""
-    return describe_collisions(flat_ledger(spark, data_dir))
+    flat = flatten_feeds(read_feeds(spark, data_dir))
+    return bill_by_bill(lambda rows: describe_collisions(build_ledger(rows)), flat)
 
 
 def ledger_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,7 @@ def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path
         (ledger_column_changes, 4),
         (unnoticed_changes, 4),
         (upsert_actions, 4),
+        (combine.ledger_batch, 3),
     ],
 )
 def test_each_table_is_shuffled_once(spark, awkward_dir, query, tables):
