@@ -192,7 +192,7 @@ def starting_ledger(
 
 def flat_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was billed, is open and was settled per installment record and category, in all runs."""
-    return build_ledger(flatten_feeds(read_feeds(spark, data_dir))).drop(*_PROVENANCE)
+    return bill_by_bill(build_ledger, flatten_feeds(read_feeds(spark, data_dir))).drop(*_PROVENANCE)
 
 
 def ledger_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,6 +121,7 @@ def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path
         (unnoticed_changes, 4),
         (upsert_actions, 4),
         (combine.ledger_batch, 3),
+        (combine.flat_ledger, 3),
     ],
 )
 def test_each_table_is_shuffled_once(spark, awkward_dir, query, tables):
