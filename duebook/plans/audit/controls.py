@@ -9,6 +9,7 @@ from duebook.operators.joins import attach
 from duebook.operators.union import tagged_union, union_all
 from duebook.plans.load.combine import (
     CATEGORY_MATCH,
+    bill_by_bill,
     build_batches,
     build_ledger,
     with_category_match,
@@ -138,4 +139,4 @@ def unmatched_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fallback_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where settlements and customer data come from, per run and company."""
-    return measure_fallback(build_ledger(flatten_feeds(read_feeds(spark, data_dir))))
+    return measure_fallback(bill_by_bill(build_ledger, flatten_feeds(read_feeds(spark, data_dir))))

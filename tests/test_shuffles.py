@@ -12,6 +12,7 @@ from duebook.plans.audit.changes import (
     stale_category_rows,
     upsert_actions,
 )
+from duebook.plans.audit.controls import fallback_usage, run_control_totals
 from duebook.plans.audit.digest_limits import unnoticed_changes
 from duebook.plans.load import combine
 from duebook.plans.load.history import TRACKED_COLUMNS, LedgerHistory
@@ -148,6 +149,8 @@ def test_versions_travel_to_their_buckets_with_packed_digests(spark, awkward_dir
     "query",
     [
         stale_category_rows,
+        run_control_totals,
+        fallback_usage,
     ],
 )
 def test_feeds_are_joined_in_lanes_before_they_are_summed_up(spark, awkward_dir, query):
