@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.plans.audit.changes import (
     ledger_column_changes,
+    settlement_resets,
     stale_category_rows,
     upsert_actions,
 )
@@ -121,6 +122,7 @@ def test_batches_wait_for_their_run_without_digests(spark, awkward_dir, tmp_path
         (ledger_column_changes, 4),
         (unnoticed_changes, 4),
         (upsert_actions, 4),
+        (settlement_resets, 4),
         (combine.ledger_batch, 3),
         (combine.flat_ledger, 3),
     ],
