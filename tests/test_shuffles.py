@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from duebook.plans.audit.bridge import settlement_bridge
 from duebook.plans.audit.changes import (
     ledger_column_changes,
     settlement_resets,
@@ -153,6 +154,7 @@ def test_versions_travel_to_their_buckets_with_packed_digests(spark, awkward_dir
         stale_category_rows,
         run_control_totals,
         fallback_usage,
+        settlement_bridge,
     ],
 )
 def test_feeds_are_joined_in_lanes_before_they_are_summed_up(spark, awkward_dir, query):
