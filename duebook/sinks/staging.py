@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.columns import any_of
 from duebook.operators.union import union_all
 from duebook.schema import RECORD_TYPES
+from duebook.sinks.partitioned import write_partitioned
 from duebook.sinks.published import ConcurrentWrite, PublishedTable
 from duebook.sources.filesystem import OwnFolder
 
@@ -56,8 +57,8 @@ class StagingTable(PublishedTable):
         """Replace the rows of these `types` held under `run_ids`. All others are untouched."""
         if not all(run_ids):
             raise ValueError("a run id must not be empty")
-        writer = rows.write.mode("append").partitionBy("run_id", "record_type")
-        with self._new_part(writer.parquet) as part:
+        folders = ["run_id", "record_type"]
+        with self._new_part(lambda uri: write_partitioned(rows, uri, folders, "append")) as part:
             self._written[part.name] = part
             self._assign(run_ids, types, part.name, schema=rows.schema.jsonValue())
 

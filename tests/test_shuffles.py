@@ -21,6 +21,7 @@ from duebook.plans.load.history import TRACKED_COLUMNS, LedgerHistory
 from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
 from duebook.sinks.ledger import LedgerTable
+from duebook.sinks.staging import StagingTable
 from duebook.sources.tables import read_feeds, read_ledger, read_spread
 from duebook.streaming.inbox import replay
 from duebook.streaming.ledger import _rebuild_touched
@@ -161,3 +162,17 @@ def test_feeds_are_joined_in_lanes_before_they_are_summed_up(spark, awkward_dir,
     plan = executed_plan(query(spark, awkward_dir))
     joins = re.findall(r"SortMergeJoin (.*bill_id.*), LeftOuter", plan)
     assert sum("_lane" in keys for keys in joins) == 2
+
+
+def test_staging_needs_no_sort_and_leaves_the_session_as_it_was(
+    spark, tmp_path, open_files, configure
+):
+    staged = spark.range(40).selectExpr("string(id % 4) run_id", "'BASE' record_type", "id")
+    table = StagingTable(spark, str(tmp_path))
+    table.stage(staged, list("0123"))
+    assert open_files.pop() >= 4 and spark.conf.get(OPEN_FILES, None) is None
+
+    configure({OPEN_FILES: "2"})
+    table.stage(staged, list("0123"))
+    assert open_files == [2] and spark.conf.get(OPEN_FILES) == "2"
+    assert sorted(table.read().collect()) == sorted(staged.collect())
