@@ -20,6 +20,7 @@ from duebook.plans.load import combine
 from duebook.plans.load.history import TRACKED_COLUMNS, LedgerHistory
 from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
+from duebook.plans.load.staging import staging_union
 from duebook.sinks.ledger import LedgerTable
 from duebook.sinks.staging import StagingTable
 from duebook.sources.tables import read_feeds, read_ledger, read_spread
@@ -176,3 +177,8 @@ def test_staging_needs_no_sort_and_leaves_the_session_as_it_was(
     table.stage(staged, list("0123"))
     assert open_files == [2] and spark.conf.get(OPEN_FILES) == "2"
     assert sorted(table.read().collect()) == sorted(staged.collect())
+
+
+def test_all_runs_are_staged_by_one_write_without_a_sort(spark, awkward_dir, open_files):
+    runs = staging_union(spark, awkward_dir).select("run_id").distinct().count()
+    assert len(open_files) == 1 and open_files[0] >= runs > 1
