@@ -1,10 +1,13 @@
 """CSV files that spreadsheets can open and that read back without loss."""
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from duebook.sources.filesystem import Location
 
@@ -50,16 +53,30 @@ def _even_out_names(folder: Location) -> None:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read `write_csv` files, with `line_no` counting rows from 1 through them in name order."""
     reader = spark.read.options(**_FORMAT, multiLine=True, nullValue=_NULL_MARKER, mode="FAILFAST")
-    # A multi-line file is read by one task from start to end, so the ids rise in file order.
-    rows = reader.csv(path, schema).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_order": F.monotonically_increasing_id()}
-    )
-    # The first window has one row per file, and the second at most one file's rows.
+    rows = reader.csv(path, schema).withColumn("_file", F.col("_metadata.file_name"))
+    # The window and the broadcast have one row per file.
     before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
     offsets = rows.groupBy("_file").count().select("_file", before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_file").orderBy("_order"))
     return (
-        rows.withColumn("_within", within)
-        .join(offsets, "_file")
+        _numbered_within_files(rows)
+        .join(F.broadcast(offsets), "_file")
         .select(*schema.names, (F.col("_before") + F.col("_within")).alias("line_no"))
     )
+
+
+def _numbered_within_files(rows: DataFrame) -> DataFrame:
+    """Add `_within`, a row's place in its `_file`, as the rows stream out of the scan.
+
+    A multi-line file is read by one task from start to end, so no shuffle or sort is needed.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
+        for batch in batches:
+            places = []
+            for file in batch["_file"].to_pylist():
+                seen[file] += 1
+                places.append(seen[file])
+            yield batch.append_column("_within", pa.array(places, pa.int64()))
+
+    return rows.mapInArrow(number, StructType([*rows.schema, StructField("_within", LongType())]))

@@ -22,6 +22,7 @@ from duebook.plans.load.refresh import apply_all_runs
 from duebook.plans.load.rows import flatten_feeds
 from duebook.plans.load.staging import staging_union
 from duebook.sinks.ledger import LedgerTable
+from duebook.sinks.spreadsheet import read_csv, write_csv
 from duebook.sinks.staging import StagingTable
 from duebook.sources.tables import read_feeds, read_ledger, read_spread
 from duebook.streaming.inbox import replay
@@ -182,3 +183,12 @@ def test_staging_needs_no_sort_and_leaves_the_session_as_it_was(
 def test_all_runs_are_staged_by_one_write_without_a_sort(spark, awkward_dir, open_files):
     runs = staging_union(spark, awkward_dir).select("run_id").distinct().count()
     assert len(open_files) == 1 and open_files[0] >= runs > 1
+
+
+def test_lines_are_numbered_without_gathering_a_file_in_a_task(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    ids = spark.range(1, 301, 1, 2)
+    write_csv(ids, f"{tmp_path}/out", rows_per_file=10)
+    back = read_csv(spark, f"{tmp_path}/out", ids.schema)
+    assert sorted(back.collect()) == [(n, n) for n in range(1, 301)]
+    assert not re.search("Exchange|Sort", executed_plan(back).split("BroadcastQueryStage")[0])
