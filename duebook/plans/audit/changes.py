@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.columns import all_present
+from duebook.functions.digests import key_text, row_key
 from duebook.functions.money import or_zero, to_cents
 from duebook.operators.joins import attach
 from duebook.operators.lanes import lane_of
@@ -104,17 +105,18 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
     """Final ledger rows that the last run to send their installment no longer carried.
 
     Loads never delete, so after a reclassification such a row counts the money a second time.
+    Digests do not compress, so rows are gathered by their key's text and only stale ones get one.
     """
     columns = (*CATEGORY_KEY, "original_allocated", "balance_allocated")
     written_in = F.when(~F.equal_null("row_hash", "old.row_hash"), F.struct("run_no"))
     final = (
         trace_runs(stored, feeds, columns)
-        .groupBy("row_key")
+        .groupBy(key_text())
         .agg(
             F.max_by(F.struct(*columns), written_in).alias("row"),
             F.max("run_no").alias("carried"),
         )
-        .select("row_key", "row.*", "carried")
+        .select("row.*", "carried")
     )
     last_sent = (
         feeds.installments.where(all_present(INSTALLMENT_KEY))
@@ -124,7 +126,7 @@ def find_stale_rows(stored: DataFrame, feeds: Feeds) -> DataFrame:
     return (
         attach(final, last_sent, INSTALLMENT_KEY, "inner")
         .where(~F.equal_null("carried", "last_run_no"))
-        .drop("carried")
+        .select(row_key().alias("row_key"), *columns, "last_run_no")
     )
 
 

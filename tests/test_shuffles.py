@@ -166,6 +166,12 @@ def test_feeds_are_joined_in_lanes_before_they_are_summed_up(spark, awkward_dir,
     assert sum("_lane" in keys for keys in joins) == 2
 
 
+def test_stale_rows_are_found_without_shuffling_digests(spark, awkward_dir):
+    plan = executed_plan(stale_category_rows(spark, awkward_dir))
+    shuffled = re.findall(r"- Exchange (.*\n.*)", plan)
+    assert shuffled and not re.search("row_key", "".join(shuffled))
+
+
 def test_staging_needs_no_sort_and_leaves_the_session_as_it_was(
     spark, tmp_path, open_files, configure
 ):
