@@ -117,7 +117,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _ledger(options: argparse.Namespace) -> LedgerTable | DatabaseLedger:
     if options.database:
-        return DatabaseLedger(Database.from_settings(get_session()))
+        return DatabaseLedger(Database.from_settings(get_session()), repeatable_ids=True)
     return LedgerTable(get_session(), options.ledger)
 
 

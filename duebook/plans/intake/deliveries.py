@@ -173,7 +173,9 @@ def refresh_from_files(
     target = uuid5(NAMESPACE_URL, database.url) if database else "parquet"
     return load_deliveries(
         list_feed_files(spark, locations),
-        DatabaseLedger(database) if database else LedgerTable(spark, ledger_path),
+        DatabaseLedger(database, repeatable_ids=True)
+        if database
+        else LedgerTable(spark, ledger_path),
         open_staging(spark, ledger_path),
         DeliveryJournal(spark, f"{ledger_path}/deliveries/{target}"),
         f"{ledger_path}/reports/{uuid4()}",

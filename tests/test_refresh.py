@@ -13,7 +13,7 @@ from duebook.plans.load.database import database_ledger_upsert, upsert_runs
 from duebook.plans.load.history import LedgerHistory
 from duebook.plans.load.refresh import apply_run, open_staging, refresh_ledger
 from duebook.plans.load.rows import flatten_feeds
-from duebook.sinks.database import Database
+from duebook.sinks.database import DEFAULT_CONNECTIONS, Database
 from duebook.sinks.database_ledger import DatabaseLedger
 from duebook.sinks.ledger import LedgerTable
 from duebook.sources.tables import read_feeds, read_ledger, read_runs
@@ -119,6 +119,17 @@ def test_database_rows_are_indexed_and_updated_in_place(spark, feeds, runs):
     assert database.index_names("ledger") >= {f"ledger_{name}" for name in indexed}
 
 
+def test_database_ids_do_not_depend_on_the_shuffle_partitions(spark, feeds, runs, configure):
+    def ids_with(partitions: int) -> dict:
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        ledger = DatabaseLedger(Database.embedded(spark), repeatable_ids=True)
+        upsert_runs(ledger, feeds, runs[:2])
+        return dict(ledger.read().select("row_key", "ledger_id").collect())
+
+    ids = ids_with(DEFAULT_CONNECTIONS)
+    assert ids and ids == ids_with(DEFAULT_CONNECTIONS + 3)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_an_upsert_never_shuffles_the_held_rows(spark, feeds, runs, tmp_path, monkeypatch):
     for run in runs[:2]:
